@@ -4,10 +4,13 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import write_odd_tables
-from tests.support import write_tables
+from tests.support import city, frame, write_tables
 from vanehouse.session import build_session
 from vanehouse.sources.warehouse import Warehouse
 
+# On tables this small, the JVM's optimising compiler costs more time than it saves.
+QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,6 +20,8 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_JIT,
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.session.timeZone": "Europe/Paris",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
@@ -59,3 +64,10 @@ def warehouse(spark, tmp_path):
     created = Warehouse(spark, str(tmp_path / "warehouse"))
     created.create()
     return created
+
+
+@pytest.fixture
+def seeded(spark, warehouse):
+    """A warehouse that knows two cities."""
+    warehouse.cities.append(frame(spark, "cities", [city(1, "Alder"), city(2, "Bréal")]))
+    return warehouse

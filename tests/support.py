@@ -25,8 +25,8 @@ def at(hours=0.0, seconds=0.0):
 
 def hourly(n_hours=3, **lists):
     times = [at(hour).strftime("%Y-%m-%dT%H:%M") for hour in range(n_hours)]
-    values = {name: [float(10 + hour % 7) for hour in range(n_hours)] for name in REQUESTED_VARIABLES}
-    return {"time": times, **values, **lists}
+    readings = [float(10 + hour % 7) for hour in range(n_hours)]
+    return {"time": times, **dict.fromkeys(REQUESTED_VARIABLES, readings), **lists}
 
 
 def document(doc_id, city="Alder", fetched=START, n_hours=3, envelope=None, **lists):
@@ -123,6 +123,25 @@ def run_sql(sql, folder):
         return pa.table(connection.sql(sql))
 
 
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+def stop_once(monkeypatch, target, method):
+    """Make the next call of one method of ``target`` fail before it has any effect."""
+    original = getattr(target, method)
+
+    def stop(*args, **kwargs):
+        monkeypatch.setattr(target, method, original)
+        raise Stopped
+
+    monkeypatch.setattr(target, method, stop)
+
+
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def values(rows, *columns):
     """The sorted tuples of some columns of a DataFrame, or the sorted values of one."""
     found = sorted(map(tuple, rows.select(*columns).collect()), key=_sort_key)

@@ -27,12 +27,13 @@ def sql_of(name):
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    """The selected cases, started side by side: on small tables, planning takes most of the time."""
+    """The selected cases, started side by side: on small tables, planning dominates."""
 
     def run(tables, name):
         return QUERIES[name](spark, folders[tables]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if item.module is request.module]
     pool = ThreadPoolExecutor(4)
     yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

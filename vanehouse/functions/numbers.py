@@ -1,22 +1,7 @@
-"""Range checks and text forms of floating-point numbers."""
-
-from decimal import Decimal
+"""Safe quotients, and text forms of floating-point numbers."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType
-
-
-def overflows(number: Column, stored_type: DataType) -> Column:
-    """Whether a double no longer fits once rounded to a decimal type or truncated to an int.
-
-    Comparing with the first value that is rounded out of range (999.995 for ``decimal(5,2)``)
-    gives the cast's verdict without building a decimal.
-    """
-    if isinstance(stored_type, DecimalType):
-        first_too_large = (10**stored_type.precision - Decimal("0.5")).scaleb(-stored_type.scale)
-        return F.abs(number) >= float(first_too_large)
-    return (number >= 2.0**31) | (number <= -(2.0**31) - 1)
 
 
 def clamp(number: Column, low: float, high: float) -> Column:

@@ -13,7 +13,7 @@ EPOCH = datetime(1970, 1, 1)
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
-_FORECAST_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d)?\z"
+_FORECAST_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d)?+"
 
 
 def utc_now() -> datetime:
@@ -33,9 +33,15 @@ def utc_reading(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), time_literal(EPOCH))
 
 
-def parse_forecast_time(text: Column) -> Column:
-    """Read ``yyyy-MM-ddTHH:mm[:ss]``; any other text, or an impossible date, gives null."""
-    return F.when(text.rlike(_FORECAST_TIME), text.try_cast("timestamp_ntz"))
+def parse_forecast_times(texts: Column) -> Column:
+    """Read a list of ``yyyy-MM-ddTHH:mm[:ss]``; other texts and impossible dates give null.
+
+    A cast alone would accept more forms. Nearly every list is well formed throughout, which one
+    match over the whole list shows at half the cost of matching entry by entry.
+    """
+    well_formed = F.concat_ws(",", texts).rlike(rf"^{_FORECAST_TIME}(?:,{_FORECAST_TIME})*+\z")
+    screened = F.transform(texts, lambda text: F.when(text.rlike(rf"^{_FORECAST_TIME}\z"), text))
+    return F.when(well_formed, texts).otherwise(screened).try_cast("array<timestamp_ntz>")
 
 
 def seconds_between(start: Column, end: Column) -> Column:

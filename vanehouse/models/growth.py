@@ -33,7 +33,8 @@ def growth_rates(samples: DataFrame, step_seconds: int = 300) -> DataFrame:
     )
     stepped = totals.withColumn("step_start", floor_time(F.col("sample_time"), step_seconds))
     levels = stepped.groupBy(*_TOTAL, "step_start").agg(
-        F.max("sample_time").alias("read_at"), F.max_by("sample_value", "sample_time").alias("level")
+        F.max("sample_time").alias("read_at"),
+        F.max_by("sample_value", "sample_time").alias("level"),
     )
     paired = Series(stepped, _TOTAL, ["step_start"]).annotate(
         levels, before=previous_row("read_at", "level")
@@ -46,7 +47,7 @@ def growth_rates(samples: DataFrame, step_seconds: int = 300) -> DataFrame:
 
 
 def flag_anomalies(rates: DataFrame, sigmas: float = 4.0) -> DataFrame:
-    """Judge each of the ``growth_rates`` as normal, stall, surge or drop.
+    """Label each of the ``growth_rates`` as normal, stall, surge or drop.
 
     The usual growth is the median of a series' *positive* rates, so a stall that lasts for most of
     the history is still a stall. ``score`` is the distance from it in robust deviations. A series
@@ -67,5 +68,5 @@ def flag_anomalies(rates: DataFrame, sigmas: float = 4.0) -> DataFrame:
         .when(score > sigmas, "surge")
         .otherwise("normal")
     )
-    judged = join_lookup(rates, habits, _TOTAL, spread_by=["step_start"], how="left")
-    return judged.withColumns({"score": score, "verdict": verdict}).drop("noise")
+    rated = join_lookup(rates, habits, _TOTAL, spread_by=["step_start"], how="left")
+    return rated.withColumns({"score": score, "verdict": verdict}).drop("noise")

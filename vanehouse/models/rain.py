@@ -26,7 +26,8 @@ def train_rain_model(examples: DataFrame, path: str) -> None:
     keeps the fit defined when it never, or always, rained.
     """
     features = [feature.alias(f"feature_{index}") for index, feature in enumerate(_features())]
-    observed = examples.select(*features, shows_rain(F.col("final_value")).cast(DOUBLE).alias("label"))
+    label = shows_rain(F.col("final_value")).cast(DOUBLE)
+    observed = examples.select(*features, label.alias("label"))
     prior = examples.sparkSession.range(2, numPartitions=1).select(
         *(F.lit(0.0) for _ in features), F.col("id").cast(DOUBLE)
     )
@@ -50,8 +51,7 @@ def _features() -> list[Column]:
     """Amount of rain, cloud and humidity in coarse steps; a missing percentage counts as 50."""
     millimetres = F.coalesce(clamp(F.col("precipitation"), 0, 50), F.lit(0.0))
     wet, amount = shows_rain(millimetres).cast(DOUBLE), F.rint(F.log1p(millimetres) * 5) / 5
-    cloud, humidity = (
-        F.rint(F.coalesce(clamp(F.col(name), 0, 100), F.lit(50.0)) / 10) / 10 for name in RAIN_INPUTS
-    )
+    percentages = [F.coalesce(clamp(F.col(name), 0, 100), F.lit(50.0)) for name in RAIN_INPUTS]
+    cloud, humidity = (F.rint(percentage / 10) / 10 for percentage in percentages)
     lead = F.rint(lead_days())
     return [wet, amount, cloud, humidity, lead, wet * lead]

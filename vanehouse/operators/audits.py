@@ -29,7 +29,7 @@ def orphan_keys(rows: DataFrame, parents: DataFrame, key: str, *tallies: Column)
 
 
 def document_defects(documents: DataFrame, expected_hours: int = HOURS_PER_DOCUMENT) -> DataFrame:
-    """Why each document gives fewer records than expected, judged without unrolling it."""
+    """Why each document gives fewer records than expected, found without unrolling it."""
     n_positions = F.coalesce(F.array_size("observation_time"), F.lit(0))
     missing = [F.col(name).isNull() for name in MEASURES]
     ragged = [(F.array_size(name) != n_positions).eqNullSafe(True) for name in MEASURES]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vanehouse.functions.names import double_encoded, spelling_key
-from vanehouse.operators.constraints import accepted, city_rules
+from vanehouse.operators.constraints import CITY_RULES, accepted
 from vanehouse.operators.rows import fill_omitted, first_per_key
 from vanehouse.operators.series import assign_ids
 from vanehouse.operators.volumes import documents_by_city
@@ -31,7 +31,7 @@ def new_cities(
     Of several entries with one name, the first in ``preference`` order wins. The ids continue
     after ``last_id`` in that order too.
     """
-    winners = first_per_key(accepted(entries, city_rules()), ["city_name"], F.struct(*preference))
+    winners = first_per_key(accepted(entries, CITY_RULES), ["city_name"], F.struct(*preference))
     unseen = checkpointed(winners.join(cities, "city_name", "left_anti"))
     numbered = assign_ids(unseen, [*preference, "city_name"], last_id, "city_id")
     return numbered.select(*(F.col(field.name).cast(field.dataType) for field in CITIES))

@@ -1,23 +1,31 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vanehouse.session import checkpointed
+from vanehouse.schemas import struct_of
+from vanehouse.session import written
+
+_ENDS = ("node", "neighbour")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The ``component`` of each ``node`` in the undirected links ``node``, ``neighbour``.
 
-    In each pass every node merges into the one with the least hash among itself and its
-    neighbours. That removes a constant share of the nodes on average, so the number of passes is
-    logarithmic however long the chains are. A component is named after one of its nodes.
+    In each pass every node draws a lot and merges into the node with the least lot that it can
+    see. That removes a constant share of the nodes on average, so the number of passes is
+    logarithmic however long the chains are. Nodes are non-null numbers or texts, and a component
+    is named after one of its own.
     """
     merges = []
-    links = checkpointed(links)
+    links = written(links)
     while not merges or not links.isEmpty():
-        merges.append(checkpointed(_choose_leaders(links, seed=len(merges))))
-        links = checkpointed(_contract(links, merges[-1]))
+        merges.append(written(_choose_leaders(links, seed=len(merges))))
+        links = written(_contract(links, merges[-1]))
 
     labels = merges.pop().withColumnRenamed("leader", "component")
     for earlier in reversed(merges):
@@ -28,21 +36,43 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    ends = ("node", "neighbour")
-    lots = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("leader")) for end in ends]
-    offers = links.select(F.explode(F.array(*ends)).alias("node"), F.least(*lots).alias("lot"))
-    return offers.groupBy("node").agg(F.min("lot")["leader"].alias("leader"))
+    """Each node's ``leader``.
+
+    A node sees not only its neighbours, but all that it is connected to within one Arrow batch of
+    links. Sorting puts nearby links into the same batch, which saves most of the passes.
+    """
+
+    def lead_within_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ends = np.concatenate([batch.node, batch.neighbour])
+            lots = np.concatenate([batch.node_lot, batch.neighbour_lot])
+            nodes = pd.Index(ends[np.argsort(lots)]).unique()
+            left, right = nodes.get_indexer(ends).reshape(2, -1)
+            leader = np.arange(len(nodes))
+            while (leader[left] != leader[right]).any():
+                lesser, greater = np.sort([leader[left], leader[right]], axis=0)
+                np.minimum.at(leader, greater, lesser)
+                while (leader[leader] != leader).any():
+                    leader = leader[leader]
+            yield pd.DataFrame({"node": nodes, "leader": nodes[leader]})
+
+    kind = links.schema["node"].dataType
+    offers = (
+        links.repartitionByRange(*_ENDS)
+        .sortWithinPartitions(*_ENDS)
+        .withColumns({f"{end}_lot": F.xxhash64(F.lit(seed), end) for end in _ENDS})
+        .mapInPandas(lead_within_batches, struct_of(node=kind, leader=kind))
+    )
+    best_offer = F.min_by("leader", F.xxhash64(F.lit(seed), "leader"))
+    return offers.groupBy("node").agg(best_offer.alias("leader"))
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     """The distinct links that remain between different leaders."""
-    for _ in range(2):
-        links = links.join(leaders, "node").select(
-            F.col("neighbour").alias("node"), F.col("leader").alias("neighbour")
-        )
-    ends = ("node", "neighbour")
+    for _ in _ENDS:
+        links = links.join(leaders, "node").selectExpr("neighbour AS node", "leader AS neighbour")
     return (
-        links.where(F.col("node") != F.col("neighbour"))
-        .select(F.least(*ends).alias("node"), F.greatest(*ends).alias("neighbour"))
+        links.where("node <> neighbour")
+        .select(F.least(*_ENDS).alias("node"), F.greatest(*_ENDS).alias("neighbour"))
         .distinct()
     )

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vanehouse.functions.times import parse_forecast_time
+from vanehouse.functions.times import parse_forecast_times
 from vanehouse.schemas import (
     ANALYSIS_METRICS,
     INT,
@@ -36,18 +36,22 @@ def project_documents(documents: DataFrame, variables: Sequence[str] = MEASURES)
     )
 
 
-def complete_documents(documents: DataFrame, variables: Sequence[str] = MEASURES) -> DataFrame:
-    """``project_documents`` for the documents that have the time list and every chosen list."""
-    projected = project_documents(documents, variables)
+def drop_incomplete(projected: DataFrame, variables: Sequence[str] = MEASURES) -> DataFrame:
+    """Drop the projected documents that lack the time list or any of the chosen lists."""
     return projected.dropna(subset=["observation_time", *variables])
 
 
+def complete_documents(documents: DataFrame, variables: Sequence[str] = MEASURES) -> DataFrame:
+    """``project_documents`` for the documents that have all those lists."""
+    return drop_incomplete(project_documents(documents, variables), variables)
+
+
 def parse_times(projected: DataFrame, times: str = "observation_time") -> DataFrame:
     """Turn the list of time texts into timestamps; an invalid entry becomes null.
 
     Parsing before the lists are unrolled keeps Spark from doing it again for the filter on it.
     """
-    return projected.withColumn(times, F.transform(times, parse_forecast_time))
+    return projected.withColumn(times, parse_forecast_times(F.col(times)))
 
 
 def zip_hourly(

@@ -34,12 +34,6 @@ def to_fact_rows(winners: DataFrame, id_shift: int, now: datetime) -> DataFrame:
     return winners.withColumns({"id": F.col("id") + id_shift, "created_at": time_literal(now)})
 
 
-def unknown_names(staged: DataFrame, cities: DataFrame) -> DataFrame:
-    """The names in ``staged`` that ``cities`` lacks, with their number of rows."""
-    names = staged.groupBy("city_name").agg(F.count("*").alias("n_rows"))
-    return names.join(cities, "city_name", "left_anti")
-
-
 def facts_with_city(facts: DataFrame, cities: DataFrame) -> DataFrame:
     """The star join: every fact that has a city, with the city's name, region and position."""
     return join_lookup(facts, cities, ["city_id"], spread_by=["id"]).select(

@@ -39,7 +39,7 @@ def rain_systems(
     in_time = wet.join(after_wet_days, ["city_id", "forecast_date"], "left_semi").select(
         _node(date, "cell").alias("node"), _node(day_before, "cell").alias("neighbour")
     )
-    components = checkpointed(connected_components(in_space.union(in_time).distinct()))
+    components = checkpointed(connected_components(in_space.union(in_time.distinct())))
 
     nodes = wet.withColumn("node", _node(date, "cell"))
     members = checkpointed(
@@ -57,4 +57,4 @@ def rain_systems(
 
 
 def _node(date: Column, cell: str) -> Column:
-    return F.struct(date.alias("date"), F.col(cell).alias("cell"))
+    return F.concat_ws(" ", *(F.col(cell)[axis] for axis in "xyz"), date)

@@ -18,6 +18,7 @@ from vanehouse.session import shuffle_partitions
 
 MIN_SLICE_ROWS = 50_000
 MAX_SLICES = 16_384
+_SLICES_PER_TASK = 16
 _SAMPLES_PER_SLICE = 16
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -103,6 +104,14 @@ def last_row(*columns: str) -> Figure:
     )
 
 
+@dataclass(frozen=True)
+class _Cuts:
+    """A sorted literal array of the points where slices begin, and the series of each."""
+
+    points: Column
+    series_hashes: list[int]
+
+
 class Series:
     """Rows grouped by ``keys`` (nulls equal) and sorted by ``order`` (ascending, nulls first).
 
@@ -119,36 +128,34 @@ class Series:
     ):
         self.keys = list(keys)
         self.order = list(order)
-        self._point = F.struct(
-            F.struct(F.lit(0).alias("_all"), *keys).alias("series"),
-            F.struct(*order).alias("place"),
-        )
-        self._cuts, self._n_cuts = self._choose_cuts(like, min_slice_rows or MIN_SLICE_ROWS)
+        self._series_hash = F.xxhash64(F.lit(0), *keys)
+        self._point = F.struct(self._series_hash.alias("_series"), *order)
+        self._cuts = self._choose_cuts(like, min_slice_rows or MIN_SLICE_ROWS)
 
     def annotate(self, rows: DataFrame, **figures: Figure) -> DataFrame:
         """Add one column per named figure. ``order`` must be unique within a series."""
-        group = [*self.keys, "_slice"] if self._n_cuts else self.keys
-        sliced = self._with_slice(rows) if self._n_cuts else rows
+        group = [*self.keys, "_slice"] if self._cuts else self.keys
+        sliced = self._with_slice(rows) if self._cuts else rows
         window = Window.partitionBy(*group).orderBy(*self.order)
         annotated = sliced.withColumns({n: f.within_slice(window) for n, f in figures.items()})
-        if not self._n_cuts:
+        if not self._cuts:
             return annotated
 
-        # Only series that were cut have a carry, so there are at most 2 * MAX_SLICES rows.
-        carries = F.broadcast(self._carries(sliced, group, figures))
+        # Only series that were cut have a carry, so there are about 2 * MAX_SLICES rows at most.
+        carries = F.broadcast(self._carries(rows, group, figures))
         same_slice = [F.col(name).eqNullSafe(F.col(f"_carry_{name}")) for name in group]
         return annotated.join(carries, same_slice, "left").select(
             *rows.columns,
             *(f.combine(F.col(n), F.col(f"_carry_{n}")).alias(n) for n, f in figures.items()),
         )
 
-    def _choose_cuts(self, like: DataFrame, min_slice_rows: int) -> tuple[Column | None, int]:
-        """A sorted literal array of points inside long series, and its length."""
+    def _choose_cuts(self, like: DataFrame, min_slice_rows: int) -> _Cuts | None:
+        """Cut wherever a slice's worth of the sorted sample belongs to a single series."""
         n_rows = like.count()
         tasks = shuffle_partitions(like.sparkSession)
-        n_slices = min(n_rows // min_slice_rows, 4 * tasks, MAX_SLICES)
+        n_slices = min(n_rows // min_slice_rows, _SLICES_PER_TASK * tasks, MAX_SLICES)
         if n_slices < 2:
-            return None, 0
+            return None
 
         step = min(_SAMPLES_PER_SLICE, n_rows // n_slices)
         sample = like.select(self._point.alias("point")).sample(step * n_slices / n_rows, seed=1)
@@ -156,32 +163,35 @@ class Series:
 
         def ends_a_slice(point: Column, index: Column) -> Column:
             slice_start = F.get("points", index - step)
-            return (index % step == 0) & (slice_start["series"] == point["series"])
+            return (index % step == 0) & (slice_start["_series"] == point["_series"])
 
         cuts = points.select(F.filter("points", ends_a_slice).alias("cuts"))
-        text, n_cuts = cuts.select(F.to_json("cuts", _MICROSECONDS), F.size("cuts")).first()
+        text, series_hashes = cuts.select(F.to_json("cuts", _MICROSECONDS), "cuts._series").first()
         literal = F.from_json(F.lit(text), cuts.schema["cuts"].dataType, _MICROSECONDS)
-        return F.sort_array(literal), n_cuts
+        return _Cuts(F.sort_array(literal), series_hashes) if series_hashes else None
+
+    def _is_cut(self) -> Column:
+        return self._series_hash.isin(sorted(set(self._cuts.series_hashes)))
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Number each row's slice: the cuts at or before it, found by binary search."""
+        """Add the number of cuts at or before each row of a cut series, by binary search.
+
+        Each stride is a projection of its own, which Spark compiles. Do not filter on the result:
+        pushed below the projections, the filter would triple in size with each of them.
+        """
         found = F.col("_slice")
-        rows = rows.withColumns({"_point": self._point, "_slice": F.lit(0)})
-        for bit in reversed(range(self._n_cuts.bit_length())):
-            passed = F.get(self._cuts, found + (2**bit - 1)) <= F.col("_point")
+        rows = rows.withColumns({"_point": F.when(self._is_cut(), self._point), "_slice": F.lit(0)})
+        for bit in reversed(range(len(self._cuts.series_hashes).bit_length())):
+            passed = F.get(self._cuts.points, found + (2**bit - 1)) <= F.col("_point")
             rows = rows.withColumn("_slice", F.when(passed, found + 2**bit).otherwise(found))
         return rows.drop("_point")
 
-    def _carries(
-        self, sliced: DataFrame, group: list[str], figures: dict[str, Figure]
-    ) -> DataFrame:
-        """What each slice of a series that was cut needs to know about the other slices."""
-        borders = [F.get(self._cuts, F.col("_slice") + side)["series"] for side in (-1, 0)]
+    def _carries(self, rows: DataFrame, group: list[str], figures: dict[str, Figure]) -> DataFrame:
+        """What each slice needs to know about the other slices of its series."""
         order = F.struct(*self.order)
-        summaries = (
-            sliced.where((borders[0] == self._point.series) | (borders[1] == self._point.series))
-            .groupBy(*group)
-            .agg(*(figure.slice_summary(order).alias(name) for name, figure in figures.items()))
+        sliced = self._with_slice(rows.where(self._is_cut()))
+        summaries = sliced.groupBy(*group).agg(
+            *(figure.slice_summary(order).alias(name) for name, figure in figures.items())
         )
         slices = Window.partitionBy(*self.keys).orderBy("_slice")
         return summaries.select(

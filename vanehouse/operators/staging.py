@@ -10,44 +10,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vanehouse.functions.times import time_literal
-from vanehouse.operators.constraints import accepted, staging_rules
+from vanehouse.operators.constraints import STAGING_RULES, accepted, refused_records
 from vanehouse.operators.flatten import (
-    complete_documents,
+    drop_incomplete,
     project_documents,
     timed_hours,
     to_warehouse_types,
 )
 from vanehouse.operators.rows import fill_omitted, first_per_key
-from vanehouse.operators.series import Series, assign_ids, running_sum
+from vanehouse.operators.series import Series, running_sum
 from vanehouse.schemas import STAGING, STAGING_KEY
 
 _MIN_DOCUMENTS_PER_TASK = 100
 
 
-def number_document_records(documents: DataFrame, last_id: int) -> DataFrame:
-    """The records of ``documents`` that staging accepts, with ids after ``last_id``.
+def staging_rows(documents: DataFrame, last_id: int, now: datetime) -> DataFrame:
+    """The records that staging accepts: typed, pending, and with ids after ``last_id``.
 
     Each document is given a block of ids before it is unrolled, so only documents are shuffled.
+    Incomplete ones get a block too, which lets the blocks be sized from the time lists alone.
     """
-    by_document = Series(
-        project_documents(documents), [], ["source_doc_id"], _MIN_DOCUMENTS_PER_TASK
+    sized = project_documents(documents).withColumn(
+        "n_hours", F.coalesce(F.array_size("observation_time"), F.lit(0))
     )
-    sized = complete_documents(documents).withColumn("n_hours", F.size("observation_time"))
+    by_document = Series(sized, [], ["source_doc_id"], _MIN_DOCUMENTS_PER_TASK)
     blocks = by_document.annotate(sized, block_end=running_sum(F.col("n_hours")))
-    record_id = last_id + F.col("block_end") - F.col("n_hours") + F.col("hour_index") + 1
-    records = accepted(timed_hours(blocks), staging_rules())
-    return records.withColumn("id", record_id).drop("n_hours", "block_end")
-
-
-def number_records(records: DataFrame, last_id: int) -> DataFrame:
-    """Give ids after ``last_id`` to records that are unrolled already."""
-    return assign_ids(records, ["source_doc_id", "hour_index"], last_id, "id")
+    records = accepted(timed_hours(drop_incomplete(blocks)), STAGING_RULES)
+    defaults = {
+        "id": last_id + F.col("block_end") - F.col("n_hours") + F.col("hour_index") + 1,
+        "created_at": time_literal(now),
+        "processed": F.lit(False),
+    }
+    return fill_omitted(to_warehouse_types(records), defaults).select(*STAGING.names)
 
 
-def to_staging_rows(records: DataFrame, now: datetime) -> DataFrame:
-    """Numbered records with the stored types, and defaults for the columns that they omit."""
-    defaults = {"created_at": time_literal(now), "processed": F.lit(False)}
-    return fill_omitted(to_warehouse_types(records), defaults).select(*STAGING.names)
+def quarantine_rows(documents: DataFrame, now: datetime) -> DataFrame:
+    """The other records of ``documents``, with their unrounded values and their violations."""
+    return refused_records(documents).withColumn("created_at", time_literal(now))
 
 
 def pending_rows(staging: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ import logging
 import time
 from collections.abc import Callable, Iterator
 from datetime import datetime
-from typing import TypeVar
 
 from vanehouse.functions.times import utc_now
 
@@ -16,7 +15,6 @@ METRICS_SECONDS = 15
 RETRY_SECONDS = 5
 
 _log = logging.getLogger(__name__)
-_Result = TypeVar("_Result")
 
 
 def ticks(interval_seconds: float, count: int | None = None) -> Iterator[datetime]:
@@ -31,7 +29,9 @@ def ticks(interval_seconds: float, count: int | None = None) -> Iterator[datetim
         yield utc_now()
 
 
-def with_one_retry(step: Callable[[], _Result], delay_seconds: float = RETRY_SECONDS) -> _Result:
+def with_one_retry[Result](
+    step: Callable[[], Result], delay_seconds: float = RETRY_SECONDS
+) -> Result:
     """Run a step that is safe to repeat; if it fails, wait and run it once more."""
     try:
         return step()

@@ -9,11 +9,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vanehouse.functions.times import time_literal
-from vanehouse.operators.responses import failures, outcomes, tally_runs, wrap_envelope
+from vanehouse.functions.times import time_literal, utc_now
+from vanehouse.operators.responses import (
+    failures,
+    outcomes,
+    profile_payloads,
+    tally_runs,
+    wrap_envelope,
+)
 from vanehouse.plans.cadence import POLL_SECONDS, RETRY_SECONDS, ticks
 from vanehouse.schemas import RESPONSES
-from vanehouse.session import checkpointed
+from vanehouse.session import checkpointed, side_by_side
 from vanehouse.sources.lake import Lake
 from vanehouse.sources.service import ForecastService, fetch_forecasts
 
@@ -34,10 +40,16 @@ def ingest_responses(responses: DataFrame, lake: Lake) -> DataFrame:
     Returns the tallies per run and try. A try without any success is reported there as failed; it
     does not stop the job.
     """
-    response_outcomes = checkpointed(outcomes(responses))
-    tallies = tally_runs(response_outcomes)
-    lake.append(wrap_envelope(responses))
-    lake.record_failures(failures(response_outcomes))
+
+    def log_failures() -> DataFrame:
+        response_outcomes = checkpointed(outcomes(responses))
+        lake.record_failures(failures(response_outcomes))
+        return tally_runs(response_outcomes)
+
+    def store_documents() -> None:
+        lake.append(wrap_envelope(responses))
+
+    tallies, _ = side_by_side(lake.spark, log_failures, store_documents)
     lake.record_runs(tallies)
     return tallies
 
@@ -74,6 +86,13 @@ def poll_service(
         yield result
 
 
+def check_service(requests: DataFrame, service: ForecastService) -> DataFrame:
+    """Fetch ``requests`` once, store nothing, and profile each location's answer."""
+    responses, _ = _fetch_try(requests, service, utc_now(), try_number=1)
+    asked = responses.select("response_id", "city", "status_code")
+    return asked.join(profile_payloads(responses), "response_id").drop("response_id")
+
+
 def _fetch_try(
     requests: DataFrame, service: ForecastService, run_time: datetime, try_number: int
 ) -> tuple[DataFrame, bool]:

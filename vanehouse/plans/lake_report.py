@@ -9,7 +9,7 @@ from vanehouse.operators.flatten import flatten_for_analysis
 from vanehouse.operators.rows import sum_or_zero, union_all
 from vanehouse.schemas import ANALYSIS_METRICS, DOUBLE
 from vanehouse.session import checkpointed
-from vanehouse.sources.table import publish_report
+from vanehouse.sources.reports import publish_report, publish_reports
 
 
 def write_lake_report(documents: DataFrame, folder: str) -> dict[str, DataFrame]:
@@ -27,18 +27,18 @@ def write_lake_report(documents: DataFrame, folder: str) -> dict[str, DataFrame]
     rain = checkpointed(distributions.regroup(counts.where(is_rain), ["metric"]))
     boxed = counts.where(F.col("metric").isin(*BOX_METRICS))
 
-    tables = {
-        "shapes": exploration.lake_profile(documents, flat),
-        "city_ranking": volumes.rank_cities(document_counts),
-        "temperature_series": exploration.city_series(flat),
-        "precipitation_histogram": distributions.histogram(rain),
-        "box_stats": distributions.box_stats(boxed, CITY_METRIC),
-    }
-    written = {name: publish_report(rows, folder, name) for name, rows in tables.items()}
-
-    hours_by_city = counts_with_nulls.where(is_rain).groupBy("city").agg(
-        F.sum("n_rows").alias("hourly_rows")
+    written = publish_reports(
+        documents.sparkSession,
+        folder,
+        shapes=lambda: exploration.lake_profile(documents, flat),
+        city_ranking=lambda: volumes.rank_cities(document_counts),
+        temperature_series=lambda: exploration.city_series(flat),
+        precipitation_histogram=lambda: distributions.histogram(rain),
+        box_stats=lambda: distributions.box_stats(boxed, CITY_METRIC),
     )
+
+    all_hours = counts_with_nulls.where(is_rain)
+    hours_by_city = all_hours.groupBy("city").agg(F.sum("n_rows").alias("hourly_rows"))
     statistics = _statistics(document_counts, hours_by_city, rain, written["box_stats"])
     return {**written, "statistics": publish_report(statistics, folder, "statistics")}
 

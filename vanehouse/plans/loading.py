@@ -1,8 +1,8 @@
 """From the lake, through staging, into the fact table.
 
-A load commits in a fixed order: quarantine, staging, facts, the ``processed`` flags, and last the
-high-water mark. Facts are inserted only where their key is absent, so a load that stops anywhere
-can simply be run again.
+A load commits in a fixed order: staging and quarantine, facts, the ``processed`` flags, and last
+the high-water mark. Facts are inserted only where their key is absent, so a load that stops
+anywhere can simply be run again.
 """
 
 import uuid
@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from vanehouse.functions.times import time_literal, utc_now
 from vanehouse.operators import promotion
-from vanehouse.operators.constraints import ConstraintError, refused_records
-from vanehouse.operators.staging import number_document_records, to_staging_rows
+from vanehouse.operators.audits import orphan_keys
+from vanehouse.operators.constraints import ConstraintError
+from vanehouse.operators.staging import quarantine_rows, staging_rows
 from vanehouse.operators.watermarks import DEFAULT_JOB, DEFAULT_LOOKBACK, documents_after, mark_of
 from vanehouse.plans.cadence import RETRY_SECONDS, with_one_retry
 from vanehouse.plans.seeding import store_mark
+from vanehouse.session import side_by_side
 from vanehouse.sources.table import Batch, Version
 from vanehouse.sources.warehouse import Warehouse
 
@@ -83,14 +85,19 @@ def stage_documents(
     anything is appended. A batch with a ``name`` is stored at most once.
     """
     now, base = utc_now(), warehouse.staging.version()
-    records = number_document_records(documents, warehouse.staging.last_id(base))
-    refused = refused_records(documents).withColumn("created_at", time_literal(now))
+    last_id = warehouse.staging.last_id(base)
+    refused = quarantine_rows(documents, now)
     if strict and (record := refused.first()):
         broken = ", ".join(f"{v.column_name} {v.rule_name}" for v in record.violations)
         raise ConstraintError(f"document {record.source_doc_id} breaks staging rules: {broken}")
-    quarantined = warehouse.quarantine.append(refused, name=name)
-    accepted = warehouse.staging.append(to_staging_rows(records, now), base, name=name)
-    return Staged(accepted, quarantined)
+
+    def stage() -> Batch:
+        return warehouse.staging.append(staging_rows(documents, last_id, now), base, name=name)
+
+    def quarantine() -> Batch:
+        return warehouse.quarantine.append(refused, name=name)
+
+    return Staged(*side_by_side(warehouse.spark, stage, quarantine))
 
 
 def unstored_facts(
@@ -112,19 +119,30 @@ def unstored_facts(
     return promotion.to_fact_rows(winners, id_shift, utc_now())
 
 
-def report_unknown_cities(warehouse: Warehouse, staged: DataFrame, known: DataFrame) -> Batch:
+def report_unknown_cities(
+    warehouse: Warehouse, staged: DataFrame, known: DataFrame, name: str | None = None
+) -> Batch:
     """Log the names in ``staged`` that are not ``known``, with the number of rows lost to each."""
-    unknown = promotion.unknown_names(staged, known)
-    return warehouse.unknown_cities.append(unknown.withColumn("created_at", time_literal(utc_now())))
+    unknown = orphan_keys(staged, known, "city_name")
+    stamped = unknown.withColumn("created_at", time_literal(utc_now()))
+    return warehouse.unknown_cities.append(stamped, name=name)
 
 
 def insert_pending(warehouse: Warehouse) -> Promoted:
     """The first half of a promotion: store the new facts, but flag no staging row yet."""
     seen, base = warehouse.staging.version(), warehouse.facts.version()
     pending, cities = warehouse.staging.pending(seen), warehouse.cities.read()
-    additions = unstored_facts(warehouse, base, pending, promotion.resolve_city_ids(pending, cities))
-    inserted = warehouse.facts.append(additions, base)
-    return Promoted(inserted, report_unknown_cities(warehouse, pending, cities), seen)
+    name = warehouse.staging.backlog_name(seen)
+
+    def insert() -> Batch:
+        resolved = promotion.resolve_city_ids(pending, cities)
+        additions = unstored_facts(warehouse, base, pending, resolved)
+        return warehouse.facts.append(additions, base, name=name)
+
+    def report() -> Batch:
+        return report_unknown_cities(warehouse, pending, cities, name)
+
+    return Promoted(*side_by_side(warehouse.spark, insert, report), seen)
 
 
 def promote_staging(warehouse: Warehouse) -> Promoted:
@@ -179,8 +197,7 @@ def run_cycle(
     name = run_id or uuid.uuid4().hex
     n_cities = with_one_retry(lambda: check_dimension(warehouse), retry_seconds)
     staged = with_one_retry(lambda: stage_documents(warehouse, documents, name=name), retry_seconds)
-    promoted = with_one_retry(lambda: insert_pending(warehouse), retry_seconds)
-    with_one_retry(lambda: warehouse.staging.mark_processed(promoted.seen), retry_seconds)
+    promoted = with_one_retry(lambda: promote_staging(warehouse), retry_seconds)
     return CycleReport(
         n_cities=n_cities,
         documents_read=documents.count(),

@@ -8,7 +8,7 @@ from vanehouse.operators.rows import days_of
 from vanehouse.operators.versions import latest_versions, merge_current
 from vanehouse.operators.weather import daily_city_weather
 from vanehouse.schemas import RECORD_VALUES
-from vanehouse.sources.table import publish_report
+from vanehouse.sources.reports import publish_report
 from vanehouse.sources.warehouse import Warehouse
 
 

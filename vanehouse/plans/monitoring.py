@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -10,9 +11,9 @@ from vanehouse.functions.times import EPOCH, utc_now
 from vanehouse.operators import gauges, panels, volumes
 from vanehouse.operators.rows import literal_rows, union_all
 from vanehouse.schemas import DOUBLE, POLLS, TEXT, struct_of
-from vanehouse.session import checkpointed
+from vanehouse.session import checkpointed, side_by_side
 from vanehouse.sources.metrics import MetricStore
-from vanehouse.sources.table import publish_report
+from vanehouse.sources.reports import publish_reports
 from vanehouse.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
@@ -39,7 +40,8 @@ def collect_metrics(
             warehouse.cities.read(),
         ),
     }
-    reached = {source: _refresh(store, source, collect) for source, collect in collectors.items()}
+    attempts = [partial(_refresh, store, source, collect) for source, collect in collectors.items()]
+    reached = dict(zip(collectors, side_by_side(store.spark, *attempts), strict=True))
     own_metrics = _log_polls(store, reached, sample_time)
     values = union_all([*(store.gauges(source).read() for source in collectors), own_metrics])
     return store.append_snapshot(values, sample_time)
@@ -53,14 +55,15 @@ def refresh_dashboard(
 ) -> dict[str, DataFrame]:
     """Write the tables behind the dashboard's panels to ``folder``, and return them by name."""
     recent = checkpointed(panels.trailing(samples, now, span))
-    by_city = checkpointed(panels.city_volume_over_time(recent))
-    tables = {
-        "current_figures": panels.current_figures(recent),
-        "volume_over_time": panels.volume_over_time(recent),
-        "raw_documents_by_city": by_city.drop("processed_rows").dropna(),
-        "processed_rows_by_city": by_city.drop("raw_documents").dropna(),
-    }
-    return {name: publish_report(rows, folder, name) for name, rows in tables.items()}
+    by_city = panels.city_volume_over_time(recent)
+    return publish_reports(
+        samples.sparkSession,
+        folder,
+        current_figures=lambda: panels.current_figures(recent),
+        volume_over_time=lambda: panels.volume_over_time(recent),
+        raw_documents_by_city=lambda: by_city.drop("processed_rows").dropna(),
+        processed_rows_by_city=lambda: by_city.drop("raw_documents").dropna(),
+    )
 
 
 def _refresh(store: MetricStore, source: str, collect: Callable[[], DataFrame]) -> bool:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vanehouse.functions.times import utc_now
 from vanehouse.operators.cities import new_cities, with_city_defaults
-from vanehouse.operators.constraints import city_rules, refused
+from vanehouse.operators.constraints import CITY_RULES, refused
 from vanehouse.operators.rows import literal_rows
 from vanehouse.operators.watermarks import DEFAULT_JOB, INITIAL_MARK
 from vanehouse.schemas import CITY_CANDIDATES, REJECTED_CITIES, WATERMARKS
@@ -47,7 +47,7 @@ def merge_cities(
     Invalid entries go to ``rejected_cities`` with their violations, each only once.
     """
     entries = with_city_defaults(entries)
-    rejected = refused(entries, city_rules()).select(*REJECTED_CITIES.names)
+    rejected = refused(entries, CITY_RULES).select(*REJECTED_CITIES.names)
     warehouse.rejected_cities.append(rejected.subtract(warehouse.rejected_cities.read()))
 
     cities = warehouse.cities

@@ -1,4 +1,4 @@
-"""Ready-made queries over a folder of exported tables.
+"""Ready-made queries over a folder of tables, as ``sources.dataset`` describes it.
 
 Every query takes a session and that folder, and returns a DataFrame. The folder is only read: a
 query that runs a job does so on a working copy in the session's shared folder. Beside each module,

@@ -1,6 +1,6 @@
 """The results of ``queries.dimensions`` in SQL."""
 
-# The dimension after the relation ``offered``, ordered by ``preference``, is merged into ``stored``.
+# The dimension after ``offered``, ordered by ``preference``, is merged into ``stored``.
 _MERGED = """
 typed AS (
     SELECT preference, city_name, try_cast(latitude::VARCHAR AS DECIMAL(8, 5)) AS latitude,

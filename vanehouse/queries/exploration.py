@@ -4,27 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vanehouse.operators import clipping, distributions, exploration, volumes
 from vanehouse.operators.exploration import BOX_METRICS, CITY_METRIC
+from vanehouse.operators.flatten import flatten_for_analysis
 from vanehouse.plans.lake_report import write_lake_report
-from vanehouse.queries.records import flatten_for_analysis
 from vanehouse.session import scratch_folder
 from vanehouse.sources.dataset import Dataset
 
 
 def explore_lake(spark: SparkSession, folder: str) -> DataFrame:
     """Write the whole exploratory report, and return its headline figures."""
-    documents = Dataset(spark, folder).read("documents")
+    documents = Dataset(spark, folder).read_spread("documents")
     return write_lake_report(documents, scratch_folder(spark, "report"))["statistics"]
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Shape and null counts of the raw documents and of their hourly rows."""
     documents = Dataset(spark, folder).read("documents")
-    return exploration.lake_profile(documents, flatten_for_analysis(spark, folder))
+    return exploration.lake_profile(documents, _flat(spark, folder))
 
 
 def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The first five hourly rows of the lake."""
-    return exploration.preview_rows(flatten_for_analysis(spark, folder))
+    return exploration.preview_rows(_flat(spark, folder))
 
 
 def rank_cities(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,31 +39,31 @@ def city_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_cities(spark: SparkSession, folder: str) -> DataFrame:
     """The cities that have hourly rows, and the hours that each covers."""
-    return exploration.city_spans(flatten_for_analysis(spark, folder))
+    return exploration.city_spans(_flat(spark, folder))
 
 
 def city_series(
     spark: SparkSession, folder: str, metric: str = "temperature", city: str | None = None
 ) -> DataFrame:
     """Each city's series of one metric in drawing order."""
-    return exploration.city_series(flatten_for_analysis(spark, folder), metric, city)
+    return exploration.city_series(_flat(spark, folder), metric, city)
 
 
 def metric_values(
     spark: SparkSession, folder: str, metric: str = "precipitation", city: str | None = None
 ) -> DataFrame:
     """All known values of one metric."""
-    return exploration.metric_values(flatten_for_analysis(spark, folder), [metric], city)
+    return exploration.metric_values(_flat(spark, folder), [metric], city)
 
 
 def metric_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Extremes, mean, exact median and deviation of the four analysed metrics."""
-    return exploration.metric_summary(flatten_for_analysis(spark, folder))
+    return exploration.metric_summary(_flat(spark, folder))
 
 
 def metric_median(spark: SparkSession, folder: str, metric: str = "precipitation") -> DataFrame:
     """The exact median of one metric, reading only that metric's lists."""
-    summary = exploration.metric_summary(flatten_for_analysis(spark, folder), [metric])
+    summary = exploration.metric_summary(_flat(spark, folder), [metric])
     return summary.select("metric", "median_value")
 
 
@@ -99,5 +99,9 @@ def clipped_city_stats(spark: SparkSession, folder: str) -> DataFrame:
     return clipping.clipped_stats(counts, CITY_METRIC)
 
 
+def _flat(spark: SparkSession, folder: str) -> DataFrame:
+    return flatten_for_analysis(Dataset(spark, folder).read_spread("documents"))
+
+
 def _boxed_values(spark: SparkSession, folder: str) -> DataFrame:
-    return exploration.metric_values(flatten_for_analysis(spark, folder), BOX_METRICS)
+    return exploration.metric_values(_flat(spark, folder), BOX_METRICS)

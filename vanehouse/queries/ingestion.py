@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vanehouse.operators import requests, responses
 from vanehouse.operators.flatten import hourly_list
-from vanehouse.operators.rows import union_all
+from vanehouse.operators.rows import greatest_of, union_all
 from vanehouse.plans.ingestion import ingest_responses, poll_service
 from vanehouse.schemas import DOCUMENTS, LOCATIONS
 from vanehouse.session import scratch_folder
@@ -46,9 +46,10 @@ def poll_live_service(
     source = live or service.RecordedService(Dataset(spark, folder).read("responses"))
     lake = Lake(spark, scratch_folder(spark, "lake"))
     next(poll_service(build_requests(spark, folder), source, lake))
-    run = lake.runs().agg(F.max("try_number")).scalar()
     stored = lake.documents().select(
-        *LOCATIONS.names, run.alias("try_number"), F.array_size(hourly_list("time")).alias("n_hours")
+        *LOCATIONS.names,
+        greatest_of(lake.runs(), "try_number").alias("try_number"),
+        F.array_size(hourly_list("time")).alias("n_hours"),
     )
     failed = lake.failures().select(*LOCATIONS.names, "try_number", "error_kind")
     return union_all([stored, failed])
@@ -56,17 +57,17 @@ def poll_live_service(
 
 def parse_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """What each requested variable holds in each answer, or why the answer is unusable."""
-    return responses.variable_contents(Dataset(spark, folder).read("responses"))
+    return responses.variable_contents(Dataset(spark, folder).read_spread("responses"))
 
 
 def payload_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The service check on every answer: reachable or not, header fields, variables and hours."""
-    return responses.profile_payloads(Dataset(spark, folder).read("responses"))
+    return responses.profile_payloads(Dataset(spark, folder).read_spread("responses"))
 
 
 def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The keys and JSON types that the service really sends, how often and since when."""
-    return responses.schema_drift(Dataset(spark, folder).read("responses"))
+    return responses.schema_drift(Dataset(spark, folder).read_spread("responses"))
 
 
 def ingestion_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +78,7 @@ def ingestion_summary(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest all answers into an empty lake, and list the documents that it then holds."""
     lake = Lake(spark, scratch_folder(spark, "lake"))
-    ingest_responses(Dataset(spark, folder).read("responses"), lake)
+    ingest_responses(Dataset(spark, folder).read_spread("responses"), lake)
     return _listed(lake.documents())
 
 

@@ -119,7 +119,7 @@ def threshold_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """Each five minutes of growth, judged against what is usual for the exporter."""
+    """Each five minutes of growth, rated against what is usual for the exporter."""
     return growth.flag_anomalies(growth.growth_rates(Dataset(spark, folder).read("samples")))
 
 

@@ -63,7 +63,7 @@ def cast_measures(spark: SparkSession, folder: str) -> DataFrame:
 def to_warehouse_decimals(spark: SparkSession, folder: str) -> DataFrame:
     """The measures of every record that staging accepts, as the warehouse would store them."""
     records = flatten.variable_records(Dataset(spark, folder).read("documents"))
-    storable = constraints.accepted(records, constraints.staging_rules())
+    storable = constraints.accepted(records, constraints.STAGING_RULES)
     return flatten.to_warehouse_types(storable).select(*_LINEAGE, *MEASURES)
 
 

@@ -33,12 +33,9 @@ positions AS (
 ),
 hours AS (SELECT * FROM positions WHERE observation_time IS NOT NULL)"""
 
-# The records that staging accepts, numbered by their place among all complete documents' entries.
+# The records that staging accepts, numbered by their place among all documents' entries.
 RECORDS = f"""{HOURS},
-placed AS (
-    SELECT *, row_number() OVER (ORDER BY doc_id, hour_index) AS place
-    FROM positions WHERE complete
-),
+placed AS (SELECT *, row_number() OVER (ORDER BY doc_id, hour_index) AS place FROM positions),
 records AS (
     SELECT place, hour_index, city AS city_name, observation_time,
         ingestion_timestamp AS ingestion_time,
@@ -46,7 +43,7 @@ records AS (
         doc_id AS source_doc_id
     FROM (
         SELECT * FROM placed
-        WHERE observation_time IS NOT NULL AND ingestion_timestamp IS NOT NULL
+        WHERE complete AND observation_time IS NOT NULL AND ingestion_timestamp IS NOT NULL
             AND length(city) <= 100 AND length(doc_id) <= 50
             AND {" AND ".join(f"({n} IS NULL) = ({s} IS NULL)" for n, s in STORED_MEASURES.items())}
     )
@@ -68,7 +65,7 @@ PENDING = "SELECT * FROM fact_weather_hourly_staging WHERE NOT processed"
 
 # Every response with the reason why it is unusable, and its body as JSON if it is usable.
 ANSWERS = """
-judged AS (
+rated AS (
     SELECT *, CASE
         WHEN status_code IS NULL THEN 'no_answer'
         WHEN status_code >= 400 THEN 'http'
@@ -77,7 +74,7 @@ judged AS (
     FROM api_responses
 ),
 answers AS (
-    SELECT *, try_cast(CASE WHEN error_kind IS NULL THEN body END AS JSON) AS answer FROM judged
+    SELECT *, try_cast(CASE WHEN error_kind IS NULL THEN body END AS JSON) AS answer FROM rated
 )"""
 
 # The newest version of each city and hour.

@@ -7,10 +7,19 @@ the session's time zone or on ANSI mode.
 import re
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_DEFAULTS = {
+    # Jobs that run for weeks would otherwise keep every checkpoint that they ever made.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column costs a second or two per load.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "vanehouse",
@@ -18,7 +27,7 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Get or create a session. Whatever is not given here comes from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -55,3 +64,32 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, safe from executor loss."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """``checkpointed`` for loops, as a Parquet table.
+
+    A checkpoint inherits Spark's size estimate, which repeated self-joins inflate until planning
+    stalls on it. Files have a real size.
+    """
+    path = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Spread a file scan by a unique ``key`` if it is too small to occupy half the cores.
+
+    Documents compress so well that the few megabytes of one task unroll to a million rows. A scan
+    of real size has enough tasks and is returned as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    n_tasks = scan.select(key).rdd.getNumPartitions()
+    return scan.repartition(cores, key) if 2 * n_tasks < cores else scan
+
+
+def side_by_side[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent ``steps`` as concurrent Spark jobs. An error is raised once all ended."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

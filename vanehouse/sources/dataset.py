@@ -1,9 +1,17 @@
-"""A folder of exported tables, each stored as ``<name>.parquet`` (a file or a folder)."""
+"""The folder that the ready-made queries read.
+
+It holds exported tables, each as ``<name>.parquet`` (a file or a folder). Where there is no such
+export, a table is taken from the live ``lake``, ``warehouse`` or ``metrics`` folder beside them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vanehouse import schemas
-from vanehouse.session import scratch_folder
+from vanehouse.session import on_all_cores, scratch_folder
+from vanehouse.sources.files import ControlFiles
+from vanehouse.sources.lake import Lake
+from vanehouse.sources.metrics import MetricStore
+from vanehouse.sources.table import Folder, MissingTableError, Table
 from vanehouse.sources.warehouse import Warehouse
 
 # What the library calls each table, with its file name and schema.
@@ -27,17 +35,24 @@ class Dataset:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-
-    def path(self, table: str) -> str:
-        """Where ``table`` is stored."""
-        return f"{self.folder}/{TABLES[table][0]}.parquet"
+        self._files = ControlFiles(spark, self.folder)
 
     def read(self, table: str) -> DataFrame:
         """All rows of ``table``."""
-        return self.spark.read.schema(TABLES[table][1]).parquet(self.path(table))
+        schema = TABLES[table][1]
+        if export := self._export(table):
+            return self.spark.read.schema(schema).parquet(export)
+        if table == "documents":
+            return Lake(self.spark, f"{self.folder}/lake").documents().select(*schema.names)
+        return self._live(table).read()
+
+    def read_spread(self, table: str) -> DataFrame:
+        """``read`` for heavy work on documents or responses: a small table still uses all cores."""
+        rows = self.read(table)
+        return on_all_cores(rows, key=rows.columns[0])
 
     def stream(self, table: str) -> DataFrame:
-        """The rows of ``table`` as a stream."""
+        """The rows of an exported ``table`` as a stream."""
         name, schema = TABLES[table]
         # The file source refuses the path of a single file, but accepts a pattern matching it.
         return self.spark.readStream.schema(schema).parquet(f"{self.folder}/{{{name}.parquet}}")
@@ -46,6 +61,20 @@ class Dataset:
         """A new warehouse in the shared folder, with copies of ``tables`` and otherwise empty."""
         warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
         for table in tables:
-            getattr(warehouse, table).create(start_from=self.path(table))
+            if export := self._export(table):
+                getattr(warehouse, table).create(borrowed=[Folder(export)])
+            else:
+                getattr(warehouse, table).create_as_copy_of(self._live(table))
         warehouse.create()
         return warehouse
+
+    def _export(self, table: str) -> str | None:
+        name = f"{TABLES[table][0]}.parquet"
+        return f"{self.folder}/{name}" if self._files.exists(name) else None
+
+    def _live(self, table: str) -> Table:
+        warehouse = Warehouse(self.spark, f"{self.folder}/warehouse")
+        for store in (warehouse, MetricStore(self.spark, f"{self.folder}/metrics")):
+            if hasattr(store, table):
+                return getattr(store, table)
+        raise MissingTableError(f"there is no {TABLES[table][0]}.parquet in {self.folder}")

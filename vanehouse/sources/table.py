@@ -10,8 +10,9 @@ A table is meant to have one writer at a time. Publishing on top of an outdated
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import cached_property
 
@@ -22,6 +23,10 @@ from pyspark.sql.types import StructType
 from vanehouse.operators.rows import literal_rows
 from vanehouse.sources.files import ControlFiles
 
+Marks = Mapping[str, object]
+
+_WRITERS_PER_DAY = 8
+
 
 class MissingTableError(LookupError):
     """The table has never been created."""
@@ -33,11 +38,15 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Folder:
-    """Parquet files of one batch and, in a dated table, of one ``day``."""
+    """Parquet files of one batch and, in a dated table, of one ``day``.
+
+    The path is relative to the table, unless the files are ``borrowed`` from elsewhere.
+    """
 
     path: str
     day: str | None = None
     batch: str | None = None
+    borrowed: bool = False
 
 
 @dataclass(frozen=True)
@@ -46,7 +55,8 @@ class Version:
 
     number: int = 0
     folders: tuple[Folder, ...] = ()
-    marks: Mapping[str, object] = field(default_factory=dict)
+    marks: Marks = field(default_factory=dict)
+    schema: StructType | None = None
 
 
 @dataclass(frozen=True)
@@ -85,6 +95,7 @@ class Table:
         self.sorted_by = sorted_by
         self.id_column = id_column
         self.optional = optional
+        self._scanned_last_ids: dict[tuple[Folder, ...], int] = {(): 0}
 
     def version(self) -> Version:
         """The latest version. They are numbered without gaps, so bisection finds it."""
@@ -100,16 +111,22 @@ class Table:
         if present == 0:
             return Version()
         stored = json.loads(self._versions.read(f"{present}.json"))
-        return Version(present, tuple(Folder(**f) for f in stored["folders"]), stored["marks"])
+        folders = tuple(Folder(**folder) for folder in stored["folders"])
+        return Version(present, folders, stored["marks"], StructType.fromJson(stored["schema"]))
 
-    def create(self, start_from: str | None = None) -> None:
+    def create(self, borrowed: Iterable[Folder] = (), marks: Marks | None = None) -> None:
         """Create the table unless it exists.
 
-        ``start_from`` makes it a copy of the Parquet data at that path. As files never change,
+        With ``borrowed`` folders it starts as a copy of other Parquet data. As files never change,
         the copy shares them with the original instead of duplicating them.
         """
         if not self._versions.exists("1.json"):
-            self.publish(Version(), [Folder(start_from)] if start_from else [])
+            self.publish(Version(), [replace(f, borrowed=True) for f in borrowed], marks)
+
+    def create_as_copy_of(self, original: "Table") -> None:
+        """Start from the latest version of ``original``; later writes to either stay separate."""
+        version = original._existing(None)
+        self.create([replace(f, path=original._locate(f)) for f in version.folders], version.marks)
 
     def read(
         self, version: Version | None = None, days: Collection[date] | None = None
@@ -118,26 +135,26 @@ class Table:
         folders = self._existing(version).folders
         if days is None:
             return self._scan(folders)
-        wanted = {None, *(day.isoformat() for day in days)}
-        rows = self._scan(folder for folder in folders if folder.day in wanted)
+        wanted = {day.isoformat() for day in days}
+        rows = self._scan(f for f in folders if f.day is None or f.day in wanted)
         return rows.where(F.col(self.dated_by).cast("date").isin(list(days)))
 
     def read_between(self, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
         """The rows of a dated table from ``first_day`` through ``last_day``."""
-        rows = self._scan(
-            folder
-            for folder in self._existing(None).folders
-            if folder.day is None or first_day.isoformat() <= folder.day <= last_day.isoformat()
-        )
-        bounds = [F.lit(day.isoformat()).cast("date") for day in (first_day, last_day)]
-        return rows.where(F.col(self.dated_by).cast("date").between(*bounds))
+        first, last = first_day.isoformat(), last_day.isoformat()
+        folders = self._existing(None).folders
+        rows = self._scan(f for f in folders if f.day is None or first <= f.day <= last)
+        return rows.where(f"date({self.dated_by}) BETWEEN DATE '{first}' AND DATE '{last}'")
 
     def last_id(self, version: Version | None = None) -> int:
         """A number that no id exceeds, at least 0. Only a fresh copy has to be scanned for it."""
         version = self._existing(version)
-        if "last_id" in version.marks or not version.folders:
-            return version.marks.get("last_id", 0)
-        return max(self._scan(version.folders).agg(F.max(self.id_column)).first()[0] or 0, 0)
+        if "last_id" in version.marks:
+            return version.marks["last_id"]
+        if version.folders not in self._scanned_last_ids:
+            greatest = self._scan(version.folders).agg(F.max(self.id_column)).first()[0]
+            self._scanned_last_ids[version.folders] = max(greatest or 0, 0)
+        return self._scanned_last_ids[version.folders]
 
     def append(
         self,
@@ -145,23 +162,22 @@ class Table:
         base: Version | None = None,
         *,
         name: str | None = None,
-        marks: Mapping[str, object] | None = None,
+        marks: Marks | None = None,
         notes: Sequence[str] = (),
     ) -> Batch:
         """Add ``rows``, which were derived from the version ``base``.
 
         Appending under a ``name`` that the table holds already returns that earlier batch, so a
-        named step can be tried again.
+        named step can be tried again. ``notes`` are further columns to store: the batch shows
+        them, the table's readers do not.
         """
         base = base or self.version()
-        earlier = [folder for folder in base.folders if name and folder.batch == name]
-        if earlier:
+        if earlier := tuple(folder for folder in base.folders if name and folder.batch == name):
             stored = self._scan(earlier)
-            return Batch(stored, stored.count(), None, tuple(earlier))
-        batch = self.write(rows, name, notes)
-        ids = {} if batch.last_id is None else {"last_id": batch.last_id}
+            return Batch(stored, stored.count(), None, earlier)
+        batch = self._write(rows, name, notes)
         if batch.folders or marks or base.number == 0:
-            self.publish(base, [*base.folders, *batch.folders], {**ids, **(marks or {})})
+            self._commit(base, base.folders, batch, marks)
         return batch
 
     def replace(
@@ -170,7 +186,7 @@ class Table:
         base: Version | None = None,
         *,
         days: Collection[date] | None = None,
-        marks: Mapping[str, object] | None = None,
+        marks: Marks | None = None,
         notes: Sequence[str] = (),
     ) -> Batch:
         """Make ``rows`` the content of the whole table, or only of its given ``days``."""
@@ -179,65 +195,27 @@ class Table:
         kept = [] if days is None else [f for f in base.folders if f.day not in replaced]
         if any(folder.day is None for folder in kept):
             raise ValueError(f"{self.path} is not laid out by day yet; compact it first")
-        batch = self.write(rows, notes=notes)
+        batch = self._write(rows, None, notes)
         if days is not None and any(folder.day not in replaced for folder in batch.folders):
             raise ValueError("some rows lie outside the days to replace")
-        ids = {}
-        if batch.last_id is not None:
-            ids["last_id"] = max(batch.last_id, base.marks.get("last_id", 0))
-        self.publish(base, [*kept, *batch.folders], {**ids, **(marks or {})})
+        self._commit(base, kept, batch, marks)
         return batch
 
     def compact(self) -> None:
         """Rewrite the days that several batches have added to, so that readers open few files."""
         base = self._existing(None)
-        days = [folder.day for folder in base.folders]
-        if None in days and (self.dated_by or len(days) > 1):
+        batches = Counter(folder.day for folder in base.folders)
+        if batches[None] > (0 if self.dated_by else 1):
             self.replace(self.read(base), base)
-        elif scattered := [date.fromisoformat(day) for day in set(days) if days.count(day) > 1]:
+        elif scattered := [date.fromisoformat(day) for day, n in batches.items() if n > 1]:
             self.replace(self.read(base, scattered), base, days=scattered)
 
-    def write(self, rows: DataFrame, name: str | None = None, notes: Sequence[str] = ()) -> Batch:
-        """Write ``rows`` to a new folder without publishing it.
-
-        ``notes`` are further columns to store. The batch shows them; the table's readers do not.
-        """
-        target = f"{self.path}/{uuid.uuid4().hex}"
-        rows = rows.select(*self.schema.names, *notes)
-        stored_schema = StructType([*self.schema, *(rows.schema[note] for note in notes)])
-        layout = []
-        if self.dated_by:
-            layout = ["day"]
-            # Rebalancing gathers each day into few files and splits a day that is too large.
-            rows = rows.withColumn("day", F.col(self.dated_by).cast("date"))
-            rows = rows.hint("rebalance", "day")
-        if layout or self.sorted_by:
-            rows = rows.sortWithinPartitions(*layout, *self.sorted_by)
-        rows.write.partitionBy(*layout).parquet(target)
-
-        last_id = F.max(self.id_column) if self.id_column else F.lit(None)
-        tallies = (
-            self.spark.read.schema(rows.schema)
-            .parquet(target)
-            .groupBy(*(F.col(column).cast("string").alias(column) for column in layout))
-            .agg(F.count("*").alias("n_rows"), last_id.alias("last_id"))
-            .where("n_rows > 0")
-            .collect()
-        )
-        folders = tuple(
-            Folder(f"{target}/day={t.day}", t.day, name) if layout else Folder(target, None, name)
-            for t in sorted(tallies)
-        )
-        ids = [tally.last_id for tally in tallies if tally.last_id is not None]
-        n_rows = sum(tally.n_rows for tally in tallies)
-        return Batch(self._scan(folders, stored_schema), n_rows, max(ids, default=None), folders)
-
     def publish(
-        self, base: Version, folders: Iterable[Folder], marks: Mapping[str, object] | None = None
+        self, base: Version, folders: Iterable[Folder], marks: Marks | None = None
     ) -> None:
         """Let the version after ``base`` consist of ``folders``, with some marks updated."""
         content = {
-            "schema": self.schema.simpleString(),
+            "schema": self.schema.jsonValue(),
             "folders": [asdict(folder) for folder in folders],
             "marks": {**base.marks, **(marks or {})},
         }
@@ -256,13 +234,47 @@ class Table:
             raise MissingTableError(f"there is no table at {self.path}")
         return version
 
+    def _locate(self, folder: Folder) -> str:
+        return folder.path if folder.borrowed else f"{self.path}/{folder.path}"
+
     def _scan(self, folders: Iterable[Folder], schema: StructType | None = None) -> DataFrame:
-        paths = [folder.path for folder in folders]
+        paths = [self._locate(folder) for folder in folders]
         if not paths:
             return literal_rows(self.spark, schema or self.schema)
         return self.spark.read.schema(schema or self.schema).parquet(*paths)
 
+    def _write(self, rows: DataFrame, name: str | None, notes: Sequence[str]) -> Batch:
+        """Write ``rows`` to a new folder, and take the batch's figures from the written files."""
+        target = uuid.uuid4().hex
+        rows = rows.select(*self.schema.names, *notes)
+        stored_schema = StructType([*self.schema, *(rows.schema[note] for note in notes)])
+        layout = ["day"] if self.dated_by else []
+        if self.dated_by:
+            rows = self._gathered_by_day(rows)
+        rows.write.partitionBy(*layout).parquet(f"{self.path}/{target}")
 
-def publish_report(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Make ``rows`` the latest version of the report table ``name``, and read it back."""
-    return Table(rows.sparkSession, f"{folder}/{name}", rows.schema).replace(rows).rows
+        written = self.spark.read.schema(rows.schema).parquet(f"{self.path}/{target}")
+        last_id = F.max(self.id_column) if self.id_column else F.lit(None)
+        per_day = written.groupBy(*layout).agg(F.count("*").alias("n"), last_id.alias("last_id"))
+        tallies = sorted(tally for tally in per_day.collect() if tally.n)
+        days = [tally.day.isoformat() if layout else None for tally in tallies]
+        folders = tuple(Folder(f"{target}/day={day}" if day else target, day, name) for day in days)
+        return Batch(
+            rows=self._scan(folders, stored_schema),
+            n_rows=sum(tally.n for tally in tallies),
+            last_id=max((t.last_id for t in tallies if t.last_id is not None), default=None),
+            folders=folders,
+        )
+
+    def _gathered_by_day(self, rows: DataFrame) -> DataFrame:
+        """Send each day to a few writers. Spark merges small shares and splits oversized ones."""
+        share = F.pmod(F.xxhash64(*rows.columns), F.lit(_WRITERS_PER_DAY))
+        dated = rows.withColumns({"day": F.col(self.dated_by).cast("date"), "_share": share})
+        gathered = dated.hint("rebalance", "day", "_share").drop("_share")
+        return gathered.sortWithinPartitions("day", *self.sorted_by)
+
+    def _commit(
+        self, base: Version, kept: Sequence[Folder], batch: Batch, marks: Marks | None
+    ) -> None:
+        ids = {} if batch.last_id is None else {"last_id": max(batch.last_id, self.last_id(base))}
+        self.publish(base, [*kept, *batch.folders], {**ids, **(marks or {})})

@@ -32,6 +32,11 @@ class StagingTable(Table):
         _, waiting = self._split(self._existing(version))
         return self._scan(waiting).where(~F.col("processed"))
 
+    def backlog_name(self, version: Version) -> str | None:
+        """A name for the pending rows of ``version`` that stays the same until they change."""
+        _, waiting = self._split(version)
+        return f"staged through {waiting[-1].path}" if waiting else None
+
     def mark_processed(self, seen: Version) -> None:
         """Flag the pending rows of the version ``seen``; rows staged since then keep waiting."""
         _, waiting = self._split(seen)
@@ -41,9 +46,10 @@ class StagingTable(Table):
 
     @staticmethod
     def _split(version: Version) -> tuple[tuple[Folder, ...], tuple[Folder, ...]]:
-        paths = [folder.path for folder in version.folders]
         mark = version.marks.get("promoted_through")
-        n_promoted = paths.index(mark) + 1 if mark in paths else 0
+        # In a copy of the table, the same folder has a longer path.
+        places = (n for n, f in enumerate(version.folders, 1) if mark and f.path.endswith(mark))
+        n_promoted = next(places, 0)
         return version.folders[:n_promoted], version.folders[n_promoted:]
 
 

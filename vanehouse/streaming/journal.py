@@ -9,17 +9,18 @@ No step looks at event time, so no row is ever too late. Arrivals do rely on the
 clock not being set back, and a job fails if it finds that this has happened.
 """
 
-import hashlib
 import math
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vanehouse.operators.rows import days_of
+from vanehouse.sources.files import ControlFiles
 from vanehouse.sources.table import Table, Version
 
 # Merges rows that agree in the given keys into one row of the same columns. It must be
@@ -54,7 +55,7 @@ def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Arrivals:
-    """The ``rows`` that version ``base`` of a table lacks, and the ``marks`` to commit with them."""
+    """The ``rows`` that version ``base`` of a table lacks, and the ``marks`` to commit."""
 
     rows: DataFrame
     earlier_rows: DataFrame
@@ -63,13 +64,16 @@ class Arrivals:
 
 
 class Journal:
-    """The output and the checkpoint, under ``path``, of a stream whose rows have an arrival."""
+    """The output and the checkpoint, under ``path``, of a stream whose rows have an arrival.
+
+    Journals that settle into the same table must differ in the last part of their path.
+    """
 
     def __init__(self, stream: DataFrame, path: str, partition_by: Sequence[str] = ()):
         self._stream = stream
         self._path = path
         self._layout = ["arrival", *partition_by]
-        self._mark = f"arrival_{hashlib.sha256(path.rstrip('/').encode()).hexdigest()[:12]}"
+        self._mark = f"last_arrival_{path.rsplit('/', 1)[-1]}"
 
     def writer(self) -> DataStreamWriter:
         """The sink, ready to be given a trigger and started."""
@@ -85,8 +89,10 @@ class Journal:
         settled = base.marks.get(self._mark, 0)
         if settled > time.time() * 1000:
             raise ClockError(f"{table.path} holds arrivals from the future")
-        reader = self._stream.sparkSession.read.schema(self._stream.schema)
-        entries = reader.parquet(f"{self._path}/entries")
+        spark = self._stream.sparkSession
+        if not ControlFiles(spark, self._path).exists("entries"):
+            return None
+        entries = spark.read.schema(self._stream.schema).parquet(f"{self._path}/entries")
         is_new = F.col("arrival") > settled
         latest = entries.where(is_new).agg(F.max("arrival")).first()[0]
         if latest is None:
@@ -96,17 +102,19 @@ class Journal:
 
 
 class StreamJob:
-    """Streaming queries, and the step that settles their output."""
+    """Streaming queries, a step to ``settle`` their output, and one ``after_each`` interval."""
 
     def __init__(
         self,
         writers: Sequence[DataStreamWriter],
         interval_seconds: float,
         settle: Callable[[], object] = lambda: None,
+        after_each: Callable[[], object] = lambda: None,
     ):
         self.interval_seconds = interval_seconds
         self._writers = writers
         self._settle = settle
+        self._after_each = after_each
 
     def catch_up(self) -> None:
         """Process all that has arrived since the last stop, then stop."""
@@ -118,6 +126,8 @@ class StreamJob:
         self._follow(trigger, time.monotonic() + seconds)
 
     def _follow(self, trigger: dict[str, object], deadline: float) -> None:
+        # Whatever the last run left unsettled comes before any new input.
+        self._settle()
         queries = []
         try:
             for writer in self._writers:
@@ -129,6 +139,7 @@ class StreamJob:
                 for query in queries:
                     _require_no_drops(query)
                 self._settle()
+                self._after_each()
         finally:
             for query in queries:
                 query.stop()
@@ -148,7 +159,7 @@ class RunningTable(StreamJob):
         path: str,
         interval_seconds: float,
         dated_by: str | None = None,
-        after_each: Callable[[DataFrame], object] | None = None,
+        after_each: Callable[[Table], object] = lambda table: None,
     ):
         batches = folded_per_batch(stream, keys, fold)
         schema = batches.drop("arrival").schema
@@ -162,10 +173,9 @@ class RunningTable(StreamJob):
                 days = days_of(new.rows, dated_by) if dated_by else None
                 merged = fold(self.table.read(new.base, days).unionByName(new.rows), keys)
                 self.table.replace(merged, new.base, days=days, marks=new.marks)
-            if after_each:
-                after_each(self.table.read())
 
-        super().__init__([journal.writer()], interval_seconds, settle)
+        report = partial(after_each, self.table)
+        super().__init__([journal.writer()], interval_seconds, settle, report)
 
 
 def _require_no_drops(query: StreamingQuery) -> None:

@@ -1,13 +1,15 @@
 """Lake documents into facts as they arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from vanehouse.functions.times import time_literal, utc_now
-from vanehouse.operators.constraints import breaks_any, refused, staging_rules
-from vanehouse.operators.flatten import variable_records
-from vanehouse.operators.staging import number_records, to_staging_rows
+from vanehouse.functions.times import utc_now
+from vanehouse.operators.flatten import hourly_list
+from vanehouse.operators.staging import quarantine_rows, staging_rows
 from vanehouse.plans.cadence import LOAD_SECONDS
 from vanehouse.plans.loading import promote_staging
+from vanehouse.schemas import MEASURES
+from vanehouse.session import side_by_side
 from vanehouse.sources.warehouse import Warehouse
 from vanehouse.streaming.journal import Journal, StreamJob, stamped
 
@@ -18,25 +20,30 @@ def load_stream(
     name: str = "lake",
     interval_seconds: float = LOAD_SECONDS,
 ) -> StreamJob:
-    """Unroll and check arriving documents, then stage and promote them at every interval.
+    """Stage and promote the newly arrived documents at every interval, by the batch job's rules.
 
     The fact table itself remembers which keys are taken. Streaming state could only do so within
     a watermark, and would then drop documents that are stored days late. Progress is kept in the
     warehouse under the stream's ``name``.
     """
-    checked = variable_records(documents).withColumn("is_refused", breaks_any(staging_rules()))
-    journal = Journal(stamped(checked), f"{warehouse.path}/streams/{name}")
+    lists = F.struct(*(hourly_list(variable).alias(variable) for variable in ("time", *MEASURES)))
+    needed = documents.select(
+        "doc_id", "city", "ingestion_timestamp", F.struct(lists.alias("hourly")).alias("payload")
+    )
+    journal = Journal(stamped(needed), f"{warehouse.path}/streams/{name}")
 
-    def settle() -> None:
-        now = utc_now()
-        if new := journal.unsettled(warehouse.quarantine):
-            rows = refused(new.rows.where("is_refused"), staging_rules())
-            rows = rows.withColumn("created_at", time_literal(now))
-            warehouse.quarantine.append(rows, new.base, marks=new.marks)
+    def stage() -> None:
         if new := journal.unsettled(warehouse.staging):
-            last_id = warehouse.staging.last_id(new.base)
-            rows = to_staging_rows(number_records(new.rows.where("not is_refused"), last_id), now)
+            rows = staging_rows(new.rows, warehouse.staging.last_id(new.base), utc_now())
             warehouse.staging.append(rows, new.base, marks=new.marks)
+
+    def quarantine() -> None:
+        if new := journal.unsettled(warehouse.quarantine):
+            rows = quarantine_rows(new.rows, utc_now())
+            warehouse.quarantine.append(rows, new.base, marks=new.marks)
+
+    def settle() -> None:
+        side_by_side(warehouse.spark, stage, quarantine)
         if not warehouse.staging.pending().isEmpty():
             promote_staging(warehouse)
 

@@ -41,7 +41,8 @@ def gauge_stream(
         ]
     )
 
-    def append_snapshot(levels: DataFrame) -> None:
+    def append_snapshot(table: Table) -> None:
+        levels = table.read()
         lake = lake_gauges(levels.dropna(subset="n_documents"))
         store.append_snapshot(lake.union(warehouse_gauges(levels, levels, cities)), utc_now())
 
