@@ -137,6 +137,7 @@ def test_compaction_keeps_flags_and_the_next_promotions_winners(seeded):
 
 
 def test_a_backfill_recovers_rows_once_their_city_is_known(spark, seeded):
+    # The garbled name is made up for the test.
     stage(seeded, staged(1, "Late"), staged(2, "BrÃ©al"), staged(3, "Nowhere"))
     assert loading.promote_staging(seeded).inserted.n_rows == 0
     late = frame(spark, "locations", [{"city": "Late", "latitude": 1.0, "longitude": 2.0}])

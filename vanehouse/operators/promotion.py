@@ -1,6 +1,8 @@
 """The steps from staging rows to facts, and an account of what they leave behind."""
 
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import date, datetime
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,30 @@ from vanehouse.operators.staging import pending_rows
 from vanehouse.schemas import FACT_KEY, MEASURES
 
 
+@dataclass(frozen=True)
+class Extent:
+    """The least id of some staging rows, and when they were fetched. All is empty without rows."""
+
+    first_id: int | None
+    first_fetch: datetime | None
+    last_fetch: datetime | None
+    days: list[date]
+
+    @classmethod
+    def of(cls, staged: DataFrame) -> Self:
+        """Measure ``staged`` in one pass over two columns."""
+        fetched = F.col("ingestion_time")
+        days = F.collect_set(fetched.cast("date"))
+        return cls(*staged.agg(F.min("id"), F.min(fetched), F.max(fetched), days).first())
+
+    def rivals(self, facts: DataFrame) -> DataFrame:
+        """The facts fetched in the same period, which alone can share a key with the rows."""
+        if not self.days:
+            return facts.limit(0)
+        period = time_literal(self.first_fetch), time_literal(self.last_fetch)
+        return facts.where(F.col("ingestion_time").between(*period) & F.isnotnull("city_id"))
+
+
 def resolve_city_ids(staged: DataFrame, cities: DataFrame, how: str = "inner") -> DataFrame:
     """Add the ``city_id`` of each row's exact name. An inner join drops unknown names."""
     ids = cities.select("city_name", "city_id")
@@ -54,7 +80,7 @@ def _with_key_holder(contenders: DataFrame, facts: DataFrame, *columns: str) ->
     shared = [*FACT_KEY, "id", *columns]
     rows = union_all(
         [
-            facts.dropna(subset="city_id").select(*shared, F.lit(False).alias("staged")),
+            Extent.of(contenders).rivals(facts).select(*shared, F.lit(False).alias("staged")),
             contenders.select(*shared, F.lit(True).alias("staged")),
         ]
     )

@@ -105,17 +105,12 @@ def unstored_facts(
 ) -> DataFrame:
     """The facts to add to version ``base`` for ``staged`` rows, given with their ``city_id``.
 
-    Only stored facts fetched in the same period can collide, so only those are read.
+    Only the stored facts of the days on which those rows were fetched are read.
     """
-    fetched = F.col("ingestion_time")
-    first_id, first_fetch, last_fetch, days = staged.agg(
-        F.min("id"), F.min(fetched), F.max(fetched), F.collect_set(fetched.cast("date"))
-    ).first()
-    rivals = warehouse.facts.read(base, days)
-    if days:
-        rivals = rivals.where(fetched.between(time_literal(first_fetch), time_literal(last_fetch)))
+    extent = promotion.Extent.of(staged)
+    rivals = extent.rivals(warehouse.facts.read(base, extent.days))
     winners = promotion.new_facts(promotion.dedupe_batch(resolved), rivals)
-    id_shift = warehouse.facts.last_id(base) + 1 - (first_id or 0)
+    id_shift = warehouse.facts.last_id(base) + 1 - (extent.first_id or 0)
     return promotion.to_fact_rows(winners, id_shift, utc_now())
 
 

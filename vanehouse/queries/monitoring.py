@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from vanehouse.models import growth
 from vanehouse.operators import gauges, panels, polls, timeliness, volumes
-from vanehouse.operators.rows import greatest_of
 from vanehouse.plans.cadence import LOAD_SECONDS, POLL_SECONDS
 from vanehouse.plans.monitoring import collect_metrics, refresh_dashboard
 from vanehouse.schemas import GAUGES
@@ -32,9 +31,7 @@ def stream_metrics(spark: SparkSession, folder: str) -> DataFrame:
     data, store = Dataset(spark, folder), MetricStore(spark, scratch_folder(spark, "metrics"))
     streams = map(data.stream, ("documents", "staging", "facts"))
     gauge_stream(*streams, data.read("cities"), store).catch_up()
-    history = store.samples.read()
-    is_latest = F.col("sample_time") == greatest_of(history, "sample_time")
-    return history.where(is_latest).select(*GAUGES.names)
+    return store.samples.read().select(*GAUGES.names)
 
 
 def stream_document_volume(spark: SparkSession, folder: str) -> DataFrame:

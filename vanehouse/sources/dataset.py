@@ -7,7 +7,7 @@ export, a table is taken from the live ``lake``, ``warehouse`` or ``metrics`` fo
 from pyspark.sql import DataFrame, SparkSession
 
 from vanehouse import schemas
-from vanehouse.session import on_all_cores, scratch_folder
+from vanehouse.session import on_all_cores, scratch_folder, shuffle_partitions
 from vanehouse.sources.files import ControlFiles
 from vanehouse.sources.lake import Lake
 from vanehouse.sources.metrics import MetricStore
@@ -28,6 +28,8 @@ TABLES = {
     "polls": ("collector_polls", schemas.POLLS),
 }
 
+_BATCH_BYTES_PER_TASK = 16 << 20
+
 
 class Dataset:
     """Read-only access to the tables in ``folder``, always with their declared schemas."""
@@ -52,10 +54,12 @@ class Dataset:
         return on_all_cores(rows, key=rows.columns[0])
 
     def stream(self, table: str) -> DataFrame:
-        """The rows of an exported ``table`` as a stream."""
+        """The rows of an exported ``table`` as a stream, in batches that the cluster can hold."""
         name, schema = TABLES[table]
+        batch_bytes = _BATCH_BYTES_PER_TASK * shuffle_partitions(self.spark)
+        reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
         # The file source refuses the path of a single file, but accepts a pattern matching it.
-        return self.spark.readStream.schema(schema).parquet(f"{self.folder}/{{{name}.parquet}}")
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def working_copy(self, *tables: str) -> Warehouse:
         """A new warehouse in the shared folder, with copies of ``tables`` and otherwise empty."""

@@ -11,7 +11,8 @@ clock not being set back, and a job fails if it finds that this has happened.
 
 import math
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -117,33 +118,42 @@ class StreamJob:
         self._after_each = after_each
 
     def catch_up(self) -> None:
-        """Process all that has arrived since the last stop, then stop."""
-        self._follow({"availableNow": True}, math.inf)
+        """Process all that has arrived since the last stop, settle it together, and stop."""
+        with self._started(availableNow=True) as queries:
+            for query in queries:
+                query.awaitTermination()
+            self._end_interval(queries)
 
     def run(self, seconds: float = math.inf) -> None:
-        """Process new input at every interval, until ``seconds`` have passed."""
-        trigger = {"processingTime": f"{int(self.interval_seconds * 1000)} milliseconds"}
-        self._follow(trigger, time.monotonic() + seconds)
-
-    def _follow(self, trigger: dict[str, object], deadline: float) -> None:
+        """Process and settle new input at every interval, until ``seconds`` have passed."""
+        deadline = time.monotonic() + seconds
+        interval = f"{round(self.interval_seconds * 1000)} milliseconds"
+        with self._started(processingTime=interval) as queries:
+            stopped, wait = False, self.interval_seconds / len(queries)
+            while not stopped and time.monotonic() < deadline:
+                stopped = any(query.awaitTermination(wait) for query in queries)
+                self._end_interval(queries)
+
+    @contextmanager
+    def _started(self, **trigger: object) -> Iterator[list[StreamingQuery]]:
         # Whatever the last run left unsettled comes before any new input.
         self._settle()
         queries = []
         try:
             for writer in self._writers:
                 queries.append(writer.trigger(**trigger).start())
-            finished = False
-            while not finished and time.monotonic() < deadline:
-                wait = self.interval_seconds / len(queries)
-                finished = all([query.awaitTermination(wait) for query in queries])
-                for query in queries:
-                    _require_no_drops(query)
-                self._settle()
-                self._after_each()
+            yield queries
         finally:
             for query in queries:
                 query.stop()
 
+    def _end_interval(self, queries: list[StreamingQuery]) -> None:
+        states = [s for q in queries for batch in q.recentProgress for s in batch.stateOperators]
+        if any(state.numRowsDroppedByWatermark for state in states):
+            raise ClockError("a batch was stamped earlier than the one before it, and was dropped")
+        self._settle()
+        self._after_each()
+
 
 class RunningTable(StreamJob):
     """A job that keeps ``fold`` of everything that a stream has delivered in a written ``table``.
@@ -176,9 +186,3 @@ class RunningTable(StreamJob):
 
         report = partial(after_each, self.table)
         super().__init__([journal.writer()], interval_seconds, settle, report)
-
-
-def _require_no_drops(query: StreamingQuery) -> None:
-    operators = [step for batch in query.recentProgress for step in batch.stateOperators]
-    if any(step.numRowsDroppedByWatermark for step in operators):
-        raise ClockError("a batch was stamped earlier than the one before it, and was dropped")
