@@ -90,6 +90,18 @@ def test_compaction_merges_only_scattered_days(spark, warehouse):
     assert values(table.read(), "id") == [1, 2, 3]
 
 
+def test_frequent_appends_merge_their_folders_and_keep_every_flag(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("vanehouse.sources.table._FOLDERS_PER_MERGE", 3)
+    table = warehouse.staging
+    for row_id in range(14):
+        table.append(frame(spark, "staging", [staged(row_id, processed=False if row_id else None)]))
+        if row_id < 9:
+            table.mark_processed(table.version())
+    assert [folder.n_rows for folder in table.version().folders] == [9, 1, 1, 1, 1, 1]
+    flags = [None] + [True] * 8 + [False] * 5
+    assert values(table.read(), "id", "processed") == list(enumerate(flags))
+
+
 def test_a_copy_keeps_the_flags_and_goes_its_own_way(spark, warehouse, tmp_path):
     warehouse.staging.append(frame(spark, "staging", [staged(1)]))
     warehouse.staging.mark_processed(warehouse.staging.version())

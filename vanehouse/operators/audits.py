@@ -1,6 +1,8 @@
 """Data-quality audits across the lake and the warehouse."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +14,21 @@ from vanehouse.operators.flatten import (
     timed_hours,
 )
 from vanehouse.operators.joins import join_lookup
+from vanehouse.operators.requests import tally_locations
 from vanehouse.operators.rows import union_all
-from vanehouse.schemas import FACT_KEY, HOURS_PER_DOCUMENT, INT, MEASURES
+from vanehouse.schemas import COORDINATE, DOUBLE, FACT_KEY, HOURS_PER_DOCUMENT, INT, MEASURES
+from vanehouse.session import checkpointed
+
+# The least and greatest believable value of each measure, a little beyond the world records.
+PLAUSIBLE_RANGES = {
+    "temperature_2m": (-90, 60),
+    "precipitation": (0, 400),
+    "wind_speed_10m": (0, 350),
+    "wind_direction_10m": (0, 360),
+    "relative_humidity_2m": (0, 100),
+    "pressure_msl": (860, 1090),
+    "cloud_cover": (0, 100),
+}
 
 
 def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -54,6 +69,43 @@ def document_defects(documents: DataFrame, expected_hours: int = HOURS_PER_DOCUM
     )
 
 
+def implausible_readings(
+    facts: DataFrame, ranges: Mapping[str, tuple[float, float]] = PLAUSIBLE_RANGES
+) -> DataFrame:
+    """Each stored value that fits its column's type but cannot be real weather."""
+    outside = {name: ~F.col(name).between(*limits) for name, limits in ranges.items()}
+    readings = [F.when(bad, F.col(name).cast(DOUBLE)).alias(name) for name, bad in outside.items()]
+    return (
+        facts.where(reduce(or_, outside.values()))
+        .unpivot(["id", *FACT_KEY, "source_doc_id"], readings, "measure_name", "reading")
+        .dropna(subset="reading")
+    )
+
+
+def location_conflicts(locations: DataFrame, cities: DataFrame) -> DataFrame:
+    """Each ``conflict`` of a configured location that would spoil its city's facts.
+
+    Facts are filed by name. A name at several places mixes their forecasts, a place under several
+    names is stored twice, and a moved city is shown where its forecast is not from.
+    """
+    place = ["latitude", "longitude"]
+    entries = checkpointed(tally_locations(locations).where("complete"))
+    by_name = entries.groupBy("city").agg(F.count("*").alias("n_places"))
+    by_place = entries.groupBy(*place).agg(F.count("*").alias("n_names"))
+    stored = cities.select(F.col("city_name").alias("city"), F.struct(*place).alias("stored"))
+    compared = join_lookup(entries, by_name.join(stored, "city", "left"), ["city"], place)
+    compared = join_lookup(compared, by_place, place, ["city"])
+
+    configured = F.struct(*(F.col(name).try_cast(COORDINATE).alias(name) for name in place))
+    conflicts = F.array(
+        F.when(F.col("n_entries") > 1, "listed_twice"),
+        F.when(F.col("n_places") > 1, "name_at_several_places"),
+        F.when(F.col("n_names") > 1, "place_with_several_names"),
+        F.when(configured != F.col("stored"), "moved_from_dimension"),
+    )
+    return compared.select("city", *place, F.explode(conflicts).alias("conflict")).dropna()
+
+
 def reconcile(documents: DataFrame, facts: DataFrame, cities: DataFrame) -> DataFrame:
     """Per fetch of a known city: its hours in the lake and in the warehouse, and its load state."""
     loadable = complete_documents(documents).dropna(subset="ingestion_time").drop(*MEASURES)

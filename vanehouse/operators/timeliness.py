@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vanehouse.functions.times import seconds_between
+from vanehouse.functions.times import SECONDS_PER_HOUR, floor_time, seconds_between
 from vanehouse.operators.distributions import quantile, ranked_counts, value_counts
 from vanehouse.operators.rows import greatest_of, sum_or_zero
 from vanehouse.operators.series import Series, previous_row
@@ -40,6 +40,29 @@ def ingestion_freshness(documents: DataFrame, poll_seconds: float) -> DataFrame:
     )
 
 
+def service_latency(responses: DataFrame) -> DataFrame:
+    """Per clock hour: the requests, those left unanswered, and how long the answers took."""
+    answered = F.col("status_code").isNotNull()
+    durations = responses.select(
+        floor_time(F.col("fetched_at"), SECONDS_PER_HOUR).alias("hour_start"),
+        answered.alias("answered"),
+        F.col("elapsed_ms").isNotNull().alias("timed"),
+        F.when(answered, F.col("elapsed_ms")).cast(DOUBLE).alias("value"),
+    )
+    keys = ["hour_start", "answered", "timed"]
+    return (
+        ranked_counts(value_counts(durations, keys), keys)
+        .groupBy("hour_start")
+        .agg(
+            F.sum("n_rows").alias("n_requests"),
+            sum_or_zero(F.when(~F.col("answered"), F.col("n_rows"))).alias("unanswered"),
+            quantile(0.5).alias("median_ms"),
+            quantile(0.95).alias("p95_ms"),
+            F.max("value").alias("max_ms"),
+        )
+    )
+
+
 def load_latency(facts: DataFrame, load_seconds: float) -> DataFrame:
     """Per ingestion date, the exact distribution of the seconds from fetch to fact table."""
     latencies = facts.select(

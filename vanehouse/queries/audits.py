@@ -71,6 +71,17 @@ def reconcile_lake_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return audits.reconcile(*map(data.read, ("documents", "facts", "cities")))
 
 
+def implausible_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored values that cannot be real weather, with the document that each came from."""
+    return audits.implausible_readings(Dataset(spark, folder).read("facts"))
+
+
+def location_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Configured locations that contradict each other or the city dimension."""
+    data = Dataset(spark, folder)
+    return audits.location_conflicts(data.read("locations"), data.read("cities"))
+
+
 def _by_table(**findings: DataFrame) -> DataFrame:
     return union_all(
         rows.select(F.lit(TABLES[table][0]).alias("table_name"), "*")

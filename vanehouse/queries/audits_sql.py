@@ -1,5 +1,6 @@
 """The results of ``queries.audits`` in SQL."""
 
+from vanehouse.operators.audits import PLAUSIBLE_RANGES
 from vanehouse.queries.shared_sql import (
     DOUBLE_ENCODED_NAME,
     FACT_KEY,
@@ -120,3 +121,26 @@ SELECT city_id, ingestion_time, count(in_lake) AS lake_hours, count(id) AS fact_
 FROM (FROM lake FULL JOIN fact_weather_hourly USING ({FACT_KEY}))
 WHERE city_id IS NOT NULL GROUP BY city_id, ingestion_time
 """
+
+IMPLAUSIBLE_READINGS = " UNION ALL ".join(
+    f"""SELECT id, {FACT_KEY}, source_doc_id, '{name}' AS measure_name, {name}::DOUBLE AS reading
+    FROM fact_weather_hourly WHERE {name} < {low} OR {name} > {high}"""
+    for name, (low, high) in PLAUSIBLE_RANGES.items()
+)
+
+LOCATION_CONFLICTS = """
+WITH entries AS (
+    SELECT *, row_number() OVER () AS entry FROM locations WHERE COLUMNS(*) IS NOT NULL
+)
+SELECT a.city, a.latitude, a.longitude,
+    CASE WHEN a.city <> b.city THEN 'place_with_several_names'
+        WHEN a.latitude = b.latitude AND a.longitude = b.longitude THEN 'listed_twice'
+        ELSE 'name_at_several_places' END AS conflict
+FROM entries AS a JOIN entries AS b ON a.entry <> b.entry
+    AND (a.city = b.city OR a.latitude = b.latitude AND a.longitude = b.longitude)
+UNION
+SELECT city, a.latitude, a.longitude, 'moved_from_dimension'
+FROM entries AS a JOIN dim_cities AS stored ON city = city_name
+WHERE try_cast(a.latitude::VARCHAR AS DECIMAL(8, 5)) IS DISTINCT FROM stored.latitude
+    OR try_cast(a.longitude::VARCHAR AS DECIMAL(8, 5)) IS DISTINCT FROM stored.longitude
+"""

@@ -140,6 +140,11 @@ def ingestion_freshness(spark: SparkSession, folder: str) -> DataFrame:
     return timeliness.ingestion_freshness(Dataset(spark, folder).read("documents"), POLL_SECONDS)
 
 
+def service_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Hour by hour, how fast the forecast service answers and how often it does not."""
+    return timeliness.service_latency(Dataset(spark, folder).read("responses"))
+
+
 def load_latency(spark: SparkSession, folder: str) -> DataFrame:
     """The time from fetch to fact table per day, against the load schedule."""
     return timeliness.load_latency(Dataset(spark, folder).read("facts"), LOAD_SECONDS)

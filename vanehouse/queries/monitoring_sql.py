@@ -177,6 +177,14 @@ SELECT city, count(*) AS n_fetches, max(fetched) AS last_fetch,
 FROM gaps GROUP BY city
 """
 
+SERVICE_LATENCY = """
+SELECT date_trunc('hour', fetched_at) AS hour_start, count(*) AS n_requests,
+    count(*) - count(status_code) AS unanswered, median(took) AS median_ms,
+    quantile_cont(took, 0.95) AS p95_ms, max(took) AS max_ms
+FROM (SELECT *, if(status_code IS NULL, NULL, elapsed_ms::DOUBLE) AS took FROM api_responses)
+GROUP BY ALL
+"""
+
 LOAD_LATENCY = """
 SELECT ingestion_time::DATE AS ingestion_date, count(*) AS fact_rows,
     count(*) - count(latency) AS untimed_rows, count(*) FILTER (latency > 20) AS late_rows,

@@ -9,8 +9,9 @@ A table is meant to have one writer at a time. Publishing on top of an outdated
 """
 
 import json
+import math
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -26,6 +27,8 @@ from vanehouse.sources.files import ControlFiles
 Marks = Mapping[str, object]
 
 _WRITERS_PER_DAY = 8
+_SMALL_FOLDER_ROWS = 1_000_000
+_FOLDERS_PER_MERGE = 16
 
 
 class MissingTableError(LookupError):
@@ -40,13 +43,16 @@ class ConcurrentWriteError(RuntimeError):
 class Folder:
     """Parquet files of one batch and, in a dated table, of one ``day``.
 
-    The path is relative to the table, unless the files are ``borrowed`` from elsewhere.
+    The path is relative to the table, unless the files are ``borrowed`` from elsewhere. Only the
+    staging table uses ``promoted``.
     """
 
     path: str
     day: str | None = None
+    n_rows: int | None = None
     batch: str | None = None
     borrowed: bool = False
+    promoted: bool = False
 
 
 @dataclass(frozen=True)
@@ -177,7 +183,7 @@ class Table:
             return Batch(stored, stored.count(), None, earlier)
         batch = self._write(rows, name, notes)
         if batch.folders or marks or base.number == 0:
-            self._commit(base, base.folders, batch, marks)
+            self._commit(base, self._merge_small(base.folders), batch, marks)
         return batch
 
     def replace(
@@ -257,11 +263,14 @@ class Table:
         last_id = F.max(self.id_column) if self.id_column else F.lit(None)
         per_day = written.groupBy(*layout).agg(F.count("*").alias("n"), last_id.alias("last_id"))
         tallies = sorted(tally for tally in per_day.collect() if tally.n)
-        days = [tally.day.isoformat() if layout else None for tally in tallies]
-        folders = tuple(Folder(f"{target}/day={day}" if day else target, day, name) for day in days)
+        sizes = {tally.day.isoformat() if layout else None: tally.n for tally in tallies}
+        folders = tuple(
+            Folder(f"{target}/day={day}" if day else target, day, n_rows, name)
+            for day, n_rows in sizes.items()
+        )
         return Batch(
             rows=self._scan(folders, stored_schema),
-            n_rows=sum(tally.n for tally in tallies),
+            n_rows=sum(sizes.values()),
             last_id=max((t.last_id for t in tallies if t.last_id is not None), default=None),
             folders=folders,
         )
@@ -273,6 +282,20 @@ class Table:
         gathered = dated.hint("rebalance", "day", "_share").drop("_share")
         return gathered.sortWithinPartitions("day", *self.sorted_by)
 
+    def _merge_small(self, folders: Sequence[Folder]) -> list[Folder]:
+        """Rewrite small folders of one day and of like size as one, once there are enough of them.
+
+        Thousands of appends a day then leave a few dozen folders, and rewrite a row only a few
+        times.
+        """
+        alike = defaultdict(list)
+        for folder in folders:
+            if folder.n_rows and folder.n_rows < _SMALL_FOLDER_ROWS:
+                alike[folder.day, int(math.log(folder.n_rows, _FOLDERS_PER_MERGE))].append(folder)
+        crowded = [f for group in alike.values() if len(group) >= _FOLDERS_PER_MERGE for f in group]
+        merged = self._write(self._scan(crowded), None, ()).folders if crowded else ()
+        return [*(folder for folder in folders if folder not in crowded), *merged]
+
     def _commit(
         self, base: Version, kept: Sequence[Folder], batch: Batch, marks: Marks | None
     ) -> None:

@@ -1,56 +1,56 @@
 """The star schema and the tables around it."""
 
-from collections.abc import Collection
-from datetime import date
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vanehouse import schemas
+from vanehouse.operators.staging import pending_rows
 from vanehouse.sources.table import Folder, Table, Version
 
 
 class StagingTable(Table):
     """The staging table, whose ``processed`` flags are set without rewriting any row.
 
-    A mark names the last folder that has been promoted. Up to there, false flags read as true;
-    pending rows are looked for only after it, so a load does not slow down as history grows.
+    Promotion marks whole folders, in which false flags then read as true. Pending rows are looked
+    for only in the other folders, so a load does not slow down as history grows.
     """
 
-    def read(
-        self, version: Version | None = None, days: Collection[date] | None = None
-    ) -> DataFrame:
-        """All rows with their current flags."""
-        promoted, waiting = self._split(self._existing(version))
-        if not promoted:
-            return self._scan(waiting)
-        flag = F.when(F.col("processed").isNotNull(), True)
-        return self._scan(promoted).withColumn("processed", flag).union(self._scan(waiting))
-
     def pending(self, version: Version | None = None) -> DataFrame:
-        """The rows that wait for promotion. A null flag is not pending."""
-        _, waiting = self._split(self._existing(version))
-        return self._scan(waiting).where(~F.col("processed"))
+        """The rows that wait for promotion."""
+        return pending_rows(self._scan(_waiting(self._existing(version).folders)))
 
     def backlog_name(self, version: Version) -> str | None:
         """A name for the pending rows of ``version`` that stays the same until they change."""
-        _, waiting = self._split(version)
+        waiting = _waiting(version.folders)
         return f"staged through {waiting[-1].path}" if waiting else None
 
     def mark_processed(self, seen: Version) -> None:
         """Flag the pending rows of the version ``seen``; rows staged since then keep waiting."""
-        _, waiting = self._split(seen)
-        if waiting:
+        if done := _waiting(seen.folders):
             latest = self.version()
-            self.publish(latest, latest.folders, {"promoted_through": waiting[-1].path})
-
-    @staticmethod
-    def _split(version: Version) -> tuple[tuple[Folder, ...], tuple[Folder, ...]]:
-        mark = version.marks.get("promoted_through")
-        # In a copy of the table, the same folder has a longer path.
-        places = (n for n, f in enumerate(version.folders, 1) if mark and f.path.endswith(mark))
-        n_promoted = next(places, 0)
-        return version.folders[:n_promoted], version.folders[n_promoted:]
+            marked = [replace(f, promoted=True) if f in done else f for f in latest.folders]
+            self.publish(latest, marked)
+
+    def _scan(self, folders: Iterable[Folder], schema: StructType | None = None) -> DataFrame:
+        folders = list(folders)
+        waiting = super()._scan(_waiting(folders), schema)
+        if promoted := [folder for folder in folders if folder.promoted]:
+            flag = F.when(F.col("processed").isNotNull(), True)
+            return super()._scan(promoted, schema).withColumn("processed", flag).union(waiting)
+        return waiting
+
+    def _merge_small(self, folders: Sequence[Folder]) -> list[Folder]:
+        # Waiting folders stay as they are, since a running promotion is about to mark them.
+        merged = super()._merge_small([folder for folder in folders if folder.promoted])
+        return [*(replace(folder, promoted=True) for folder in merged), *_waiting(folders)]
+
+
+def _waiting(folders: Iterable[Folder]) -> list[Folder]:
+    return [folder for folder in folders if not folder.promoted]
 
 
 class Warehouse:
