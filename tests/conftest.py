@@ -21,7 +21,6 @@ def spark():
         {
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_JIT,
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.session.timeZone": "Europe/Paris",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",

@@ -1,5 +1,6 @@
 """Loads can be repeated, stopped and resumed, and account for every record."""
 
+import re
 from dataclasses import astuple
 from datetime import timedelta
 from decimal import Decimal
@@ -7,10 +8,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stopped, at, document, frame, staged, stop_once, values
+from tests.support import Stopped, at, document, frame, plan_of, staged, stop_once, values
 from vanehouse.operators.constraints import ConstraintError
-from vanehouse.operators.watermarks import DEFAULT_JOB, INITIAL_MARK, mark_of
+from vanehouse.operators.watermarks import DEFAULT_JOB, INITIAL_MARK, documents_after, mark_of
 from vanehouse.plans import loading, marts, seeding, upkeep
+from vanehouse.sources.lake import Lake
 from vanehouse.sources.table import MissingTableError
 from vanehouse.sources.warehouse import Warehouse
 
@@ -124,6 +126,16 @@ def test_the_mark_moves_only_after_the_facts_are_stored(seeded, documents, monke
     assert marks == [(1, "hourly", at(25)), (2, "other", at(-5))]
 
 
+def test_an_increment_scans_only_the_lake_folders_with_new_documents(spark, tmp_path):
+    late = document("late", fetched=at(72), envelope={"execution_date": "2026-01-01"})
+    undated = document("undated", fetched=at(72), envelope={"execution_date": None})
+    lake = Lake(spark, str(tmp_path))
+    lake.append(frame(spark, "documents", [document("old"), late, undated]))
+    selected = documents_after(lake.documents(), at(48))
+    assert values(selected, "doc_id") == ["late", "undated"]
+    assert re.search(r"PartitionFilters: \[[^]]*2026-01-01", plan_of(selected))
+
+
 def test_compaction_keeps_flags_and_the_next_promotions_winners(seeded):
     stage(seeded, staged(1), staged(2))
     seeded.staging.mark_processed(seeded.staging.version())

@@ -1,7 +1,6 @@
 """Streams give the batch result across restarts, late rows, replays and failures."""
 
 import random
-import shutil
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from time import sleep
@@ -24,7 +23,6 @@ from vanehouse.queries import forecasts_sql, monitoring_sql
 from vanehouse.sources.dataset import TABLES, Dataset
 from vanehouse.sources.lake import Lake
 from vanehouse.sources.metrics import MetricStore
-from vanehouse.sources.warehouse import Warehouse
 from vanehouse.streaming.forecasts import latest_forecast_stream
 from vanehouse.streaming.ingestion import ingestion_stream
 from vanehouse.streaming.journal import ClockError
@@ -86,14 +84,15 @@ def test_a_load_that_fails_midway_resumes_without_repeats(seeded, arriving, monk
     assert values(seeded.quarantine.read(), "source_doc_id") == ["b"] * 3
 
 
-def test_a_replayed_batch_adds_nothing(spark, seeded, arriving, tmp_path):
+def test_a_replayed_batch_adds_nothing(seeded, arriving):
     load_stream(arriving("documents", [document("a")]), seeded).catch_up()
-    # Without its commit log, Spark takes the last batch for unfinished and runs it again.
-    forgetful = shutil.ignore_patterns("commits")
-    restored = Warehouse(spark, shutil.copytree(seeded.path, f"{tmp_path}/copy", ignore=forgetful))
-    load_stream(arriving("documents"), restored).catch_up()
-    assert (Path(restored.path) / "streams/lake/checkpoint/commits/0").exists()
-    assert (restored.staging.read().count(), restored.facts.read().count()) == (3, 3)
+    # Without its commit record, Spark takes the batch for unfinished and runs it again.
+    commits = Path(seeded.path) / "streams/lake/checkpoint/commits"
+    for record in commits.iterdir():
+        record.unlink()
+    load_stream(arriving("documents"), seeded).catch_up()
+    assert (commits / "0").exists()
+    assert (seeded.staging.read().count(), seeded.facts.read().count()) == (3, 3)
 
 
 def test_document_volumes_equal_the_batch_result(folders, arriving, tmp_path, monkeypatch):
@@ -108,6 +107,17 @@ def test_document_volumes_equal_the_batch_result(folders, arriving, tmp_path, mo
     assert_same(job.table.read().toArrow(), expected)
 
 
+def test_a_batch_left_in_the_state_comes_out_without_new_input(arriving, settings, tmp_path):
+    job = document_volume_stream(arriving("documents", [document("a")]), str(tmp_path / "out"))
+    # This ends the first run where a crash might: after a batch, before the one that emits it.
+    settings("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    job.catch_up()
+    assert job.table.read().isEmpty()
+    settings("spark.sql.streaming.noDataMicroBatches.enabled", "true")
+    job.catch_up()
+    assert values(job.table.read(), "n_documents") == [1]
+
+
 def test_polls_count_once_however_far_apart_they_arrive(spark, folders, arriving, tmp_path):
     polls = Dataset(spark, folders["odd"]).read("polls").toArrow().to_pylist()
     for files in in_two_deliveries(polls * 2):

@@ -200,7 +200,8 @@ def dashboard(
     range_minutes: float = 60,
 ) -> None:
     """Write the tables behind the dashboard, and show the current figures."""
-    samples, span = MetricStore(spark, metrics).samples.read(), timedelta(minutes=range_minutes)
+    span = timedelta(minutes=range_minutes)
+    samples = MetricStore(spark, metrics).samples_around(now, span)
     monitoring.refresh_dashboard(samples, reports, now, span)["current_figures"].show()
 
 

@@ -1,29 +1,25 @@
 """Small building blocks for any DataFrame."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from vanehouse.functions.times import time_literal
+from pyspark.sql.types import ArrayType, StructType
 
 
 def literal_rows(
     spark: SparkSession, schema: StructType, rows: Iterable[Sequence] = ()
 ) -> DataFrame:
     """A few control rows, or none, built in the JVM so that no Python worker has to start."""
-
-    def cell(value: object) -> Column:
-        return time_literal(value) if isinstance(value, datetime) else F.lit(value)
-
-    structs = [F.struct(*map(cell, row)).cast(schema) for row in rows]
-    one_row = spark.range(1, numPartitions=1)
-    if not structs:
-        return one_row.select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
-    return one_row.select(F.inline(F.array(*structs)))
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    text = F.lit(json.dumps(records, default=datetime.isoformat))
+    parsed = F.from_json(text, ArrayType(schema), {"mode": "FAILFAST"})
+    frame = spark.range(1, numPartitions=1).select(F.inline(parsed))
+    # The optimiser removes a frame from unions and joins only if it can tell that it is empty.
+    return frame if records else frame.limit(0)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -8,19 +8,21 @@ are still shuffled only once, and where no series is long the plan is just the p
 A sample chooses where to cut. It affects the balance of the work, never the result.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from vanehouse.functions.json_text import EXACT_TIMES
 from vanehouse.session import shuffle_partitions
 
 MIN_SLICE_ROWS = 50_000
 MAX_SLICES = 16_384
 _SLICES_PER_TASK = 16
 _SAMPLES_PER_SLICE = 16
-_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
@@ -104,14 +106,6 @@ def last_row(*columns: str) -> Figure:
     )
 
 
-@dataclass(frozen=True)
-class _Cuts:
-    """A sorted literal array of the points where slices begin, and the series of each."""
-
-    points: Column
-    series_hashes: list[int]
-
-
 class Series:
     """Rows grouped by ``keys`` (nulls equal) and sorted by ``order`` (ascending, nulls first).
 
@@ -128,8 +122,8 @@ class Series:
     ):
         self.keys = list(keys)
         self.order = list(order)
-        self._series_hash = F.xxhash64(F.lit(0), *keys)
-        self._point = F.struct(self._series_hash.alias("_series"), *order)
+        self._series_hash = f"xxhash64({', '.join(['0', *keys])})"
+        self._point = F.struct(F.expr(self._series_hash).alias("_series"), *order)
         self._cuts = self._choose_cuts(like, min_slice_rows or MIN_SLICE_ROWS)
 
     def annotate(self, rows: DataFrame, **figures: Figure) -> DataFrame:
@@ -149,13 +143,13 @@ class Series:
             *(f.combine(F.col(n), F.col(f"_carry_{n}")).alias(n) for n, f in figures.items()),
         )
 
-    def _choose_cuts(self, like: DataFrame, min_slice_rows: int) -> _Cuts | None:
-        """Cut wherever a slice's worth of the sorted sample belongs to a single series."""
+    def _choose_cuts(self, like: DataFrame, min_slice_rows: int) -> list[str]:
+        """The sorted points, as JSON, at which a slice's worth of one series has gone by."""
         n_rows = like.count()
         tasks = shuffle_partitions(like.sparkSession)
         n_slices = min(n_rows // min_slice_rows, _SLICES_PER_TASK * tasks, MAX_SLICES)
         if n_slices < 2:
-            return None
+            return []
 
         step = min(_SAMPLES_PER_SLICE, n_rows // n_slices)
         sample = like.select(self._point.alias("point")).sample(step * n_slices / n_rows, seed=1)
@@ -165,25 +159,27 @@ class Series:
             slice_start = F.get("points", index - step)
             return (index % step == 0) & (slice_start["_series"] == point["_series"])
 
-        cuts = points.select(F.filter("points", ends_a_slice).alias("cuts"))
-        text, series_hashes = cuts.select(F.to_json("cuts", _MICROSECONDS), "cuts._series").first()
-        literal = F.from_json(F.lit(text), cuts.schema["cuts"].dataType, _MICROSECONDS)
-        return _Cuts(F.sort_array(literal), series_hashes) if series_hashes else None
+        cuts = F.filter("points", ends_a_slice)
+        return points.select(F.transform(cuts, lambda cut: F.to_json(cut, EXACT_TIMES))).first()[0]
 
     def _is_cut(self) -> Column:
-        return self._series_hash.isin(sorted(set(self._cuts.series_hashes)))
+        hashes = sorted({json.loads(cut)["_series"] for cut in self._cuts})
+        return F.expr(f"{self._series_hash} IN ({', '.join(map(str, hashes))})")
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Add the number of cuts at or before each row of a cut series, by binary search.
 
-        Each stride is a projection of its own, which Spark compiles. Do not filter on the result:
-        pushed below the projections, the filter would triple in size with each of them.
+        Each level of the search is a projection that holds only its own cuts and adds one bit.
+        Do not filter on the result: pushed below the levels, the filter would double with each.
         """
         found = F.col("_slice")
         rows = rows.withColumns({"_point": F.when(self._is_cut(), self._point), "_slice": F.lit(0)})
-        for bit in reversed(range(len(self._cuts.series_hashes).bit_length())):
-            passed = F.get(self._cuts.points, found + (2**bit - 1)) <= F.col("_point")
-            rows = rows.withColumn("_slice", F.when(passed, found + 2**bit).otherwise(found))
+        points_type = ArrayType(rows.schema["_point"].dataType)
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            level = ",".join(self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            cut = F.get(F.from_json(F.lit(f"[{level}]"), points_type, EXACT_TIMES), found)
+            passed = F.when(cut <= F.col("_point"), 1).otherwise(0)
+            rows = rows.withColumn("_slice", 2 * found + passed)
         return rows.drop("_point")
 
     def _carries(self, rows: DataFrame, group: list[str], figures: dict[str, Figure]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vanehouse.functions.times import time_literal
-from vanehouse.operators.rows import greatest_of, union_all
+from vanehouse.operators.rows import days_of, greatest_of, union_all
 from vanehouse.operators.series import Series, running_sum, total
 from vanehouse.session import checkpointed
 
@@ -27,8 +27,15 @@ def mark_of(watermarks: DataFrame, job: str) -> datetime:
 def documents_after(
     documents: DataFrame, mark: datetime, lookback: timedelta = DEFAULT_LOOKBACK
 ) -> DataFrame:
-    """The documents that an incremental load takes: those fetched after ``mark - lookback``."""
-    return documents.where(F.col("ingestion_timestamp") > time_literal(mark) - F.lit(lookback))
+    """The documents that an incremental load takes: those fetched after ``mark - lookback``.
+
+    Spark cannot skip Parquet data by a zone-less time. For documents read from a lake, one pass
+    over that column therefore finds the dated folders that matter, and only those are read whole.
+    """
+    recent = documents.where(F.col("ingestion_timestamp") > time_literal(mark) - F.lit(lookback))
+    if "run_date" not in documents.columns:
+        return recent
+    return recent.where(F.isnull("run_date") | F.col("run_date").isin(days_of(recent, "run_date")))
 
 
 def job_backlogs(

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 _DEFAULTS = {
     # Jobs that run for weeks would otherwise keep every checkpoint that they ever made.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One load compiles more than the default 100 classes, and the next load needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs a second or two per load.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
+from vanehouse.functions.json_text import EXACT_TIMES
 from vanehouse.operators.rows import fill_omitted, literal_rows
 from vanehouse.schemas import INGESTED_DOCUMENTS, RESPONSES, TEXT
 
 FORMAT_OPTIONS: Mapping[str, Mapping[str, str]] = {
     "parquet": {},
-    "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "mode": "FAILFAST"},
+    "json": {**EXACT_TIMES, "mode": "FAILFAST"},
 }
 
 _FAILURES = StructType(

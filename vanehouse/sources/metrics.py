@@ -1,12 +1,11 @@
 """Where an exporter keeps what it has measured."""
 
-from collections.abc import Mapping
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vanehouse.functions.times import time_literal
+from vanehouse.functions.times import EPOCH, time_literal
 from vanehouse.operators.rows import fill_omitted
 from vanehouse.schemas import GAUGES, METRIC_SAMPLES, POLLS, TEXT
 from vanehouse.sources.table import Table
@@ -28,13 +27,17 @@ class MetricStore:
         """The values from the last successful collection of ``source``."""
         return Table(self.spark, f"{self.path}/{source}_gauges", GAUGES, optional=True)
 
-    def append_snapshot(
-        self, values: DataFrame, sample_time: datetime, marks: Mapping[str, object] | None = None
-    ) -> DataFrame:
+    def samples_around(self, now: datetime | None, span: timedelta) -> DataFrame:
+        """The samples of the days that ``span`` touches before ``now``, or before the last one."""
+        days = [date.fromisoformat(folder.day) for folder in self.samples.version().folders]
+        last_day = now.date() if now else max(days, default=EPOCH.date())
+        return self.samples.read_between(last_day - timedelta(span.days + 1), last_day)
+
+    def append_snapshot(self, values: DataFrame, sample_time: datetime) -> DataFrame:
         """Add ``values`` to the history as the samples of one moment, and read them back."""
         stamps = {
             "sample_time": time_literal(sample_time),
             "exporter": F.lit(self.exporter),
             "source_name": F.lit(None).cast(TEXT),
         }
-        return self.samples.append(fill_omitted(values, stamps), marks=marks).rows
+        return self.samples.append(fill_omitted(values, stamps)).rows

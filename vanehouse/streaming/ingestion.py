@@ -16,7 +16,7 @@ def ingestion_stream(
     Both queries are stateless, and keep their progress in the lake's own folder.
     """
     writers = [
-        lake.stream_writer(wrap_envelope(responses), "documents"),
-        lake.stream_writer(failures(outcomes(responses)), "failures"),
+        lambda: lake.stream_writer(wrap_envelope(responses), "documents"),
+        lambda: lake.stream_writer(failures(outcomes(responses)), "failures"),
     ]
     return StreamJob(writers, interval_seconds)

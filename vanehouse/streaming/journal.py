@@ -11,6 +11,7 @@ clock not being set back, and a job fails if it finds that this has happened.
 
 import math
 import time
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,8 +20,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
-from vanehouse.operators.rows import days_of
+from vanehouse.operators.rows import days_of, union_all
+from vanehouse.schemas import LONG
 from vanehouse.sources.files import ControlFiles
 from vanehouse.sources.table import Table, Version
 
@@ -65,21 +68,37 @@ class Arrivals:
 
 
 class Journal:
-    """The output and the checkpoint, under ``path``, of a stream whose rows have an arrival.
+    """The output and the checkpoint of one streaming query, under ``path``.
 
-    Journals that settle into the same table must differ in the last part of their path.
+    ``prepare`` turns the stream into the rows to keep, each with its ``arrival``. Journals that
+    settle into the same table must differ in the last part of their path.
     """
 
-    def __init__(self, stream: DataFrame, path: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        stream: DataFrame,
+        path: str,
+        prepare: Callable[[DataFrame], DataFrame] = stamped,
+        partition_by: Sequence[str] = (),
+    ):
         self._stream = stream
         self._path = path
+        self._prepare = prepare
         self._layout = ["arrival", *partition_by]
         self._mark = f"last_arrival_{path.rsplit('/', 1)[-1]}"
+        self.schema = prepare(stream).drop("arrival").schema
 
     def writer(self) -> DataStreamWriter:
-        """The sink, ready to be given a trigger and started."""
+        """The sink for one start of the query.
+
+        A restarted query waits for new input, even if its state still holds a finished batch.
+        Each start therefore hands it an empty file, which sets off a batch without adding a row.
+        """
+        spark, starts = self._stream.sparkSession, f"{self._path}/starts"
+        ControlFiles(spark, starts).publish(uuid.uuid4().hex, "")
+        rows = self._prepare(union_all([self._stream, spark.readStream.text(starts).select()]))
         return (
-            self._stream.writeStream.format("parquet")
+            rows.writeStream.format("parquet")
             .partitionBy(*self._layout)
             .options(path=f"{self._path}/entries", checkpointLocation=f"{self._path}/checkpoint")
         )
@@ -93,7 +112,8 @@ class Journal:
         spark = self._stream.sparkSession
         if not ControlFiles(spark, self._path).exists("entries"):
             return None
-        entries = spark.read.schema(self._stream.schema).parquet(f"{self._path}/entries")
+        reader = spark.read.schema(StructType([*self.schema, StructField("arrival", LONG)]))
+        entries = reader.parquet(f"{self._path}/entries")
         is_new = F.col("arrival") > settled
         latest = entries.where(is_new).agg(F.max("arrival")).first()[0]
         if latest is None:
@@ -107,7 +127,7 @@ class StreamJob:
 
     def __init__(
         self,
-        writers: Sequence[DataStreamWriter],
+        writers: Sequence[Callable[[], DataStreamWriter]],
         interval_seconds: float,
         settle: Callable[[], object] = lambda: None,
         after_each: Callable[[], object] = lambda: None,
@@ -141,7 +161,7 @@ class StreamJob:
         queries = []
         try:
             for writer in self._writers:
-                queries.append(writer.trigger(**trigger).start())
+                queries.append(writer().trigger(**trigger).start())
             yield queries
         finally:
             for query in queries:
@@ -171,12 +191,11 @@ class RunningTable(StreamJob):
         dated_by: str | None = None,
         after_each: Callable[[Table], object] = lambda table: None,
     ):
-        batches = folded_per_batch(stream, keys, fold)
-        schema = batches.drop("arrival").schema
+        prepare = partial(folded_per_batch, keys=keys, fold=fold)
+        journal = Journal(stream, f"{path}/journal", prepare)
         self.table = Table(
-            stream.sparkSession, f"{path}/table", schema, dated_by=dated_by, optional=True
+            stream.sparkSession, f"{path}/table", journal.schema, dated_by=dated_by, optional=True
         )
-        journal = Journal(batches, f"{path}/journal")
 
         def settle() -> None:
             if new := journal.unsettled(self.table):
@@ -185,4 +204,4 @@ class RunningTable(StreamJob):
                 self.table.replace(merged, new.base, days=days, marks=new.marks)
 
         report = partial(after_each, self.table)
-        super().__init__([journal.writer()], interval_seconds, settle, report)
+        super().__init__([journal.writer], interval_seconds, settle, report)

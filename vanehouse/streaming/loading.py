@@ -11,7 +11,7 @@ from vanehouse.plans.loading import promote_staging
 from vanehouse.schemas import MEASURES
 from vanehouse.session import side_by_side
 from vanehouse.sources.warehouse import Warehouse
-from vanehouse.streaming.journal import Journal, StreamJob, stamped
+from vanehouse.streaming.journal import Journal, StreamJob
 
 
 def load_stream(
@@ -30,7 +30,7 @@ def load_stream(
     needed = documents.select(
         "doc_id", "city", "ingestion_timestamp", F.struct(lists.alias("hourly")).alias("payload")
     )
-    journal = Journal(stamped(needed), f"{warehouse.path}/streams/{name}")
+    journal = Journal(needed, f"{warehouse.path}/streams/{name}")
 
     def stage() -> None:
         if new := journal.unsettled(warehouse.staging):
@@ -47,4 +47,4 @@ def load_stream(
         if not warehouse.staging.pending().isEmpty():
             promote_staging(warehouse)
 
-    return StreamJob([journal.writer()], interval_seconds, settle)
+    return StreamJob([journal.writer], interval_seconds, settle)

@@ -75,12 +75,10 @@ class ErrorStatusStream(StreamJob):
     """
 
     def __init__(self, polls: DataFrame, path: str, interval_seconds: float = METRICS_SECONDS):
-        distinct = folded_per_batch(polls, _POLL, _one_per_poll)
-        dated = distinct.withColumn("poll_date", F.col("poll_time").cast("date"))
-        self._journal = Journal(dated, f"{path}/journal", partition_by=["poll_date"])
+        self._journal = Journal(polls, f"{path}/journal", _distinct_by_date, ["poll_date"])
         schema = merge_tallies(poll_tallies(polls)).schema
         self.table = Table(polls.sparkSession, f"{path}/table", schema, optional=True)
-        super().__init__([self._journal.writer()], interval_seconds, self._count_new_polls)
+        super().__init__([self._journal.writer], interval_seconds, self._count_new_polls)
 
     def _count_new_polls(self) -> None:
         if new := self._journal.unsettled(self.table):
@@ -90,5 +88,10 @@ class ErrorStatusStream(StreamJob):
             self.table.replace(merge_tallies(tallies), new.base, marks=new.marks)
 
 
+def _distinct_by_date(polls: DataFrame) -> DataFrame:
+    distinct = folded_per_batch(polls, _POLL, _one_per_poll)
+    return distinct.withColumn("poll_date", F.col("poll_time").cast("date"))
+
+
 def _one_per_poll(polls: DataFrame, keys: Sequence[str]) -> DataFrame:
     return polls.groupBy(*keys).agg(F.bool_or("ok").alias("ok"))
