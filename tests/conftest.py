@@ -23,6 +23,7 @@ def spark():
             "spark.driver.extraJavaOptions": QUICK_JIT,
             "spark.sql.session.timeZone": "Europe/Paris",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -34,7 +34,7 @@ def results(request, spark, folders):
 
     selected = request.session.items
     cases = [item.callspec.params for item in selected if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 

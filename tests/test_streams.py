@@ -118,6 +118,20 @@ def test_a_batch_left_in_the_state_comes_out_without_new_input(arriving, setting
     assert values(job.table.read(), "n_documents") == [1]
 
 
+def test_state_partitions_follow_the_cores_unless_set(spark, arriving, settings, tmp_path):
+    setting = "spark.sql.shuffle.partitions"
+
+    def state_partitions(name):
+        document_volume_stream(arriving("documents"), str(tmp_path / name)).catch_up()
+        return len(list(tmp_path.glob(f"{name}/journal/checkpoint/state/0/[0-9]*")))
+
+    settings(setting, 3)
+    assert state_partitions("set") == 3
+    spark.conf.unset(setting)
+    assert state_partitions("unset") == max(spark.sparkContext.defaultParallelism, 8)
+    assert spark.conf.get(setting, None) is None
+
+
 def test_polls_count_once_however_far_apart_they_arrive(spark, folders, arriving, tmp_path):
     polls = Dataset(spark, folders["odd"]).read("polls").toArrow().to_pylist()
     for files in in_two_deliveries(polls * 2):

@@ -1,18 +1,22 @@
 """The Spark session and its shared folder.
 
-The library works in any session and changes none of its SQL settings: results do not depend on
-the session's time zone or on ANSI mode.
+The library works in any session: results do not depend on its time zone or on ANSI mode.
 """
 
 import re
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_SETTING_PARTITIONS = threading.Lock()
+
 _DEFAULTS = {
     # Jobs that run for weeks would otherwise keep every checkpoint that they ever made.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -40,7 +44,25 @@ def is_single_process(spark: SparkSession) -> bool:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_PARTITIONS))
+
+
+@contextmanager
+def sized_for_streaming(spark: SparkSession) -> Iterator[None]:
+    """Give the streams started in this block one state partition per core, unless a number is set.
+
+    Spark does not coalesce state partitions, and each costs files in every batch, so its default
+    of 200 would slow a small cluster twentyfold. The session is left as it was.
+    """
+    with _SETTING_PARTITIONS:
+        if spark.conf.get(_PARTITIONS, None) is not None:
+            yield
+            return
+        spark.conf.set(_PARTITIONS, max(spark.sparkContext.defaultParallelism, 8))
+        try:
+            yield
+        finally:
+            spark.conf.unset(_PARTITIONS)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -19,4 +19,4 @@ def ingestion_stream(
         lambda: lake.stream_writer(wrap_envelope(responses), "documents"),
         lambda: lake.stream_writer(failures(outcomes(responses)), "failures"),
     ]
-    return StreamJob(writers, interval_seconds)
+    return StreamJob(lake.spark, writers, interval_seconds)

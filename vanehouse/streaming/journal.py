@@ -17,13 +17,14 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from vanehouse.operators.rows import days_of, union_all
 from vanehouse.schemas import LONG
+from vanehouse.session import sized_for_streaming
 from vanehouse.sources.files import ControlFiles
 from vanehouse.sources.table import Table, Version
 
@@ -127,11 +128,13 @@ class StreamJob:
 
     def __init__(
         self,
+        spark: SparkSession,
         writers: Sequence[Callable[[], DataStreamWriter]],
         interval_seconds: float,
         settle: Callable[[], object] = lambda: None,
         after_each: Callable[[], object] = lambda: None,
     ):
+        self.spark = spark
         self.interval_seconds = interval_seconds
         self._writers = writers
         self._settle = settle
@@ -160,8 +163,9 @@ class StreamJob:
         self._settle()
         queries = []
         try:
-            for writer in self._writers:
-                queries.append(writer().trigger(**trigger).start())
+            with sized_for_streaming(self.spark):
+                for writer in self._writers:
+                    queries.append(writer().trigger(**trigger).start())
             yield queries
         finally:
             for query in queries:
@@ -204,4 +208,4 @@ class RunningTable(StreamJob):
                 self.table.replace(merged, new.base, days=days, marks=new.marks)
 
         report = partial(after_each, self.table)
-        super().__init__([journal.writer], interval_seconds, settle, report)
+        super().__init__(stream.sparkSession, [journal.writer], interval_seconds, settle, report)

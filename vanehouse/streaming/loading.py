@@ -47,4 +47,4 @@ def load_stream(
         if not warehouse.staging.pending().isEmpty():
             promote_staging(warehouse)
 
-    return StreamJob([journal.writer], interval_seconds, settle)
+    return StreamJob(warehouse.spark, [journal.writer], interval_seconds, settle)

@@ -41,14 +41,13 @@ def gauge_stream(
         ]
     )
 
-    def append_snapshot(table: Table) -> None:
+    def snapshot(table: Table) -> None:
         levels = table.read()
         lake = lake_gauges(levels.dropna(subset="n_documents"))
         store.append_snapshot(lake.union(warehouse_gauges(levels, levels, cities)), utc_now())
 
-    path = f"{store.path}/levels"
-    keys = ["city", "city_id"]
-    return RunningTable(increments, keys, add_up, path, interval_seconds, None, append_snapshot)
+    keys, path = ["city", "city_id"], f"{store.path}/levels"
+    return RunningTable(increments, keys, add_up, path, interval_seconds, after_each=snapshot)
 
 
 def document_volume_stream(
@@ -76,9 +75,9 @@ class ErrorStatusStream(StreamJob):
 
     def __init__(self, polls: DataFrame, path: str, interval_seconds: float = METRICS_SECONDS):
         self._journal = Journal(polls, f"{path}/journal", _distinct_by_date, ["poll_date"])
-        schema = merge_tallies(poll_tallies(polls)).schema
-        self.table = Table(polls.sparkSession, f"{path}/table", schema, optional=True)
-        super().__init__([self._journal.writer], interval_seconds, self._count_new_polls)
+        spark, schema = polls.sparkSession, merge_tallies(poll_tallies(polls)).schema
+        self.table = Table(spark, f"{path}/table", schema, optional=True)
+        super().__init__(spark, [self._journal.writer], interval_seconds, self._count_new_polls)
 
     def _count_new_polls(self) -> None:
         if new := self._journal.unsettled(self.table):
