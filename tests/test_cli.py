@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.support import at, body, deliver, response, values
+from tests.support import at, body, deliver, frame, response, staged, values
 from vanehouse.cli import main
 
 
@@ -39,6 +39,16 @@ def test_from_an_empty_folder_to_reports(spark, tmp_path, capsys):
     assert "336" in run("query", "load_report", tmp_path)
 
 
+def test_answers_become_a_current_forecast(spark, seeded, tmp_path, capsys):
+    deliver(tmp_path / "answers", "responses", [response(1, body(24))])
+    main(["ingest-and-load", f"{tmp_path}/answers", f"{tmp_path}/lake", seeded.path])
+    assert "Alder" in capsys.readouterr().out
+    main(["build-marts", seeded.path])
+    seeded.staging.append(frame(spark, "staging", [staged(100, fetched=at(5))]))
+    main(["merge-pending", seeded.path])
+    assert values(seeded.current_forecast.read(), "change_kind") == ["kept"] * 23 + ["updated"]
+
+
 def test_an_unknown_query_lists_the_known_ones(spark, tmp_path):
     with pytest.raises(SystemExit, match="wind_rose"):
         main(["query", "nothing", str(tmp_path)])

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,6 +97,19 @@ def test_a_lookup_over_the_limit_is_salted_to_the_same_result(spark, rows, setti
     assert values(salted, *salted.columns) == values(broadcast, *broadcast.columns)
 
 
+def test_salting_spreads_the_popular_key_and_leaves_the_others_whole(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id % 1000) AS key")
+    lookup = spark.range(1000).selectExpr("int(id) AS key")
+    joined = join_lookup(rows, lookup, ["key"], ["id"])
+    placed = values(joined, "key", F.spark_partition_id())
+    tasks_per_key = Counter(key for key, _ in set(placed))
+    assert len(placed) == 30_000
+    assert tasks_per_key[0] == 8
+    assert list(tasks_per_key.values()).count(1) > 950
+
+
 @pytest.mark.parametrize(("text", "size"), [("-1", -1), ("10MB", 10 << 20), ("64k", 65536)])
 def test_the_broadcast_limit_is_read_with_its_unit(spark, settings, text, size):
     settings("spark.sql.autoBroadcastJoinThreshold", text)

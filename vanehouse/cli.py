@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vanehouse.operators.requests import build_requests
 from vanehouse.operators.watermarks import DEFAULT_JOB
-from vanehouse.plans import databases, ingestion, loading, marts, monitoring, seeding, upkeep
+from vanehouse.plans import chain, databases, ingestion, loading, marts, monitoring, seeding, upkeep
 from vanehouse.plans.cadence import LOAD_SECONDS, METRICS_SECONDS, POLL_SECONDS, ticks
 from vanehouse.plans.lake_report import write_lake_report
 from vanehouse.queries import all_queries
@@ -137,6 +137,12 @@ def load_increment(
     _say(facts_inserted=increment.inserted.n_rows, new_mark=increment.new_mark.isoformat())
 
 
+def ingest_and_load(spark: SparkSession, responses: str, lake: str, warehouse: str) -> None:
+    """Take recorded answers all the way into the fact table, and show each city's volume."""
+    recorded = spark.read.schema(RESPONSES).parquet(responses)
+    chain.ingest_and_load(recorded, Lake(spark, lake), Warehouse(spark, warehouse)).show()
+
+
 def load_database(spark: SparkSession, connections: str, quarantine: str) -> None:
     """Load from a document store into a relational warehouse, and call its promotion routine."""
     settings = json.loads(Path(connections).read_text(encoding="utf-8"))
@@ -176,6 +182,13 @@ def build_marts(spark: SparkSession, warehouse: str) -> None:
     _say(city_days=marts.build_daily_weather(tables).count())
 
 
+def merge_pending(spark: SparkSession, warehouse: str) -> None:
+    """Bring the current forecast up to date with the rows that still wait in staging."""
+    tables = Warehouse(spark, warehouse)
+    marts.merge_pending_forecasts(tables)
+    tables.current_forecast.read().groupBy("change_kind").count().show()
+
+
 def collect_metrics(
     spark: SparkSession,
     lake: str,
@@ -239,7 +252,7 @@ def query(spark: SparkSession, name: str, folder: str, output: str | None = None
     """Run a ready-made query."""
     queries = all_queries()
     if name not in queries:
-        raise SystemExit(f"unknown query; choose one of: {', '.join(sorted(queries))}")
+        raise SystemExit(f"there is no query named {name}\n\n{_query_catalogue()}")
     result = queries[name](spark, folder)
     if output:
         result.write.parquet(output)
@@ -258,11 +271,13 @@ _COMMANDS = (
     cycle,
     load_increment,
     stream_load,
+    ingest_and_load,
     load_database,
     promote,
     backfill,
     compact,
     build_marts,
+    merge_pending,
     collect_metrics,
     dashboard,
     explore,
@@ -276,7 +291,13 @@ def build_parser() -> argparse.ArgumentParser:
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in _COMMANDS:
         title, about = command.__name__.replace("_", "-"), command.__doc__
-        arguments = subcommands.add_parser(title, help=about, description=about)
+        arguments = subcommands.add_parser(
+            title,
+            help=about,
+            description=about,
+            epilog=_query_catalogue() if command is query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         arguments.set_defaults(command=command)
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
             (kind, meaning), option = _ARGUMENTS[name], f"--{name.replace('_', '-')}"
@@ -297,6 +318,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     command(build_session(f"vanehouse {command.__name__}"), **arguments)
 
 
+def _query_catalogue() -> str:
+    lines = [f"  {name:26}{run.__doc__.splitlines()[0]}" for name, run in all_queries().items()]
+    return "\n".join(["queries:", *lines])
+
+
 def _requests(spark: SparkSession, locations: str, endpoint: str) -> DataFrame:
     return build_requests(read_locations(spark, locations, strict=True), endpoint)
 

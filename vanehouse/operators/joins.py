@@ -3,12 +3,13 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vanehouse.session import shuffle_partitions
 
 MAX_SALTS = 128
+_LEAST_SHARE = 1e-3
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -35,18 +36,38 @@ def join_lookup(
 ) -> DataFrame:
     """Join many ``rows`` to a ``lookup`` without sending a popular key to a single task.
 
-    A lookup that is measured to be small is broadcast. A larger one is repeated once per salt,
-    and each row picks its salt from the ``spread_by`` columns, which should vary within a key.
-    The lookup is read twice, so checkpoint it if it is costly. ``how`` is inner, left, left_semi
-    or left_anti.
+    A lookup that is measured to be small is broadcast. Otherwise the entries of popular keys are
+    repeated once per salt, and their rows pick a salt from the ``spread_by`` columns, which should
+    vary within a key. Both sides may be read twice, so checkpoint one that is costly. ``how`` is
+    inner, left, left_semi or left_anti.
     """
     lookup = lookup.withColumnsRenamed({key: f"_lookup_{key}" for key in on})
-    pairs = [(F.col(key), F.col(f"_lookup_{key}")) for key in on]
-    matches = [ours.eqNullSafe(theirs) if null_safe else ours == theirs for ours, theirs in pairs]
+    ours, theirs = [F.col(key) for key in on], [F.col(f"_lookup_{key}") for key in on]
+    matches = [a.eqNullSafe(b) if null_safe else a == b for a, b in zip(ours, theirs, strict=True)]
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
     else:
+        popular = _popular_keys(rows, ours)
         salts = min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        matches.append(F.pmod(F.xxhash64(*spread_by), F.lit(salts)) == F.col("_salt"))
+
+        def salts_of(key: Sequence[Column]) -> Column:
+            is_popular = F.lit(True) if popular is None else F.xxhash64(*key).isin(popular)
+            return F.when(is_popular, salts).otherwise(1)
+
+        comparable = [F.col(f"_lookup_{key}").try_cast(rows.schema[key].dataType) for key in on]
+        all_salts = F.sequence(F.lit(0), salts_of(comparable) - 1)
+        lookup = lookup.withColumn("_salt", F.explode(all_salts))
+        matches.append(F.pmod(F.xxhash64(*spread_by), salts_of(ours)) == F.col("_salt"))
     return rows.join(lookup, matches, how).drop("_salt", *(f"_lookup_{key}" for key in on))
+
+
+def _popular_keys(rows: DataFrame, key: Sequence[Column]) -> list[int] | None:
+    """The hashes of the keys that would fill half a task or more, and perhaps a few others.
+
+    A stream cannot be measured in advance, which ``None`` stands for.
+    """
+    if rows.isStreaming:
+        return None
+    share = max(0.5 / shuffle_partitions(rows.sparkSession), _LEAST_SHARE)
+    hashes = rows.select(F.xxhash64(*key).alias("key")).sample(0.01, seed=1)
+    return hashes.freqItems(["key"], share).first()[0]

@@ -32,7 +32,7 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Get or create a session. Whatever is not given here comes from ``spark-submit``."""
+    """A session tuned for recurring jobs. All other settings come from ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
