@@ -1,6 +1,7 @@
 """A deployment's life from the command line."""
 
 import json
+import re
 
 import pytest
 
@@ -37,6 +38,7 @@ def test_from_an_empty_folder_to_reports(spark, tmp_path, capsys):
     volumes = spark.read.parquet(str(tmp_path / "volumes"))
     assert values(volumes, "city_name", "fact_rows") == [("Albi", 168), ("Alder", 168)]
     assert "336" in run("query", "load_report", tmp_path)
+    assert re.search(r"hourly_rows +\|336", run("explore", lake, tmp_path / "reports"))
 
 
 def test_answers_become_a_current_forecast(spark, seeded, tmp_path, capsys):

@@ -7,9 +7,11 @@ from tests.support import assert_same, at, document, fact, frame, run_sql, value
 from vanehouse.functions.times import EPOCH
 from vanehouse.operators import exploration, gauges
 from vanehouse.operators.flatten import flatten_for_analysis
+from vanehouse.operators.rows import literal_rows
 from vanehouse.plans.lake_report import write_lake_report
 from vanehouse.plans.monitoring import collect_metrics, refresh_dashboard
 from vanehouse.queries import exploration_sql
+from vanehouse.schemas import GAUGES
 from vanehouse.sources.dataset import Dataset
 from vanehouse.sources.lake import Lake
 from vanehouse.sources.metrics import MetricStore
@@ -42,6 +44,19 @@ def test_a_failing_source_keeps_its_gauges_and_counts_an_error(spark, seeded, tm
     assert set(values(store.samples.read(), "sample_time")) == {at(2, s) for s in (0, 15, 30)}
 
 
+def test_a_long_history_stays_in_few_folders_and_is_read_by_day(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("vanehouse.sources.table._FOLDERS_PER_MERGE", 3)
+    store, hour = MetricStore(spark, str(tmp_path)), timedelta(hours=1)
+    assert store.samples_around(None, hour).isEmpty()
+    moments = [at(hours) for hours in (0, 47.5, 48.1, 48.2, 48.3, 48.4)]
+    for moment in moments:
+        store.append_snapshot(literal_rows(spark, GAUGES, [("up", None, 1)]), moment)
+    assert sorted(folder.n_rows for folder in store.samples.version().folders) == [1, 1, 1, 3]
+    assert values(store.samples.read(), "sample_time") == moments
+    assert values(store.samples_around(None, hour), "sample_time") == moments[1:]
+    assert values(store.samples_around(at(0.5), hour), "sample_time") == moments[:1]
+
+
 def test_the_dashboard_covers_the_given_range(spark, folders, tmp_path):
     samples = Dataset(spark, folders["odd"]).read("samples")
     refresh_dashboard(samples, str(tmp_path), now=at(2, 10), span=timedelta(seconds=10))

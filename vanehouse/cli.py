@@ -221,7 +221,8 @@ def dashboard(
 def explore(spark: SparkSession, lake: str, reports: str) -> None:
     """Write the exploratory report on the lake, and show its overall figures."""
     statistics = write_lake_report(Lake(spark, lake).documents(), reports)["statistics"]
-    statistics.where("city IS NULL").show(truncate=False)
+    overall = statistics.where("statistic RLIKE '^(total|hourly|precipitation)_'")
+    overall.drop("city").show(truncate=False)
 
 
 def stream_ingest(

@@ -7,13 +7,14 @@ decide is whether two neighbouring cells hold at least one near pair.
 
 import itertools
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vanehouse.operators.rows import union_all
 from vanehouse.schemas import DOUBLE
-from vanehouse.session import checkpointed
+from vanehouse.session import checkpointed, written
 
 EARTH_RADIUS_KM = 6371.0
 POINTS_PER_BOX = 32
@@ -52,23 +53,19 @@ def touching_cells(
     boxes = _sample_boxes(points, within, 0, points_per_box)
     forward = [step for step in itertools.product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
     candidates = boxes.select(within, "box", _each_of(forward).alias("step")).select(
-        within, "box", _per_axis(lambda a: F.col("box")[a] + F.col("step")[a]).alias("other_box")
+        within, "box", _stepped("box", scale=1).alias("other_box")
     )
 
-    touching = []
+    touching, pair = [], [within, "cell", "other_cell"]
     for depth in itertools.count():
-        cells = {
-            f"{side}cell": _per_axis(lambda a: F.shiftright(F.col(f"{side}box")[a], depth))
-            for side in ("", "other_")
-        }
-        pair = [within, *cells]
+        cells = {"cell": _cell_of("box", depth), "other_cell": _cell_of("other_box", depth)}
         compared = checkpointed(
             _compare(candidates, boxes, within, points_per_box).withColumns(cells)
         )
         touching.append(compared.where("near").select(*pair))
         if compared.where("not near").isEmpty():
             return union_all(touching)
-        undecided = compared.where("not near").join(touching[-1], pair, "left_anti")
+        undecided = written(compared.where("not near").join(touching[-1], pair, "left_anti"))
         candidates = _close_children(undecided, within, depth + 1)
         boxes = _sample_boxes(points, within, depth + 1, points_per_box)
 
@@ -107,8 +104,7 @@ def _close_children(pairs: DataFrame, within: str, depth: int) -> DataFrame:
     """The pairs of child boxes, at ``depth``, whose facing sides are near each other."""
     corners = list(itertools.product((0, 1), repeat=3))
     for box in ("box", "other_box"):
-        child = _per_axis(lambda a: 2 * F.col(box)[a] + F.col("corner")[a])
-        pairs = pairs.withColumn("corner", _each_of(corners)).withColumn(box, child)
+        pairs = pairs.withColumn("step", _each_of(corners)).withColumn(box, _stepped(box, scale=2))
     gaps = [F.greatest(F.abs(F.col("box")[a] - F.col("other_box")[a]) - 1, F.lit(0)) for a in _AXES]
     close = sum(gap**2 for gap in gaps) <= (_NEAR * 2**depth) ** 2
     return pairs.where(close).select(within, "box", "other_box")
@@ -118,7 +114,15 @@ def _box_of(point: Column, depth: int) -> Column:
     return _per_axis(lambda axis: F.floor(point[axis] * 2.0**depth))
 
 
-def _per_axis(coordinate) -> Column:
+def _cell_of(box: str, depth: int) -> Column:
+    return _per_axis(lambda axis: F.shiftright(f"{box}.{axis}", depth))
+
+
+def _stepped(box: str, scale: int) -> Column:
+    return _per_axis(lambda axis: F.expr(f"{scale} * {box}.{axis} + step.{axis}"))
+
+
+def _per_axis(coordinate: Callable[[str], Column]) -> Column:
     return F.struct(*(coordinate(axis).alias(axis) for axis in _AXES))
 
 
