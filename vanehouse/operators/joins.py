@@ -10,6 +10,7 @@ from vanehouse.session import shuffle_partitions
 
 MAX_SALTS = 128
 _LEAST_SHARE = 1e-3
+_LEAST_SIGHTINGS = 2
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -36,33 +37,56 @@ def join_lookup(
 ) -> DataFrame:
     """Join many ``rows`` to a ``lookup`` without sending a popular key to a single task.
 
-    A lookup that is measured to be small is broadcast. Otherwise the entries of popular keys are
-    repeated once per salt, and their rows pick a salt from the ``spread_by`` columns, which should
-    vary within a key. Both sides may be read twice, so checkpoint one that is costly. ``how`` is
-    inner, left, left_semi or left_anti.
+    A lookup that is measured to be small is broadcast; any other takes ``salted_join``. Both sides
+    may be read twice, so checkpoint one that is costly.
     """
-    lookup = lookup.withColumnsRenamed({key: f"_lookup_{key}" for key in on})
-    ours, theirs = [F.col(key) for key in on], [F.col(f"_lookup_{key}") for key in on]
-    matches = [a.eqNullSafe(b) if null_safe else a == b for a, b in zip(ours, theirs, strict=True)]
-    if fits_broadcast(lookup):
-        lookup = F.broadcast(lookup)
-    else:
-        popular = _popular_keys(rows, ours)
-        salts = min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
-
-        def salts_of(key: Sequence[Column]) -> Column:
-            is_popular = F.lit(True) if popular is None else F.xxhash64(*key).isin(popular)
-            return F.when(is_popular, salts).otherwise(1)
-
-        comparable = [F.col(f"_lookup_{key}").try_cast(rows.schema[key].dataType) for key in on]
-        all_salts = F.sequence(F.lit(0), salts_of(comparable) - 1)
-        lookup = lookup.withColumn("_salt", F.explode(all_salts))
-        matches.append(F.pmod(F.xxhash64(*spread_by), salts_of(ours)) == F.col("_salt"))
+    if not fits_broadcast(lookup):
+        return salted_join(rows, lookup, on, spread_by, how, null_safe)
+    lookup, matches = _matching(lookup, on, null_safe)
+    return rows.join(F.broadcast(lookup), matches, how).drop(*(f"_lookup_{key}" for key in on))
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    null_safe: bool = False,
+) -> DataFrame:
+    """Join ``rows`` to a ``lookup`` of any size, spreading each popular key over many tasks.
+
+    The entries of popular keys are repeated once per salt, and their rows pick a salt from the
+    ``spread_by`` columns, which should vary within a key. A sample of ``rows`` tells which keys
+    are popular; it affects the balance of the work, never the result. ``how`` is inner, left,
+    left_semi or left_anti.
+    """
+    lookup, matches = _matching(lookup, on, null_safe)
+    ours = [F.col(key) for key in on]
+    popular = _popular_keys(rows, ours)
+    salts = min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
+
+    def salts_of(key: Sequence[Column]) -> Column:
+        is_popular = F.lit(True) if popular is None else F.xxhash64(*key).isin(popular)
+        return F.when(is_popular, salts).otherwise(1)
+
+    comparable = [F.col(f"_lookup_{key}").try_cast(rows.schema[key].dataType) for key in on]
+    lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts_of(comparable) - 1)))
+    matches.append(F.pmod(F.xxhash64(*spread_by), salts_of(ours)) == F.col("_salt"))
     return rows.join(lookup, matches, how).drop("_salt", *(f"_lookup_{key}" for key in on))
 
 
+def _matching(
+    lookup: DataFrame, on: Sequence[str], null_safe: bool
+) -> tuple[DataFrame, list[Column]]:
+    """The lookup with its keys renamed, and the conditions that match them to the original names."""
+    pairs = [(F.col(key), F.col(f"_lookup_{key}")) for key in on]
+    matches = [a.eqNullSafe(b) if null_safe else a == b for a, b in pairs]
+    return lookup.withColumnsRenamed({key: f"_lookup_{key}" for key in on}), matches
+
+
 def _popular_keys(rows: DataFrame, key: Sequence[Column]) -> list[int] | None:
-    """The hashes of the keys that would fill half a task or more, and perhaps a few others.
+    """The hashes of the keys that would fill half a task or more; a thousand at most.
 
     A stream cannot be measured in advance, which ``None`` stands for.
     """
@@ -70,4 +94,7 @@ def _popular_keys(rows: DataFrame, key: Sequence[Column]) -> list[int] | None:
         return None
     share = max(0.5 / shuffle_partitions(rows.sparkSession), _LEAST_SHARE)
     hashes = rows.select(F.xxhash64(*key).alias("key")).sample(0.01, seed=1)
-    return hashes.freqItems(["key"], share).first()[0]
+    # The rollup adds the total of the sample, under a null key, which sorts first.
+    tallies = hashes.rollup("key").agg(F.count("*").alias("n"))
+    top = tallies.orderBy(F.desc("n"), "key").take(int(1 / share) + 1)
+    return [row.key for row in top[1:] if row.n >= max(share * top[0].n, _LEAST_SIGHTINGS)]
