@@ -13,7 +13,7 @@ QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a zone with daylight saving, where any slip into zoned time shows."""
     session = build_session(
         "vanehouse-tests",
@@ -24,6 +24,7 @@ def spark():
             "spark.sql.session.timeZone": "Europe/Paris",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.ui.explainMode": "simple",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -47,12 +48,19 @@ def settings(spark):
 
 
 @pytest.fixture(scope="session")
-def folders(tmp_path_factory):
+def given_tables():
+    """The folder that holds the test tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def folders(given_tables, tmp_path_factory):
     """Folders of tables by name: the given ones, hand-made odd ones, and empty ones."""
-    given = Path(os.environ["TEST_DATA_DIR"])
     return {
-        "sf0.001": str(given / "sf0.001"),
-        "sf0.01": str(given / "sf0.01"),
+        "sf0.001": str(given_tables / "sf0.001"),
+        "sf0.01": str(given_tables / "sf0.01"),
         "odd": write_odd_tables(tmp_path_factory.mktemp("odd")),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }
