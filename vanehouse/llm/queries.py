@@ -9,12 +9,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vanehouse.llm import line_dedup, pieces, quality_rules
+from vanehouse.llm import chat, line_dedup, pieces, quality_rules
 from vanehouse.llm.columns import or_empty, sha256
+from vanehouse.llm.decontamination import contamination
 from vanehouse.llm.examples import fold
+from vanehouse.llm.jaccard import JaccardJoin
 from vanehouse.llm.piece_model import PieceModel
 from vanehouse.llm.quality_classifier import QualityModel, fit_quality
+from vanehouse.llm.revisits import resolve_revisits
+from vanehouse.llm.substring_dedup import remove_repeated_passages
 from vanehouse.llm.toxicity import fit_toxicity
+from vanehouse.llm.warc import parse_warc
 from vanehouse.session import written
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -35,6 +40,11 @@ def quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel:
     return fit_quality(documents, _training(labels, "quality", _quality_held_out()))
 
 
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates: 80% of their five-word shingles link two."""
+    return JaccardJoin(read_table(spark, folder, "documents")).components()
+
+
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines each document loses as boilerplate, and a digest of what it keeps."""
     stripped = line_dedup.deduplicate_lines(read_table(spark, folder, "documents"))
@@ -42,6 +52,18 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return stripped.select("doc_id", "n_lines", "n_dropped", kept)
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each document's words lie in 13-word quotes of the benchmark, and of what."""
+    tables = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    as_strings = F.sort_array(F.col("item_ids").cast("array<string>"))
+    return contamination(*tables).select(
+        *("doc_id", "n_words", "n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        sha256(F.array_join(as_strings, ",")).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic. A fifth of the labels is held out, to measure on."""
     documents, held_out = read_table(spark, folder, "documents"), fold(5) == 0
@@ -49,6 +71,17 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _predictions(fit_toxicity(documents, labels).score(documents), held_out)
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The passages that each document repeats from earlier ones, and a digest of the rest."""
+    return remove_repeated_passages(read_table(spark, folder, "documents")).select(
+        *("doc_id", "n_words", "n_removed"),
+        (F.col("n_removed") > 0).alias("has_repeats"),
+        F.sort_array(F.array_distinct("passages.source_id")).alias("source_doc_ids"),
+        "passages",
+        sha256(or_empty("text")).alias("kept_sha256"),
+    )
+
+
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, and whether it is usual enough for its language and source."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
@@ -85,6 +118,44 @@ def token_table(documents: DataFrame, model: PieceModel) -> DataFrame:
     )
 
 
+def revisit_report(archives: DataFrame) -> DataFrame:
+    """What each not-modified revisit in the WARC data of the column ``content`` stands for."""
+    payload = {
+        "payload_bytes": F.octet_length("payload").cast("long"),
+        "payload_sha256": sha256("payload"),
+    }
+    return resolve_revisits(parse_warc(archives)).withColumns(payload).drop("payload")
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format turns of plain ``text``, and digest each conversation as it reads back.
+
+    SHA-256 cannot be computed in parts, so this audit, unlike the formatting, needs each
+    conversation to fit in one row.
+    """
+    segments = chat.format_conversations(conversations.withColumn("parts", chat.text_parts("text")))
+    text = F.col("text")
+    read_back = F.struct(
+        "segment",
+        chat.read_turns(text).alias("turns"),
+        chat.read_masked(text, F.col("loss_spans")).alias("masked"),
+    )
+    whole = segments.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(read_back)).alias("segments"),
+        F.sum(F.length(text)).alias("formatted_chars"),
+    )
+    turns, masked = F.flatten("segments.turns"), F.array_join("segments.masked", "")
+    lines = F.transform(turns, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return whole.select(
+        "conv_id",
+        F.size(turns).cast("long").alias("n_turns"),
+        sha256(F.array_join(lines, "")).alias("turns_sha256"),
+        F.length(masked).cast("long").alias("loss_chars"),
+        sha256(masked).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
 def _quality_held_out() -> Column:
     return fold(3) == 1
 
