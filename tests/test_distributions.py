@@ -3,7 +3,6 @@
 from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
-import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -32,7 +31,7 @@ def nearly(figures):
 
 
 def counts_of(spark, groups):
-    rows = pd.DataFrame([(key, v) for key, data in groups.items() for v in data], dtype=object)
+    rows = [(key, float(value)) for key, data in groups.items() for value in data]
     numbers = spark.createDataFrame(rows, "key string, value double")
     return distributions.value_counts(numbers, ["key"])
 
@@ -58,9 +57,17 @@ def test_boxes_and_summaries_match_numpy(counts, monkeypatch, slice_rows):
         assert list(summaries[key]) == nearly(summary)
 
 
-@pytest.mark.parametrize("limit", [0, 100, clipping.MAX_VALUES_IN_TASK])
-def test_clipping_matches_numpy_in_tasks_and_by_passes(counts, limit):
-    found = clipping.clipped_stats(counts, ["key"], max_values_in_task=limit).collect()
+def test_one_huge_reading_is_all_that_a_large_group_loses(spark):
+    ordinary = np.arange(25_000) / 1_000
+    groups = {str(faulty): np.append(ordinary, faulty) for faulty in (1e14, -1e20, 9.96921e36)}
+    found = clipping.clipped_stats(counts_of(spark, groups), ["key"]).collect()
+    expected = nearly([25_001, 25_000, 1, ordinary.mean(), ordinary.std(ddof=1), 0, 24.999])
+    assert [list(row[1:]) for row in found] == [expected] * 3
+
+
+@pytest.mark.parametrize("tail", [3, 100, clipping.TAIL_VALUES])
+def test_clipping_matches_numpy_with_tails_of_any_length(counts, tail):
+    found = clipping.clipped_stats(counts, ["key"], tail_values=tail).collect()
     assert len(found) == len(GROUPS)
     for key, *figures in found:
         kept, passes = GROUPS[key], 0

@@ -1,7 +1,11 @@
 """Sigma clipping: drop the values far from the mean, and repeat until none is.
 
-A group with a bounded number of distinct values runs all its passes inside one task. Larger
-groups take one Spark aggregation per pass. Both ways are exact and have no limit on passes.
+Only a group's lowest and highest values can be far. A task therefore gets those two *tails*, and
+just the size, mean and squares of the *core* between them, and runs all rounds that leave the core
+alone. If a round reaches the core, Spark cuts new tails from the survivors and the rounds go on.
+
+Every round computes its moments afresh from the survivors, so a huge outlier leaves no rounding
+error behind. The length of the tails affects only the number of Spark passes, never the result.
 """
 
 from collections.abc import Sequence
@@ -13,117 +17,96 @@ from pyspark.sql import functions as F
 
 from vanehouse.operators.distributions import TOLERANCE
 from vanehouse.operators.joins import join_lookup
-from vanehouse.operators.rows import union_all
-from vanehouse.schemas import DOUBLE, INT, LONG, struct_of
-from vanehouse.session import checkpointed
+from vanehouse.operators.rows import sum_or_zero, union_all
+from vanehouse.operators.series import Series, position, total
+from vanehouse.schemas import DOUBLE, FLAG, INT, LONG, struct_of
+from vanehouse.session import written
 
-MAX_VALUES_IN_TASK = 20_000
+TAIL_VALUES = 10_000
 
-_CLIPPED = struct_of(
-    n_values=LONG,
-    n_kept=LONG,
-    n_rounds=INT,
-    mean_value=DOUBLE,
-    stddev_value=DOUBLE,
-    min_value=DOUBLE,
-    max_value=DOUBLE,
-)
+_STATISTICS = dict.fromkeys(("mean_value", "stddev_value", "min_value", "max_value"), DOUBLE)
+_OUTCOME = struct_of(finished=FLAG, n_kept=LONG, n_rounds=INT, **_STATISTICS)
 
 
 def clipped_stats(
-    counts: DataFrame,
-    keys: Sequence[str],
-    sigmas: float = 3.0,
-    max_values_in_task: int = MAX_VALUES_IN_TASK,
+    counts: DataFrame, keys: Sequence[str], sigmas: float = 3.0, tail_values: int = TAIL_VALUES
 ) -> DataFrame:
     """Statistics of what is left of each group's value counts after clipping at ``sigmas``.
 
-    ``n_rounds`` is the number of passes that removed something.
+    ``n_rounds`` is the number of rounds that removed something. There is no limit on it.
     """
     if sigmas < 1:
         raise ValueError("clipping at less than one deviation could remove every value")
-    sizes = counts.groupBy(*keys).agg(
-        F.count("*").alias("n_distinct"),
-        F.sum("n_rows").alias("n_values"),
-        _weighted_mean(F.col("value")).alias("mean_value"),
+    reach = sigmas * F.col("stddev_value") + TOLERANCE
+    is_far = F.abs(F.col("value") - F.col("mean_value")) > reach
+    survivors = counts.withColumns({"n_values": F.lit(None).cast(LONG), "n_rounds": F.lit(0)})
+    results, n_unfinished = [], None
+    while True:
+        groups = written(_clip_tails(survivors, keys, sigmas, tail_values))
+        n_groups, n_finished = groups.agg(F.count("*"), F.count_if("finished")).first()
+        if n_unfinished not in (None, n_groups):
+            raise ArithmeticError("clipping removed all the values of a group")
+        results.append(groups.where("finished").drop("finished"))
+        if not (n_unfinished := n_groups - n_finished):
+            return union_all(results)
+        values = survivors.select(*keys, "value", "n_rows")
+        limited = join_lookup(values, groups.where("NOT finished"), keys, ["value"], null_safe=True)
+        survivors = written(limited.where(~is_far).select(*survivors.columns))
+
+
+def _clip_tails(counts: DataFrame, keys: Sequence[str], sigmas: float, n_tail: int) -> DataFrame:
+    """Each group's figures when it is ``finished``, or in the round that reaches its core."""
+    by_value = Series(counts, keys, ["value"])
+    ranked = by_value.annotate(counts, place=position(), last=total(F.lit(1)))
+    in_core = F.col("place").between(n_tail + 1, F.col("last") - n_tail)
+    ranked = written(ranked.withColumn("in_core", in_core).drop("place", "last"))
+    value, n_rows = F.col("value"), F.col("n_rows")
+    core_mean = (F.sum(value * n_rows) / F.sum(n_rows)).alias("core_mean")
+    core_means = ranked.where("in_core").groupBy(*keys).agg(core_mean)
+
+    def of_core(column: Column) -> Column:
+        return F.when(F.col("in_core"), column)
+
+    tails = F.sort_array(F.collect_list(F.when(~F.col("in_core"), F.struct(value, n_rows))))
+    core = F.array(
+        sum_or_zero(of_core(n_rows)),
+        sum_or_zero(of_core(n_rows * (value - F.col("core_mean")) ** 2)),
+        *(F.min(of_core(value)), F.max("core_mean"), F.max(of_core(value))),
     )
-    large = checkpointed(sizes.where(F.col("n_distinct") > max_values_in_task).drop("n_distinct"))
-    if large.isEmpty():
-        return _clip_in_tasks(counts, keys, sigmas)
-    small = join_lookup(counts, large, keys, ["value"], "left_anti", null_safe=True)
-    return union_all(
-        [_clip_in_tasks(small, keys, sigmas), *_clip_by_passes(counts, large, keys, sigmas)]
+    groups = (
+        join_lookup(ranked, core_means, keys, ["value"], "left", null_safe=True)
+        .groupBy(*keys)
+        .agg(
+            F.coalesce(F.max("n_values"), F.sum(n_rows)).alias("n_values"),
+            *(F.max("n_rounds").alias("n_rounds"), tails.alias("tails"), core.alias("core")),
+        )
     )
+    outcome = _rounds(sigmas)("tails.value", "tails.n_rows", "core", "n_rounds")
+    return groups.withColumn("outcome", outcome).select(*keys, "n_values", "outcome.*")
 
 
-def _clip_in_tasks(counts: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
-    names, tolerance = _CLIPPED.names, TOLERANCE
+def _rounds(sigmas: float):
+    """The function that runs the rounds of one group after another."""
+    names, tolerance = _OUTCOME.names, TOLERANCE
 
-    def clip(values: np.ndarray, weights: np.ndarray) -> tuple:
-        n_values, passes = weights.sum(), 0
+    def clip(values: np.ndarray, weights: np.ndarray, core: np.ndarray, n_rounds: int) -> tuple:
+        core_rows, core_squares, *least_mean_greatest = core
+        n_stand_ins = 3 if core_rows else 0
+        values = np.append(least_mean_greatest[:n_stand_ins], values)
+        weights = np.append([0, core_rows, 0][:n_stand_ins], weights)
         while True:
-            n_kept = weights.sum()
-            mean = values[0] + np.average(values - values[0], weights=weights)
-            squares = weights @ (values - mean) ** 2
+            n_kept, centre = int(weights.sum()), values[weights.argmax()]
+            mean = centre + np.average(values - centre, weights=weights)
+            squares = core_squares + weights @ (values - mean) ** 2
             deviation = np.sqrt(squares / (n_kept - 1)) if n_kept > 1 else np.nan
             far = np.abs(values - mean) > sigmas * deviation + tolerance
-            if not far.any():
-                return n_values, n_kept, passes, mean, deviation, values[0], values[-1]
-            values, weights, passes = values[~far], weights[~far], passes + 1
-
-    @F.pandas_udf(_CLIPPED)
-    def clip_groups(values: pd.Series, weights: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(clip, values, weights), columns=names)
-
-    entries = F.sort_array(F.collect_list(F.struct("value", "n_rows")))
-    groups = counts.groupBy(*keys).agg(entries.alias("entries"))
-    clipped = clip_groups(F.col("entries.value"), F.col("entries.n_rows"))
-    return groups.withColumn("clipped", clipped).select(*keys, "clipped.*")
-
-
-def _clip_by_passes(
-    counts: DataFrame, groups: DataFrame, keys: Sequence[str], sigmas: float
-) -> list[DataFrame]:
-    """The groups that finish in each pass. Only each group's limits are rewritten between passes.
-
-    Squares are taken around the mean of the pass before, which keeps them well conditioned.
-    """
-    unfinished = groups.withColumns(
-        {
-            "n_kept": F.lit(None).cast(LONG),
-            "n_rounds": F.lit(-1),
-            "stddev_value": F.lit(None).cast(DOUBLE),
-            "min_value": F.lit(-np.inf),
-            "max_value": F.lit(np.inf),
-        }
-    )
-    offset = F.col("value") - F.col("mean_value")
-    far = F.abs(offset) > sigmas * F.col("stddev_value") + TOLERANCE
-    survived = F.col("value").between(F.col("min_value"), F.col("max_value"))
-    n_kept, shift = F.sum("n_rows"), _weighted_mean(offset)
-    squares = F.greatest(F.sum(F.col("n_rows") * offset**2) - n_kept * shift**2, F.lit(0.0))
-    stable = n_kept.eqNullSafe(F.max("n_kept"))
-
-    finished = []
-    while not unfinished.isEmpty():
-        state = checkpointed(
-            join_lookup(counts, unfinished, keys, ["value"], null_safe=True)
-            .where(survived & ~far.eqNullSafe(True))
-            .groupBy(*keys, "n_values")
-            .agg(
-                stable.alias("stable"),
-                n_kept.alias("n_kept"),
-                (F.max("n_rounds") + (~stable).cast(INT)).alias("n_rounds"),
-                (F.max("mean_value") + shift).alias("mean_value"),
-                F.sqrt(F.try_divide(squares, n_kept - 1)).alias("stddev_value"),
-                F.min("value").alias("min_value"),
-                F.max("value").alias("max_value"),
-            )
-        )
-        finished.append(state.where("stable").drop("stable"))
-        unfinished = state.where("not stable").drop("stable")
-    return finished
+            n_rounds += int(far.any())
+            if not far.any() or far[:n_stand_ins].any():
+                return not far.any(), n_kept, n_rounds, mean, deviation, values.min(), values.max()
+            values, weights = values[~far], weights[~far]
 
+    @F.pandas_udf(_OUTCOME)
+    def clip_groups(*columns: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(clip, *columns), columns=names)
 
-def _weighted_mean(value: Column) -> Column:
-    return F.sum(value * F.col("n_rows")) / F.sum("n_rows")
+    return clip_groups
