@@ -111,3 +111,36 @@ def test_stalls_surges_and_drops_are_flagged_but_restarts_and_pauses_are_not(spa
     verdicts = {10: "surge", 20: "drop", **dict.fromkeys(range(30, 70), "stall")}
     flagged = values(rated.where("verdict <> 'normal'"), "step_start", "verdict")
     assert flagged == [(at(0, 300 * step), verdict) for step, verdict in verdicts.items()]
+
+
+def unusual_steps(spark, reading_at, minutes=range(120)):
+    """The steps not rated normal, for a total that reads ``reading_at(minute, steady growth)``."""
+    series = {"exporter": "main", "metric": gauges.RAW_DOCUMENTS}
+    samples = [
+        {**series, "sample_time": at(0, 60 * m), "sample_value": reading_at(m, 1_000.0 + 10 * m)}
+        for m in minutes
+    ]
+    rated = growth.flag_anomalies(growth.growth_rates(frame(spark, "samples", samples)))
+    flagged = values(rated.where("verdict <> 'normal'"), "step_start", "verdict")
+    return [((start - at(0)).seconds // 60, verdict) for start, verdict in flagged]
+
+
+@pytest.mark.parametrize(("after", "step"), [(range(65, 120), 65), ((), 60)])
+def test_a_surge_just_before_a_pause_or_the_end_is_flagged(spark, after, step):
+    def reading(minute, steady):
+        return steady + 100_000 * (minute >= 60)
+
+    assert unusual_steps(spark, reading, [*range(61), *after]) == [(step, "surge")]
+
+
+def test_a_total_that_is_stuck_at_zero_or_stays_there_is_flagged(spark):
+    assert unusual_steps(spark, lambda *_: 0.0) == [(m, "stall") for m in range(5, 120, 5)]
+    fallen = unusual_steps(spark, lambda minute, steady: steady * (minute < 62))
+    assert fallen == [(60, "drop"), *((m, "stall") for m in range(65, 120, 5))]
+
+
+def test_clusters_that_have_not_settled_are_an_error(spark):
+    points = np.random.default_rng(0).uniform(size=(300, 4)).tolist()
+    profiles = spark.createDataFrame(points, list(climates.PROFILE))
+    with pytest.raises(ArithmeticError, match="still change"):
+        climates.cluster_cities(profiles, n_starts=1, max_iterations=1)

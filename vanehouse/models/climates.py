@@ -22,20 +22,25 @@ def city_profiles(facts: DataFrame) -> DataFrame:
     return facts.groupBy("city_id").agg(*means).dropna()
 
 
-def cluster_cities(profiles: DataFrame, n_clusters: int = 4, n_starts: int = 3) -> DataFrame:
+def cluster_cities(
+    profiles: DataFrame, n_clusters: int = 4, n_starts: int = 3, max_iterations: int = 10_000
+) -> DataFrame:
     """Add ``cluster_id``: k-means on the standardised profiles, run until no city moves.
 
-    K-means finds only a local optimum, so the best of several starts is kept.
+    K-means finds only a local optimum, so the best of several starts is kept. If that one has not
+    settled within ``max_iterations``, an error is raised.
     """
     profiles = checkpointed(profiles)
     if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*_standardised(profiles))))
-    kmeans = KMeans(k=n_clusters, tol=0.0, maxIter=300, predictionCol="cluster_id")
+    kmeans = KMeans(k=n_clusters, tol=0.0, maxIter=max_iterations + 1, predictionCol="cluster_id")
     best = min(
         (kmeans.setSeed(seed).fit(points) for seed in range(n_starts)),
         key=lambda model: (-sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost),
     )
+    if best.summary.numIter > max_iterations:
+        raise ArithmeticError(f"cities still change clusters after {max_iterations} iterations")
     return best.transform(points).drop("features")
 
 

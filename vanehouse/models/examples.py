@@ -9,6 +9,7 @@ from vanehouse.operators.versions import superseded_versions
 from vanehouse.schemas import FACT_KEY
 from vanehouse.session import checkpointed
 
+# A forecast that looks further ahead is described like one that looks this far.
 MAX_LEAD_DAYS = 10
 
 
@@ -28,7 +29,7 @@ def split_examples(facts: DataFrame, target: str, *inputs: str) -> tuple[DataFra
     return examples.where(~held_out), examples.where(held_out)
 
 
-def lead_days() -> Column:
+def lead_days(max_days: float) -> Column:
     """Roughly how far ahead a forecast looks; a model absorbs the offset between the two clocks."""
     seconds = whole_seconds_between(F.col("ingestion_time"), F.col("observation_time"))
-    return clamp(seconds / SECONDS_PER_DAY, 0, MAX_LEAD_DAYS)
+    return clamp(seconds / SECONDS_PER_DAY, 0, max_days)

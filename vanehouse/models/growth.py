@@ -1,6 +1,6 @@
 """Stalls and surges in the growth of the lake and the warehouse."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vanehouse.functions.times import floor_time, seconds_between
@@ -8,7 +8,7 @@ from vanehouse.operators.distributions import quartiles, value_counts
 from vanehouse.operators.gauges import PROCESSED_ROWS, RAW_DOCUMENTS
 from vanehouse.operators.joins import join_lookup
 from vanehouse.operators.panels import usable
-from vanehouse.operators.series import Series, previous_row
+from vanehouse.operators.series import Series, last_row, next_row, previous_row
 from vanehouse.session import checkpointed
 
 # The interquartile range of a normal distribution, in standard deviations.
@@ -21,31 +21,56 @@ _TOTAL = ("exporter", "metric")
 def growth_rates(samples: DataFrame, step_seconds: int = 300) -> DataFrame:
     """Per exporter, total and step: its ``growth_per_minute`` since the step before.
 
-    Zeros are left out, because a restarted exporter reports 0 until its first collection. Steps
-    whose readings lie less than half a step apart are too: loads come in bursts, and so short a
-    span shows only noise.
+    A step's level is its last reading. Two kinds of reading are passed over, and their growth then
+    counts in the next step. One is a 0 that is gone by the next step, as a restarted exporter
+    reports until its first collection. The other follows the one before by under half a step:
+    loads come in bursts, and so short a span shows only noise.
     """
     totals = usable(samples).where(
         F.col("metric").isin(RAW_DOCUMENTS, PROCESSED_ROWS)
         & F.col("city").isNull()
         & F.col("source_name").isNull()
-        & (F.col("sample_value") != 0)
     )
-    stepped = totals.withColumn("step_start", floor_time(F.col("sample_time"), step_seconds))
-    levels = stepped.groupBy(*_TOTAL, "step_start").agg(
-        F.max("sample_time").alias("read_at"),
-        F.max_by("sample_value", "sample_time").alias("level"),
-    )
-    paired = Series(stepped, _TOTAL, ["step_start"]).annotate(
-        levels, before=previous_row("read_at", "level")
+    step_start = floor_time(F.col("sample_time"), step_seconds).alias("step_start")
+    reading = F.struct(F.col("sample_time").alias("read_at"), F.col("sample_value").alias("level"))
+    steps = checkpointed(
+        totals.groupBy(*_TOTAL, step_start).agg(
+            F.max(reading).alias("closing"),
+            F.max(F.when(F.col("sample_value") != 0, reading)).alias("not_zero"),
+        )
     )
+    series = Series(steps, _TOTAL, ["step_start"])
+    levels = _without_short_spans(series, _without_restarts(series, steps), step_seconds / 2)
+    paired = checkpointed(series.annotate(levels, before=previous_row("read_at", "level")))
     seconds = seconds_between(F.col("before.read_at"), F.col("read_at"))
     growth = (F.col("level") - F.col("before.level")) / seconds * 60
-    return paired.where(seconds >= step_seconds / 2).select(
+    return paired.dropna(subset="before").select(
         *_TOTAL, "step_start", "level", growth.alias("growth_per_minute")
     )
 
 
+def _without_restarts(series: Series, steps: DataFrame) -> DataFrame:
+    """Each step's closing reading or, where that is a passing 0, its last other one."""
+    placed = series.annotate(steps, before=previous_row("closing"), after=next_row("not_zero"))
+    is_passing = F.col("after.not_zero").isNotNull() & ~F.col("before.closing.level").eqNullSafe(0)
+    reading = F.when(is_passing, F.col("not_zero")).otherwise(F.col("closing"))
+    readings = checkpointed(placed.select(*_TOTAL, "step_start", reading.alias("reading")))
+    return readings.dropna(subset="reading").select(*_TOTAL, "step_start", "reading.*")
+
+
+def _without_short_spans(series: Series, levels: DataFrame, least_seconds: float) -> DataFrame:
+    """Of two close readings drop the later, or else the earlier: a series keeps both its ends."""
+    neighbours = {"before": previous_row, "after": next_row, "last": last_row}
+    placed = series.annotate(levels, **{name: of("read_at") for name, of in neighbours.items()})
+
+    def is_short(start: str, end: str) -> Column:
+        return seconds_between(F.col(start), F.col(end)) < least_seconds
+
+    is_inner = F.col("before").isNotNull() & F.col("after").isNotNull()
+    is_close = is_short("before.read_at", "read_at") | is_short("read_at", "last.read_at")
+    return checkpointed(placed).where(~(is_inner & is_close)).select(*levels.columns)
+
+
 def flag_anomalies(rates: DataFrame, sigmas: float = 4.0) -> DataFrame:
     """Label each of the ``growth_rates`` as normal, stall, surge or drop.
 

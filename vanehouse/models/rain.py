@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vanehouse.functions.numbers import clamp
-from vanehouse.models.examples import lead_days
+from vanehouse.models.examples import MAX_LEAD_DAYS, lead_days
 from vanehouse.schemas import DOUBLE
 
 RAIN_MM = 0.1
+# Heavier rain is described like this much.
+MAX_MM = 50
 RAIN_INPUTS = ("cloud_cover", "relative_humidity_2m")
 
 
@@ -18,14 +20,17 @@ def shows_rain(precipitation: Column) -> Column:
     return precipitation >= RAIN_MM
 
 
-def train_rain_model(examples: DataFrame, path: str) -> None:
+def train_rain_model(
+    examples: DataFrame, path: str, max_lead_days: float = MAX_LEAD_DAYS, max_mm: float = MAX_MM
+) -> None:
     """Fit a logistic regression and save it to the new ``path``.
 
     The features are coarse, so the examples collapse into a bounded number of weighted rows and
     the solver's iterations do not grow with the history. A prior of one wet and one dry example
     keeps the fit defined when it never, or always, rained.
     """
-    features = [feature.alias(f"feature_{index}") for index, feature in enumerate(_features())]
+    unnamed = _features(max_lead_days, max_mm)
+    features = [feature.alias(f"feature_{index}") for index, feature in enumerate(unnamed)]
     label = shows_rain(F.col("final_value")).cast(DOUBLE)
     observed = examples.select(*features, label.alias("label"))
     prior = examples.sparkSession.range(2, numPartitions=1).select(
@@ -40,18 +45,21 @@ def train_rain_model(examples: DataFrame, path: str) -> None:
     LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4).fit(weighted).save(path)
 
 
-def predict_rain(forecasts: DataFrame, path: str) -> DataFrame:
-    """Add ``probability`` to facts, using the model saved at ``path``."""
-    described = forecasts.withColumn("features", array_to_vector(F.array(*_features())))
+def predict_rain(
+    forecasts: DataFrame, path: str, max_lead_days: float = MAX_LEAD_DAYS, max_mm: float = MAX_MM
+) -> DataFrame:
+    """Add ``probability`` to facts, by the model saved at ``path`` and its training's limits."""
+    features = array_to_vector(F.array(*_features(max_lead_days, max_mm)))
+    described = forecasts.withColumn("features", features)
     scored = LogisticRegressionModel.load(path).transform(described)
     return scored.select(*forecasts.columns, vector_to_array("probability")[1].alias("probability"))
 
 
-def _features() -> list[Column]:
+def _features(max_lead_days: float, max_mm: float) -> list[Column]:
     """Amount of rain, cloud and humidity in coarse steps; a missing percentage counts as 50."""
-    millimetres = F.coalesce(clamp(F.col("precipitation"), 0, 50), F.lit(0.0))
+    millimetres = F.coalesce(clamp(F.col("precipitation"), 0, max_mm), F.lit(0.0))
     wet, amount = shows_rain(millimetres).cast(DOUBLE), F.rint(F.log1p(millimetres) * 5) / 5
     percentages = [F.coalesce(clamp(F.col(name), 0, 100), F.lit(50.0)) for name in RAIN_INPUTS]
     cloud, humidity = (F.rint(percentage / 10) / 10 for percentage in percentages)
-    lead = F.rint(lead_days())
+    lead = F.rint(lead_days(max_lead_days))
     return [wet, amount, cloud, humidity, lead, wet * lead]

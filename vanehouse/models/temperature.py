@@ -8,37 +8,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vanehouse.functions.numbers import clamp
-from vanehouse.models.examples import lead_days
+from vanehouse.models.examples import MAX_LEAD_DAYS, lead_days
 from vanehouse.schemas import DOUBLE
 
 # Larger revisions come from faulty readings; limiting them keeps least squares from chasing those.
 MAX_REVISION_DEGREES = 8
 
 
-def train_correction(examples: DataFrame, path: str) -> None:
+def train_correction(
+    examples: DataFrame,
+    path: str,
+    max_lead_days: float = MAX_LEAD_DAYS,
+    max_revision: float = MAX_REVISION_DEGREES,
+) -> None:
     """Fit the expected revision by lead time and time of day, and save it to the new ``path``.
 
     The fit includes a prior of one example without revision, so a model that has nothing to learn
     from corrects nothing.
     """
+    features = _features(max_lead_days)
     revision = F.col("final_value") - F.col("temperature_2m")
     observed = examples.select(
-        array_to_vector(F.array(*_features())).alias("features"),
-        clamp(revision, -MAX_REVISION_DEGREES, MAX_REVISION_DEGREES).alias("label"),
+        array_to_vector(F.array(*features)).alias("features"),
+        clamp(revision, -max_revision, max_revision).alias("label"),
     )
-    origin = array_to_vector(F.array_repeat(F.lit(0.0), len(_features())))
+    origin = array_to_vector(F.array_repeat(F.lit(0.0), len(features)))
     prior = examples.sparkSession.range(1, numPartitions=1).select(origin, F.lit(0.0))
     LinearRegression(solver="normal", regParam=1e-3).fit(observed.union(prior)).save(path)
 
 
-def correct_temperatures(forecasts: DataFrame, path: str) -> DataFrame:
-    """Add ``predicted_temperature`` to facts, using the model saved at ``path``."""
-    described = forecasts.withColumn("features", array_to_vector(F.array(*_features())))
+def correct_temperatures(
+    forecasts: DataFrame, path: str, max_lead_days: float = MAX_LEAD_DAYS
+) -> DataFrame:
+    """Add ``predicted_temperature`` to facts, by the model at ``path`` and its training's limit."""
+    features = array_to_vector(F.array(*_features(max_lead_days)))
+    described = forecasts.withColumn("features", features)
     predicted = F.col("temperature_2m").cast(DOUBLE) + F.col("prediction")
     revised = LinearRegressionModel.load(path).transform(described)
     return revised.select(*forecasts.columns, predicted.alias("predicted_temperature"))
 
 
-def _features() -> list[Column]:
+def _features(max_lead_days: float) -> list[Column]:
     day_angle = F.hour("observation_time") * (2 * math.pi / 24)
-    return [lead_days(), lead_days() ** 2, F.sin(day_angle), F.cos(day_angle)]
+    lead = lead_days(max_lead_days)
+    return [lead, lead**2, F.sin(day_angle), F.cos(day_angle)]
