@@ -2,6 +2,8 @@
 
 import json
 import math
+import os
+import time
 import uuid
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -101,14 +103,28 @@ def frame(spark, table, rows):
     return spark.createDataFrame(arrow_table(table, rows), TABLES[table][1])
 
 
-def deliver(folder, table, rows):
+def deliver(folder, table, rows, days_old=0):
     """Add one file of ``rows`` to a folder that a stream watches."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     draft = Path(folder) / f".{uuid.uuid4().hex}.parquet"
     pq.write_table(arrow_table(table, rows), draft)
+    backdate(draft, days_old)
     draft.rename(draft.with_name(draft.name[1:]))
 
 
+def backdate(file, days):
+    """Give a file the modification time that a restore from a backup would."""
+    os.utime(file, (time.time() - 86_400 * days,) * 2)
+
+
+def spoil(file):
+    """Overwrite a Parquet file's data pages with bytes made up for the test; its footer stays."""
+    content = file.read_bytes()
+    footer = int.from_bytes(content[-8:-4], "little") + 8
+    file.write_bytes(content[:4] + b"\xff" * (len(content) - footer - 4) + content[-footer:])
+    file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+
+
 def write_tables(folder, **rows):
     """A folder with all tables; those not given are empty."""
     for table, (name, _) in TABLES.items():

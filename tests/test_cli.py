@@ -5,8 +5,11 @@ import re
 
 import pytest
 
-from tests.support import at, body, deliver, frame, response, staged, values
+from tests.support import at, body, deliver, document, frame, response, staged, stop_once, values
 from vanehouse.cli import main
+from vanehouse.plans.loading import load_runs
+from vanehouse.sources.lake import Lake
+from vanehouse.sources.reports import read_report
 
 
 def test_from_an_empty_folder_to_reports(spark, tmp_path, capsys):
@@ -39,6 +42,10 @@ def test_from_an_empty_folder_to_reports(spark, tmp_path, capsys):
     assert values(volumes, "city_name", "fact_rows") == [("Albi", 168), ("Alder", 168)]
     assert "336" in run("query", "load_report", tmp_path)
     assert re.search(r"hourly_rows +\|336", run("explore", lake, tmp_path / "reports"))
+    archived = run("archive-history", lake, warehouse, tmp_path / "cold", "--retention-hours", 0)
+    assert archived == {"archived_documents": 1, "archived_staging": 168, "archived_facts": 0}
+    run("stream-metrics", lake, warehouse, metrics, "--catch-up")
+    assert "weather_raw_docum" in run("query", "latest_metric_values", tmp_path)
 
 
 def test_answers_become_a_current_forecast(spark, seeded, tmp_path, capsys):
@@ -54,3 +61,35 @@ def test_answers_become_a_current_forecast(spark, seeded, tmp_path, capsys):
 def test_an_unknown_query_lists_the_known_ones(spark, tmp_path):
     with pytest.raises(SystemExit, match="wind_rose"):
         main(["query", "nothing", str(tmp_path)])
+
+
+@pytest.fixture
+def unreachable(tmp_path, monkeypatch):
+    """Arguments for 25 locations and a made-up address that no library can open."""
+    monkeypatch.setattr("time.sleep", lambda seconds: None)
+    places = [{"city": f"c{n}", "latitude": n, "longitude": 1} for n in range(25)]
+    (tmp_path / "locations.json").write_text(json.dumps(places))
+    return [str(tmp_path / "locations.json"), "nowhere"]
+
+
+def test_a_poll_that_fetches_nothing_fails(spark, unreachable, tmp_path):
+    with pytest.raises(SystemExit, match="failed runs: 1"):
+        main(["poll", *unreachable, str(tmp_path / "lake"), "--runs", "1"])
+    assert Lake(spark, str(tmp_path / "lake")).failures().count() == 50
+
+
+def test_the_service_check_names_every_location(spark, unreachable, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="no usable answer"):
+        main(["check-service", *unreachable, "--reports", str(tmp_path)])
+    assert capsys.readouterr().out.count('"reachable": false') == 25
+    assert read_report(spark, str(tmp_path), "service_check").count() == 25
+
+
+def test_the_recurring_load_goes_on_after_a_failed_run(spark, seeded, tmp_path, monkeypatch):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    lake.append(frame(spark, "documents", [document("a")]))
+    stop_once(monkeypatch, Lake, "documents")
+    with pytest.raises(SystemExit, match="failed runs: 1"):
+        main(["cycle", lake.path, seeded.path, "--runs", "2", "--interval", "0.01"])
+    runs = values(load_runs(lake).read(), "ok", "error_kind", "facts_inserted")
+    assert runs == [(False, "Stopped", None), (True, None, 3)]

@@ -116,23 +116,24 @@ def test_each_place_is_requested_once_and_failures_become_rows(spark, tmp_path):
             file.write(f"{latitude}:{timeout} ")
         if latitude == "2":
             raise HTTPError(url, 429, "slow down", {}, None)
-        if latitude == "3":
-            raise TimeoutError
+        if latitude in "35":
+            raise TimeoutError if latitude == "3" else ValueError
         reply = io.BytesIO(good.encode() if latitude == "1" else b"\xff<html>")
         reply.status = 200
         return reply
 
     service = HttpService(tasks=2, open_url=open_url)
-    fetched = fetch_forecasts(requests_at(spark, 1.0, 1.0, 2.0, 3.0, 4.0), service)
-    assert fetched.count() == 5
+    fetched = fetch_forecasts(requests_at(spark, 1.0, 1.0, 2.0, 3.0, 4.0, 5.0), service)
+    assert fetched.count() == 6
     assert values(fetched, "city", "status_code", "error_kind", "body") == [
         ("c0", 200, None, good),
         ("c1", 200, None, good),
         ("c2", 429, "http", None),
         ("c3", None, "no_answer", None),
         ("c4", 200, "json", None),
+        ("c5", None, "no_answer", None),
     ]
-    assert sorted(log.read_text().split()) == ["1:30", "2:30", "3:30", "4:30"]
+    assert sorted(log.read_text().split()) == ["1:30", "2:30", "3:30", "4:30", "5:30"]
 
 
 @pytest.mark.parametrize(

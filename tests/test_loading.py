@@ -4,13 +4,27 @@ import re
 from dataclasses import astuple
 from datetime import timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stopped, at, document, frame, plan_of, staged, stop_once, values
+from tests.support import (
+    Stopped,
+    at,
+    city,
+    document,
+    frame,
+    plan_of,
+    spoil,
+    staged,
+    stop_once,
+    values,
+)
 from vanehouse.operators.constraints import ConstraintError
-from vanehouse.operators.watermarks import DEFAULT_JOB, INITIAL_MARK, documents_after, mark_of
+from vanehouse.operators.promotion import name_tallies, staging_outcomes
+from vanehouse.operators.staging import BatchSize, staging_rows
+from vanehouse.operators.watermarks import DEFAULT_JOB, INITIAL_MARK, mark_of
 from vanehouse.plans import loading, marts, seeding, upkeep
 from vanehouse.sources.lake import Lake
 from vanehouse.sources.table import MissingTableError
@@ -34,6 +48,11 @@ def documents(spark):
     return frame(spark, "documents", DOCUMENTS)
 
 
+@pytest.fixture
+def lake(spark, tmp_path):
+    return Lake(spark, str(tmp_path / "lake"))
+
+
 def stage(warehouse, *rows):
     warehouse.staging.append(frame(warehouse.spark, "staging", rows))
 
@@ -82,7 +101,8 @@ def test_a_promotion_reads_neither_promoted_rows_nor_other_days(seeded):
     stage(seeded, staged(3, hour=1, fetched=at(24)))
     pending = seeded.staging.pending()
     resolved = pending.withColumn("city_id", F.lit(1))
-    opened = loading.unstored_facts(seeded, seeded.facts.version(), pending, resolved).inputFiles()
+    base, names = seeded.facts.version(), name_tallies(pending)
+    opened = loading.unstored_facts(seeded, base, names, resolved).inputFiles()
     newest_batch = seeded.staging.version().folders[-1].path
     assert all(newest_batch in path or f"day={at(24).date()}" in path for path in opened)
 
@@ -111,31 +131,80 @@ def test_a_cycle_writes_nothing_without_a_dimension(spark, documents, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_the_mark_moves_only_after_the_facts_are_stored(seeded, documents, monkeypatch):
+def test_a_cycle_writes_nothing_if_the_dimensions_pages_are_corrupt(seeded, documents):
+    for file in Path(seeded.cities.path).glob("*/*.parquet"):
+        spoil(file)
+    before = set(Path(seeded.path).rglob("*"))
+    assert seeded.cities.read().count() == 2
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        loading.run_cycle(seeded, documents, retry_seconds=0)
+    assert set(Path(seeded.path).rglob("*")) == before
+
+
+def test_a_city_added_between_a_stop_and_the_restart_gets_its_facts(spark, seeded):
+    stage(seeded, staged(1), staged(2, "Late"))
+    loading.insert_pending(seeded)
+    seeded.cities.append(frame(spark, "cities", [city(3, "Late")]))
+    assert loading.promote_staging(seeded).inserted.n_rows == 1
+    assert values(seeded.facts.read(), "city_id") == [1, 3]
+    assert len(set(values(seeded.facts.read(), "id"))) == 2
+
+
+def test_staging_shuffles_nothing_yet_the_lowest_document_of_the_first_batch_wins(spark, seeded):
+    twice = {"time": ["2026-03-29T00:00"] * 2, "cloud_cover": [1.0, 2.0]}
+    rivals = frame(spark, "documents", [document(name, **twice) for name in "edcb"])
+    assert "Exchange" not in plan_of(staging_rows(rivals, BatchSize.of(rivals), 0, at()))
+    for batch in (rivals, frame(spark, "documents", [document("a", **twice)])):
+        loading.stage_documents(seeded, batch)
+
+    tables = [table.read() for table in (seeded.staging, seeded.facts, seeded.cities)]
+    foreseen = staging_outcomes(*tables).where("outcome = 'inserted'").join(tables[0], "id")
+    marts.build_current_forecast(seeded)
+    marts.merge_pending_forecasts(seeded)
+    inserted = loading.insert_pending(seeded).inserted.rows
+    compacted = upkeep.compact_staging(seeded).rows
+    for rows in (foreseen, seeded.current_forecast.read(), inserted, compacted):
+        assert values(rows, "source_doc_id", "cloud_cover") == [("b", 1)]
+
+
+def test_the_mark_moves_only_after_the_facts_are_stored(seeded, documents, lake, monkeypatch):
+    lake.append(documents)
     seeding.store_mark(seeded, "hourly", at(1))
     seeding.store_mark(seeded, "other", at(-5))
     stop_once(monkeypatch, seeded.facts, "publish")
     with pytest.raises(Stopped):
-        loading.load_increment(seeded, documents, "hourly")
+        loading.load_increment(seeded, lake, "hourly")
     assert mark_of(seeded.watermarks.read(), "hourly") == at(1)
 
-    increment = loading.load_increment(seeded, documents, "hourly", timedelta(hours=1))
+    increment = loading.load_increment(seeded, lake, "hourly", timedelta(hours=1))
     assert values(increment.documents, "doc_id") == ["d02", "d05", "d06"]
     assert increment.inserted.n_rows == 5
     marks = values(seeded.watermarks.read(), "id", "job_name", "last_processed_timestamp")
     assert marks == [(1, "hourly", at(25)), (2, "other", at(-5))]
 
 
-def test_an_increment_scans_only_the_lake_folders_with_new_documents(spark, tmp_path):
+def test_an_increment_scans_only_the_lake_folders_with_new_documents(spark, lake, warehouse):
     late = document("late", fetched=at(72), envelope={"execution_date": "2026-01-01"})
     undated = document("undated", fetched=at(72), envelope={"execution_date": None})
-    lake = Lake(spark, str(tmp_path))
     lake.append(frame(spark, "documents", [document("old"), late, undated]))
-    selected = documents_after(lake.documents(), at(48))
+    selected = lake.fetched_after(at(48), warehouse.lake_summary)
     assert values(selected, "doc_id") == ["late", "undated"]
     assert re.search(r"PartitionFilters: \[[^]]*2026-01-01", plan_of(selected))
 
 
+def test_later_increments_neither_open_old_days_nor_stage_anything_twice(spark, seeded, lake):
+    month = [document(f"d{day}", fetched=at(24 * day + 12)) for day in range(-29, 1)]
+    lake.append(frame(spark, "documents", month))
+    assert loading.load_increment(seeded, lake).inserted.n_rows == 90
+    for folder in sorted(Path(lake.path).glob("documents/run_date=*"))[:-1]:
+        spoil(*folder.glob("*.parquet"))
+    repeated = loading.load_increment(seeded, lake)
+    assert (values(repeated.documents, "doc_id"), seeded.staging.count()) == (["d0"], 90)
+    lake.append(frame(spark, "documents", [document("slow", fetched=at(11.5))]))
+    assert loading.load_increment(seeded, lake).inserted.n_rows == 3
+    assert seeded.staging.count() == 93
+
+
 def test_compaction_keeps_flags_and_the_next_promotions_winners(seeded):
     stage(seeded, staged(1), staged(2))
     seeded.staging.mark_processed(seeded.staging.version())

@@ -1,16 +1,29 @@
 """The metric collector, and the reports that are written from lake and history."""
 
 from datetime import timedelta
+from pathlib import Path
+
+import pytest
 
 from tests import odd_tables
-from tests.support import assert_same, at, document, fact, frame, run_sql, values
+from tests.support import (
+    assert_same,
+    at,
+    document,
+    fact,
+    frame,
+    run_sql,
+    spoil,
+    values,
+    write_tables,
+)
 from vanehouse.functions.times import EPOCH
 from vanehouse.operators import exploration, gauges
 from vanehouse.operators.flatten import flatten_for_analysis
 from vanehouse.operators.rows import literal_rows
 from vanehouse.plans.lake_report import write_lake_report
 from vanehouse.plans.monitoring import collect_metrics, refresh_dashboard
-from vanehouse.queries import exploration_sql
+from vanehouse.queries import exploration_sql, monitoring
 from vanehouse.schemas import GAUGES
 from vanehouse.sources.dataset import Dataset
 from vanehouse.sources.lake import Lake
@@ -24,7 +37,7 @@ def test_a_failing_source_keeps_its_gauges_and_counts_an_error(spark, seeded, tm
     no_lake, no_warehouse = Lake(spark, f"{tmp_path}/gone"), Warehouse(spark, f"{tmp_path}/gone")
 
     def collect(from_lake, from_warehouse, seconds):
-        snapshot = collect_metrics(from_lake.documents, from_warehouse, store, at(2, seconds))
+        snapshot = collect_metrics(from_lake, from_warehouse, store, at(2, seconds))
         return {(r.metric, r.city or r.source_name): r.sample_value for r in snapshot.collect()}
 
     lake.append(frame(spark, "documents", [document("a")]))
@@ -44,6 +57,43 @@ def test_a_failing_source_keeps_its_gauges_and_counts_an_error(spark, seeded, tm
     assert set(values(store.samples.read(), "sample_time")) == {at(2, s) for s in (0, 15, 30)}
 
 
+def test_a_collection_reads_only_what_changed_in_thirty_days(spark, seeded, tmp_path):
+    store, lake = MetricStore(spark, f"{tmp_path}/metrics"), Lake(spark, f"{tmp_path}/lake")
+
+    def add(days):
+        lake.append(frame(spark, "documents", [document(str(n), fetched=at(24 * n)) for n in days]))
+        seeded.facts.append(frame(spark, "facts", [fact(n, fetched=at(24 * n)) for n in days]))
+
+    def collect():
+        snapshot = collect_metrics(lake, seeded, store).where("city = 'Alder'")
+        return values(snapshot, "metric", "sample_value")
+
+    add(range(30))
+    collect()
+    for folder in (lake.path, seeded.facts.path):
+        for file in Path(folder).glob("*/*=2026-04-*/*.parquet"):
+            spoil(file)
+    add([-1])
+    seeded.facts.replace(frame(spark, "facts", []), days=[at(0).date(), at(24).date()])
+    assert collect() == [(gauges.PROCESSED_ROWS_BY_CITY, 29), (gauges.RAW_DOCUMENTS_BY_CITY, 31)]
+    assert all(values(store.polls.read(), "ok"))
+
+
+def test_a_single_snapshot_fails_rather_than_omit_a_source(spark, tmp_path):
+    folder = write_tables(tmp_path, documents=[document("a")])
+    spoil(tmp_path / "raw_weather.parquet")
+    with pytest.raises(OSError, match="lake"):
+        monitoring.metrics_snapshot(spark, folder)
+
+
+def test_the_panels_open_only_the_last_days_of_thirty(spark, tmp_path):
+    gauge = {"exporter": "e", "metric": gauges.RAW_DOCUMENTS}
+    samples = [{**gauge, "sample_time": at(24 * n), "sample_value": n} for n in range(30)]
+    MetricStore(spark, f"{tmp_path}/metrics").samples.append(frame(spark, "samples", samples))
+    latest = monitoring.latest_metric_values(spark, str(tmp_path))
+    assert values(latest, "sample_value") == [29] and len(latest.inputFiles()) == 2
+
+
 def test_a_long_history_stays_in_few_folders_and_is_read_by_day(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("vanehouse.sources.table._FOLDERS_PER_MERGE", 3)
     store, hour = MetricStore(spark, str(tmp_path)), timedelta(hours=1)

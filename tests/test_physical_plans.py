@@ -46,7 +46,9 @@ def test_shuffles_are_few_and_python_stays_out(plan, name, shuffles):
         ("soil_records", {"soil_temperature_0_to_7cm", "soil_moisture_0_to_7cm"}),
     ],
 )
-def test_only_the_lists_in_use_are_read(plan, name, lists):
+def test_only_the_lists_in_use_are_read(plan, monkeypatch, name, lists):
+    # Without the stored step in between, the plan shows the scan of the lake itself.
+    monkeypatch.setattr("vanehouse.operators.exploration.written", lambda rows: rows)
     read = " ".join(re.findall("ReadSchema: (.*)", plan(name)))
     assert {variable for variable in REQUESTED_VARIABLES if f"{variable}:" in read} == lists
 

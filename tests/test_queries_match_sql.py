@@ -3,6 +3,7 @@
 import importlib
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from tests.support import assert_same, run_sql
@@ -20,6 +21,21 @@ WITHOUT_SQL = {
     "volume_anomalies",
 }
 
+# Queries that hand out ids which need only be unique and above those stored in a table.
+WITH_FREE_IDS = {
+    "append_staging": "fact_weather_hourly_staging",
+    "transform_and_load": "fact_weather_hourly",
+}
+
+
+def without_new_ids(result, table, folder):
+    """The result with null for each id above the stored ones, after checking that none repeats."""
+    last_id = run_sql(f"SELECT greatest(max(id), 0) FROM {table}", folder)[0][0].as_py()
+    ids = result["id"].to_pylist()
+    assert len(set(ids)) == len(ids)
+    old_ids = pa.array([None if n > last_id else n for n in ids], pa.int64())
+    return result.set_column(0, "id", old_ids)
+
 
 def sql_of(name):
     return getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper())
@@ -42,4 +58,7 @@ def results(request, spark, folders):
 @pytest.mark.parametrize("tables", ["sf0.01", "odd", "empty"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_SQL))
 def test_query_matches_sql(results, folders, name, tables):
-    assert_same(results[tables, name].result(), run_sql(sql_of(name), folders[tables]))
+    result = results[tables, name].result()
+    if name in WITH_FREE_IDS:
+        result = without_new_ids(result, WITH_FREE_IDS[name], folders[tables])
+    assert_same(result, run_sql(sql_of(name), folders[tables]))

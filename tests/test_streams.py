@@ -12,33 +12,48 @@ from tests.support import (
     Stopped,
     assert_same,
     at,
+    backdate,
+    body,
     deliver,
     document,
     frame,
+    response,
     run_sql,
+    staged,
     stop_once,
     values,
 )
+from vanehouse.operators import gauges
+from vanehouse.plans import ingestion, loading
 from vanehouse.queries import forecasts_sql, monitoring_sql
 from vanehouse.sources.dataset import TABLES, Dataset
+from vanehouse.sources.files import arriving_files
 from vanehouse.sources.lake import Lake
 from vanehouse.sources.metrics import MetricStore
 from vanehouse.streaming.forecasts import latest_forecast_stream
 from vanehouse.streaming.ingestion import ingestion_stream
-from vanehouse.streaming.journal import ClockError
 from vanehouse.streaming.loading import load_stream
-from vanehouse.streaming.monitoring import ErrorStatusStream, document_volume_stream, gauge_stream
+from vanehouse.streaming.monitoring import (
+    ErrorStatusStream,
+    document_volume_stream,
+    gauge_stream,
+    warehouse_gauge_stream,
+)
 
 
 @pytest.fixture
 def arriving(spark, tmp_path):
-    """Delivers files of rows, and returns a stream that takes one file per batch."""
+    """Delivers files of rows, and returns a stream that takes one file per batch.
+
+    All deliveries but a table's first look 30 days old, as restored files do.
+    """
 
     def stream(table, *files):
+        days_old = 30 if (tmp_path / table).exists() else 0
         (tmp_path / table).mkdir(exist_ok=True)
         for rows in files:
-            deliver(tmp_path / table, table, rows)
-        reader = spark.readStream.schema(TABLES[table][1]).option("maxFilesPerTrigger", 1)
+            deliver(tmp_path / table, table, rows, days_old)
+        reader = arriving_files(spark, TABLES[table][1]).option("maxFilesPerTrigger", 1)
         return reader.parquet(str(tmp_path / table))
 
     return stream
@@ -61,6 +76,38 @@ def test_answers_reach_the_lake_and_the_warehouse_once(spark, seeded, arriving,
     assert (seeded.staging.read().count(), seeded.facts.read().count()) == (15, 9)
 
 
+def test_a_lake_fed_both_ways_shows_every_reader_every_document_once(
+    spark, seeded, arriving, tmp_path
+):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    for turn in range(3):
+        answers = [response(turn, body()), response(10 + turn, "", 503)]
+        if turn == 1:
+            ingestion_stream(arriving("responses", answers), lake).catch_up()
+        else:
+            ingestion.ingest_responses(frame(spark, "responses", answers), lake)
+        load_stream(lake.document_stream(), seeded).catch_up()
+    assert values(lake.documents(), "response_id") == [0, 1, 2]
+    assert values(lake.failures(), "response_id") == [10, 11, 12]
+    assert Dataset(spark, tmp_path).read("documents").count() == 3
+    assert (seeded.staging.count(), seeded.facts.count()) == (9, 9)
+    report = loading.load_documents(seeded, lake.documents())
+    assert (report.documents_read, report.facts_inserted) == (3, 0)
+
+
+def test_lakes_and_exports_deliver_files_that_look_old(spark, tmp_path):
+    lake, export = Lake(spark, str(tmp_path / "lake")), tmp_path / "raw_weather.parquet"
+    for days_old in (0, 30):
+        documents = [document("a", fetched=at(-24 * days_old))]
+        deliver(export, "documents", documents, days_old)
+        lake.append(frame(spark, "documents", documents))
+        backdate(min(Path(lake.path).glob("documents/*/*.parquet")), days_old)
+        both = union_all([Dataset(spark, tmp_path).stream("documents"), lake.document_stream()])
+        job = document_volume_stream(both, str(tmp_path / "out"))
+        job.catch_up()
+    assert values(job.table.read(), "n_documents") == [2, 2]
+
+
 def test_late_documents_load_and_the_first_to_arrive_wins(spark, seeded, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"))
     lake.create()
@@ -107,29 +154,20 @@ def test_document_volumes_equal_the_batch_result(folders, arriving, tmp_path, mo
     assert_same(job.table.read().toArrow(), expected)
 
 
-def test_a_batch_left_in_the_state_comes_out_without_new_input(arriving, settings, tmp_path):
-    job = document_volume_stream(arriving("documents", [document("a")]), str(tmp_path / "out"))
-    # This ends the first run where a crash might: after a batch, before the one that emits it.
-    settings("spark.sql.streaming.noDataMicroBatches.enabled", "false")
-    job.catch_up()
-    assert job.table.read().isEmpty()
-    settings("spark.sql.streaming.noDataMicroBatches.enabled", "true")
-    job.catch_up()
-    assert values(job.table.read(), "n_documents") == [1]
-
-
-def test_state_partitions_follow_the_cores_unless_set(spark, arriving, settings, tmp_path):
-    setting = "spark.sql.shuffle.partitions"
-
-    def state_partitions(name):
-        document_volume_stream(arriving("documents"), str(tmp_path / name)).catch_up()
-        return len(list(tmp_path.glob(f"{name}/journal/checkpoint/state/0/[0-9]*")))
-
-    settings(setting, 3)
-    assert state_partitions("set") == 3
-    spark.conf.unset(setting)
-    assert state_partitions("unset") == max(spark.sparkContext.defaultParallelism, 8)
-    assert spark.conf.get(setting, None) is None
+def test_settling_opens_only_new_batches_however_the_log_is_compacted(arriving, settings, tmp_path):
+    settings("spark.sql.streaming.fileSink.log.compactInterval", 3)
+    settings("spark.sql.streaming.fileSink.log.cleanupDelay", 0)
+    settings("spark.sql.streaming.minBatchesToRetain", 1)
+    n_documents = 0
+    for n_batches in (2, 1, 1, 7):
+        stream = arriving("documents", *[[document("a")]] * n_batches)
+        job = document_volume_stream(stream, str(tmp_path / "ünï code"))
+        job.journal.writer().trigger(availableNow=True).start().awaitTermination()
+        assert len(job.journal.unsettled(job.table).rows.inputFiles()) == n_batches
+        job.catch_up()
+        n_documents += n_batches
+        assert values(job.table.read(), "n_documents") == [n_documents]
+        assert job.journal.unsettled(job.table) is None
 
 
 def test_polls_count_once_however_far_apart_they_arrive(spark, folders, arriving, tmp_path):
@@ -165,8 +203,26 @@ def test_gauges_are_levels_that_continue_after_a_restart(spark, folders, arrivin
     assert_same(latest.select(*expected.schema.names).toArrow(), expected)
 
 
-def test_a_running_job_keeps_its_table_current_and_its_state_empty(spark, arriving, tmp_path):
+def test_the_streamed_backlog_falls_with_promotion(spark, seeded, arriving, tmp_path):
+    store = MetricStore(spark, str(tmp_path / "metrics"))
+    job = warehouse_gauge_stream(arriving("documents"), seeded, store)
+    seeded.staging.append(frame(spark, "staging", [staged(1), staged(2)]))
+    job.catch_up()
+    loading.promote_staging(seeded)
+    arriving("documents", [document("a")])
+    job.catch_up()
+
+    def history(metric):
+        samples = store.samples.read().where(f"metric = '{metric}'")
+        return [value for _, value in values(samples, "sample_time", "sample_value")]
+
+    assert history(gauges.STAGING_UNPROCESSED) == [2, 0]
+    assert history(gauges.PROCESSED_ROWS) == history(gauges.RAW_DOCUMENTS) == [0, 1]
+
+
+def test_a_running_job_is_stateless_and_outlives_a_failure(spark, arriving, tmp_path, monkeypatch):
     job = document_volume_stream(arriving("documents"), str(tmp_path / "out"), interval_seconds=0.3)
+    stop_once(monkeypatch, job.table, "publish")
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(job.run, seconds=120)
         for count in (1, 2):
@@ -175,17 +231,6 @@ def test_a_running_job_keeps_its_table_current_and_its_state_empty(spark, arrivi
                 assert not running.done(), running.result()
                 sleep(0.2)
         (query,) = spark.streams.active
-        assert query.lastProgress.stateOperators[0].numRowsTotal == 0
+        assert not query.lastProgress.stateOperators and not query.lastProgress.eventTime
         query.stop()
     running.result()
-
-
-def test_a_clock_that_was_set_back_stops_the_job_before_it_reads(arriving, tmp_path):
-    job = document_volume_stream(arriving("documents", [document("a")]), str(tmp_path / "out"))
-    job.catch_up()
-    version = job.table.version()
-    job.table.publish(version, version.folders, {k: v + 10**7 for k, v in version.marks.items()})
-    arriving("documents", [document("b")])
-    with pytest.raises(ClockError):
-        job.catch_up()
-    assert len(list(tmp_path.glob("out/journal/entries/arrival=*"))) == 1

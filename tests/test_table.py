@@ -7,9 +7,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import at, fact, frame, staged, values
+from tests.support import Stopped, at, fact, frame, staged, stop_once, values
 from vanehouse.sources.reports import publish_report, read_report
-from vanehouse.sources.table import ConcurrentWriteError, MissingTableError
+from vanehouse.sources.table import ConcurrentWriteError, MissingTableError, Table
 from vanehouse.sources.warehouse import Warehouse
 
 DAYS = [at(24 * n).date() for n in range(3)]
@@ -73,6 +73,19 @@ def test_a_named_batch_is_stored_once(spark, warehouse):
     assert values(warehouse.facts.read(), "id") == [1, 2]
 
 
+def test_a_name_outlasts_merges_and_is_not_used_up_by_a_failed_try(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path), spark.range(0).schema, optional=True)
+
+    def append(number):
+        return table.append(spark.range(number, number + 1, 1, 1), name=f"run/{number}").n_rows
+
+    stop_once(monkeypatch, table, "publish")
+    with pytest.raises(Stopped):
+        append(3)
+    assert [append(number) for number in [*range(41), 0, 3, 15]] == [1] * 44
+    assert len(table.version().folders) < 16 and values(table.read(), "id") == list(range(41))
+
+
 def test_the_latest_of_many_versions_is_found(warehouse):
     for step in range(20):
         base = warehouse.cities.version()

@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -14,24 +14,34 @@ from pyspark.sql import DataFrame, SparkSession
 from vanehouse.operators.requests import build_requests
 from vanehouse.operators.watermarks import DEFAULT_JOB
 from vanehouse.plans import chain, databases, ingestion, loading, marts, monitoring, seeding, upkeep
-from vanehouse.plans.cadence import LOAD_SECONDS, METRICS_SECONDS, POLL_SECONDS, ticks
+from vanehouse.plans.archive import Archive, archive_old_history
+from vanehouse.plans.cadence import LOAD_SECONDS, METRICS_SECONDS, POLL_SECONDS, Run
 from vanehouse.plans.lake_report import write_lake_report
 from vanehouse.queries import all_queries
-from vanehouse.schemas import QUARANTINE, RESPONSES
+from vanehouse.schemas import POLLS, QUARANTINE, RESPONSES, STAGING
 from vanehouse.session import build_session
 from vanehouse.sources.database import Database
+from vanehouse.sources.files import arriving_files
 from vanehouse.sources.lake import Lake
 from vanehouse.sources.locations import read_locations
 from vanehouse.sources.metrics import MetricStore
+from vanehouse.sources.reports import publish_report
 from vanehouse.sources.service import HttpService
 from vanehouse.sources.table import Table
 from vanehouse.sources.warehouse import Warehouse
+from vanehouse.streaming.forecasts import latest_forecast_stream
 from vanehouse.streaming.ingestion import ingestion_stream
 from vanehouse.streaming.journal import StreamJob
 from vanehouse.streaming.loading import load_stream
+from vanehouse.streaming.monitoring import (
+    ErrorStatusStream,
+    document_volume_stream,
+    warehouse_gauge_stream,
+)
 
 # How each parameter is read from text, and what it means.
 _ARGUMENTS = {
+    "archive": (str, "folder of the archive"),
     "catch_up": (bool, "stop once everything that has arrived is processed"),
     "cities": (str, "Parquet entries: entry_id, city_name, latitude, longitude, region"),
     "connections": (str, "JSON file: source_format, source_options, url and properties"),
@@ -47,12 +57,16 @@ _ARGUMENTS = {
     "name": (str, "name of a ready-made query"),
     "now": (datetime.fromisoformat, "end of the range, in UTC; by default the latest sample"),
     "output": (str, "new folder for the whole result as Parquet, instead of showing its start"),
+    "polls": (str, "folder in which Parquet files of poll outcomes arrive"),
     "quarantine": (str, "folder of the table for refused records"),
     "range_minutes": (float, "length of the displayed range"),
     "reports": (str, "folder for the report tables"),
     "responses": (str, "Parquet folder of recorded answers"),
+    "retention_hours": (float, "how far behind the newest fetch rows stay"),
     "runs": (int, "number of runs; by default the job goes on for ever"),
+    "staged": (str, "folder in which Parquet files of staging rows arrive"),
     "strict": (bool, "fail on a record that breaks a rule instead of quarantining it"),
+    "target": (str, "folder for the table that the stream keeps, and for its progress"),
     "warehouse": (str, "folder of the warehouse"),
 }
 
@@ -70,10 +84,12 @@ def register(spark: SparkSession, locations: str, warehouse: str) -> None:
     _say(cities_added=seeding.register_locations(Warehouse(spark, warehouse), configured).n_rows)
 
 
-def check_service(spark: SparkSession, locations: str, endpoint: str) -> None:
-    """Ask the live service once per location, and fail unless every answer is usable."""
+def check_service(
+    spark: SparkSession, locations: str, endpoint: str, reports: str | None = None
+) -> None:
+    """Ask the live service once per location, list every answer, and fail unless all are usable."""
     profile = ingestion.check_service(_requests(spark, locations, endpoint), HttpService())
-    profile.show(truncate=False)
+    _say_all(publish_report(profile, reports, "service_check") if reports else profile)
     if not profile.where("not reachable").isEmpty():
         raise SystemExit("the service gave no usable answer for some locations")
 
@@ -88,9 +104,12 @@ def poll(
 ) -> None:
     """Fetch every location from the live service into the lake, again and again."""
     requests, target = _requests(spark, locations, endpoint), Lake(spark, lake)
-    for result in ingestion.poll_service(requests, HttpService(), target, interval, runs):
-        for tally in result.tallies.collect():
-            _say(**tally.asDict())
+
+    def report(run: Run[ingestion.PollResult]) -> bool:
+        _say_all(run.result.tallies)
+        return run.result.failed
+
+    _watch(ingestion.poll_service(requests, HttpService(), target, interval, runs), report)
 
 
 def ingest(spark: SparkSession, responses: str, lake: str) -> None:
@@ -119,9 +138,8 @@ def cycle(
     runs: int | None = None,
 ) -> None:
     """Check the warehouse, load the whole lake and report, again and again."""
-    for _ in ticks(interval, runs):
-        documents = Lake(spark, lake).documents()
-        _say(**asdict(loading.run_cycle(Warehouse(spark, warehouse), documents)))
+    loads = loading.keep_loading(Lake(spark, lake), Warehouse(spark, warehouse), interval, runs)
+    _watch(loads, lambda run: _say(**asdict(run.result)))
 
 
 def load_increment(
@@ -132,15 +150,16 @@ def load_increment(
     lookback_minutes: float = 60,
 ) -> None:
     """Load only the documents after the job's high-water mark, and advance the mark."""
-    documents, lookback = Lake(spark, lake).documents(), timedelta(minutes=lookback_minutes)
-    increment = loading.load_increment(Warehouse(spark, warehouse), documents, job, lookback)
+    source, lookback = Lake(spark, lake), timedelta(minutes=lookback_minutes)
+    increment = loading.load_increment(Warehouse(spark, warehouse), source, job, lookback)
     _say(facts_inserted=increment.inserted.n_rows, new_mark=increment.new_mark.isoformat())
 
 
 def ingest_and_load(spark: SparkSession, responses: str, lake: str, warehouse: str) -> None:
-    """Take recorded answers all the way into the fact table, and show each city's volume."""
+    """Take recorded answers all the way into the fact table, and report each city's volume."""
     recorded = spark.read.schema(RESPONSES).parquet(responses)
-    chain.ingest_and_load(recorded, Lake(spark, lake), Warehouse(spark, warehouse)).show()
+    coverage = chain.ingest_and_load(recorded, Lake(spark, lake), Warehouse(spark, warehouse))
+    _say_all(publish_report(coverage, warehouse, "city_coverage"))
 
 
 def load_database(spark: SparkSession, connections: str, quarantine: str) -> None:
@@ -175,6 +194,15 @@ def compact(spark: SparkSession, warehouse: str) -> None:
     _say(rows_kept=compaction.rows_kept, rows_removed=compaction.rows_removed)
 
 
+def archive_history(
+    spark: SparkSession, lake: str, warehouse: str, archive: str, retention_hours: float = 168
+) -> None:
+    """Move old documents, processed staging rows and superseded facts to the archive."""
+    cold, retention = Archive(spark, archive), timedelta(hours=retention_hours)
+    archive_old_history(Lake(spark, lake), Warehouse(spark, warehouse), cold, retention)
+    _say(**{f"archived_{name}": table.count() for name, table in vars(cold).items()})
+
+
 def build_marts(spark: SparkSession, warehouse: str) -> None:
     """Rebuild the current forecast and the daily weather from the facts."""
     tables = Warehouse(spark, warehouse)
@@ -199,10 +227,10 @@ def collect_metrics(
     runs: int | None = None,
 ) -> None:
     """Append the volumes of lake and warehouse to the metric history, again and again."""
-    sources = Lake(spark, lake).documents, Warehouse(spark, warehouse)
-    for now in ticks(interval, runs):
-        monitoring.collect_metrics(*sources, MetricStore(spark, metrics, exporter), now)
-        _say(sample_time=now.isoformat())
+    sources = Lake(spark, lake), Warehouse(spark, warehouse)
+    store = MetricStore(spark, metrics, exporter)
+    collections = monitoring.keep_collecting(*sources, store, interval, runs)
+    _watch(collections, lambda run: _say(sample_time=run.time.isoformat()))
 
 
 def dashboard(
@@ -233,7 +261,7 @@ def stream_ingest(
     catch_up: bool = False,
 ) -> None:
     """Store answers in the lake as their files arrive."""
-    arriving = spark.readStream.schema(RESPONSES).parquet(responses)
+    arriving = arriving_files(spark, RESPONSES).parquet(responses)
     _follow(ingestion_stream(arriving, Lake(spark, lake), interval), catch_up)
 
 
@@ -249,6 +277,58 @@ def stream_load(
     _follow(load_stream(arriving, tables, interval_seconds=interval), catch_up)
 
 
+def stream_metrics(
+    spark: SparkSession,
+    lake: str,
+    warehouse: str,
+    metrics: str,
+    exporter: str = "default",
+    interval: float = METRICS_SECONDS,
+    catch_up: bool = False,
+) -> None:
+    """Keep the metric history current from arriving documents and the warehouse's commits."""
+    sources = Lake(spark, lake).document_stream(), Warehouse(spark, warehouse)
+    store = MetricStore(spark, metrics, exporter)
+    _follow(warehouse_gauge_stream(*sources, store, interval), catch_up)
+
+
+def stream_volume(
+    spark: SparkSession,
+    lake: str,
+    target: str,
+    interval: float = METRICS_SECONDS,
+    catch_up: bool = False,
+) -> None:
+    """Keep the number of documents per city and hour of fetching current."""
+    _follow(document_volume_stream(Lake(spark, lake).document_stream(), target, interval), catch_up)
+
+
+def stream_errors(
+    spark: SparkSession,
+    polls: str,
+    target: str,
+    interval: float = METRICS_SECONDS,
+    catch_up: bool = False,
+) -> None:
+    """Keep each source's error counter and traffic light current from arriving polls."""
+    arriving = arriving_files(spark, POLLS).parquet(polls)
+    _follow(ErrorStatusStream(arriving, target, interval), catch_up)
+
+
+def stream_forecast(
+    spark: SparkSession,
+    staged: str,
+    warehouse: str,
+    target: str,
+    interval: float = LOAD_SECONDS,
+    catch_up: bool = False,
+) -> None:
+    """Keep the newest forecast of each city and hour current from arriving staging rows."""
+    arriving = arriving_files(spark, STAGING).parquet(staged)
+    cities = Warehouse(spark, warehouse).cities.read()
+    _follow(latest_forecast_stream(arriving, cities, target, interval), catch_up)
+
+
 def query(spark: SparkSession, name: str, folder: str, output: str | None = None) -> None:
     """Run a ready-made query."""
     queries = all_queries()
@@ -277,9 +357,14 @@ _COMMANDS = (
     promote,
     backfill,
     compact,
+    archive_history,
     build_marts,
     merge_pending,
+    stream_forecast,
     collect_metrics,
+    stream_metrics,
+    stream_volume,
+    stream_errors,
     dashboard,
     explore,
     query,
@@ -335,5 +420,21 @@ def _follow(job: StreamJob, catch_up: bool) -> None:
         job.run()
 
 
+def _watch(runs: Iterable[Run], report: Callable[[Run], bool | None]) -> None:
+    """Follow a recurring job to its end, and fail then if a run raised or ``report`` said so."""
+    n_failed = 0
+    for run in runs:
+        if run.error:
+            _say(run_time=run.time.isoformat(), error=type(run.error).__name__)
+        n_failed += bool(run.error or report(run))
+    if n_failed:
+        raise SystemExit(f"failed runs: {n_failed}")
+
+
+def _say_all(rows: DataFrame) -> None:
+    for row in rows.toLocalIterator():
+        _say(**row.asDict())
+
+
 def _say(**figures: object) -> None:
-    print(json.dumps(figures), flush=True)
+    print(json.dumps(figures, default=str), flush=True)

@@ -3,15 +3,16 @@
 These read raw documents, so unknown cities and every version of a forecast count.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vanehouse.operators.distributions import summarise, value_counts
 from vanehouse.operators.rows import literal_rows
 from vanehouse.operators.series import Series, position
 from vanehouse.schemas import ANALYSIS_METRICS, TEXT, struct_of
+from vanehouse.session import written
 
 # The metrics whose spread is compared between cities.
 BOX_METRICS = ("temperature", "humidity", "wind_speed")
@@ -51,8 +52,10 @@ def city_spans(flat: DataFrame) -> DataFrame:
 def city_series(flat: DataFrame, metric: str = "temperature", city: str | None = None) -> DataFrame:
     """Each city's values of ``metric``, numbered in drawing order; nulls and all versions stay."""
     hours = flat if city is None else flat.where(F.col("city") == city)
-    hours = hours.withColumn("undated", F.col("doc_timestamp").isNull())
     order = ["forecast_time", "undated", "doc_timestamp", "doc_id", "hour_index"]
+    # Numbering reads its rows several times, and should not parse and unroll the lake for each.
+    dated = hours.withColumn("undated", F.col("doc_timestamp").isNull())
+    hours = written(dated.select("city", *order, metric))
     numbered = Series(hours, ["city"], order).annotate(hours, point_number=position())
     return numbered.select(
         "doc_id", "hour_index", "city", "point_number", "forecast_time", "doc_timestamp", metric
@@ -66,16 +69,21 @@ def preview_rows(flat: DataFrame, n_rows: int = 5) -> DataFrame:
 
 def table_profile(rows: DataFrame, frame_name: str) -> DataFrame:
     """One row per column of ``rows``: the frame's shape and the column's nulls."""
-    nulls = [F.count_if(F.col(name).isNull()) for name in rows.columns]
-    counts = rows.agg(
-        F.count("*").alias("n_rows"),
-        F.map_from_arrays(F.lit(rows.columns), F.array(*nulls)).alias("nulls"),
-    )
+    nulls = {name: F.count_if(F.col(name).isNull()) for name in rows.columns}
+    return profile_from(rows, frame_name, F.count("*"), nulls)
+
+
+def profile_from(
+    tallies: DataFrame, frame_name: str, n_rows: Column, nulls: Mapping[str, Column]
+) -> DataFrame:
+    """``table_profile`` from aggregates that give a frame's rows and each column's ``nulls``."""
+    by_column = F.map_from_arrays(F.lit(list(nulls)), F.array(*nulls.values()))
+    counts = tallies.agg(n_rows.alias("n_rows"), by_column.alias("nulls"))
     return counts.select("n_rows", F.explode("nulls").alias("column_name", "n_nulls")).select(
         F.lit(frame_name).alias("frame_name"),
         "column_name",
         "n_rows",
-        F.lit(len(rows.columns)).alias("n_columns"),
+        F.lit(len(nulls)).alias("n_columns"),
         "n_nulls",
     )
 

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vanehouse.operators.rows import sum_or_zero, union_all
-from vanehouse.operators.volumes import name_fact_counts
 from vanehouse.schemas import DOUBLE, TEXT
 
 # The published metric names, which dashboards and alerts depend on.
@@ -23,27 +22,31 @@ LAKE = "lake"
 WAREHOUSE = "warehouse"
 
 
-def lake_gauges(document_counts: DataFrame) -> DataFrame:
-    """The lake's gauges, from rows of ``city`` and ``n_documents``."""
+def lake_gauges(levels: DataFrame) -> DataFrame:
+    """The lake's gauges, from any rows of ``city`` and ``n_documents``."""
+    n_documents = F.sum("n_documents").alias("n_documents")
+    by_city = levels.dropna(subset="n_documents").groupBy("city").agg(n_documents)
     return union_all(
         [
-            _gauge(document_counts, RAW_DOCUMENTS, sum_or_zero("n_documents")),
-            _gauge(document_counts, RAW_DOCUMENTS_BY_CITY, F.col("n_documents"), city="city"),
+            _gauge(levels, RAW_DOCUMENTS, sum_or_zero("n_documents")),
+            _gauge(by_city, RAW_DOCUMENTS_BY_CITY, F.col("n_documents"), city="city"),
         ]
     )
 
 
-def warehouse_gauges(
-    fact_counts: DataFrame, staging_counts: DataFrame, cities: DataFrame
-) -> DataFrame:
-    """The warehouse's gauges, from ``facts_by_city_id`` and ``staging_counts``."""
-    named_counts = name_fact_counts(fact_counts, cities)
+def warehouse_gauges(levels: DataFrame) -> DataFrame:
+    """The warehouse's gauges, from rows of ``WAREHOUSE_LEVELS``."""
+    named = levels.dropna(subset=["city_name", "fact_rows"])
+    totals = {
+        PROCESSED_ROWS: "fact_rows",
+        STAGING_ROWS: "total_rows",
+        STAGING_UNPROCESSED: "unprocessed_rows",
+    }
+    sums = levels.agg(*(sum_or_zero(n).cast(DOUBLE).alias(metric) for metric, n in totals.items()))
     return union_all(
         [
-            _gauge(fact_counts, PROCESSED_ROWS, sum_or_zero("fact_rows")),
-            _gauge(named_counts, PROCESSED_ROWS_BY_CITY, F.col("fact_rows"), city="city_name"),
-            _gauge(staging_counts, STAGING_ROWS, sum_or_zero("total_rows")),
-            _gauge(staging_counts, STAGING_UNPROCESSED, sum_or_zero("unprocessed_rows")),
+            _gauge(named, PROCESSED_ROWS_BY_CITY, F.col("fact_rows"), city="city_name"),
+            sums.unpivot([], list(totals), "metric", "sample_value"),
         ]
     )
 

@@ -79,7 +79,7 @@ def salted_join(
 def _matching(
     lookup: DataFrame, on: Sequence[str], null_safe: bool
 ) -> tuple[DataFrame, list[Column]]:
-    """The lookup with its keys renamed, and the conditions that match them to the original names."""
+    """The lookup with its keys renamed, and the conditions that match them to their old names."""
     pairs = [(F.col(key), F.col(f"_lookup_{key}")) for key in on]
     matches = [a.eqNullSafe(b) if null_safe else a == b for a, b in pairs]
     return lookup.withColumnsRenamed({key: f"_lookup_{key}" for key in on}), matches

@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vanehouse.functions.status import ERROR_LIGHT, RATIO_LIGHT, completeness_pct
-from vanehouse.functions.times import floor_time, time_literal
+from vanehouse.functions.times import EPOCH, floor_time, time_literal
 from vanehouse.operators import gauges
-from vanehouse.operators.rows import greatest_of
 from vanehouse.operators.series import Series, changes
 
 # The displayed range, and the width of one step in the time-series panels.
@@ -30,7 +29,7 @@ def trailing(
     samples: DataFrame, now: datetime | None = None, span: timedelta = DEFAULT_RANGE
 ) -> DataFrame:
     """The usable samples from ``now - span`` through ``now``, by default the latest sample time."""
-    end = greatest_of(samples, "sample_time") if now is None else time_literal(now)
+    end = time_literal(now or samples.agg(F.max("sample_time")).first()[0] or EPOCH)
     return usable(samples).where(F.col("sample_time").between(end - F.lit(span), end))
 
 

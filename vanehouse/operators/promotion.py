@@ -11,7 +11,7 @@ from vanehouse.functions.times import time_literal
 from vanehouse.operators.joins import join_lookup
 from vanehouse.operators.rows import first_per_key, union_all
 from vanehouse.operators.series import Series, first_row
-from vanehouse.operators.staging import pending_rows
+from vanehouse.operators.staging import pending_rows, precedence
 from vanehouse.schemas import FACT_KEY, MEASURES
 
 
@@ -25,11 +25,11 @@ class Extent:
     days: list[date]
 
     @classmethod
-    def of(cls, staged: DataFrame) -> Self:
-        """Measure ``staged`` in one pass over two columns."""
-        fetched = F.col("ingestion_time")
-        days = F.collect_set(fetched.cast("date"))
-        return cls(*staged.agg(F.min("id"), F.min(fetched), F.max(fetched), days).first())
+    def of(cls, names: DataFrame) -> Self:
+        """The extent of the rows whose ``name_tallies`` these are."""
+        days = F.collect_set("day")
+        ends = F.min("first_id"), F.min("first_fetch"), F.max("last_fetch")
+        return cls(*names.agg(*ends, days).first())
 
     def rivals(self, facts: DataFrame) -> DataFrame:
         """The facts fetched in the same period, which alone can share a key with the rows."""
@@ -39,6 +39,17 @@ class Extent:
         return facts.where(F.col("ingestion_time").between(*period) & F.isnotnull("city_id"))
 
 
+def name_tallies(staged: DataFrame) -> DataFrame:
+    """Per ``city_name`` and ``day`` of fetching, all that promotion needs to know beforehand."""
+    fetched = F.col("ingestion_time")
+    return staged.groupBy("city_name", fetched.cast("date").alias("day")).agg(
+        F.count("*").alias("n_rows"),
+        F.min("id").alias("first_id"),
+        F.min(fetched).alias("first_fetch"),
+        F.max(fetched).alias("last_fetch"),
+    )
+
+
 def resolve_city_ids(staged: DataFrame, cities: DataFrame, how: str = "inner") -> DataFrame:
     """Add the ``city_id`` of each row's exact name. An inner join drops unknown names."""
     ids = cities.select("city_name", "city_id")
@@ -46,8 +57,8 @@ def resolve_city_ids(staged: DataFrame, cities: DataFrame, how: str = "inner") -
 
 
 def dedupe_batch(resolved: DataFrame) -> DataFrame:
-    """One row per fact key: the one with the lowest id, nulls included."""
-    return first_per_key(resolved.drop("city_name"), FACT_KEY, "id")
+    """One row per fact key: the one that takes ``precedence``, nulls included."""
+    return first_per_key(resolved.drop("city_name"), FACT_KEY, precedence(resolved))
 
 
 def new_facts(candidates: DataFrame, facts: DataFrame) -> DataFrame:
@@ -76,15 +87,17 @@ def facts_with_city(facts: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def _with_key_holder(contenders: DataFrame, facts: DataFrame, *columns: str) -> DataFrame:
-    """Add the ``holder`` of each pending row's key: the stored fact, or else the lowest id."""
+    """Add the ``holder`` of each pending row's key: the stored fact, or else the first such row."""
     shared = [*FACT_KEY, "id", *columns]
+    stored = Extent.of(name_tallies(contenders)).rivals(facts)
+    rank = precedence(contenders).alias("rank")
     rows = union_all(
         [
-            Extent.of(contenders).rivals(facts).select(*shared, F.lit(False).alias("staged")),
-            contenders.select(*shared, F.lit(True).alias("staged")),
+            stored.select(*shared, F.lit(False).alias("staged")),
+            contenders.select(*shared, F.lit(True).alias("staged"), rank),
         ]
     )
-    by_key = Series(rows, FACT_KEY, ["staged", "id"])
+    by_key = Series(rows, FACT_KEY, ["staged", "rank"])
     return by_key.annotate(rows, holder=first_row("staged", "id", *columns)).where("staged")
 
 

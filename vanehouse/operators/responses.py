@@ -56,7 +56,12 @@ def with_payload(
 
 
 def wrap_envelope(responses: DataFrame) -> DataFrame:
-    """One lake document per successful response.
+    """One lake document per successful response."""
+    return as_documents(successes(responses))
+
+
+def as_documents(successful: DataFrame) -> DataFrame:
+    """The lake documents of responses that are known to have succeeded.
 
     ``doc_id`` is derived from the response, so a task that runs twice names its documents alike.
     It starts with the padded response id, which makes documents sort like their responses: that
@@ -66,7 +71,7 @@ def wrap_envelope(responses: DataFrame) -> DataFrame:
     unsigned_id = F.col("response_id").bitwiseXOR(F.lit(-(2**63)))
     doc_id = F.concat(F.lower(F.lpad(F.hex(unsigned_id), 16, "0")), F.lit("-"), F.md5(identity))
     return (
-        with_payload(successes(responses))
+        with_payload(successful)
         .withColumns(
             {
                 "doc_id": doc_id,

@@ -1,47 +1,68 @@
 """From hourly records to staging rows, and the upkeep of the staging table.
 
-Staging ids rise with the document id and, within a document, with the hour's position. Promotion
-lets the lowest id win, so conflicting records are settled the same way on every run.
+Where pending rows conflict, the one staged first wins. The documents of a batch are staged side by
+side, so among them the lowest document id wins, and then the first position. ``precedence`` is that
+order; it does not depend on how the documents were split among tasks.
 """
 
+from dataclasses import dataclass
 from datetime import datetime
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vanehouse.functions.times import time_literal
 from vanehouse.operators.constraints import STAGING_RULES, accepted, refused_records
-from vanehouse.operators.flatten import (
-    drop_incomplete,
-    project_documents,
-    timed_hours,
-    to_warehouse_types,
-)
-from vanehouse.operators.rows import fill_omitted, first_per_key
-from vanehouse.operators.series import Series, running_sum
-from vanehouse.schemas import STAGING, STAGING_KEY
+from vanehouse.operators.flatten import hourly_list, to_warehouse_types, variable_records
+from vanehouse.operators.rows import fill_omitted, first_per_key, sum_or_zero
+from vanehouse.schemas import BATCHED_STAGING, LONG, STAGING_KEY
 
-_MIN_DOCUMENTS_PER_TASK = 100
+# Spark numbers the rows of a task in this many bits.
+_ROW_BITS = 33
 
 
-def staging_rows(documents: DataFrame, last_id: int, now: datetime) -> DataFrame:
+@dataclass(frozen=True)
+class BatchSize:
+    """The number of some documents, and of the entries in their time lists."""
+
+    n_documents: int
+    n_positions: int
+
+    @classmethod
+    def of(cls, documents: DataFrame) -> Self:
+        """Measure ``documents`` in one pass over one column."""
+        n_positions = sum_or_zero(F.array_size(hourly_list("time")))
+        return cls(*documents.agg(F.count("*"), n_positions).first())
+
+
+def staging_rows(documents: DataFrame, size: BatchSize, last_id: int, now: datetime) -> DataFrame:
     """The records that staging accepts: typed, pending, and with ids after ``last_id``.
 
-    Each document is given a block of ids before it is unrolled, so only documents are shuffled.
-    Incomplete ones get a block too, which lets the blocks be sized from the time lists alone.
+    Nothing is shuffled. Each task numbers its rows within a block of ids that could hold them all.
     """
-    sized = project_documents(documents).withColumn(
-        "n_hours", F.coalesce(F.array_size("observation_time"), F.lit(0))
+    block = min(size.n_positions, 1 << _ROW_BITS)
+    numbered = accepted(variable_records(documents), STAGING_RULES).withColumn(
+        "number", F.monotonically_increasing_id()
     )
-    by_document = Series(sized, [], ["source_doc_id"], _MIN_DOCUMENTS_PER_TASK)
-    blocks = by_document.annotate(sized, block_end=running_sum(F.col("n_hours")))
-    records = accepted(timed_hours(drop_incomplete(blocks)), STAGING_RULES)
+    task, row = F.shiftright("number", _ROW_BITS), F.col("number") % (1 << _ROW_BITS)
+    has_grown = F.raise_error("the documents changed while they were being staged")
     defaults = {
-        "id": last_id + F.col("block_end") - F.col("n_hours") + F.col("hour_index") + 1,
+        "id": F.when(row < block, last_id + 1 + task * block + row).otherwise(has_grown),
         "created_at": time_literal(now),
         "processed": F.lit(False),
+        "batch_start": F.lit(last_id + 1).cast(LONG),
     }
-    return fill_omitted(to_warehouse_types(records), defaults).select(*STAGING.names)
+    return fill_omitted(to_warehouse_types(numbered), defaults).select(*BATCHED_STAGING.names)
+
+
+def precedence(staged: DataFrame) -> Column:
+    """Of conflicting rows, the one with the least value wins. Without batches it is just the id."""
+    if "batch_start" not in staged.columns:
+        return F.col("id")
+    document = F.when(F.col("batch_start").isNotNull(), F.col("source_doc_id"))
+    batch = F.coalesce("batch_start", "id")
+    return F.struct(batch.alias("batch"), document.alias("document"), "id")
 
 
 def quarantine_rows(documents: DataFrame, now: datetime) -> DataFrame:
@@ -55,7 +76,7 @@ def pending_rows(staging: DataFrame) -> DataFrame:
 
 
 def without_copies(staging: DataFrame) -> DataFrame:
-    """The lowest id of each key and flag, which is all that promotion uses, and ``n_copies``."""
+    """The first row of each key and flag, which is all that promotion uses, and ``n_copies``."""
     copies = F.count("*").alias("n_copies")
-    kept = first_per_key(staging, [*STAGING_KEY, "processed"], "id", copies)
-    return kept.select(*STAGING.names, "n_copies")
+    kept = first_per_key(staging, [*STAGING_KEY, "processed"], precedence(staging), copies)
+    return kept.select(*staging.columns, "n_copies")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vanehouse.functions.times import SECONDS_PER_DAY, whole_seconds_between
 from vanehouse.operators.rows import first_per_key, greatest_of, union_all
 from vanehouse.operators.series import Series, last_row, runs
+from vanehouse.operators.staging import precedence
 from vanehouse.schemas import CITY_HOUR, CURRENT_FORECAST, DOUBLE, INT, MEASURES
 
 # Directions wrap around at north, so their plain difference is not an error.
@@ -81,8 +82,8 @@ def forecast_drift(facts: DataFrame, measures: Sequence[str] = DRIFT_MEASURES) -
 
 
 def newest_staged(staged: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the staging row with the greatest ingestion time; ties go to the lowest id."""
-    return first_per_key(staged, keys, _newest_first())
+    """Per key, the staging row with the greatest ingestion time; ties go by ``precedence``."""
+    return first_per_key(staged, keys, _newest_first(precedence(staged)))
 
 
 def merge_current(stored: DataFrame, staged: DataFrame) -> DataFrame:
@@ -91,11 +92,11 @@ def merge_current(stored: DataFrame, staged: DataFrame) -> DataFrame:
     Only a strictly newer version replaces a stored row, so merging twice changes nothing.
     ``change_kind`` tells how a row last changed: inserted, updated, or kept since it was built.
     """
-    was_stored = F.bool_or(F.col("id").isNull()).alias("was_stored")
+    was_stored = F.bool_or(F.col("rank").isNull()).alias("was_stored")
     columns = [name for name in CURRENT_FORECAST.names if name != "change_kind"]
-    # A stored row has no id, so it comes before staging rows of the same ingestion time.
-    rows = union_all([stored, staged.select("id", *columns)])
-    winners = first_per_key(rows, CITY_HOUR, _newest_first(), was_stored)
+    # A stored row has no rank, so it comes before staging rows of the same ingestion time.
+    rows = union_all([stored, staged.select(precedence(staged).alias("rank"), *columns)])
+    winners = first_per_key(rows, CITY_HOUR, _newest_first(F.col("rank")), was_stored)
     new_kind = F.when(F.col("was_stored"), "updated").otherwise("inserted")
     return winners.select(*columns, F.coalesce("change_kind", new_kind).alias("change_kind"))
 
@@ -114,6 +115,6 @@ def _newest(columns: Sequence[str]) -> list[Column]:
     return [F.max("ingestion_time").alias("ingestion_time"), *values]
 
 
-def _newest_first() -> Column:
+def _newest_first(tie_break: Column) -> Column:
     """Within one forecast hour, the newest version has the shortest lead."""
-    return F.struct(F.col("observation_time") - F.col("ingestion_time"), "id")
+    return F.struct(F.col("observation_time") - F.col("ingestion_time"), tie_break)

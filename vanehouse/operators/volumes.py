@@ -80,13 +80,6 @@ def daily_coverage(facts: DataFrame) -> DataFrame:
     )
 
 
-def staging_counts(staging: DataFrame) -> DataFrame:
-    """One row: all staging rows and the pending ones."""
-    return staging.agg(
-        F.count("*").alias("total_rows"), F.count_if(~F.col("processed")).alias("unprocessed_rows")
-    )
-
-
 def staging_backlog(staging: DataFrame) -> DataFrame:
     """Size and age of the backlog per city, and overall in a row without a name."""
     pending = ~F.col("processed")

@@ -4,6 +4,7 @@ import itertools
 import logging
 import time
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from datetime import datetime
 
 from vanehouse.functions.times import utc_now
@@ -29,6 +30,34 @@ def ticks(interval_seconds: float, count: int | None = None) -> Iterator[datetim
         yield utc_now()
 
 
+@dataclass(frozen=True)
+class Run[Result]:
+    """One tick of a recurring job: its ``result``, or the ``error`` that ended it."""
+
+    time: datetime
+    result: Result | None = None
+    error: Exception | None = None
+
+    def unwrap(self) -> Result:
+        """The result; the error of a failed run is raised again."""
+        if self.error:
+            raise self.error
+        return self.result
+
+
+def keep_running[Result](
+    step: Callable[[datetime], Result], interval_seconds: float, count: int | None = None
+) -> Iterator[Run[Result]]:
+    """Call ``step`` at each of the ``ticks``. A run that fails is logged, and the next follows."""
+    for now in ticks(interval_seconds, count):
+        try:
+            run = Run(now, result=step(now))
+        except Exception as error:
+            _log.exception("the run of %s failed", now)
+            run = Run(now, error=error)
+        yield run
+
+
 def with_one_retry[Result](
     step: Callable[[], Result], delay_seconds: float = RETRY_SECONDS
 ) -> Result:

@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 
 from vanehouse.functions.times import time_literal, utc_now
 from vanehouse.operators.responses import (
+    as_documents,
+    error_kind,
     failures,
-    outcomes,
     profile_payloads,
     tally_runs,
-    wrap_envelope,
 )
-from vanehouse.plans.cadence import POLL_SECONDS, RETRY_SECONDS, ticks
+from vanehouse.plans.cadence import POLL_SECONDS, RETRY_SECONDS, Run, keep_running
 from vanehouse.schemas import RESPONSES
-from vanehouse.session import checkpointed, side_by_side
+from vanehouse.session import checkpointed, side_by_side, written
 from vanehouse.sources.lake import Lake
 from vanehouse.sources.service import ForecastService, fetch_forecasts
 
@@ -38,20 +38,9 @@ def ingest_responses(responses: DataFrame, lake: Lake) -> DataFrame:
     """Store each successful response as a document, and log the others with their reason.
 
     Returns the tallies per run and try. A try without any success is reported there as failed; it
-    does not stop the job.
+    does not stop the job. The responses are read and classified once, for all three outputs.
     """
-
-    def log_failures() -> DataFrame:
-        response_outcomes = checkpointed(outcomes(responses))
-        lake.record_failures(failures(response_outcomes))
-        return tally_runs(response_outcomes)
-
-    def store_documents() -> None:
-        lake.append(wrap_envelope(responses))
-
-    tallies, _ = side_by_side(lake.spark, log_failures, store_documents)
-    lake.record_runs(tallies)
-    return tallies
+    return _store(written(responses.withColumn("error_kind", error_kind())), lake)
 
 
 def poll_once(
@@ -67,7 +56,7 @@ def poll_once(
         time.sleep(retry_seconds)
         second_try, succeeded = _fetch_try(requests, service, run_time, try_number=2)
         responses = responses.union(second_try)
-    return PollResult(ingest_responses(responses, lake), failed=not succeeded)
+    return PollResult(_store(responses, lake), failed=not succeeded)
 
 
 def poll_service(
@@ -77,13 +66,16 @@ def poll_service(
     interval_seconds: float = POLL_SECONDS,
     runs: int | None = None,
     retry_seconds: float = RETRY_SECONDS,
-) -> Iterator[PollResult]:
-    """Poll at every interval, yielding each run's result. A failed run does not stop the next."""
-    for run_time in ticks(interval_seconds, runs):
+) -> Iterator[Run[PollResult]]:
+    """Poll at every interval. A run that fails, in whatever way, does not stop the next."""
+
+    def poll(run_time: datetime) -> PollResult:
         result = poll_once(requests, service, lake, run_time, retry_seconds)
         if result.failed:
             _log.error("no location could be fetched in the run of %s", run_time)
-        yield result
+        return result
+
+    return keep_running(poll, interval_seconds, runs)
 
 
 def check_service(requests: DataFrame, service: ForecastService) -> DataFrame:
@@ -93,6 +85,18 @@ def check_service(requests: DataFrame, service: ForecastService) -> DataFrame:
     return asked.join(profile_payloads(responses), "response_id").drop("response_id")
 
 
+def _store(classified: DataFrame, lake: Lake) -> DataFrame:
+    """Write the documents, failures and tallies of stored responses with an ``error_kind``."""
+    tallies = tally_runs(classified)
+    side_by_side(
+        lake.spark,
+        lambda: lake.append(as_documents(classified.where(F.isnull("error_kind")))),
+        lambda: lake.record_failures(failures(classified.drop("body"))),
+        lambda: lake.record_runs(tallies),
+    )
+    return tallies
+
+
 def _fetch_try(
     requests: DataFrame, service: ForecastService, run_time: datetime, try_number: int
 ) -> tuple[DataFrame, bool]:
@@ -106,4 +110,4 @@ def _fetch_try(
     }
     fetched = checkpointed(fetch_forecasts(requests, service).withColumns(stamps))
     succeeded = not fetched.where(F.col("error_kind").isNull()).isEmpty()
-    return fetched.select(*RESPONSES.names), succeeded
+    return fetched.select(*RESPONSES.names, "error_kind"), succeeded

@@ -15,13 +15,19 @@ from vanehouse.sources.reports import publish_report, publish_reports
 def write_lake_report(documents: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Write the report's tables to ``folder``, and return them by name.
 
-    One pass over the lake counts the values per city and metric. The histogram, the box plots and
-    all statistics are then derived from those counts.
+    The lake is read three times: to count its documents, to count the values per city and metric,
+    and for the series. All other tables and statistics are derived from the two sets of counts.
     """
     flat = flatten_for_analysis(documents)
-    document_counts = checkpointed(volumes.documents_by_city(documents))
-    entries = exploration.metric_entries(flat, list(ANALYSIS_METRICS))
-    counts_with_nulls = distributions.value_counts(entries, CITY_METRIC)
+    nulls = F.struct(*(F.count_if(F.isnull(name)).alias(name) for name in documents.columns))
+    document_tallies = checkpointed(
+        documents.groupBy("city").agg(F.count("*").alias("n_documents"), nulls.alias("nulls"))
+    )
+    document_counts = document_tallies.drop("nulls")
+    dated = flat.withColumn("undated", F.isnull("doc_timestamp"))
+    entries = dated.unpivot(["city", "undated"], list(ANALYSIS_METRICS), "metric", "value")
+    value_tallies = distributions.value_counts(entries, [*CITY_METRIC, "undated"])
+    counts_with_nulls = checkpointed(distributions.regroup(value_tallies, CITY_METRIC))
     counts = counts_with_nulls.where(F.col("value").isNotNull())
     is_rain = F.col("metric") == "precipitation"
     rain = checkpointed(distributions.regroup(counts.where(is_rain), ["metric"]))
@@ -30,7 +36,7 @@ def write_lake_report(documents: DataFrame, folder: str) -> dict[str, DataFrame]
     written = publish_reports(
         documents.sparkSession,
         folder,
-        shapes=lambda: exploration.lake_profile(documents, flat),
+        shapes=lambda: _shapes(document_tallies, value_tallies),
         city_ranking=lambda: volumes.rank_cities(document_counts),
         temperature_series=lambda: exploration.city_series(flat),
         precipitation_histogram=lambda: distributions.histogram(rain),
@@ -43,6 +49,25 @@ def write_lake_report(documents: DataFrame, folder: str) -> dict[str, DataFrame]
     return {**written, "statistics": publish_report(statistics, folder, "statistics")}
 
 
+def _shapes(document_tallies: DataFrame, value_tallies: DataFrame) -> DataFrame:
+    """``lake_profile``, from the counts."""
+
+    def hours(condition: Column, metric: str = "temperature") -> Column:
+        return sum_or_zero(F.when((F.col("metric") == metric) & condition, F.col("n_rows")))
+
+    columns = document_tallies.schema["nulls"].dataType.names
+    raw_nulls = {name: sum_or_zero(F.col("nulls")[name]) for name in columns}
+    flat_nulls = {
+        "city": hours(F.isnull("city")),
+        "doc_timestamp": hours(F.col("undated")),
+        "forecast_time": hours(F.lit(False)),
+        **{metric: hours(F.isnull("value"), metric) for metric in ANALYSIS_METRICS},
+    }
+    raw = exploration.profile_from(document_tallies, "raw", sum_or_zero("n_documents"), raw_nulls)
+    flat = exploration.profile_from(value_tallies, "flat", hours(F.lit(True)), flat_nulls)
+    return raw.union(flat)
+
+
 def _statistics(
     document_counts: DataFrame, hours_by_city: DataFrame, rain: DataFrame, boxes: DataFrame
 ) -> DataFrame:

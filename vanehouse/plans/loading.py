@@ -5,7 +5,9 @@ the high-water mark. Facts are inserted only where their key is absent, so a loa
 anywhere can simply be run again.
 """
 
+import logging
 import uuid
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -14,21 +16,26 @@ from pyspark.sql import functions as F
 
 from vanehouse.functions.times import time_literal, utc_now
 from vanehouse.operators import promotion
-from vanehouse.operators.audits import orphan_keys
 from vanehouse.operators.constraints import ConstraintError
-from vanehouse.operators.staging import quarantine_rows, staging_rows
-from vanehouse.operators.watermarks import DEFAULT_JOB, DEFAULT_LOOKBACK, documents_after, mark_of
-from vanehouse.plans.cadence import RETRY_SECONDS, with_one_retry
+from vanehouse.operators.rows import days_of, literal_rows
+from vanehouse.operators.staging import BatchSize, quarantine_rows, staging_rows
+from vanehouse.operators.watermarks import DEFAULT_JOB, DEFAULT_LOOKBACK, mark_of
+from vanehouse.plans.cadence import LOAD_SECONDS, RETRY_SECONDS, Run, keep_running, with_one_retry
 from vanehouse.plans.seeding import store_mark
-from vanehouse.session import side_by_side
-from vanehouse.sources.table import Batch, Version
+from vanehouse.schemas import LOAD_RUNS, LOADED_DOCUMENTS
+from vanehouse.session import checkpointed, side_by_side, written
+from vanehouse.sources.lake import Lake
+from vanehouse.sources.table import Batch, Table, Version
 from vanehouse.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Staged:
-    """Where the records of some documents went."""
+    """The number of some documents, and where their records went."""
 
+    n_documents: int
     accepted: Batch
     quarantined: Batch
 
@@ -91,23 +98,26 @@ def stage_documents(
         broken = ", ".join(f"{v.column_name} {v.rule_name}" for v in record.violations)
         raise ConstraintError(f"document {record.source_doc_id} breaks staging rules: {broken}")
 
-    def stage() -> Batch:
-        return warehouse.staging.append(staging_rows(documents, last_id, now), base, name=name)
+    def stage() -> tuple[int, Batch]:
+        size = BatchSize.of(documents)
+        rows = staging_rows(documents, size, last_id, now)
+        return size.n_documents, warehouse.staging.append(rows, base, name=name)
 
     def quarantine() -> Batch:
         return warehouse.quarantine.append(refused, name=name)
 
-    return Staged(*side_by_side(warehouse.spark, stage, quarantine))
+    staged, quarantined = side_by_side(warehouse.spark, stage, quarantine)
+    return Staged(*staged, quarantined)
 
 
 def unstored_facts(
-    warehouse: Warehouse, base: Version, staged: DataFrame, resolved: DataFrame
+    warehouse: Warehouse, base: Version, names: DataFrame, resolved: DataFrame
 ) -> DataFrame:
-    """The facts to add to version ``base`` for ``staged`` rows, given with their ``city_id``.
+    """The facts to add to version ``base`` for staging rows that are ``resolved`` to a ``city_id``.
 
-    Only the stored facts of the days on which those rows were fetched are read.
+    ``names`` are the rows' ``name_tallies``. Only the stored facts of their days are read.
     """
-    extent = promotion.Extent.of(staged)
+    extent = promotion.Extent.of(names)
     rivals = extent.rivals(warehouse.facts.read(base, extent.days))
     winners = promotion.new_facts(promotion.dedupe_batch(resolved), rivals)
     id_shift = warehouse.facts.last_id(base) + 1 - (extent.first_id or 0)
@@ -115,27 +125,30 @@ def unstored_facts(
 
 
 def report_unknown_cities(
-    warehouse: Warehouse, staged: DataFrame, known: DataFrame, name: str | None = None
+    warehouse: Warehouse, names: DataFrame, known: DataFrame, batch_name: str | None = None
 ) -> Batch:
-    """Log the names in ``staged`` that are not ``known``, with the number of rows lost to each."""
-    unknown = orphan_keys(staged, known, "city_name")
-    stamped = unknown.withColumn("created_at", time_literal(utc_now()))
-    return warehouse.unknown_cities.append(stamped, name=name)
+    """Log those of the tallied ``names`` that are not ``known``, with the rows lost to each."""
+    unknown = names.dropna(subset="city_name").join(known, "city_name", "left_anti")
+    lost = unknown.groupBy("city_name").agg(F.sum("n_rows").alias("n_rows"))
+    stamped = lost.withColumn("created_at", time_literal(utc_now()))
+    return warehouse.unknown_cities.append(stamped, name=batch_name)
 
 
 def insert_pending(warehouse: Warehouse) -> Promoted:
-    """The first half of a promotion: store the new facts, but flag no staging row yet."""
+    """The first half of a promotion: store the new facts, but flag no staging row yet.
+
+    A repeat compares with the stored facts again, so it picks up cities that were added meanwhile.
+    """
     seen, base = warehouse.staging.version(), warehouse.facts.version()
     pending, cities = warehouse.staging.pending(seen), warehouse.cities.read()
-    name = warehouse.staging.backlog_name(seen)
+    names = checkpointed(promotion.name_tallies(pending))
 
     def insert() -> Batch:
         resolved = promotion.resolve_city_ids(pending, cities)
-        additions = unstored_facts(warehouse, base, pending, resolved)
-        return warehouse.facts.append(additions, base, name=name)
+        return warehouse.facts.append(unstored_facts(warehouse, base, names, resolved), base)
 
     def report() -> Batch:
-        return report_unknown_cities(warehouse, pending, cities, name)
+        return report_unknown_cities(warehouse, names, cities, warehouse.staging.backlog_name(seen))
 
     return Promoted(*side_by_side(warehouse.spark, insert, report), seen)
 
@@ -155,7 +168,7 @@ def load_documents(warehouse: Warehouse, documents: DataFrame, strict: bool = Fa
     staged = stage_documents(warehouse, documents, strict=strict)
     promoted = promote_staging(warehouse)
     return LoadReport(
-        documents_read=documents.count(),
+        documents_read=staged.n_documents,
         records_transformed=staged.accepted.n_rows + staged.quarantined.n_rows,
         rows_staged=staged.accepted.n_rows,
         rows_quarantined=staged.quarantined.n_rows,
@@ -165,15 +178,20 @@ def load_documents(warehouse: Warehouse, documents: DataFrame, strict: bool = Fa
 
 
 def check_dimension(warehouse: Warehouse) -> int:
-    """The number of cities. An unreadable dimension raises an error; an empty one does not."""
-    return warehouse.cities.read().count()
+    """The number of cities. An unreadable dimension raises an error; an empty one does not.
+
+    Parquet can count rows without reading them, so the columns that a load needs are hashed too.
+    """
+    decoded = F.max(F.xxhash64("city_id", "city_name"))
+    return warehouse.cities.read().agg(F.count("*"), decoded).first()[0]
 
 
-def closing_counts(warehouse: Warehouse, promoted: Promoted) -> dict[str, int]:
+def closing_counts(warehouse: Warehouse, facts_before: int) -> dict[str, int]:
     """The facts just inserted, all facts, and the rows still pending, from the written tables."""
+    n_facts = warehouse.facts.count()
     return {
-        "rows_processed": promoted.inserted.n_rows,
-        "total_fact": warehouse.facts.read().count(),
+        "rows_processed": n_facts - facts_before,
+        "total_fact": n_facts,
         "remaining_staging": warehouse.staging.pending().count(),
     }
 
@@ -183,6 +201,7 @@ def run_cycle(
     documents: DataFrame,
     run_id: str | None = None,
     retry_seconds: float = RETRY_SECONDS,
+    after_staging: Callable[[], object] = lambda: None,
 ) -> CycleReport:
     """One scheduled load: check the dimension, stage, promote and report.
 
@@ -192,29 +211,65 @@ def run_cycle(
     name = run_id or uuid.uuid4().hex
     n_cities = with_one_retry(lambda: check_dimension(warehouse), retry_seconds)
     staged = with_one_retry(lambda: stage_documents(warehouse, documents, name=name), retry_seconds)
-    promoted = with_one_retry(lambda: promote_staging(warehouse), retry_seconds)
+    after_staging()
+    facts_before = with_one_retry(warehouse.facts.count, retry_seconds)
+    with_one_retry(lambda: promote_staging(warehouse), retry_seconds)
     return CycleReport(
         n_cities=n_cities,
-        documents_read=documents.count(),
+        documents_read=staged.n_documents,
         rows_staged=staged.accepted.n_rows,
         rows_quarantined=staged.quarantined.n_rows,
-        **closing_counts(warehouse, promoted),
+        **closing_counts(warehouse, facts_before),
     )
 
 
+def keep_loading(
+    lake: Lake,
+    warehouse: Warehouse,
+    interval_seconds: float = LOAD_SECONDS,
+    runs: int | None = None,
+    **cycle_options: object,
+) -> Iterator[Run[CycleReport]]:
+    """``run_cycle`` at every interval. Each run is recorded, and a failed one stops no other."""
+
+    def cycle(_: datetime) -> CycleReport:
+        return run_cycle(warehouse, lake.documents(), **cycle_options)
+
+    for run in keep_running(cycle, interval_seconds, runs):
+        error_kind = type(run.error).__name__ if run.error else None
+        entry = (run.time, not run.error, error_kind, run.result and run.result.rows_processed)
+        try:
+            load_runs(lake).append(literal_rows(lake.spark, LOAD_RUNS, [entry]))
+        except Exception:
+            _log.exception("the run of %s could not be recorded", run.time)
+        yield run
+
+
+def load_runs(lake: Lake) -> Table:
+    """The record of ``keep_loading``. It lies in the lake, to outlast a warehouse's outage."""
+    return Table(lake.spark, f"{lake.path}/load_runs", LOAD_RUNS, optional=True)
+
+
 def load_increment(
     warehouse: Warehouse,
-    documents: DataFrame,
+    lake: Lake,
     job: str = DEFAULT_JOB,
     lookback: timedelta = DEFAULT_LOOKBACK,
 ) -> Increment:
-    """Load the documents after the mark of ``job``, and only then advance that mark."""
-    mark = mark_of(warehouse.watermarks.read(), job)
-    selected = documents_after(documents, mark, lookback)
-    # Taken before the load, so a source that keeps growing cannot push it past unloaded documents.
-    newest = selected.agg(F.max("ingestion_timestamp")).first()[0]
-    stage_documents(warehouse, selected)
+    """Load the documents fetched after the mark of ``job`` less the ``lookback``, then advance it.
+
+    Documents that an earlier increment has loaded are selected again, but not staged again.
+    """
+    mark, log = mark_of(warehouse.watermarks.read(), job), warehouse.loaded_documents
+    selected = lake.fetched_after(mark - lookback, warehouse.lake_summary)
+    identities = written(selected.select(*LOADED_DOCUMENTS.names))
+    newest = identities.agg(F.max("ingestion_timestamp")).first()[0]
+    loaded = log.read(days=days_of(identities, "ingestion_timestamp"))
+    loaded = loaded.where(F.col("ingestion_timestamp") > time_literal(mark - lookback))
+
+    stage_documents(warehouse, selected.join(loaded, LOADED_DOCUMENTS.names, "left_anti"))
     inserted = promote_staging(warehouse).inserted
+    log.append(identities.join(loaded, LOADED_DOCUMENTS.names, "left_anti"))
     new_mark = max(mark, newest or mark)
     store_mark(warehouse, job, new_mark)
     return Increment(selected, inserted, new_mark)

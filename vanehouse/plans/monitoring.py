@@ -1,50 +1,70 @@
 """Collecting the volume metrics, and refreshing the dashboard's tables from their history."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import asdict
 from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vanehouse.functions.times import EPOCH, utc_now
 from vanehouse.operators import gauges, panels, volumes
 from vanehouse.operators.rows import literal_rows, union_all
-from vanehouse.schemas import DOUBLE, POLLS, TEXT, struct_of
+from vanehouse.plans.cadence import METRICS_SECONDS, Run, keep_running
+from vanehouse.schemas import DOUBLE, LONG, POLLS, TEXT, struct_of
 from vanehouse.session import checkpointed, side_by_side
+from vanehouse.sources.lake import Lake
 from vanehouse.sources.metrics import MetricStore
 from vanehouse.sources.reports import publish_reports
+from vanehouse.sources.table import Folder, Table
 from vanehouse.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
 
 
 def collect_metrics(
-    read_documents: Callable[[], DataFrame],
-    warehouse: Warehouse,
-    store: MetricStore,
-    sample_time: datetime | None = None,
+    lake: Lake, warehouse: Warehouse, store: MetricStore, sample_time: datetime | None = None
 ) -> DataFrame:
     """Measure the lake and the warehouse, append the snapshot to the history and return it.
 
     The two sources are collected independently. One that fails keeps its previous gauge values
-    and is logged as a failed poll. ``read_documents``, usually ``Lake.documents``, is called
-    here so that a lake that cannot even be opened counts as such a failure.
+    and is logged as a failed poll. Only the folders that changed since the last time are read.
     """
-    sample_time = sample_time or utc_now()
-    collectors = {
-        gauges.LAKE: lambda: gauges.lake_gauges(volumes.documents_by_city(read_documents())),
-        gauges.WAREHOUSE: lambda: gauges.warehouse_gauges(
-            volumes.facts_by_city_id(warehouse.facts.read()),
-            volumes.staging_counts(warehouse.staging.read()),
-            warehouse.cities.read(),
-        ),
+    count_lake = partial(lake.summarise, store.lake_levels)
+    return take_snapshot(store.lake_levels, count_lake, warehouse, store, sample_time or utc_now())
+
+
+def keep_collecting(
+    lake: Lake,
+    warehouse: Warehouse,
+    store: MetricStore,
+    interval_seconds: float = METRICS_SECONDS,
+    runs: int | None = None,
+) -> Iterator[Run[DataFrame]]:
+    """``collect_metrics`` at every interval, also after a run that could not store its snapshot."""
+    return keep_running(partial(collect_metrics, lake, warehouse, store), interval_seconds, runs)
+
+
+def take_snapshot(
+    lake_levels: Table,
+    count_lake: Callable[[], object],
+    warehouse: Warehouse,
+    store: MetricStore,
+    sample_time: datetime,
+) -> DataFrame:
+    """``collect_metrics`` for any way to keep ``lake_levels``, the documents per city, current."""
+    counters = {
+        gauges.LAKE: count_lake,
+        gauges.WAREHOUSE: partial(_count_warehouse, warehouse, store.warehouse_levels),
     }
-    attempts = [partial(_refresh, store, source, collect) for source, collect in collectors.items()]
-    reached = dict(zip(collectors, side_by_side(store.spark, *attempts), strict=True))
-    own_metrics = _log_polls(store, reached, sample_time)
-    values = union_all([*(store.gauges(source).read() for source in collectors), own_metrics])
-    return store.append_snapshot(values, sample_time)
+    attempts = [partial(_reaches, source, count) for source, count in counters.items()]
+    reached = dict(zip(counters, side_by_side(store.spark, *attempts), strict=True))
+    values = [_log_polls(store, reached, sample_time)]
+    sources = (lake_levels, gauges.lake_gauges), (store.warehouse_levels, gauges.warehouse_gauges)
+    values += [to_gauges(levels.read()) for levels, to_gauges in sources if levels.version().number]
+    return store.append_snapshot(union_all(values), sample_time)
 
 
 def refresh_dashboard(
@@ -66,9 +86,28 @@ def refresh_dashboard(
     )
 
 
-def _refresh(store: MetricStore, source: str, collect: Callable[[], DataFrame]) -> bool:
+def _count_warehouse(warehouse: Warehouse, levels: Table) -> None:
+    """Correct the facts per city by the folders added and removed since, and count the backlog."""
+    base, facts, staging = levels.version(), warehouse.facts.version(), warehouse.staging.version()
+    counted = [Folder(**folder) for folder in base.marks.get("fact_folders", ())]
+    if counted and (changes := warehouse.facts.changes(counted, facts)):
+        added, removed = map(volumes.facts_by_city_id, changes)
+        parts = [levels.read(base), added, removed.withColumn("fact_rows", -F.col("fact_rows"))]
+        sums = union_all(parts).groupBy("city_id").agg(F.sum("fact_rows").alias("fact_rows"))
+        by_city = sums.where(F.col("fact_rows") > 0)
+    else:
+        by_city = volumes.facts_by_city_id(warehouse.facts.read(facts))
+    backlog = warehouse.staging.pending(staging).agg(
+        F.lit(warehouse.staging.count(staging)).cast(LONG).alias("total_rows"),
+        F.count("*").alias("unprocessed_rows"),
+    )
+    rows = union_all([by_city.join(warehouse.cities.read(), "city_id", "left"), backlog])
+    levels.replace(rows, base, marks={"fact_folders": [asdict(f) for f in facts.folders]})
+
+
+def _reaches(source: str, count: Callable[[], object]) -> bool:
     try:
-        store.gauges(source).replace(collect())
+        count()
     except Exception as error:
         # The message is left out because connectors put their connection options in it.
         _log.error("could not collect the metrics of the %s: %s", source, type(error).__name__)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vanehouse.operators.cities import names_with_encoding_slips
 from vanehouse.operators.joins import join_lookup
+from vanehouse.operators.promotion import name_tallies
 from vanehouse.operators.rows import sum_or_zero
 from vanehouse.operators.staging import without_copies
 from vanehouse.plans.loading import report_unknown_cities, unstored_facts
@@ -41,9 +42,10 @@ def backfill_lost_facts(warehouse: Warehouse) -> Backfill:
     flagged = warehouse.staging.read().where(F.col("processed"))
     names = checkpointed(names_with_encoding_slips(warehouse.cities.read()))
     resolved = join_lookup(flagged, names, ["city_name"], spread_by=["id"])
-    recovered = unstored_facts(warehouse, base, flagged, resolved)
+    tallies = checkpointed(name_tallies(flagged))
+    recovered = unstored_facts(warehouse, base, tallies, resolved)
     inserted = warehouse.facts.append(recovered, base, notes=["repaired"])
-    return Backfill(inserted, report_unknown_cities(warehouse, flagged, names))
+    return Backfill(inserted, report_unknown_cities(warehouse, tallies, names))
 
 
 def compact_staging(warehouse: Warehouse) -> Compaction:

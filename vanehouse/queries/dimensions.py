@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vanehouse.operators.cities import with_city_defaults
+from vanehouse.operators.rows import literal_rows
 from vanehouse.operators.watermarks import job_backlogs
 from vanehouse.plans import seeding
+from vanehouse.plans.loading import check_dimension
+from vanehouse.schemas import LONG, struct_of
 from vanehouse.session import scratch_folder
 from vanehouse.sources.dataset import Dataset
 from vanehouse.sources.warehouse import Warehouse
@@ -46,7 +49,8 @@ def apply_defaults(spark: SparkSession, folder: str) -> DataFrame:
 
 def dimension_ready(spark: SparkSession, folder: str) -> DataFrame:
     """The check before a load: the dimension can be read, and has this many cities."""
-    return Dataset(spark, folder).read("cities").agg(F.count("*").alias("n_cities"))
+    n_cities = check_dimension(Dataset(spark, folder).working_copy("cities"))
+    return literal_rows(spark, struct_of(n_cities=LONG), [[n_cities]])
 
 
 def seed_watermark(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,7 +45,7 @@ def poll_live_service(
     """
     source = live or service.RecordedService(Dataset(spark, folder).read("responses"))
     lake = Lake(spark, scratch_folder(spark, "lake"))
-    next(poll_service(build_requests(spark, folder), source, lake))
+    next(poll_service(build_requests(spark, folder), source, lake)).unwrap()
     stored = lake.documents().select(
         *LOCATIONS.names,
         greatest_of(lake.runs(), "try_number").alias("try_number"),

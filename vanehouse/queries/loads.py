@@ -1,5 +1,6 @@
 """Loading the warehouse: whole jobs, and the single steps that they are made of."""
 
+import uuid
 from dataclasses import astuple, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,12 +8,12 @@ from pyspark.sql import functions as F
 
 from vanehouse.functions.times import time_literal
 from vanehouse.operators import promotion, series, staging, volumes, watermarks
-from vanehouse.operators.rows import days_of, greatest_of, literal_rows
-from vanehouse.plans import chain, databases, loading, upkeep
+from vanehouse.operators.rows import days_of, greatest_of, literal_rows, union_all
+from vanehouse.plans import archive, chain, databases, loading, upkeep
 from vanehouse.schemas import FACT_KEY, INT, LONG, MEASURE_SUM, RECORD_VALUES, struct_of
 from vanehouse.session import checkpointed, scratch_folder
 from vanehouse.sources.database import Database, embedded_database
-from vanehouse.sources.dataset import Dataset
+from vanehouse.sources.dataset import TABLES, Dataset
 from vanehouse.sources.lake import Lake
 from vanehouse.sources.warehouse import Warehouse
 from vanehouse.streaming.loading import load_stream
@@ -54,7 +55,7 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the documents after the hourly job's mark, and count the facts that each supplied."""
     data = Dataset(spark, folder)
     warehouse = data.working_copy("cities", "facts", "watermarks")
-    increment = loading.load_increment(warehouse, data.read("documents"), HOURLY_LOAD_JOB)
+    increment = loading.load_increment(warehouse, data.working_lake(), HOURLY_LOAD_JOB)
     supplied = increment.inserted.rows.groupBy(F.col("source_doc_id").alias("doc_id")).agg(
         F.count("*").alias("inserted_rows")
     )
@@ -66,7 +67,8 @@ def incremental_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run of the incremental load: the documents it would take, and its next mark."""
     data = Dataset(spark, folder)
     mark = watermarks.mark_of(data.read("watermarks"), HOURLY_LOAD_JOB)
-    selected = watermarks.documents_after(data.read("documents"), mark)
+    since, summary = mark - watermarks.DEFAULT_LOOKBACK, data.working_copy().lake_summary
+    selected = data.working_lake().fetched_after(since, summary)
     new_mark = F.greatest(time_literal(mark), greatest_of(selected, "ingestion_timestamp"))
     return selected.select("doc_id", "city", "ingestion_timestamp", new_mark.alias("new_mark"))
 
@@ -84,7 +86,7 @@ def append_staging(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the lake's hourly records, and list the appended rows."""
     data = Dataset(spark, folder)
     staged = loading.stage_documents(data.working_copy("staging"), data.read("documents"))
-    return staged.accepted.rows.drop("created_at")
+    return staged.accepted.rows.drop("created_at", "batch_start")
 
 
 def promote_staging(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,7 +116,9 @@ def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
 def load_report(spark: SparkSession, folder: str) -> DataFrame:
     """Promote the pending rows, and reconcile: facts inserted, all facts, rows still pending."""
     warehouse = Dataset(spark, folder).working_copy(*_STAR)
-    counts = loading.closing_counts(warehouse, loading.promote_staging(warehouse))
+    facts_before = warehouse.facts.count()
+    loading.promote_staging(warehouse)
+    counts = loading.closing_counts(warehouse, facts_before)
     return literal_rows(spark, struct_of(**dict.fromkeys(counts, LONG)), [counts.values()])
 
 
@@ -126,7 +130,35 @@ def backfill_lost_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 def compact_staging(spark: SparkSession, folder: str) -> DataFrame:
     """The staging table after it was shrunk to one row per key and flag."""
-    return upkeep.compact_staging(Dataset(spark, folder).working_copy("staging")).rows
+    compaction = upkeep.compact_staging(Dataset(spark, folder).working_copy("staging"))
+    return compaction.rows.drop("batch_start")
+
+
+def archive_old_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive what is over a week old and no longer needed, and say where every row now is."""
+    data, cold = Dataset(spark, folder), archive.Archive(spark, scratch_folder(spark, "archive"))
+    lake, warehouse = data.working_lake(), data.working_copy(*_STAR)
+    archive.archive_old_history(lake, warehouse, cold)
+
+    def listed(table: str, live: DataFrame, key: str) -> list[DataFrame]:
+        archived = getattr(cold, table)
+        columns = (
+            F.lit(TABLES[table][0]).alias("table_name"),
+            F.col(key).cast("string").alias("row_id"),
+            F.col(archived.dated_by).alias("ingestion_time"),
+        )
+        return [
+            live.select(*columns, F.lit(False).alias("archived")),
+            archived.read().select(*columns, F.lit(True).alias("archived")),
+        ]
+
+    return union_all(
+        [
+            *listed("documents", lake.documents(), "doc_id"),
+            *listed("staging", warehouse.staging.read(), "id"),
+            *listed("facts", warehouse.facts.read(), "id"),
+        ]
+    )
 
 
 def store_facts_by_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,15 +171,19 @@ def store_facts_by_date(spark: SparkSession, folder: str) -> DataFrame:
     return volumes.daily_coverage(table.read_between())
 
 
-def write_jdbc(spark: SparkSession, folder: str, database: Database | None = None) -> DataFrame:
-    """Copy the pending rows to a new table of ``database``, and read them back.
+def write_jdbc(
+    spark: SparkSession, folder: str, database: Database | None = None, table: str | None = None
+) -> DataFrame:
+    """Copy the pending rows to a new ``table`` of ``database``, and read them back.
 
-    Without a database, an embedded one is used, which works only in a single process.
+    Without a database, an embedded one is used, which works only in a single process. Without a
+    name, each export gets a table of its own.
     """
     if database is None:
         with embedded_database(spark) as embedded:
-            return checkpointed(write_jdbc(spark, folder, embedded))
-    return databases.export_staging_rows(pending_rows(spark, folder), database, "pending_hours")
+            return checkpointed(write_jdbc(spark, folder, embedded, table))
+    table = table or f"pending_hours_{uuid.uuid4().hex[:12]}"
+    return databases.export_staging_rows(pending_rows(spark, folder), database, table)
 
 
 def assign_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ appended AS (
     FROM records
 )"""
 
-_LAKE_AND_PENDING = f"""{_APPENDED},
+LAKE_AND_PENDING = f"""{_APPENDED},
 offered AS (SELECT {_STAGED} FROM ({PENDING}) UNION ALL SELECT {_STAGED} FROM appended),
 {INSERTED}"""
 
@@ -43,15 +43,16 @@ _NUMBER_LISTS = ", ".join(
     for name in REQUESTED_VARIABLES
 )
 
+# New ids depend on how the lake is split among tasks, so this and APPEND_STAGING leave them out.
 TRANSFORM_AND_LOAD = f"""
-WITH {_LAKE_AND_PENDING}
+WITH {LAKE_AND_PENDING}
 SELECT id, {FACT_KEY}, {_VALUES}, false AS is_new FROM fact_weather_hourly
 UNION ALL
-SELECT fact_id, {FACT_KEY}, {_VALUES}, true FROM inserted
+SELECT NULL, {FACT_KEY}, {_VALUES}, true FROM inserted
 """
 
 SCHEDULED_LOAD_CYCLE = f"""
-WITH {_LAKE_AND_PENDING}
+WITH {LAKE_AND_PENDING}
 SELECT cycle_number,
     (SELECT count(*) FROM dim_cities) AS n_cities,
     (SELECT count(*) FROM raw_weather) AS documents_read,
@@ -97,7 +98,30 @@ WITH {RECORDS}, offered AS (SELECT *, place AS id FROM records), {INSERTED}
 SELECT {FACT_KEY}, {_VALUES} FROM inserted
 """
 
-APPEND_STAGING = f"WITH {_APPENDED} SELECT {_STAGED}, false AS processed FROM appended"
+APPEND_STAGING = f"""
+WITH {RECORDS} SELECT {_STAGED}, false AS processed FROM (SELECT *, NULL::BIGINT AS id FROM records)
+"""
+
+ARCHIVE_OLD_HISTORY = f"""
+WITH listed (table_name, row_id, ingestion_time, may_go) AS (
+    SELECT 'raw_weather', doc_id, ingestion_timestamp, true FROM raw_weather
+    UNION ALL
+    SELECT 'fact_weather_hourly_staging', id::VARCHAR, ingestion_time, processed
+    FROM fact_weather_hourly_staging
+    UNION ALL
+    SELECT 'fact_weather_hourly', id::VARCHAR, ingestion_time,
+        city_id IS NOT NULL AND wanted IS NULL
+            AND ingestion_time < max(ingestion_time) OVER (PARTITION BY city_id, observation_time)
+    FROM fact_weather_hourly LEFT JOIN (
+        SELECT DISTINCT {FACT_KEY}, true AS wanted
+        FROM ({PENDING}) JOIN dim_cities USING (city_name)
+    ) USING ({FACT_KEY})
+)
+SELECT table_name, row_id, ingestion_time,
+    coalesce(may_go AND ingestion_time < max(ingestion_time) OVER () - INTERVAL 168 HOUR, false)
+        AS archived
+FROM listed
+"""
 
 PROMOTE_STAGING = f"""
 WITH offered AS ({PENDING}), {INSERTED}

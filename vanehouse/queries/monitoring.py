@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vanehouse.functions.times import time_literal
 from vanehouse.models import growth
 from vanehouse.operators import gauges, panels, polls, timeliness, volumes
 from vanehouse.plans.cadence import LOAD_SECONDS, POLL_SECONDS
+from vanehouse.plans.drill import rehearse_outage
 from vanehouse.plans.monitoring import collect_metrics, refresh_dashboard
 from vanehouse.schemas import GAUGES
 from vanehouse.session import scratch_folder
@@ -15,17 +17,29 @@ from vanehouse.streaming.monitoring import ErrorStatusStream, document_volume_st
 
 
 def metrics_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Run one metric collection, and return its volume gauges and the exporter's info row."""
-    data = Dataset(spark, folder)
-    snapshot = collect_metrics(
-        lambda: data.read("documents"),
-        data.working_copy("cities", "staging", "facts"),
-        MetricStore(spark, scratch_folder(spark, "metrics")),
-    )
+    """Run one metric collection, and return its volume gauges and the exporter's info row.
+
+    A single collection has no earlier values to fall back on, so it fails if a source does.
+    """
+    data, store = Dataset(spark, folder), MetricStore(spark, scratch_folder(spark, "metrics"))
+    warehouse = data.working_copy("cities", "staging", "facts")
+    snapshot = collect_metrics(data.working_lake(), warehouse, store)
+    if failed := store.polls.version().marks["errors"]:
+        raise OSError(f"could not read the {' and the '.join(failed)}")
     about_the_run = F.col("metric").isin(gauges.COLLECTION_ERRORS, gauges.LAST_COLLECTION)
     return snapshot.where(~about_the_run).select(*GAUGES.names)
 
 
+def monitor_recurring_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The gauges before an outage of the warehouse, during it, and through the next load."""
+    data, store = Dataset(spark, folder), MetricStore(spark, scratch_folder(spark, "metrics"))
+    warehouse = data.working_copy("cities", "staging", "facts")
+    moments = F.array(*map(time_literal, rehearse_outage(data.working_lake(), warehouse, store)))
+    number = F.array_position(moments, F.col("sample_time")).cast("int").alias("snapshot_number")
+    about_the_exporter = F.col("metric").isin(gauges.EXPORTER_INFO, gauges.LAST_COLLECTION)
+    return store.samples.read().where(~about_the_exporter).select(number, *GAUGES.names)
+
+
 def stream_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The volume gauges after documents, staging rows and facts have all been streamed."""
     data, store = Dataset(spark, folder), MetricStore(spark, scratch_folder(spark, "metrics"))
@@ -91,23 +105,23 @@ def processing_ratio(spark: SparkSession, folder: str) -> DataFrame:
 
 def volume_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Write the dashboard's tables for the last hour, and return each exporter's figures."""
-    samples = Dataset(spark, folder).read("samples")
+    samples = Dataset(spark, folder).latest_samples(panels.DEFAULT_RANGE)
     return refresh_dashboard(samples, scratch_folder(spark, "dashboard"))["current_figures"]
 
 
 def latest_metric_values(spark: SparkSession, folder: str) -> DataFrame:
     """The last usable value of every series within the last hour."""
-    return panels.latest_values(panels.trailing(Dataset(spark, folder).read("samples")))
+    return panels.latest_values(_last_hour(spark, folder))
 
 
 def volume_over_time(spark: SparkSession, folder: str) -> DataFrame:
     """Raw documents and processed rows over the last hour, in 15-second steps."""
-    return panels.volume_over_time(panels.trailing(Dataset(spark, folder).read("samples")))
+    return panels.volume_over_time(_last_hour(spark, folder))
 
 
 def city_volume_over_time(spark: SparkSession, folder: str) -> DataFrame:
     """Raw documents and processed rows per city over the last hour, in 15-second steps."""
-    return panels.city_volume_over_time(panels.trailing(Dataset(spark, folder).read("samples")))
+    return panels.city_volume_over_time(_last_hour(spark, folder))
 
 
 def threshold_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,3 +162,7 @@ def service_latency(spark: SparkSession, folder: str) -> DataFrame:
 def load_latency(spark: SparkSession, folder: str) -> DataFrame:
     """The time from fetch to fact table per day, against the load schedule."""
     return timeliness.load_latency(Dataset(spark, folder).read("facts"), LOAD_SECONDS)
+
+
+def _last_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return panels.trailing(Dataset(spark, folder).latest_samples(panels.DEFAULT_RANGE))

@@ -1,5 +1,7 @@
 """The results of ``queries.monitoring`` in SQL."""
 
+from vanehouse.queries.loads_sql import LAKE_AND_PENDING
+
 _RECENT = """
 usable AS (SELECT DISTINCT * FROM metric_samples WHERE NOT isnan(sample_value)),
 recent AS (
@@ -40,6 +42,23 @@ FROM fact_weather_hourly_staging WHERE NOT processed
 
 METRICS_SNAPSHOT = f"{STREAM_METRICS} UNION ALL SELECT 'weather_metrics_exporter_info', NULL, 1"
 
+MONITOR_RECURRING_LOAD = f"""
+WITH {LAKE_AND_PENDING},
+steps (step, metric, city, change) AS (
+    SELECT 1, * FROM ({STREAM_METRICS})
+    UNION ALL SELECT 2, 'weather_metrics_collection_errors_total', NULL, 1
+    UNION ALL SELECT 3, 'weather_staging_rows_total', NULL, count(*) FROM records
+    UNION ALL SELECT 3, 'weather_staging_unprocessed_total', NULL, count(*) FROM records
+    UNION ALL SELECT 4, 'weather_staging_unprocessed_total', NULL, -count(*) FROM offered
+    UNION ALL SELECT 4, 'weather_processed_rows_total', NULL, count(*) FROM inserted
+    UNION ALL SELECT 4, 'weather_processed_rows_by_city', city_name, count(*)
+    FROM inserted GROUP BY city_name
+)
+SELECT snapshot_number, metric, city, sum(change) AS sample_value
+FROM steps JOIN (VALUES (1), (2), (3), (4)) AS taken (snapshot_number) ON step <= snapshot_number
+GROUP BY ALL
+"""
+
 STREAM_DOCUMENT_VOLUME = """
 SELECT city, date_trunc('hour', ingestion_timestamp) AS hour_start, count(*) AS n_documents,
     coalesce(sum(len(payload.hourly.time)), 0)::BIGINT AS n_positions,

@@ -10,6 +10,7 @@ from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DataType,
+    DateType,
     DecimalType,
     DoubleType,
     IntegerType,
@@ -143,6 +144,9 @@ STAGING = struct_of(
     processed=FLAG,
 )
 
+# Rows staged from documents also have their batch's first id; see ``operators.staging``.
+BATCHED_STAGING = StructType([*STAGING, StructField("batch_start", LONG)])
+
 FACTS = struct_of(
     id=LONG,
     city_id=LONG,
@@ -181,6 +185,17 @@ CURRENT_FORECAST = struct_of(
     change_kind=TEXT,
 )
 
+LAKE_SUMMARY = struct_of(run_date=DateType(), city=TEXT, n_documents=LONG, newest=TIME)
+
+LOADED_DOCUMENTS = struct_of(doc_id=TEXT, ingestion_timestamp=TIME)
+
+LOAD_RUNS = struct_of(run_time=TIME, ok=FLAG, error_kind=TEXT, facts_inserted=LONG)
+
+# One row per city with facts, and one with the counts of staging.
+WAREHOUSE_LEVELS = struct_of(
+    city_id=LONG, city_name=TEXT, fact_rows=LONG, total_rows=LONG, unprocessed_rows=LONG
+)
+
 GAUGES = struct_of(metric=TEXT, city=TEXT, sample_value=DOUBLE)
 
 METRIC_SAMPLES = struct_of(

@@ -4,11 +4,13 @@ It holds exported tables, each as ``<name>.parquet`` (a file or a folder). Where
 export, a table is taken from the live ``lake``, ``warehouse`` or ``metrics`` folder beside them.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vanehouse import schemas
 from vanehouse.session import on_all_cores, scratch_folder, shuffle_partitions
-from vanehouse.sources.files import ControlFiles
+from vanehouse.sources.files import ControlFiles, arriving_files
 from vanehouse.sources.lake import Lake
 from vanehouse.sources.metrics import MetricStore
 from vanehouse.sources.table import Folder, MissingTableError, Table
@@ -53,14 +55,27 @@ class Dataset:
         rows = self.read(table)
         return on_all_cores(rows, key=rows.columns[0])
 
+    def latest_samples(self, span: timedelta) -> DataFrame:
+        """At least the samples within ``span`` of the last. A live store opens only their days."""
+        if self._export("samples"):
+            return self.read("samples")
+        return MetricStore(self.spark, f"{self.folder}/metrics").samples_around(None, span)
+
     def stream(self, table: str) -> DataFrame:
         """The rows of an exported ``table`` as a stream, in batches that the cluster can hold."""
         name, schema = TABLES[table]
         batch_bytes = _BATCH_BYTES_PER_TASK * shuffle_partitions(self.spark)
-        reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+        reader = arriving_files(self.spark, schema).option("maxBytesPerTrigger", batch_bytes)
         # The file source refuses the path of a single file, but accepts a pattern matching it.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
+    def working_lake(self) -> Lake:
+        """A new lake in the shared folder, with all the documents."""
+        path = scratch_folder(self.spark, "lake")
+        if export := self._export("documents"):
+            return Lake(self.spark, path, borrowed=[export])
+        return Lake(self.spark, f"{self.folder}/lake").working_copy(path)
+
     def working_copy(self, *tables: str) -> Warehouse:
         """A new warehouse in the shared folder, with copies of ``tables`` and otherwise empty."""
         warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
@@ -69,6 +84,8 @@ class Dataset:
                 getattr(warehouse, table).create(borrowed=[Folder(export)])
             else:
                 getattr(warehouse, table).create_as_copy_of(self._live(table))
+        if self._files.exists("warehouse/lake_summary"):
+            warehouse.lake_summary.create_as_copy_of(self._live("lake_summary"))
         warehouse.create()
         return warehouse
 

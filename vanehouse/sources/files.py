@@ -1,8 +1,22 @@
-"""Small control files on any file system that Spark can reach."""
+"""Streams of files, and small control files, on any file system that Spark can reach."""
 
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
+
+# Where Spark's file sink lists the files of its complete batches.
+SINK_LOG = "_spark_metadata"
+
+
+def arriving_files(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    """A reader that takes every new file of a folder, whatever its modification time.
+
+    Left to itself, Spark silently skips a file that is a week older than the newest one, as files
+    are after a move or a restore.
+    """
+    return spark.readStream.schema(schema).option("maxFileAge", "3650000d")
 
 
 class ControlFiles:
@@ -17,14 +31,24 @@ class ControlFiles:
         """Whether the file has been published."""
         return self._system.exists(self._new_path(self._folder, name))
 
-    def read(self, name: str) -> str:
-        """The whole text of the file."""
+    def names(self, pattern: str) -> list[str]:
+        """The names that match a glob ``pattern``."""
+        matches = self._system.globStatus(self._new_path(self._folder, pattern))
+        return [status.getPath().getName() for status in matches or ()]
+
+    def read(self, name: str, skip: int = 0) -> str:
+        """The text of the file, after its first ``skip`` bytes."""
         stream = self._system.open(self._new_path(self._folder, name))
         try:
+            stream.seek(skip)
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
+    def make_folder(self, name: str) -> None:
+        """Create a folder, unless it exists."""
+        self._system.mkdirs(self._new_path(self._folder, name))
+
     def publish(self, name: str, text: str) -> None:
         """Make the file appear with all its text at once; fail if it is there already."""
         draft = self._new_path(self._folder, f".draft-{uuid.uuid4().hex}")

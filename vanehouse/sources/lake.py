@@ -1,15 +1,22 @@
-"""The append-only lake of raw documents, in plain dated folders that any tool can read."""
+"""The lake of raw documents, in plain dated folders that any tool can read."""
 
-from collections.abc import Mapping
+import hashlib
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
 from vanehouse.functions.json_text import EXACT_TIMES
-from vanehouse.operators.rows import fill_omitted, literal_rows
+from vanehouse.functions.times import time_literal
+from vanehouse.operators.rows import days_of, fill_omitted, literal_rows, union_all
 from vanehouse.schemas import INGESTED_DOCUMENTS, RESPONSES, TEXT
+from vanehouse.sources.files import SINK_LOG, ControlFiles, arriving_files
+from vanehouse.sources.table import Table, Version
 
 FORMAT_OPTIONS: Mapping[str, Mapping[str, str]] = {
     "parquet": {},
@@ -19,6 +26,7 @@ FORMAT_OPTIONS: Mapping[str, Mapping[str, str]] = {
 _FAILURES = StructType(
     [*(field for field in RESPONSES if field.name != "body"), StructField("error_kind", TEXT)]
 )
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Lake:
@@ -27,20 +35,35 @@ class Lake:
     Rows lie in one ``run_date`` folder per ``execution_date``. The folder name is a copy: the
     document keeps its own text, even where that is missing or not a date.
 
-    Feed a lake either in batches or from a stream. Spark's file sink keeps a list of its own
-    files, and readers then see only those.
+    Spark's file sink hides all files that it did not write itself, so streams write below
+    ``streamed`` and readers take both places. They also take any ``borrowed`` paths of documents.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        file_format: str = "parquet",
+        borrowed: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path
         self.file_format = file_format
         self._options = FORMAT_OPTIONS[file_format]
+        self._borrowed = borrowed
+        self._files = ControlFiles(spark, path)
+        self._remnants = Table(spark, f"{path}/remnants", INGESTED_DOCUMENTS, optional=True)
 
     def create(self) -> None:
         """Make the lake readable before its first document arrives."""
         self.append(literal_rows(self.spark, INGESTED_DOCUMENTS))
 
+    def working_copy(self, path: str) -> "Lake":
+        """A lake at the new ``path`` that shares these documents, and changes nothing here."""
+        copy = Lake(self.spark, path, self.file_format, self._roots("documents"))
+        copy._remnants.create_as_copy_of(self._remnants)
+        return copy
+
     def append(self, documents: DataFrame) -> None:
         """Add whole documents; repeats are kept."""
         self._append(documents, "documents")
@@ -55,40 +78,121 @@ class Lake:
 
     def documents(self, schema: StructType | None = INGESTED_DOCUMENTS) -> DataFrame:
         """All documents. Without a ``schema``, Spark infers one from the files."""
-        return self._read("documents", schema)
+        return self._documents(schema, self._remnants.version()).drop("_file")
 
     def failures(self) -> DataFrame:
         """The failed responses with their ``error_kind``."""
-        return self._read("failures", _FAILURES)
+        return self._read("failures", _FAILURES).drop("_file")
 
     def runs(self) -> DataFrame:
         """The logged tallies."""
         return self.spark.read.parquet(f"{self.path}/runs")
 
+    def summarise(self, summary: Table) -> DataFrame:
+        """Bring a ``LAKE_SUMMARY`` table up to date, and return the documents that it now covers.
+
+        It remembers a digest of each dated folder's file names, and reads only those that changed.
+        """
+        base, remnants = summary.version(), self._remnants.version()
+        documents = self._documents(INGESTED_DOCUMENTS, remnants).drop("_file")
+        digests, before = _digests_by_date(documents.inputFiles()), base.marks.get("digests", {})
+        marks = {"digests": digests, "removals": remnants.marks.get("removals", 0)}
+        is_stale = F.lit(True)
+        if base.marks.get("removals") == marks["removals"]:
+            changed = [day for day in digests | before if digests.get(day) != before.get(day)]
+            is_stale = F.coalesce(F.col("run_date").cast(TEXT), F.lit(_NO_DATE)).isin(changed)
+        if marks != base.marks:
+            newest = F.max("ingestion_timestamp").alias("newest")
+            figures = F.count("*").alias("n_documents"), newest
+            fresh = documents.where(is_stale).groupBy("run_date", "city").agg(*figures)
+            summary.replace(summary.read(base).where(~is_stale).union(fresh), base, marks=marks)
+        return documents
+
+    def fetched_after(self, moment: datetime, summary: Table) -> DataFrame:
+        """The documents fetched after ``moment``. The ``summary`` tells which folders hold any."""
+        documents, since = self.summarise(summary), time_literal(moment)
+        days = days_of(summary.read().where(F.col("newest") > since), "run_date")
+        in_those = F.isnull("run_date") | F.col("run_date").isin(days)
+        return documents.where(in_those & (F.col("ingestion_timestamp") > since))
+
+    def move_out(self, leaves: Column, store: Callable[[DataFrame], object]) -> None:
+        """Let ``store`` save the documents for which ``leaves`` is true, and then remove them.
+
+        In one commit, their files are *retired* and the other documents in those files are kept as
+        *remnants*. Readers skip retired files, which stay in place for their owner to delete.
+        """
+        base, leaves = self._remnants.version(), leaves.eqNullSafe(True)
+        documents, file = self._documents(INGESTED_DOCUMENTS, base), F.col("_file")
+        n_leaving, files = documents.where(leaves).agg(F.count("*"), F.collect_set(file)).first()
+        if n_leaving:
+            store(documents.where(leaves).select(*INGESTED_DOCUMENTS.names))
+            present = {_short_name(path) for path in documents.inputFiles()}
+            retired = sorted(present.intersection(self.retired_files()).union(files))
+            marks = {"retired": retired, "removals": base.marks.get("removals", 0) + 1}
+            remnants = documents.where(~leaves & (file.isNull() | file.isin(files)))
+            self._remnants.replace(remnants, base, marks=marks)
+
+    def retired_files(self) -> list[str]:
+        """The folder and name of each file that readers skip."""
+        return self._remnants.version().marks.get("retired", [])
+
     def document_stream(self, **options: object) -> DataFrame:
         """The documents as they arrive; ``options`` are those of Spark's file source."""
-        reader = self.spark.readStream.format(self.file_format).schema(INGESTED_DOCUMENTS)
+        for folder in ("documents", f"streamed/documents/{SINK_LOG}"):
+            self._files.make_folder(folder)
+        reader = arriving_files(self.spark, INGESTED_DOCUMENTS).format(self.file_format)
         reader = reader.options(**self._options, **options, recursiveFileLookup=True)
-        return reader.load(f"{self.path}/documents")
+        return union_all(map(reader.load, self._roots("documents")))
 
     def stream_writer(self, rows: DataFrame, part: str) -> DataStreamWriter:
         """An exactly-once sink for the ``part`` documents or failures."""
         writer = _dated(rows).writeStream.format(self.file_format).partitionBy("run_date")
         return writer.options(
             **self._options,
-            path=f"{self.path}/{part}",
-            checkpointLocation=f"{self.path}/progress/{part}",
+            path=f"{self.path}/streamed/{part}",
+            checkpointLocation=f"{self.path}/streamed/progress/{part}",
         )
 
     def _append(self, rows: DataFrame, part: str) -> None:
         writer = _dated(rows).write.format(self.file_format).options(**self._options)
         writer.mode("append").partitionBy("run_date").save(f"{self.path}/{part}")
 
+    def _roots(self, part: str) -> list[str]:
+        """The places that hold the ``part``. If none does, reading the first raises the error."""
+        names = filter(self._files.exists, (part, f"streamed/{part}"))
+        own = [f"{self.path}/{name}" for name in names]
+        return [*own, *(self._borrowed if part == "documents" else ())] or [f"{self.path}/{part}"]
+
     def _read(self, part: str, schema: StructType | None) -> DataFrame:
         reader = self.spark.read.format(self.file_format).options(**self._options)
-        rows = reader.load(f"{self.path}/{part}", schema=schema)
-        return fill_omitted(rows, {"run_date": F.lit(None).cast("date")})
+        file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        scans = [reader.load(root, schema=schema) for root in self._roots(part)]
+        short_name = F.substring_index(file, "/", -2)
+        rows = union_all(scan.withColumn("_file", short_name) for scan in scans)
+        dated = fill_omitted(rows, {"run_date": F.lit(None)})
+        return dated.withColumn("run_date", F.col("run_date").cast("date"))
+
+    def _documents(self, schema: StructType | None, remnants: Version) -> DataFrame:
+        rows = self._read("documents", schema)
+        if not remnants.marks:
+            return rows
+        kept = _dated(self._remnants.read(remnants))
+        kept = kept.select(*(name for name in kept.columns if name in rows.columns))
+        return union_all([rows.where(~F.col("_file").isin(remnants.marks["retired"])), kept])
 
 
 def _dated(rows: DataFrame) -> DataFrame:
     return rows.withColumn("run_date", F.col("execution_date").try_cast("date"))
+
+
+def _short_name(uri: str) -> str:
+    return unquote("/".join(uri.split("/")[-2:]))
+
+
+def _digests_by_date(files: Sequence[str]) -> dict[str, str]:
+    digests = defaultdict(hashlib.sha256)
+    for name in sorted(map(_short_name, files)):
+        folder = name.partition("/")[0]
+        day = folder.removeprefix("run_date=") if folder.startswith("run_date=") else _NO_DATE
+        digests[day].update(name.encode())
+    return {day: digest.hexdigest()[:32] for day, digest in digests.items()}

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from vanehouse.functions.times import EPOCH, time_literal
 from vanehouse.operators.rows import fill_omitted
-from vanehouse.schemas import GAUGES, METRIC_SAMPLES, POLLS, TEXT
+from vanehouse.schemas import LAKE_SUMMARY, METRIC_SAMPLES, POLLS, TEXT, WAREHOUSE_LEVELS
 from vanehouse.sources.table import Table
 
 
 class MetricStore:
-    """The metric history, the poll log and the current gauges of one exporter."""
+    """One exporter's metric history and poll log, and what it last counted in each source."""
 
     def __init__(self, spark: SparkSession, path: str, exporter: str = "default"):
         self.spark = spark
@@ -22,10 +22,10 @@ class MetricStore:
             spark, f"{path}/metric_samples", METRIC_SAMPLES, dated_by="sample_time", optional=True
         )
         self.polls = Table(spark, f"{path}/collector_polls", POLLS, optional=True)
-
-    def gauges(self, source: str) -> Table:
-        """The values from the last successful collection of ``source``."""
-        return Table(self.spark, f"{self.path}/{source}_gauges", GAUGES, optional=True)
+        self.lake_levels = Table(spark, f"{path}/lake_levels", LAKE_SUMMARY, optional=True)
+        self.warehouse_levels = Table(
+            spark, f"{path}/warehouse_levels", WAREHOUSE_LEVELS, optional=True
+        )
 
     def samples_around(self, now: datetime | None, span: timedelta) -> DataFrame:
         """The samples of the days that ``span`` touches before ``now``, or before the last one."""

@@ -5,7 +5,6 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from http.client import HTTPException
 from typing import Protocol
 from urllib.error import HTTPError
 from urllib.request import urlopen
@@ -64,7 +63,7 @@ class HttpService:
     open_url: Callable = urlopen
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        """One GET per request. A timeout or broken connection gives a null status."""
+        """One GET per request. Any error but a refusal gives that request a null status."""
         open_url, timeout, threads = self.open_url, self.timeout_seconds, self.threads_per_task
         columns = [*_PLACE, *_REPLY]
 
@@ -76,7 +75,7 @@ class HttpService:
                     status, body = reply.status, reply.read().decode("utf-8", "replace")
             except HTTPError as refusal:
                 status = refusal.code
-            except (OSError, HTTPException):
+            except Exception:
                 status = None
             elapsed_ms = int((time.monotonic() - started) * 1000)
             fetched_at = datetime.now(UTC).replace(tzinfo=None)

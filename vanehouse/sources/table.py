@@ -8,6 +8,8 @@ of step with their marks. No file is ever changed or removed.
 A table is meant to have one writer at a time. Publishing on top of an outdated version fails.
 """
 
+import hashlib
+import itertools
 import json
 import math
 import uuid
@@ -114,11 +116,7 @@ class Table:
                 present = middle
             else:
                 absent = middle
-        if present == 0:
-            return Version()
-        stored = json.loads(self._versions.read(f"{present}.json"))
-        folders = tuple(Folder(**folder) for folder in stored["folders"])
-        return Version(present, folders, stored["marks"], StructType.fromJson(stored["schema"]))
+        return self._numbered(present) if present else Version()
 
     def create(self, borrowed: Iterable[Folder] = (), marks: Marks | None = None) -> None:
         """Create the table unless it exists.
@@ -152,6 +150,26 @@ class Table:
         rows = self._scan(f for f in folders if f.day is None or first <= f.day <= last)
         return rows.where(f"date({self.dated_by}) BETWEEN DATE '{first}' AND DATE '{last}'")
 
+    def count(self, version: Version | None = None) -> int:
+        """The number of rows. Only borrowed files have to be opened for it."""
+        folders = self._existing(version).folders
+        uncounted = [folder for folder in folders if folder.n_rows is None]
+        counted = sum(folder.n_rows or 0 for folder in folders)
+        return counted + (self._scan(uncounted).count() if uncounted else 0)
+
+    def changes(
+        self, earlier: Collection[Folder], version: Version
+    ) -> tuple[DataFrame, DataFrame] | None:
+        """The rows added and removed between the ``earlier`` folders and those of ``version``.
+
+        None if the removed rows cannot be told, because their files are gone.
+        """
+        folders = self._existing(version).folders
+        removed, files = set(earlier).difference(folders), ControlFiles(self.spark, self.path)
+        if not all(files.exists(folder.path) for folder in removed):
+            return None
+        return self._scan(set(folders).difference(earlier)), self._scan(removed)
+
     def last_id(self, version: Version | None = None) -> int:
         """A number that no id exceeds, at least 0. Only a fresh copy has to be scanned for it."""
         version = self._existing(version)
@@ -173,15 +191,16 @@ class Table:
     ) -> Batch:
         """Add ``rows``, which were derived from the version ``base``.
 
-        Appending under a ``name`` that the table holds already returns that earlier batch, so a
-        named step can be tried again. ``notes`` are further columns to store: the batch shows
+        Appending under a ``name`` that was ever committed returns that earlier batch, so a named
+        step can be tried again. ``notes`` are further columns to store: the batch shows
         them, the table's readers do not.
         """
         base = base or self.version()
-        if earlier := tuple(folder for folder in base.folders if name and folder.batch == name):
-            stored = self._scan(earlier)
-            return Batch(stored, stored.count(), None, earlier)
+        if name and (earlier := self._batch_named(name, base)):
+            return Batch(self._scan(earlier), sum(f.n_rows for f in earlier), None, earlier)
         batch = self._write(rows, name, notes)
+        if name and batch.folders:
+            self._claims.publish(self._claims_on(name)[-1], str(base.number + 1))
         if batch.folders or marks or base.number == 0:
             self._commit(base, self._merge_small(base.folders), batch, marks)
         return batch
@@ -234,6 +253,29 @@ class Table:
     def _versions(self) -> ControlFiles:
         return ControlFiles(self.spark, f"{self.path}/_versions")
 
+    @cached_property
+    def _claims(self) -> ControlFiles:
+        return ControlFiles(self.spark, f"{self.path}/_names")
+
+    def _numbered(self, number: int) -> Version:
+        stored = json.loads(self._versions.read(f"{number}.json"))
+        folders = tuple(Folder(**folder) for folder in stored["folders"])
+        return Version(number, folders, stored["marks"], StructType.fromJson(stored["schema"]))
+
+    def _claims_on(self, name: str) -> list[str]:
+        """The files in which each try of a named batch noted its version, and then the next one."""
+        stem = hashlib.sha256(name.encode()).hexdigest()
+        n_tries = next(n for n in itertools.count() if not self._claims.exists(f"{stem}.{n}"))
+        return [f"{stem}.{n}" for n in range(n_tries + 1)]
+
+    def _batch_named(self, name: str, base: Version) -> tuple[Folder, ...]:
+        """The folders with which a batch was committed, even if they have been merged since."""
+        claimed = (int(self._claims.read(claim)) for claim in self._claims_on(name)[:-1])
+        for version in (base, *(self._numbered(n) for n in claimed if n <= base.number)):
+            if folders := tuple(folder for folder in version.folders if folder.batch == name):
+                return folders
+        return ()
+
     def _existing(self, version: Version | None) -> Version:
         version = version or self.version()
         if version.number == 0 and not self.optional:

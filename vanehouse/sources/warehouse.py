@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vanehouse import schemas
+from vanehouse.operators.rows import fill_omitted
 from vanehouse.operators.staging import pending_rows
-from vanehouse.sources.table import Folder, Table, Version
+from vanehouse.sources.table import Batch, Folder, Table, Version
 
 
 class StagingTable(Table):
@@ -43,6 +44,10 @@ class StagingTable(Table):
             return super()._scan(promoted, schema).withColumn("processed", flag).union(waiting)
         return waiting
 
+    def _write(self, rows: DataFrame, name: str | None, notes: Sequence[str]) -> Batch:
+        unbatched = {"batch_start": F.lit(None).cast(schemas.LONG)}
+        return super()._write(fill_omitted(rows, unbatched), name, notes)
+
     def _merge_small(self, folders: Sequence[Folder]) -> list[Folder]:
         # Waiting folders stay as they are, since a running promotion is about to mark them.
         merged = super()._merge_small([folder for folder in folders if folder.promoted])
@@ -61,7 +66,7 @@ class Warehouse:
         self.path = path
         self.cities = Table(spark, f"{path}/dim_cities", schemas.CITIES, id_column="city_id")
         self.staging = StagingTable(
-            spark, f"{path}/fact_weather_hourly_staging", schemas.STAGING, id_column="id"
+            spark, f"{path}/fact_weather_hourly_staging", schemas.BATCHED_STAGING, id_column="id"
         )
         self.facts = Table(
             spark,
@@ -86,6 +91,16 @@ class Warehouse:
         self.unknown_cities = Table(
             spark, f"{path}/unknown_cities", schemas.UNKNOWN_CITIES, optional=True
         )
+        self.lake_summary = Table(
+            spark, f"{path}/lake_summary", schemas.LAKE_SUMMARY, optional=True
+        )
+        self.loaded_documents = Table(
+            spark,
+            f"{path}/loaded_documents",
+            schemas.LOADED_DOCUMENTS,
+            dated_by="ingestion_timestamp",
+            optional=True,
+        )
 
     def create(self) -> None:
         """Create those of the four core tables that do not exist yet."""

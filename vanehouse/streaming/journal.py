@@ -1,56 +1,37 @@
-"""How a stream keeps a table current, exactly once and with bounded state.
+"""How a stream keeps a table current, exactly once and without streaming state.
 
 A streaming query does the row-level work and appends its output to a *journal*, Spark's own
-exactly-once file sink. Each row is stamped with its ``arrival``, the time of its micro-batch.
-After every interval the new arrivals are *settled* into the target table, and the last arrival is
-stored in the same commit as the rows. Stopping between any two steps loses and repeats nothing.
+exactly-once file sink. After every interval the sink's new batches are *settled* into the target
+table, and the position reached is stored in the same commit as the rows. Stopping between any two
+steps loses and repeats nothing.
 
-No step looks at event time, so no row is ever too late. Arrivals do rely on the application's
-clock not being set back, and a job fails if it finds that this has happened.
+Progress is counted in batches. No step looks at event time or at a clock, so no row is too late.
 """
 
+import json
+import logging
 import math
 import time
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructField, StructType
 
-from vanehouse.operators.rows import days_of, union_all
-from vanehouse.schemas import LONG
-from vanehouse.session import sized_for_streaming
-from vanehouse.sources.files import ControlFiles
-from vanehouse.sources.table import Table, Version
+from vanehouse.operators.rows import days_of
+from vanehouse.sources.files import SINK_LOG, ControlFiles
+from vanehouse.sources.table import Marks, Table, Version
 
 # Merges rows that agree in the given keys into one row of the same columns. It must be
 # associative, because it is applied to single rows and again to its own results.
 Fold = Callable[[DataFrame, Sequence[str]], DataFrame]
 
-
-class ClockError(RuntimeError):
-    """The clock went backwards, so new rows would look as if they had been settled."""
-
-
-def stamped(stream: DataFrame) -> DataFrame:
-    """Add ``arrival``. Spark logs a batch's time before running it, so a replay gets the same."""
-    return stream.withColumn("arrival", F.unix_millis(F.current_timestamp()))
-
-
-def folded_per_batch(stream: DataFrame, keys: Sequence[str], fold: Fold) -> DataFrame:
-    """Aggregate each micro-batch by itself.
-
-    The watermark follows the arrival time, so a batch's groups are emitted and forgotten with the
-    next trigger. The state holds one batch, however long the stream runs.
-    """
-    timed = stream.withColumn("arrival", F.current_timestamp())
-    folded = fold(timed.withWatermark("arrival", "0 seconds"), ["arrival", *keys])
-    return folded.withColumn("arrival", F.unix_millis("arrival"))
+_LOG_HEADER = "v1"
+_log = logging.getLogger(__name__)
 
 
 def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -63,64 +44,63 @@ class Arrivals:
     """The ``rows`` that version ``base`` of a table lacks, and the ``marks`` to commit."""
 
     rows: DataFrame
-    earlier_rows: DataFrame
     base: Version
-    marks: dict[str, int]
+    marks: Marks
 
 
 class Journal:
     """The output and the checkpoint of one streaming query, under ``path``.
 
-    ``prepare`` turns the stream into the rows to keep, each with its ``arrival``. Journals that
-    settle into the same table must differ in the last part of their path.
+    Journals that settle into the same table must differ in the last part of their path.
     """
 
-    def __init__(
-        self,
-        stream: DataFrame,
-        path: str,
-        prepare: Callable[[DataFrame], DataFrame] = stamped,
-        partition_by: Sequence[str] = (),
-    ):
+    def __init__(self, stream: DataFrame, path: str):
+        self.schema = stream.schema
         self._stream = stream
         self._path = path
-        self._prepare = prepare
-        self._layout = ["arrival", *partition_by]
-        self._mark = f"last_arrival_{path.rsplit('/', 1)[-1]}"
-        self.schema = prepare(stream).drop("arrival").schema
+        self._mark = f"settled_{path.rsplit('/', 1)[-1]}"
+        self._sink_log = ControlFiles(stream.sparkSession, f"{path}/entries/{SINK_LOG}")
 
     def writer(self) -> DataStreamWriter:
-        """The sink for one start of the query.
-
-        A restarted query waits for new input, even if its state still holds a finished batch.
-        Each start therefore hands it an empty file, which sets off a batch without adding a row.
-        """
-        spark, starts = self._stream.sparkSession, f"{self._path}/starts"
-        ControlFiles(spark, starts).publish(uuid.uuid4().hex, "")
-        rows = self._prepare(union_all([self._stream, spark.readStream.text(starts).select()]))
-        return (
-            rows.writeStream.format("parquet")
-            .partitionBy(*self._layout)
-            .options(path=f"{self._path}/entries", checkpointLocation=f"{self._path}/checkpoint")
+        """The sink of the query."""
+        return self._stream.writeStream.format("parquet").options(
+            path=f"{self._path}/entries", checkpointLocation=f"{self._path}/checkpoint"
         )
 
-    def unsettled(self, table: Table) -> Arrivals | None:
-        """The complete micro-batches that ``table`` has not taken in yet, if there are any."""
+    def unsettled(self, table: Table, as_far_as: Table | None = None) -> Arrivals | None:
+        """The complete batches that ``table`` lacks, if any; perhaps only those another has."""
         base = table.version()
-        settled = base.marks.get(self._mark, 0)
-        if settled > time.time() * 1000:
-            raise ClockError(f"{table.path} holds arrivals from the future")
-        spark = self._stream.sparkSession
-        if not ControlFiles(spark, self._path).exists("entries"):
-            return None
-        reader = spark.read.schema(StructType([*self.schema, StructField("arrival", LONG)]))
-        entries = reader.parquet(f"{self._path}/entries")
-        is_new = F.col("arrival") > settled
-        latest = entries.where(is_new).agg(F.max("arrival")).first()[0]
-        if latest is None:
+        n_batches, n_bytes = base.marks.get(self._mark, (0, 0))
+        entries, n_batches = self._entries_after(n_batches, n_bytes)
+        reached = [n_batches, n_bytes + len(entries)]
+        if as_far_as:
+            reached = as_far_as.version().marks.get(self._mark, [0, 0])
+        lines = entries[: reached[1] - n_bytes].split(b"\n")[1:]
+        if not lines:
             return None
-        new, earlier = (entries.where(part).drop("arrival") for part in (is_new, ~is_new))
-        return Arrivals(new, earlier, base, {self._mark: latest})
+        files = [unquote(json.loads(line)["path"]) for line in lines]
+        rows = self._stream.sparkSession.read.schema(self.schema).parquet(*files)
+        return Arrivals(rows, base, {self._mark: reached})
+
+    def _entries_after(self, n_batches: int, n_bytes: int) -> tuple[bytes, int]:
+        """The sink's log after so many batches with so many bytes of entries, and the new count.
+
+        The log has one file per batch, with a line for each data file. Now and then a batch's file
+        is *compact*, and repeats all earlier lines first. Those are skipped without being read.
+        """
+        entries = b""
+        while True:
+            name, known = str(n_batches), 0
+            if not self._sink_log.exists(name):
+                compact = [int(found.split(".")[0]) for found in self._sink_log.names("*.compact")]
+                if max(compact, default=-1) < n_batches:
+                    return entries, n_batches
+                n_batches = max(compact)
+                name, known = f"{n_batches}.compact", n_bytes + len(entries)
+            added = self._sink_log.read(name, skip=len(_LOG_HEADER) + known).encode()
+            if added and not added.startswith(b"\n{"):
+                raise ValueError(f"the log of {self._path} does not continue what was settled")
+            entries, n_batches = entries + added, n_batches + 1
 
 
 class StreamJob:
@@ -128,13 +108,11 @@ class StreamJob:
 
     def __init__(
         self,
-        spark: SparkSession,
         writers: Sequence[Callable[[], DataStreamWriter]],
         interval_seconds: float,
         settle: Callable[[], object] = lambda: None,
         after_each: Callable[[], object] = lambda: None,
     ):
-        self.spark = spark
         self.interval_seconds = interval_seconds
         self._writers = writers
         self._settle = settle
@@ -145,17 +123,23 @@ class StreamJob:
         with self._started(availableNow=True) as queries:
             for query in queries:
                 query.awaitTermination()
-            self._end_interval(queries)
+            self._end_interval()
 
     def run(self, seconds: float = math.inf) -> None:
-        """Process and settle new input at every interval, until ``seconds`` have passed."""
+        """Process and settle new input at every interval, until ``seconds`` have passed.
+
+        An interval that cannot be settled is logged, and its batches wait for the next one.
+        """
         deadline = time.monotonic() + seconds
         interval = f"{round(self.interval_seconds * 1000)} milliseconds"
         with self._started(processingTime=interval) as queries:
             stopped, wait = False, self.interval_seconds / len(queries)
             while not stopped and time.monotonic() < deadline:
                 stopped = any(query.awaitTermination(wait) for query in queries)
-                self._end_interval(queries)
+                try:
+                    self._end_interval()
+                except Exception:
+                    _log.exception("an interval failed, and is made up for in the next")
 
     @contextmanager
     def _started(self, **trigger: object) -> Iterator[list[StreamingQuery]]:
@@ -163,18 +147,14 @@ class StreamJob:
         self._settle()
         queries = []
         try:
-            with sized_for_streaming(self.spark):
-                for writer in self._writers:
-                    queries.append(writer().trigger(**trigger).start())
+            for writer in self._writers:
+                queries.append(writer().trigger(**trigger).start())
             yield queries
         finally:
             for query in queries:
                 query.stop()
 
-    def _end_interval(self, queries: list[StreamingQuery]) -> None:
-        states = [s for q in queries for batch in q.recentProgress for s in batch.stateOperators]
-        if any(state.numRowsDroppedByWatermark for state in states):
-            raise ClockError("a batch was stamped earlier than the one before it, and was dropped")
+    def _end_interval(self) -> None:
         self._settle()
         self._after_each()
 
@@ -195,17 +175,16 @@ class RunningTable(StreamJob):
         dated_by: str | None = None,
         after_each: Callable[[Table], object] = lambda table: None,
     ):
-        prepare = partial(folded_per_batch, keys=keys, fold=fold)
-        journal = Journal(stream, f"{path}/journal", prepare)
+        self.journal = Journal(stream, f"{path}/journal")
         self.table = Table(
-            stream.sparkSession, f"{path}/table", journal.schema, dated_by=dated_by, optional=True
+            stream.sparkSession, f"{path}/table", stream.schema, dated_by=dated_by, optional=True
         )
 
         def settle() -> None:
-            if new := journal.unsettled(self.table):
+            if new := self.journal.unsettled(self.table):
                 days = days_of(new.rows, dated_by) if dated_by else None
                 merged = fold(self.table.read(new.base, days).unionByName(new.rows), keys)
                 self.table.replace(merged, new.base, days=days, marks=new.marks)
 
         report = partial(after_each, self.table)
-        super().__init__(stream.sparkSession, [journal.writer], interval_seconds, settle, report)
+        super().__init__([self.journal.writer], interval_seconds, settle, report)

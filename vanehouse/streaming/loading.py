@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vanehouse.functions.times import utc_now
 from vanehouse.operators.flatten import hourly_list
-from vanehouse.operators.staging import quarantine_rows, staging_rows
+from vanehouse.operators.staging import BatchSize, quarantine_rows, staging_rows
 from vanehouse.plans.cadence import LOAD_SECONDS
 from vanehouse.plans.loading import promote_staging
 from vanehouse.schemas import MEASURES
@@ -34,7 +34,8 @@ def load_stream(
 
     def stage() -> None:
         if new := journal.unsettled(warehouse.staging):
-            rows = staging_rows(new.rows, warehouse.staging.last_id(new.base), utc_now())
+            last_id = warehouse.staging.last_id(new.base)
+            rows = staging_rows(new.rows, BatchSize.of(new.rows), last_id, utc_now())
             warehouse.staging.append(rows, new.base, marks=new.marks)
 
     def quarantine() -> None:
@@ -47,4 +48,4 @@ def load_stream(
         if not warehouse.staging.pending().isEmpty():
             promote_staging(warehouse)
 
-    return StreamJob(warehouse.spark, [journal.writer], interval_seconds, settle)
+    return StreamJob([journal.writer], interval_seconds, settle)

@@ -1,7 +1,5 @@
 """Volumes and error counters that stay current without rescanning their sources."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +9,12 @@ from vanehouse.operators.gauges import lake_gauges, warehouse_gauges
 from vanehouse.operators.polls import SOURCE, merge_tallies, poll_tallies
 from vanehouse.operators.rows import days_of, union_all
 from vanehouse.plans.cadence import METRICS_SECONDS
+from vanehouse.plans.monitoring import take_snapshot
 from vanehouse.schemas import LONG
 from vanehouse.sources.metrics import MetricStore
 from vanehouse.sources.table import Table
-from vanehouse.streaming.journal import Journal, RunningTable, StreamJob, add_up, folded_per_batch
+from vanehouse.sources.warehouse import Warehouse
+from vanehouse.streaming.journal import Journal, RunningTable, StreamJob, add_up
 
 _POLL = (*SOURCE, "poll_time")
 
@@ -29,7 +29,8 @@ def gauge_stream(
 ) -> RunningTable:
     """Count the rows of three streams, and append all volume gauges to the history each interval.
 
-    The streams share one query and one checkpoint, so a snapshot never mixes their progress.
+    The streams share one query and one checkpoint, so a snapshot never mixes their progress. A
+    feed shows each row as it was delivered; to see promotions, use ``warehouse_gauge_stream``.
     """
     one = F.lit(1).cast(LONG)
     is_pending = F.col("processed").eqNullSafe(False).cast(LONG)
@@ -42,14 +43,33 @@ def gauge_stream(
     )
 
     def snapshot(table: Table) -> None:
-        levels = table.read()
-        lake = lake_gauges(levels.dropna(subset="n_documents"))
-        store.append_snapshot(lake.union(warehouse_gauges(levels, levels, cities)), utc_now())
+        levels = table.read().join(cities, "city_id", "left")
+        store.append_snapshot(union_all([lake_gauges(levels), warehouse_gauges(levels)]), utc_now())
 
     keys, path = ["city", "city_id"], f"{store.path}/levels"
     return RunningTable(increments, keys, add_up, path, interval_seconds, after_each=snapshot)
 
 
+def warehouse_gauge_stream(
+    documents: DataFrame,
+    warehouse: Warehouse,
+    store: MetricStore,
+    interval_seconds: float = METRICS_SECONDS,
+) -> RunningTable:
+    """Count arriving documents and follow the commits of a warehouse, with a snapshot per interval.
+
+    The backlog rises with staging and falls with promotion. An unreachable warehouse keeps its
+    gauges and counts as a failed poll.
+    """
+
+    def snapshot(table: Table) -> None:
+        take_snapshot(table, table.create, warehouse, store, utc_now())
+
+    increments = documents.select("city", F.lit(1).cast(LONG).alias("n_documents"))
+    path = f"{store.path}/streamed_lake"
+    return RunningTable(increments, ["city"], add_up, path, interval_seconds, after_each=snapshot)
+
+
 def document_volume_stream(
     documents: DataFrame, path: str, interval_seconds: float = METRICS_SECONDS
 ) -> RunningTable:
@@ -69,28 +89,30 @@ def document_volume_stream(
 class ErrorStatusStream(StreamJob):
     """Keeps each source's error counter and traffic light in a written ``table``.
 
-    Copies of a poll collapse within a batch. Those that arrive apart are recognised in the journal
-    of the same poll date, so no state has to remember every poll for ever.
+    Polls that have been counted are listed by date, and each interval looks up only its own dates.
+    A copy is thus recognised however late it comes, without state that remembers every poll.
     """
 
     def __init__(self, polls: DataFrame, path: str, interval_seconds: float = METRICS_SECONDS):
-        self._journal = Journal(polls, f"{path}/journal", _distinct_by_date, ["poll_date"])
         spark, schema = polls.sparkSession, merge_tallies(poll_tallies(polls)).schema
         self.table = Table(spark, f"{path}/table", schema, optional=True)
-        super().__init__(spark, [self._journal.writer], interval_seconds, self._count_new_polls)
+        self._journal = Journal(polls, f"{path}/journal")
+        identity = polls.select(*_POLL).schema
+        self._counted = Table(
+            spark, f"{path}/counted", identity, dated_by="poll_time", optional=True
+        )
+        super().__init__([self._journal.writer], interval_seconds, self._count_new_polls)
 
     def _count_new_polls(self) -> None:
+        # The list follows the counters, so it never hides a poll that a stop kept out of them.
+        if done := self._journal.unsettled(self._counted, as_far_as=self.table):
+            self._counted.append(self._uncounted(done.rows), done.base, marks=done.marks)
         if new := self._journal.unsettled(self.table):
-            seen = new.earlier_rows.where(F.col("poll_date").isin(days_of(new.rows, "poll_date")))
-            unseen = _one_per_poll(new.rows, _POLL).join(seen, list(_POLL), "left_anti")
-            tallies = union_all([self.table.read(new.base), poll_tallies(unseen)])
+            added = poll_tallies(self._uncounted(new.rows))
+            tallies = union_all([self.table.read(new.base), added])
             self.table.replace(merge_tallies(tallies), new.base, marks=new.marks)
 
-
-def _distinct_by_date(polls: DataFrame) -> DataFrame:
-    distinct = folded_per_batch(polls, _POLL, _one_per_poll)
-    return distinct.withColumn("poll_date", F.col("poll_time").cast("date"))
-
-
-def _one_per_poll(polls: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return polls.groupBy(*keys).agg(F.bool_or("ok").alias("ok"))
+    def _uncounted(self, polls: DataFrame) -> DataFrame:
+        distinct = polls.groupBy(*_POLL).agg(F.bool_or("ok").alias("ok"))
+        counted = self._counted.read(days=days_of(polls, "poll_time"))
+        return distinct.join(counted, list(_POLL), "left_anti")
