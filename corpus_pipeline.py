@@ -27,7 +27,8 @@ def strip_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     stripped = deduplicate_lines(docs.select("doc_id", "text", _other_columns()))
     row = F.col("others").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("others.n_chars"))
+        recounted = F.when(F.col("n_dropped") > 0, F.length("text"))
+        n_chars = F.coalesce(recounted, "others.n_chars")
         row = row.withField("n_chars", n_chars)
     return stripped.select(row.alias("row")).select("row.*")
 
@@ -57,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is stored in the shared folder for the next."""
+    """Apply all stages to ``documents``, storing each result in the shared folder for the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir))

@@ -23,7 +23,8 @@ def corpora(folders, tmp_path_factory):
     texts = [*ODD_TEXTS, *ODD_TEXTS, item.upper(), f"{body} {item}", f"{body}\n{footer}"]
     texts += [f"{prose.text(30)}\n {footer.upper()}\r\n\n{footer}" for _ in range(3)]
     items = [(10, item), (9, item), (9, item), (3, "One!"), (4, None), (5, "?!"), (6, "É İ")]
-    labels = [(0, 0, 0), (1, None, None), (4, 1, 1), (4, 0, 0), (None, 1, 1), (25, 1, 0), (99, 1, 0)]
+    labels = [(0, 0, 0), (1, None, None), (4, 1, 1), (4, 0, 0), (None, 1, 1)]
+    labels += [(25, 1, 0), (99, 1, 0)]
     return {
         "sf0.01": folders["sf0.01"],
         "odd": _write(tmp_path_factory.mktemp("odd_corpus"), texts, items, labels),

@@ -68,7 +68,7 @@ def test_odd_texts_are_scored_in_place_with_or_without_examples(spark, fit, untr
 
 def test_the_sample_is_bounded_and_independent_of_the_layout(spark):
     documents = corpus(spark, [f"text {i}" for i in range(50)])
-    labels = labels_of(spark, [*((i, 1) for i in range(50)), *((i, 0) for i in range(50)), (1, None)])
+    labels = labels_of(spark, [(i, label) for i in range(50) for label in (0, 1, None)])
     sample = labelled_texts(documents, labels, max_examples=20, shard_size=8)
     again = labelled_texts(documents.union(documents).repartition(5), labels, 20, 8)
     assert sample.collect() == again.collect() and values(sample, "label") == [0.5] * 20

@@ -1,6 +1,7 @@
 """Encoding and normalisation against the sentencepiece library, and the pieces' byte spans."""
 
 from functools import cache
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -21,7 +22,7 @@ from vanehouse.llm import queries
 from vanehouse.llm.piece_model import PieceModel
 from vanehouse.llm.pieces import decode, encode
 
-# Characters that normalisation expands, composes, deletes or turns into spaces, and some plain ones.
+# Characters that normalisation expands, composes, deletes or turns into spaces, and plain ones.
 FRAGMENTS = [*"ae \n\t▁ﬁ㍿Ａｶﾞ̣́¨​　\x01�😀가𓀀", "  ", "<s>", "the"]
 
 # Protocol buffer fields that, appended to a model, change one setting each.
@@ -47,7 +48,7 @@ def variant(rule, dummy_prefix, squeeze):
 
 
 def without_byte_pieces():
-    """The corpus's model with its byte pieces marked unused, so that rare characters are unknown."""
+    """The corpus's model with its byte pieces marked unused, so rare characters are unknown."""
     proto = queries.piece_model().proto.replace(b">\x15\0\0\0\0\x18\x06", b">\x15\0\0\0\0\x18\x05")
     proto += NO_BYTE_FALLBACK
     return PieceModel.parse(proto), SentencePieceProcessor(model_proto=proto)
@@ -88,7 +89,8 @@ def test_ids_spans_and_decoding_equal_the_librarys(spark, build):
         text = texts[doc_id] or ""
         assert row.ids == library.encode(text) and len(row.boundaries) == len(row.ids) + 1
         assert row.decoded == (library.decode(row.ids) if row.ids else "")
-        ends = [len(text[:n].encode()) for _, n in library.encode_as_offset_mapping(text)["offsets"]]
+        spans = library.encode_as_offset_mapping(text)["offsets"]
+        ends = [len(text[:end].encode()) for _, end in spans]
         assert row.boundaries[1:] == ends
 
 
@@ -96,12 +98,13 @@ def test_pieces_point_at_the_bytes_that_they_came_from(spark):
     model, library = variant("nmt_nfkc", 1, 1)
     text = "  ﬁne   Ｃａｔ "
     (row,) = encode(corpus(spark, [text]), model).collect()
-    spans = [text.encode()[a:b].decode() for a, b in zip(row.boundaries, row.boundaries[1:], strict=False)]
+    spans = [text.encode()[start:end].decode() for start, end in pairwise(row.boundaries)]
     assert (library.id_to_piece(row.ids), spans) == (["▁fine", "▁Cat"], ["ﬁne", "   Ｃａｔ"])
 
 
 def test_unusable_ids_decode_as_unknown(spark):
-    rows = spark.createDataFrame([(0, None), (1, [None, -1, 10**9])], "doc_id long, ids array<long>")
+    unusable = [(0, None), (1, [None, -1, 10**9])]
+    rows = spark.createDataFrame(unusable, "doc_id long, ids array<long>")
     decoded = by_id(decode(rows, queries.piece_model()))
     assert (decoded[0].decoded, decoded[1].decoded) == ("", " ⁇ " * 3)
 

@@ -32,7 +32,8 @@ def test_what_is_usual_in_one_group_is_an_outlier_in_another(spark, settings):
 
     usual = [("en", "news", prose.text(40)) for _ in range(500)]
     usual += [(*group, tagged()) for group in (("en", "forum"), (None, None)) for _ in range(60)]
-    groups = [("en", "news"), ("en", "forum"), (None, None), (None, "new"), ("en", "new"), ("xx", "y")]
+    groups = [("en", "news"), ("en", "forum"), (None, None)]
+    groups += [(None, "new"), ("en", "new"), ("xx", "new")]
     langs, sources, texts = zip(*[(*group, tagged()) for group in groups], *usual, strict=True)
     measured = measure(corpus(spark, texts, lang=list(langs), source=list(sources)))
 

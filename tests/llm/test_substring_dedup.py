@@ -1,5 +1,7 @@
 """Chaining and alignment against brute force, and passages planted in made-up documents."""
 
+from itertools import pairwise
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -44,7 +46,7 @@ def test_the_first_chain_is_the_best_possible(matches):
         offers = [best[m] - GAP_COST * sum(gaps(m, match)) for m in fitting]
         best[match] = match.length + max([0, *offers])
     found = chains(matches)
-    skipped = [gap for pair in zip(found[0], found[0][1:], strict=False) for gap in gaps(*pair)]
+    skipped = [gap for pair in pairwise(found[0]) for gap in gaps(*pair)]
     score = sum(match.length for match in found[0]) - GAP_COST * sum(skipped)
     assert min(skipped, default=0) >= 0 and score == pytest.approx(max(best.values()))
     assert sorted(match for chain in found for match in chain) == sorted(matches)
@@ -61,7 +63,7 @@ def test_the_edit_distance_is_exact_up_to_its_bound(a, b, bound):
 @given(st.lists(st.integers(1, 10**9), unique=True), st.integers(0, 30), st.integers(1, 5))
 def test_winnowing_picks_each_windows_least_hash(hashes, cut, window):
     offsets = [0, min(cut, len(hashes)), len(hashes)]
-    starts = [i for a, b in zip(offsets, offsets[1:], strict=False) for i in range(a, b - window + 1)]
+    starts = [i for a, b in pairwise(offsets) for i in range(a, b - window + 1)]
     expected = sorted({hashes.index(min(hashes[i : i + window])) for i in starts})
     assert winnow(np.array(hashes, np.uint64), np.array(offsets), window).tolist() == expected
 

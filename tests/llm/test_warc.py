@@ -113,7 +113,7 @@ def test_only_full_earlier_responses_count_and_only_permitted_headers_change(spa
         response("short", url, 3, fields=["WARC-Truncated: length"]),
         response("undated", url, None),
         response("nowhere", "junk", 0),
-        record("digest", "revisit", url, 4, b"", f"WARC-Profile: {PROFILE}identical-payload-digest"),
+        record("same", "revisit", url, 4, b"", f"WARC-Profile: {PROFILE}identical-payload-digest"),
         *[revisit("late", url, 5, *fresh)] * 2,
         *(revisit("lost", *place) for place in [(url, 0), (url, 1), (url, None), ("junk", 5)]),
     ]

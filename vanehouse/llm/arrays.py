@@ -5,6 +5,7 @@ Many short lists are held as one flat array and its *offsets*: list ``i`` is
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +67,7 @@ def distinct_per_list(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each list's distinct values in ascending order, their offsets, and how often each occurs."""
     values = values.copy()
-    for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
+    for start, end in pairwise(offsets.tolist()):
         values[start:end].sort()
     is_first = np.ones(len(values) + 1, bool)
     is_first[1:-1] = values[1:] != values[:-1]
@@ -122,7 +123,7 @@ def blocks[Rows: (pa.Array, pa.RecordBatch)](
         texts = batch["text"] if isinstance(batch, pa.RecordBatch) else batch
         starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
         cuts = run_offsets(starts // block_bytes).tolist()
-        for start, end in zip(cuts, cuts[1:], strict=False):
+        for start, end in pairwise(cuts):
             yield batch.slice(start, end - start)
 
 

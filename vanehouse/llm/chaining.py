@@ -142,7 +142,7 @@ def _extended(text: list[int], source: list[int], core: Alignment, penalty: int)
 
 
 def _extension(ours: list[int], theirs: list[int], penalty: int) -> tuple[int, int, int]:
-    """The two prefixes that gain most, at ``penalty`` words an edit: their lengths, and the edits."""
+    """The lengths of the two prefixes that gain most at ``penalty`` an edit, and their edits."""
     best, best_gain = (0, 0, 0), 0
     for n_edits, front in enumerate(_wavefronts(ours, theirs)):
         reached, diagonal = max((reached, diagonal) for diagonal, reached in front.items())

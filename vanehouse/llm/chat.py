@@ -87,7 +87,8 @@ class TokenCounter(PartVisitor):
         return F.lit(0)
 
     def image(self, part: Column) -> Column:
-        return _units(part["width"] / self.patch_pixels) * _units(part["height"] / self.patch_pixels)
+        across, down = (_units(part[side] / self.patch_pixels) for side in ("width", "height"))
+        return across * down
 
     def audio(self, part: Column) -> Column:
         return _units(F.round(part["seconds"] * self.tokens_per_second, 6))

@@ -220,7 +220,7 @@ def _sift(sieve: _Sieve, reach: int, batches: Iterator[pa.RecordBatch]) -> Itera
             hashes, offsets = words.shingles(size)
             at = sieve.passing(hashes)
             texts = np.searchsorted(offsets, at, "right") - 1
-            around = np.clip(at[:, None] + steps, offsets[texts, None], offsets[texts + 1, None] - 1)
+            around = (at[:, None] + steps).clip(offsets[texts, None], offsets[texts + 1, None] - 1)
             found.append((texts, at - offsets[texts], hashes.view(np.int64)[around]))
         texts, places, contexts = map(np.concatenate, zip(*found, strict=True))
         order = np.argsort(texts, kind="stable")

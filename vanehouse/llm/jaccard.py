@@ -17,6 +17,7 @@ whole sets by 128.
 
 from collections.abc import Iterator
 from functools import cached_property, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +51,7 @@ _RARITY_SHIFT = 55
 class JaccardJoin:
     """Links the ``documents`` whose intersection of shingles is ``percent`` of the union or more.
 
-    Words lie between ASCII white space, with A-Z lower-cased. A text of fewer than ``shingle_words``
+    Words lie between ASCII white space, with A-Z lower-cased. A text of under ``shingle_words``
     is one shingle. A text without words has none and links to nothing. Every row takes part by
     itself, even if it shares its ``doc_id`` or has none.
     """
@@ -61,7 +62,7 @@ class JaccardJoin:
         self.documents, self.shingle_words, self.percent = documents, shingle_words, percent
 
     def members(self) -> DataFrame:
-        """Per row: ``doc_id``, ``n_shingles`` and ``representative_id``, the least of its copies."""
+        """Per row: ``doc_id``, ``n_shingles`` and ``representative_id``, its copies' least id."""
         return self._per_row(self._classes, "first_id", "representative_id").drop("text_hash")
 
     def links(self) -> DataFrame:
@@ -86,7 +87,7 @@ class JaccardJoin:
         return self._per_row(counts, "n_links", "n_links", F.lit(0)).drop("text_hash")
 
     def components(self) -> DataFrame:
-        """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links reach."""
+        """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id within reach."""
         return self._components.drop("text_hash")
 
     def drop_duplicates(self) -> DataFrame:
@@ -163,7 +164,7 @@ class JaccardJoin:
 
     @cached_property
     def _clusters(self) -> DataFrame:
-        """Each ``pivot`` with the other sets that may be similar to a holder of one of its tokens."""
+        """Each ``pivot`` with the other sets that may resemble a holder of one of its tokens."""
         prefixes = self._sets.select("holder", "size", "load", "typicality", F.inline("prefix"))
         tokens = prefixes.groupBy("token").agg(
             F.max_by("holder", F.struct("typicality", "holder")).alias("pivot"),
@@ -304,7 +305,7 @@ def _name_tokens(shingles: dict[str, np.ndarray]) -> pa.RecordBatch:
     identity = mix(np.where(popularity, keys.view(np.uint64), holders))
     rarity = (4 * np.log2(np.where(popularity, popularity, np.diff(runs)))).astype(np.int64)
     tokens = rarity << _RARITY_SHIFT | (identity >> np.uint64(64 - _RARITY_SHIFT)).view(np.int64)
-    return pa.record_batch({"holder": shingles["holder"], "token": np.repeat(tokens, np.diff(runs))})
+    return pa.record_batch({"holder": shingles["holder"], "token": tokens.repeat(np.diff(runs))})
 
 
 def _join_tiles(
@@ -317,9 +318,10 @@ def _join_tiles(
         roles = [batch[role].to_numpy(zero_copy_only=False) for role in ("stored", "probes")]
         holders, cuts = batch["holder"].to_numpy(), run_offsets(batch["tile"].to_numpy())
         links = [np.zeros((3, 0), np.int64)]
-        for start, end in zip(cuts, cuts[1:], strict=False):
+        for start, end in pairwise(cuts):
             stored, probes = (np.flatnonzero(role[start:end]) for role in roles)
-            for one, others, overlaps in _links(sets[start:end], stored, probes, percent, all_links):
+            tile = sets[start:end]
+            for one, others, overlaps in _links(tile, stored, probes, percent, all_links):
                 ends = holders[start + one], holders[start + others]
                 links.append(np.broadcast_arrays(*ends, overlaps))
         yield pa.record_batch(list(np.hstack(links)), ["node", "neighbour", "n_common"])
@@ -328,7 +330,7 @@ def _join_tiles(
 def _links(
     sets: list[TokenSet], stored: np.ndarray, probes: np.ndarray, percent: int, all_links: bool
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``trie_join`` by places in ``sets``, without self-links and perhaps without redundant ones."""
+    """``trie_join`` by places in ``sets``, less the self-links and perhaps the redundant ones."""
     if not len(stored) or not len(probes):
         return
     trees = np.arange(len(sets))

@@ -131,7 +131,8 @@ class LineIndex:
         with self._passing_table() as table:
             layout = by_bucket.bucketBy(self.n_buckets, *_KEY).sortBy(*_KEY)
             layout.saveAsTable(table, "parquet", path=f"{self.path}/{run}")
-        levels = {name: n for name, n in self.levels.items() if name not in replacing} | {run: level}
+        levels = {name: n for name, n in self.levels.items() if name not in replacing}
+        levels[run] = level
         manifest = {"rule": asdict(self.rule), "n_buckets": self.n_buckets, "levels": levels}
         self._manifests.publish(f"{self._version + 1}.json", json.dumps(manifest))
         self._version, self.levels = self._version + 1, levels

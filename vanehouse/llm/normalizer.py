@@ -59,7 +59,9 @@ class Normalizer:
             offsets[1:] += np.cumsum(prefixed)
         return Normalized(data, offsets, origins, ends)
 
-    def _apply_rules(self, source: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _apply_rules(
+        self, source: np.ndarray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """From left to right, replace the longest prefix that has a rule, or copy a character."""
         starts = np.flatnonzero(source & 0xC0 != 0x80).astype(np.int32)
         char_bytes = np.diff(starts, append=np.int32(len(source)))

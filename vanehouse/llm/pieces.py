@@ -9,7 +9,7 @@ All three operators are narrow: they shuffle nothing, and hold one block of text
 """
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,7 @@ from vanehouse.llm.piece_model import PieceModel
 def encode(documents: DataFrame, model: PieceModel) -> DataFrame:
     """Add the ``ids`` of each whole text, and their ``boundaries``, which are one more.
 
-    Piece ``i`` stems from the text's UTF-8 bytes from ``boundaries[i]`` up to ``boundaries[i + 1]``.
+    Piece ``i`` stems from the UTF-8 bytes from ``boundaries[i]`` up to ``boundaries[i + 1]``.
     Where one character gives several pieces, the last has its span and the others are empty. A null
     or empty text has no ids and the boundaries ``[0]``. Invalid UTF-8 is first replaced by U+FFFD.
     """
@@ -117,5 +117,5 @@ def _segment(
 
 
 def _decode(decoder: SentencePieceProcessor, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    lists = (ids[start:end].tolist() for start, end in zip(offsets, offsets[1:], strict=False))
+    lists = (ids[start:end].tolist() for start, end in pairwise(offsets))
     return pa.array([decoder.decode(one) if one else "" for one in lists], pa.string())

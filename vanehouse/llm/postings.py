@@ -10,6 +10,7 @@ swamp one. Their postings are dealt out by document instead of by key.
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -123,10 +124,10 @@ def by_key(
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in groups(batches, "bucket"):
             cuts = run_offsets(batch["bucket"].to_numpy())
-            for start, end in zip(cuts, cuts[1:], strict=False):
+            for start, end in pairwise(cuts):
                 postings = {name: _unpack(batch[name][start:end]) for name in names}
                 postings["popularity"] = census.popularity(postings["key"])
-                shared = np.flatnonzero(_is_repeated(postings["key"]) | (postings["popularity"] > 0))
+                shared = np.flatnonzero(_is_repeated(postings["key"]) | postings["popularity"])
                 order = shared[np.lexsort([postings[name][shared] for name in reversed(names)])]
                 if len(order):
                     yield meet({name: values[order] for name, values in postings.items()})
@@ -149,13 +150,14 @@ def _is_repeated(keys: np.ndarray) -> np.ndarray:
 
 
 def _pack(values: np.ndarray, offsets: np.ndarray) -> pa.StructArray:
-    """Store each list as its values' distances from the least of all, in as few bytes as hold them."""
+    """Store each list as distances from the least value of all, in as few bytes as hold them."""
     base = values.min()
     distances = (values - base).astype("<u8")
     width = max(1, (int(distances.max()).bit_length() + 7) // 8)
     data = np.ndarray(len(values), f"V{width}", distances, strides=8).copy().view(np.uint8)
     each = np.ones(len(offsets) - 1, np.int64)
-    return struct_array(base=base * each, width=width * each, data=from_bytes(data, offsets * width))
+    lists = from_bytes(data, offsets * width)
+    return struct_array(base=base * each, width=width * each, data=lists)
 
 
 def _unpack(packed: pa.StructArray) -> np.ndarray:

@@ -106,7 +106,7 @@ def thresholds(sketches: DataFrame, min_documents: int = 50) -> DataFrame:
     sketches = written(sketches)
 
     def quartiles_by(*keys: Column | str, least: int = min_documents) -> DataFrame:
-        merged = {name: F.kll_merge_agg_double(name, _SKETCH_SIZE) for name in ("n_words", *SIGNALS)}
+        merged = {n: F.kll_merge_agg_double(n, _SKETCH_SIZE) for n in ("n_words", *SIGNALS)}
         ranks = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
         found = [F.kll_sketch_get_quantile_double(s, ranks).alias(n) for n, s in merged.items()]
         is_enough = F.kll_sketch_get_n_double(merged["n_words"]) >= least

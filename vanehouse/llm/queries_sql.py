@@ -87,7 +87,8 @@ WITH split AS (
     FROM documents
 ), windows AS (
     SELECT doc_id, unnest(range(len(words) - 4)) AS start,
-        unnest([array_to_string(words[i + 1 : i + 5], ' ') FOR i IN range(len(words) - 4)]) AS phrase
+        unnest([array_to_string(words[i + 1 : i + 5], ' ') FOR i IN range(len(words) - 4)])
+            AS phrase
     FROM split
 ), repeated AS (
     SELECT doc_id, unnest(range(start, start + 5)) AS place

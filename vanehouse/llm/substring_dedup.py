@@ -196,7 +196,7 @@ def _chain(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 
 def _merge_overlapping(*columns: np.ndarray) -> np.ndarray:
-    """Fuse seeds that overlap or touch in both texts. The rows come sorted by document and source."""
+    """Fuse seeds that overlap or touch in both texts, and sort them by document and source."""
     doc_ids, source_ids, starts, source_starts, _ = columns
     shifts = source_starts - starts
     order = np.lexsort([starts, shifts, source_ids, doc_ids])
@@ -261,7 +261,8 @@ def _passages(
         if is_removed[slice(*extent(chain))].all():
             continue
         source, skipped = np.frombuffer(chain["words"], np.uint32).tolist(), chain["excerpt_start"]
-        matches = [Match(m["start"], m["source_start"] - skipped, m["length"]) for m in chain["matches"]]
+        listed = (Match(**match) for match in chain["matches"])
+        matches = [match._replace(source_start=match.source_start - skipped) for match in listed]
         for start, end, *source_span, n_edits in align(text, source, matches, rule.words_per_edit):
             if end - start >= rule.min_words and not is_removed[start:end].all():
                 is_removed[start:end] = True

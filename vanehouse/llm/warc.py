@@ -39,7 +39,7 @@ _FOLD = re.compile(r"\r?\n[ \t]+")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """``parse_warc`` of the files at ``path``. A task holds one file, still compressed, at a time."""
+    """``parse_warc`` of the files at ``path``. A task holds one split of them, still compressed."""
     return parse_warc(spark.read.format("binaryFile").load(path))
 
 
