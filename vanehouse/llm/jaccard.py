@@ -9,7 +9,7 @@
 4. Within a cluster the ordered sets are stored in tries and probed, in tiles of bounded size.
 
 To find components, a cluster is first probed by its pivot alone. Sets that link to the pivot need
-not be compared with each other, so a huge family of near copies costs linear work.
+not be compared with each other, so only the rest of a huge family costs more than linear work.
 
 No candidate is capped or sampled. Shingles are compared by at least 58 bits of their hashes, and
 whole sets by 128.
@@ -41,7 +41,8 @@ from vanehouse.operators.components import connected_components
 from vanehouse.operators.joins import salted_join
 from vanehouse.session import written
 
-TILE_TOKENS = 1 << 17
+# The tokens on one side of a tile: at most, and at least if the cluster has that many.
+TILE_TOKENS, _MIN_TILE_TOKENS = 1 << 17, 1 << 13
 # What a set counts for in a tile beyond its tokens, which bounds the number of sets too.
 _SET_OVERHEAD = 128
 _SET = ("set_high", "set_low")
@@ -212,15 +213,13 @@ class JaccardJoin:
 
         Without ``all_links``, a tile reports only as many links as connect the same sets.
         """
-
-        def n_slices(side: str) -> Column:
-            return F.ceil(F.sum(F.when(F.col(side), F.col("load"))) / TILE_TOKENS)
-
-        grids = (
-            seats.groupBy("pivot")
-            .agg(n_slices("stored").alias("height"), n_slices("probes").alias("width"))
-            .dropna()
-        )
+        load = F.col("load")
+        stored, probes = (F.sum(F.when(F.col(side), load)) for side in ("stored", "probes"))
+        # A small side is cheap to repeat, so the other is cut as finely and spread over more tasks.
+        edge = F.greatest(F.least(stored, probes), F.lit(_MIN_TILE_TOKENS))
+        edge = F.least(edge, F.lit(TILE_TOKENS))
+        shape = F.ceil(stored / edge).alias("height"), F.ceil(probes / edge).alias("width")
+        grids = seats.groupBy("pivot").agg(*shape).dropna()
         height, width = F.col("height"), F.col("width")
         row, column = (F.pmod(F.xxhash64("holder"), n) for n in (height, width))
         whole_row = F.sequence(row * width, row * width + width - 1)
