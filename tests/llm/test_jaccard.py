@@ -106,6 +106,15 @@ def test_exactly_eighty_percent_links_and_less_does_not(spark):
     assert values(components, "component_id") == [-(2**63), -(2**63), 0, 1]
 
 
+@pytest.mark.parametrize("popularity", [3, 1_000])
+def test_a_repeated_row_does_not_count_its_shingles_twice(spark, monkeypatch, popularity):
+    monkeypatch.setattr(postings, "MIN_POPULARITY", popularity)
+    prose = Prose()
+    half = prose.text(50)
+    texts = [f"{half} {prose.text(50)}" for _ in range(2)]
+    assert JaccardJoin(corpus(spark, texts * 9, [1, 2] * 9)).links().collect() == []
+
+
 def test_one_row_of_a_group_stays_even_if_ids_repeat_or_are_missing(spark):
     prose = Prose()
     a, b, c = (prose.text(60) for _ in range(3))

@@ -5,7 +5,7 @@ the room of the text. Each block of texts therefore sends one row per bucket of
 postings packed into the bytes that their range needs.
 
 A census of all texts comes first. It sizes the buckets, and finds the *popular* keys, which could
-swamp one. Their postings are dealt out by document instead of by key.
+swamp one. Their postings are dealt out over all buckets instead.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -99,10 +99,10 @@ def by_key(
 ) -> DataFrame:
     """Shuffle the postings of ``texts``, and give the rows that ``meet`` makes of each bucket.
 
-    ``post`` turns a block of rows into hashes and their integer ``fields``, the first of which
-    names the document. ``meet`` gets the fields with ``key`` and ``popularity``, sorted by key and
-    then by the fields. It sees only keys that occur more than once: all their postings at once, or
-    a share of them if the key is popular.
+    ``post`` turns a block of rows into hashes and their integer ``fields``. ``meet`` gets the
+    distinct postings with their ``key`` and ``popularity``, sorted by key and then by the fields.
+    It sees only keys that were posted more than once: all their postings at once, or a share of
+    them if the key is popular.
     """
     names = ["key", *fields]
 
@@ -114,9 +114,11 @@ def by_key(
                 continue
             postings["key"] = (hashes & _KEY_BITS).view(np.int64)
             popular = np.flatnonzero(census.popularity(postings["key"]))
-            hashes[popular] = mix(postings[fields[0]][popular])
+            for name in fields:
+                hashes[popular] = mix(hashes[popular] + postings[name][popular].view(np.uint64))
             buckets = (hashes >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)
             order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
+            order = order[~_is_copy(hashes, popular)[order]]
             offsets = run_offsets(buckets[order])
             packed = {name: _pack(postings[name][order], offsets) for name in names}
             yield pa.record_batch({"bucket": buckets[order[offsets[:-1]]].view(np.int64), **packed})
@@ -129,6 +131,7 @@ def by_key(
                 postings["popularity"] = census.popularity(postings["key"])
                 shared = np.flatnonzero(_is_repeated(postings["key"]) | postings["popularity"])
                 order = shared[np.lexsort([postings[name][shared] for name in reversed(names)])]
+                order = order[run_offsets(*(postings[name][order] for name in names))[:-1]]
                 if len(order):
                     yield meet({name: values[order] for name, values in postings.items()})
 
@@ -141,6 +144,14 @@ def by_key(
     )
 
 
+def _is_copy(hashes: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """The places ``among`` the given ones that repeat an earlier one's hash, as equal rows do."""
+    is_copy = np.zeros(len(hashes), bool)
+    is_copy[among] = True
+    is_copy[among[np.unique(hashes[among], return_index=True)[1]]] = False
+    return is_copy
+
+
 def _is_repeated(keys: np.ndarray) -> np.ndarray:
     order = np.argsort(keys)
     twins = np.flatnonzero(np.diff(keys[order]) == 0)
