@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vanehouse.schemas import struct_of
@@ -24,8 +24,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges = []
     links = written(links)
     while not merges or not links.isEmpty():
-        merges.append(written(_choose_leaders(links, seed=len(merges))))
-        links = written(_contract(links, merges[-1]))
+        offers = written(_offers(links, seed=len(merges)))
+        merges.append(offers.where("offer = leader").select("node", "leader"))
+        links = offers.where("offer <> leader").selectExpr("leader AS node", "offer AS neighbour")
 
     labels = merges.pop().withColumnRenamed("leader", "component")
     for earlier in reversed(merges):
@@ -35,11 +36,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Each node's ``leader``.
+def _offers(links: DataFrame, seed: int) -> DataFrame:
+    """Each ``offer`` of a leader that a ``node`` gets, and the best of them, its ``leader``.
 
-    A node sees not only its neighbours, but all that it is connected to within one Arrow batch of
-    links. Sorting puts nearby links into the same batch, which saves most of the passes.
+    Every Arrow batch of links offers its nodes the least lot that they are connected to within it.
+    Sorting puts nearby links into the same batch, which saves most of the passes. A node thus has
+    one offer per batch at most, however many links it has. Declined offers are the next links.
     """
 
     def lead_within_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -54,25 +56,16 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
                 np.minimum.at(leader, greater, lesser)
                 while (leader[leader] != leader).any():
                     leader = leader[leader]
-            yield pd.DataFrame({"node": nodes, "leader": nodes[leader]})
+            yield pd.DataFrame({"node": nodes, "offer": nodes[leader]})
 
     kind = links.schema["node"].dataType
-    offers = (
+    best = F.min_by("offer", F.xxhash64(F.lit(seed), "offer")).over(Window.partitionBy("node"))
+    return (
         links.repartitionByRange(*_ENDS)
         .sortWithinPartitions(*_ENDS)
         .withColumns({f"{end}_lot": F.xxhash64(F.lit(seed), end) for end in _ENDS})
-        .mapInPandas(lead_within_batches, struct_of(node=kind, leader=kind))
-    )
-    best_offer = F.min_by("leader", F.xxhash64(F.lit(seed), "leader"))
-    return offers.groupBy("node").agg(best_offer.alias("leader"))
-
-
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The distinct links that remain between different leaders."""
-    for _ in _ENDS:
-        links = links.join(leaders, "node").selectExpr("neighbour AS node", "leader AS neighbour")
-    return (
-        links.where("node <> neighbour")
-        .select(F.least(*_ENDS).alias("node"), F.greatest(*_ENDS).alias("neighbour"))
+        .mapInPandas(lead_within_batches, struct_of(node=kind, offer=kind))
+        .repartition("node")
         .distinct()
+        .withColumn("leader", best)
     )
