@@ -5,9 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import Stopped, at, document, fact, frame, staged, stop_once, values
+from tests.support import Stopped, at, deliver, document, fact, frame, staged, stop_once, values
 from vanehouse.plans import loading
 from vanehouse.plans.archive import Archive, archive_old_history
+from vanehouse.schemas import DOCUMENTS
+from vanehouse.sources.files import arriving_files
 from vanehouse.sources.lake import Lake
 
 NEWEST, AT_THE_EDGE, OLD = at(168), at(0), at(0, -1)
@@ -18,7 +20,7 @@ def stores(spark, seeded, tmp_path):
     lake = Lake(spark, str(tmp_path / "the lake"))
     fetches = {"old": OLD, "edge": AT_THE_EDGE, "new": NEWEST, "never": None}
     one_folder = {"execution_date": "2026-03-29"}
-    documents = [document(name, fetched=at, envelope=one_folder) for name, at in fetches.items()]
+    documents = [document(name, fetched=t, envelope=one_folder) for name, t in fetches.items()]
     lake.append(frame(spark, "documents", documents).coalesce(1))
     flags = [staged(n, hour=n, fetched=OLD, processed=p) for n, p in enumerate([True, False, None])]
     seeded.staging.append(frame(spark, "staging", flags))
@@ -54,14 +56,16 @@ def test_every_row_ends_up_in_exactly_one_place(stores, monkeypatch, stopped):
         assert loading.promote_staging(warehouse).inserted.n_rows == 0
 
 
-def test_the_lake_stays_whole_through_later_runs_and_without_its_retired_files(spark, stores):
+def test_the_lake_stays_whole_without_its_retired_files(spark, stores, tmp_path):
     lake, warehouse, archive = stores
     archive_old_history(*stores)
-    lake.append(frame(spark, "documents", [document("late", fetched=at(-99))]))
+    deliver(tmp_path / "feed", "documents", [document("late", fetched=at(-99))])
+    feed = arriving_files(spark, DOCUMENTS).parquet(str(tmp_path / "feed"))
+    lake.stream_writer(feed, "documents").trigger(availableNow=True).start().awaitTermination()
     archive_old_history(*stores, retention=timedelta(hours=1))
     assert len(lake.retired_files()) == 2
     for name in lake.retired_files():
-        Path(lake.path, "documents", name).unlink()
+        next(Path(lake.path).rglob(name)).unlink()
     assert values(archive.documents.read(), "doc_id") == ["edge", "late", "old"]
     assert values(lake.summarise(warehouse.lake_summary), "doc_id") == ["never", "new"]
     assert values(warehouse.lake_summary.read(), "n_documents") == [2]

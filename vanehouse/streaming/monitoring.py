@@ -106,7 +106,8 @@ class ErrorStatusStream(StreamJob):
     def _count_new_polls(self) -> None:
         # The list follows the counters, so it never hides a poll that a stop kept out of them.
         if done := self._journal.unsettled(self._counted, as_far_as=self.table):
-            self._counted.append(self._uncounted(done.rows), done.base, marks=done.marks)
+            listed = self._uncounted(done.rows).dropna(subset="poll_time")
+            self._counted.append(listed, done.base, marks=done.marks)
         if new := self._journal.unsettled(self.table):
             added = poll_tallies(self._uncounted(new.rows))
             tallies = union_all([self.table.read(new.base), added])
