@@ -2,8 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``labels`` and
 ``benchmark`` tables. All but the last return the columns that they were given.
+
+    python corpus_pipeline.py FOLDER OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +16,7 @@ from vanehouse.llm.decontamination import drop_contaminated
 from vanehouse.llm.jaccard import JaccardJoin
 from vanehouse.llm.line_dedup import deduplicate_lines
 from vanehouse.llm.queries import piece_model, quality_model, read_table, token_table
-from vanehouse.session import written
+from vanehouse.session import build_session, written
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,6 +69,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the tokens")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.folder).write.parquet(arguments.output)
+
+
 def _other_columns() -> Column:
     """The row as one struct with its text left blank, safe from the columns that a stage adds."""
     return F.struct("*").withField("text", F.lit("")).alias("others")
+
+
+if __name__ == "__main__":
+    main()

@@ -10,7 +10,7 @@ from tests.llm.support import (
 )
 from tests.support import values
 from vanehouse.llm import queries
-from vanehouse.llm.quality_rules import judge, measure, sketch, thresholds
+from vanehouse.llm.quality_rules import apply_thresholds, measure, sketch, thresholds
 
 
 def test_the_base_rules_turn_at_ten_words_and_beyond_a_fifth_repeated(spark):
@@ -42,14 +42,14 @@ def test_what_is_usual_in_one_group_is_an_outlier_in_another(spark, settings):
     merged = thresholds(halves[0].union(halves[1]))
     at_once = thresholds(sketch(measured))
     assert values(merged, *merged.columns) == values(at_once, *merged.columns)
-    rejected = judge(measured, merged).where("NOT kept")
+    rejected = apply_thresholds(measured, merged).where("NOT kept")
     assert values(rejected, "doc_id", "outliers") == [(i, ["symbols"]) for i in (0, 4, 5)]
 
 
 def test_odd_and_repeated_rows_get_verdicts_and_keep_their_columns(spark):
     texts = [*ODD_TEXTS, Prose().text(30)] * 2
     measured = measure(with_clashing_columns(corpus(spark, texts, ids=[None] * len(texts))))
-    rows = judge(measured, thresholds(sketch(measured))).collect()
+    rows = apply_thresholds(measured, thresholds(sketch(measured))).collect()
     assert len(rows) == len(texts) and kept_clashing_columns(rows)
     assert [row.text for row in rows if row.kept is not False] == texts[-1:] * 2
 
@@ -57,6 +57,6 @@ def test_odd_and_repeated_rows_get_verdicts_and_keep_their_columns(spark):
 def test_the_verdicts_agree_with_the_quality_labels(spark, corpora):
     labels = queries.read_table(spark, corpora["sf0.01"], "labels")
     verdicts = queries.rule_verdicts(spark, corpora["sf0.01"]).where("NOT base_failed")
-    judged = verdicts.join(labels, "doc_id").selectExpr("quality", "int(kept) AS kept")
-    kept = dict(judged.groupBy("quality").avg("kept").collect())
+    rated = verdicts.join(labels, "doc_id").selectExpr("quality", "int(kept) AS kept")
+    kept = dict(rated.groupBy("quality").avg("kept").collect())
     assert kept[1] >= 0.99 and kept[0] <= 0.1

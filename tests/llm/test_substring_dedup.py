@@ -102,7 +102,8 @@ def test_no_fifty_word_repeat_is_missed_and_no_passage_is_false(spark, corpora):
             ours, theirs = text[p.start : p.end], words[p.source_id][p.source_start : p.source_end]
             assert p.source_id < doc_id and len(ours) >= max(40, 5 * p.n_edits)
             assert ours == theirs or levenshtein(ours, theirs) <= p.n_edits
-    assert sum(row.has_repeats for row in rows.values()) > 50
+    involved = {i for row in rows.values() for p in row.passages for i in (row.doc_id, p.source_id)}
+    assert len(involved) > 50 and involved == {i for i, row in rows.items() if row.shares_passage}
 
 
 def test_repeated_and_missing_ids_and_clashing_columns(spark):

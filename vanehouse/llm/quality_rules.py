@@ -6,7 +6,7 @@ far outside its own group's quartiles. Unlike a percentile cut, that removes not
 without outliers.
 
     measured = measure(documents)
-    verdicts = judge(measured, thresholds(sketch(measured)))
+    verdicts = apply_thresholds(measured, thresholds(sketch(measured)))
 
 Sketches are ordinary binary columns. Store them, and pass the union of several batches' sketches to
 ``thresholds`` to avoid measuring old documents again. Everything runs in the JVM.
@@ -119,7 +119,9 @@ def thresholds(sketches: DataFrame, min_documents: int = 50) -> DataFrame:
     return written(both.select(*GROUP, chosen.alias("quartiles")))
 
 
-def judge(measured: DataFrame, group_thresholds: DataFrame, reach: float = 3.0) -> DataFrame:
+def apply_thresholds(
+    measured: DataFrame, group_thresholds: DataFrame, reach: float = 3.0
+) -> DataFrame:
     """Add ``outliers``, the signals beyond their fences, and ``kept``: none, and no base failure.
 
     A fence lies ``reach`` interquartile ranges outside a quartile. Ratios are noisier in short
@@ -141,8 +143,8 @@ def judge(measured: DataFrame, group_thresholds: DataFrame, reach: float = 3.0)
     joined = join_lookup(rows, group_thresholds, GROUP, ["doc_id"], "left", null_safe=True)
     outliers = F.array_compact(F.array(*(outlier(*item) for item in SIGNALS.items())))
     verdict = {"kept": ~F.col("row.base_failed") & (F.size(outliers) == 0), "outliers": outliers}
-    judged = reduce(lambda row, field: row.withField(*field), verdict.items(), F.col("row"))
-    return joined.select(judged.alias("row")).select("row.*")
+    rated = reduce(lambda row, field: row.withField(*field), verdict.items(), F.col("row"))
+    return joined.select(rated.alias("row")).select("row.*")
 
 
 def _repeated_words(words: Column) -> Column:

@@ -72,14 +72,17 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """The passages that each document repeats from earlier ones, and a digest of the rest."""
-    return remove_repeated_passages(read_table(spark, folder, "documents")).select(
-        *("doc_id", "n_words", "n_removed"),
-        (F.col("n_removed") > 0).alias("has_repeats"),
-        F.sort_array(F.array_distinct("passages.source_id")).alias("source_doc_ids"),
-        "passages",
-        sha256(or_empty("text")).alias("kept_sha256"),
-    )
+    """The passages that each document repeats from earlier ones, and a digest of the rest.
+
+    ``shares_passage`` also holds for a source, which keeps the passage that later documents lose.
+    """
+    cut = remove_repeated_passages(read_table(spark, folder, "documents"))
+    source_ids = F.sort_array(F.array_distinct("passages.source_id")).alias("source_doc_ids")
+    kept = sha256(or_empty("text")).alias("kept_sha256")
+    report = written(cut.select("doc_id", "n_words", "n_removed", source_ids, "passages", kept))
+    sources = report.selectExpr("explode(source_doc_ids) AS doc_id", "true AS quoted")
+    shares = F.coalesce("quoted", F.col("n_removed") > 0).alias("shares_passage")
+    return report.join(sources.distinct(), "doc_id", "left").select(*report.columns, shares)
 
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +91,7 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     measured = written(quality_rules.measure(documents).drop("text"))
     thresholds = quality_rules.thresholds(quality_rules.sketch(measured))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    verdicts = quality_rules.judge(measured, thresholds)
+    verdicts = quality_rules.apply_thresholds(measured, thresholds)
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "outliers")
 
 

@@ -42,13 +42,13 @@ WITH lines AS (
 ), shared AS (
     SELECT key, max(doc_id) AS keeper FROM keyed
     WHERE length(key) >= 20 GROUP BY key HAVING count(DISTINCT doc_id) >= 3
-), judged AS (
+), rated AS (
     SELECT *, coalesce(doc_id <> keeper, false) AS dropped FROM keyed LEFT JOIN shared USING (key)
 )
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
     sha256(coalesce(string_agg(text, chr(10) ORDER BY place) FILTER (NOT dropped), ''))
         AS kept_sha256
-FROM judged GROUP BY doc_id
+FROM rated GROUP BY doc_id
 """
 
 BENCHMARK_CONTAMINATION = f"""
