@@ -1,11 +1,17 @@
-"""Training examples for the classifiers: stable folds, and a bounded sample of labelled texts."""
+"""What the classifiers train with: stable folds, a bounded sample, and sums over its shards."""
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vanehouse.llm.columns import or_empty
 from vanehouse.session import checkpointed, written
 
+_SLICE_ENTRIES = 1 << 15
+
 
 def fold(n_folds: int) -> Column:
     """The fold of each ``doc_id``: the CRC-32 of its decimal form, modulo ``n_folds``."""
@@ -18,18 +24,45 @@ def labelled_texts(
     """The ``text`` and ``label`` of up to ``max_examples`` documents, ``shard_size`` a partition.
 
     ``labels`` has ``doc_id`` and ``label`` (0 or 1). Rows with a null are ignored, a document with
-    several labels gets their mean, and repeated rows of a document count once. A hash of the id
+    several labels gets their mean, and of its several rows the least text counts. A hash of the id
     picks and orders the examples, so the layout of the input cannot change a model.
     """
     lot = F.xxhash64("doc_id")
     means = labels.select("doc_id", "label").dropna().groupBy("doc_id").avg("label")
     chosen = written(means.toDF("doc_id", "label").orderBy(lot).limit(max_examples))
     n_shards = max(1, -(-chosen.count() // shard_size))
-    return checkpointed(
-        documents.select("doc_id", or_empty("text").alias("text"))
-        .join(F.broadcast(chosen), "doc_id")
-        .distinct()
-        .repartitionById(n_shards, F.pmod(lot, F.lit(n_shards)).cast("int"))
-        .sortWithinPartitions(lot, "text")
-        .select("text", "label")
-    )
+    examples = documents.select("doc_id", or_empty("text").alias("text"))
+    examples = examples.join(F.broadcast(chosen), "doc_id")
+    # Looking at the ids first usually spares a shuffle of the texts.
+    if examples.agg(F.count("*") > F.count_distinct("doc_id")).first()[0]:
+        examples = examples.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    shards = examples.repartitionById(n_shards, F.pmod(lot, F.lit(n_shards)).cast("int"))
+    return checkpointed(shards.sortWithinPartitions(lot).select("text", "label"))
+
+
+def sum_over_partitions(
+    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], np.ndarray], zero: np.ndarray
+) -> tuple[np.ndarray, int]:
+    """The sum of the arrays like ``zero`` that ``compute`` makes of the partitions, and how many.
+
+    Executors add them slice by slice, so the application receives one array however many there are.
+    """
+    dtype = zero.dtype
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = compute(batches).astype(dtype).ravel()
+        starts = range(0, len(entries), _SLICE_ENTRIES)
+        slices = [entries[start : start + _SLICE_ENTRIES].tobytes() for start in starts]
+        yield pa.record_batch({"start": list(starts), "entries": slices})
+
+    def add(slices: pa.Table) -> pa.Table:
+        # Sorted, so that rounding does not depend on which task finished first.
+        total = sum(np.frombuffer(one, dtype) for one in sorted(slices["entries"].to_pylist()))
+        start = slices["start"][:1]
+        return pa.table({"start": start, "sum": [total.tobytes()], "n": [len(slices)]})
+
+    by_slice = rows.mapInArrow(cut, "start long, entries binary").groupBy("start")
+    sums = sorted(by_slice.applyInArrow(add, "start long, sum binary, n long").collect())
+    if not sums:
+        return zero, 0
+    return np.frombuffer(b"".join(row.sum for row in sums), dtype).reshape(zero.shape), sums[0].n

@@ -23,7 +23,7 @@ from vanehouse.llm.arrays import (
     to_bytes,
     to_flat,
 )
-from vanehouse.llm.examples import labelled_texts
+from vanehouse.llm.examples import labelled_texts, sum_over_partitions
 from vanehouse.llm.words import Words
 from vanehouse.session import checkpointed
 
@@ -47,7 +47,7 @@ STATISTICS = (
 
 _SHARD_SIZE = 6_250
 _CALIBRATION_BINS = 1_000
-# Statistics are clipped at this many deviations, so that an extreme text is judged like the most
+# Statistics are clipped at this many deviations, so that an extreme text is scored like the most
 # extreme examples, instead of being equally far from all of them.
 _MAX_DEVIATIONS = 4.0
 _MIN_DEVIATION = 0.05
@@ -123,7 +123,7 @@ def fit_quality(
     """Learn from the ``doc_id`` and ``label`` (1: good) in ``labels``; see ``labelled_texts``.
 
     ``bandwidth`` is the kernel's width in standard deviations. ``max_examples`` bounds the training
-    sample, and with it the number of partial sums. Without examples, every text scores 0.5.
+    sample. Without examples, every text scores 0.5.
     """
     texts = labelled_texts(documents, labels, max_examples, _SHARD_SIZE)
     examples = checkpointed(texts.mapInArrow(_describe, "statistics array<double>, label double"))
@@ -173,16 +173,14 @@ def _normal_equations(
     """X'X and X'y, summed over the partitions, where y is the label less the ``prior``."""
     width = 2 * features.frequencies.shape[1]
 
-    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def partial_sum(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         part = np.zeros((width, width + 1))
         for batch in batches:
             design, labels = _design(batch, features)
             part += design.T @ np.column_stack([design, labels - prior])
-        yield pa.record_batch({"part": [part.tobytes()]})
+        return part
 
-    total = np.zeros((width, width + 1))
-    for part in examples.mapInArrow(partial_sum, "part binary").toArrow()["part"]:
-        total += np.frombuffer(part.as_buffer()).reshape(total.shape)
+    total, _ = sum_over_partitions(examples, partial_sum, np.zeros((width, width + 1)))
     return total[:, :-1], total[:, -1]
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vanehouse.llm.arrays import blocks, distinct_per_list, mix, ranges, reduce_lists
-from vanehouse.llm.examples import labelled_texts
+from vanehouse.llm.examples import labelled_texts, sum_over_partitions
 from vanehouse.llm.words import SPLIT_AT_PUNCTUATION, Words
 
 # Single words hash into the first half of the slots and pairs into the second; the bias follows.
@@ -95,8 +95,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the ``doc_id`` and ``label`` (1: toxic) in ``labels``; see ``labelled_texts``.
 
-    ``max_examples`` bounds the training sample, and with it what each epoch returns to the
-    application: 8 MB of state per 6,250 examples. Without examples, every text scores 0.25.
+    ``max_examples`` bounds the training sample. Without examples, every text scores 0.25.
     """
     examples = labelled_texts(documents, labels, max_examples, _SHARD_SIZE)
     state = np.zeros((2, _BIAS_SLOT + 1), np.float32)
@@ -134,7 +133,7 @@ def _epoch(examples: DataFrame, state: np.ndarray, optimiser: Ftrl) -> np.ndarra
     """Continue from ``state`` in every partition, and return the mean of the states reached."""
     start = examples.sparkSession.sparkContext.broadcast(state)
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def train(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         own = start.value.copy()
         for block in blocks(batches, 1 << 20):
             slots, values, offsets = features(block["text"])
@@ -142,12 +141,11 @@ def _epoch(examples: DataFrame, state: np.ndarray, optimiser: Ftrl) -> np.ndarra
                 text = slice(offsets[row], offsets[row + 1])
                 with_bias = np.append(values[text], np.float32(1))
                 optimiser.learn(own, np.append(slots[text], _BIAS_SLOT), with_bias, label)
-        yield pa.record_batch({"state": [own.tobytes()]})
+        return own
 
-    reached = examples.mapInArrow(train, "state binary").toArrow()["state"]
+    total, n_partitions = sum_over_partitions(examples, train, np.zeros_like(state))
     start.destroy()
-    total = sum(np.frombuffer(one.as_buffer(), np.float32) for one in reached)
-    return (total / len(reached)).reshape(state.shape) if len(reached) else state
+    return total / max(n_partitions, 1)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
