@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, tokenize.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``labels`` and
-``benchmark`` tables. All but the last return the columns that they were given.
+``benchmark`` tables. All but the last return the columns that they were given, whatever they are
+named. A null text counts as empty, a long one is used whole, and an empty table stays empty.
 
     python corpus_pipeline.py FOLDER OUTPUT
 """
@@ -38,7 +39,10 @@ def strip_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id in each group of near duplicates."""
+    """Keep the document with the least id in each group of near duplicates.
+
+    Of rows that are equal in id and text, one stays. Texts without words are nobody's duplicates.
+    """
     return JaccardJoin(docs).drop_duplicates()
 
 

@@ -1,10 +1,34 @@
+import io
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
+from pyspark.serializers import CloudPickleSerializer
 
 from tests.llm.support import ODD_TEXTS, Prose, document_table
 
 
+class Customs(cloudpickle.CloudPickler):
+    """Looks at every object that is sent to a task. Only the corpus package travels along."""
+
+    def persistent_id(self, shipped):
+        home = str(getattr(shipped, "__module__", None))
+        assert home.startswith("vanehouse.llm") or not home.startswith("vanehouse"), shipped
+
+
+@pytest.fixture(autouse=True)
+def executors_lack_the_library(monkeypatch):
+    """Fails a test whose tasks work only because this machine has the library on its path."""
+    dumps = CloudPickleSerializer.dumps
+
+    def checked(serializer, command):
+        Customs(io.BytesIO()).dump(command)
+        return dumps(serializer, command)
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", checked)
+
+
 def _write(folder, texts, items, labels):
     benchmark = {"item_id": pa.int64(), "text": pa.string()}
     label_columns = {"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()}

@@ -2,7 +2,8 @@
 
 Nothing else in the library depends on this package. Its operators share these conventions:
 
-- Documents have a ``doc_id`` (an integer) and a ``text``. A null text counts as empty.
+- Documents have a ``doc_id`` (an integer) and a ``text``. A null text counts as empty, and a long
+  one is always processed whole.
 - Operators that add columns keep all rows, repeated ones too, and all other columns. A column that
   has the name of a result is replaced; no other name can clash.
 - An empty table gives an empty result with the usual columns.
@@ -14,4 +15,5 @@ import sys
 from pyspark import cloudpickle
 
 # Tasks carry the few functions that they need, so executors do not have to install this package.
+# Code that runs in tasks must therefore use nothing from the rest of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

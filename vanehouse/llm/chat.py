@@ -127,7 +127,8 @@ def format_conversations(
     ``trained_roles`` wrote, without placeholders), ``attachments`` and ``n_attachment_tokens``.
 
     Null roles, parts and texts are empty. Null ids form one conversation. Turns with a null number
-    come first, and those with equal numbers all stay, ordered by role and content.
+    come first, and those with equal numbers all stay, ordered by role and content. A turn is never
+    cut, however long it is, and no turns give no rows.
     """
     role = F.replace(escape(or_empty("role")), F.lit("\n"), F.lit(_BREAK_IN_ROLE))
     parts = F.coalesce("parts", F.array())

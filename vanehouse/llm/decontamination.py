@@ -58,7 +58,8 @@ def contamination(
     from 0), their number ``n_hit``, the sorted distinct ``item_ids``, and ``contaminated``.
 
     A null text has no words, and an item without words no window. An item without an id hits words
-    but is not listed.
+    but is not listed. Texts of any length are used whole, repeated rows each get their result, and
+    other columns play no part. An empty benchmark hits nothing, and no documents give no rows.
     """
     return _report(documents, benchmark, rule).drop("text_hash")
 

@@ -24,7 +24,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vanehouse.llm import postings
 from vanehouse.llm.arrays import (
     blocks,
     distinct_per_list,
@@ -35,6 +34,7 @@ from vanehouse.llm.arrays import (
     to_flat,
 )
 from vanehouse.llm.columns import text_hash, unused_name, with_findings
+from vanehouse.llm.postings import BLOCK_BYTES, TALLY, Census, Postings, by_key, tally
 from vanehouse.llm.trie import TokenSet, trie_join
 from vanehouse.llm.words import Words
 from vanehouse.operators.components import connected_components
@@ -54,7 +54,8 @@ class JaccardJoin:
 
     Words lie between ASCII white space, with A-Z lower-cased. A text of under ``shingle_words``
     is one shingle. A text without words has none and links to nothing. Every row takes part by
-    itself, even if it shares its ``doc_id`` or has none.
+    itself, even if it is repeated, shares its ``doc_id`` or has none. Texts of any length are
+    used whole, other columns play no part, and an empty table gives empty results.
     """
 
     def __init__(self, documents: DataFrame, shingle_words: int = 5, percent: int = 80):
@@ -115,7 +116,7 @@ class JaccardJoin:
     def _profiles(self) -> DataFrame:
         schema = (
             "doc_id long, holder long, text_hash long, n_shingles long, set_high long, "
-            f"set_low long, tally {postings.TALLY}"
+            f"set_low long, tally {TALLY}"
         )
         return written(self._texts.mapInArrow(partial(_profile, self.shingle_words), schema))
 
@@ -135,9 +136,9 @@ class JaccardJoin:
     @cached_property
     def _sets(self) -> DataFrame:
         """The ordered tokens of each representative that shares enough shingles to link at all."""
-        shingles = postings.by_key(
+        shingles = by_key(
             self._texts.select("holder", "text"),
-            postings.Census.of(self._profiles),
+            Census.of(self._profiles),
             ["holder"],
             partial(_post_shingles, self.shingle_words),
             _name_tokens,
@@ -274,26 +275,26 @@ def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.n
 
 def _profile(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each row's set, as a size and a fingerprint. A block's first row carries its tally too."""
-    for block in blocks(batches, postings.BLOCK_BYTES):
+    for block in blocks(batches, BLOCK_BYTES):
         hashes, offsets = _shingle_sets(block["text"], shingle_words)
-        tally = postings.tally(hashes)
+        counted = tally(hashes)
         yield pa.record_batch(
             {
                 **{name: block[name] for name in ("doc_id", "holder", "text_hash")},
                 "n_shingles": np.diff(offsets),
                 "set_high": reduce_lists(np.add, hashes, offsets).view(np.int64),
                 "set_low": reduce_lists(np.add, mix(hashes), offsets).view(np.int64),
-                "tally": pa.concat_arrays([tally, pa.nulls(len(block) - 1, tally.type)]),
+                "tally": pa.concat_arrays([counted, pa.nulls(len(block) - 1, counted.type)]),
             }
         )
 
 
-def _post_shingles(shingle_words: int, block: pa.RecordBatch) -> tuple[np.ndarray, dict]:
+def _post_shingles(shingle_words: int, block: pa.RecordBatch) -> tuple[np.ndarray, Postings]:
     hashes, offsets = _shingle_sets(block["text"], shingle_words)
     return hashes, {"holder": np.repeat(block["holder"].to_numpy(), np.diff(offsets))}
 
 
-def _name_tokens(shingles: dict[str, np.ndarray]) -> pa.RecordBatch:
+def _name_tokens(shingles: Postings) -> pa.RecordBatch:
     """Each posting's token: the logarithm of the number of holders, then a hash of who they are.
 
     A bucket sees only some holders of a popular shingle, so that stays a token by itself.

@@ -207,6 +207,9 @@ def deduplicate_lines(
     Rows that share a ``doc_id`` count as one document, and rows without one are left alone. The
     documents enter in ``n_batches`` ranges of ids, which bounds each shuffle. The greatest ids go
     first, so that the anti-join discards later sightings of boilerplate.
+
+    Every row stays, with its other columns, so an empty table stays empty. Texts and lines of any
+    length are used whole.
     """
     spark = documents.sparkSession
     index = index or LineIndex(spark, scratch_folder(spark, "lines"))

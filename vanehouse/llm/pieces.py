@@ -37,6 +37,7 @@ def encode(documents: DataFrame, model: PieceModel) -> DataFrame:
     Piece ``i`` stems from the UTF-8 bytes from ``boundaries[i]`` up to ``boundaries[i + 1]``.
     Where one character gives several pieces, the last has its span and the others are empty. A null
     or empty text has no ids and the boundaries ``[0]``. Invalid UTF-8 is first replaced by U+FFFD.
+    Every row stays, repeated ones too, with its other columns, so an empty table stays empty.
     """
     return _with_pieces(documents, model, and_back=False)
 

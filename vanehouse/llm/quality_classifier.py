@@ -100,7 +100,10 @@ class QualityModel:
     probabilities: np.ndarray
 
     def score(self, documents: DataFrame, output: str = "score") -> DataFrame:
-        """Add the probability that the whole text is good. An empty one has all statistics at 0."""
+        """Add the probability that the whole text is good. An empty one has all statistics at 0.
+
+        Every row stays, repeated or with a null text, and only a column named ``output`` changes.
+        """
 
         @F.arrow_udf("double")
         def quality(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

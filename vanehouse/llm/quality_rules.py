@@ -126,7 +126,8 @@ def apply_thresholds(
 
     A fence lies ``reach`` interquartile ranges outside a quartile. Ratios are noisier in short
     texts, so below the group's median length it moves out with the square root of the shortfall.
-    A document without words, or of a group without thresholds, has no outliers.
+    A document without words, or of a group without thresholds, has no outliers, and a value
+    exactly on a fence is inside it. Every row stays, repeated ones too, with its other columns.
     """
     quartiles = F.col("quartiles")
     shortfall = F.try_divide(quartiles["n_words"][1], F.col("row.n_words"))

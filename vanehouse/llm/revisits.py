@@ -72,6 +72,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     The first two have the original's ``payload`` and the merged ``headers``; the others have nulls.
     A full response has status 200 and is neither truncated nor damaged. Of several at the same
     time, the greatest ``record_id`` counts. Repeated responses count once; repeated revisits stay.
+    Null headers are empty, other columns play no part, and no records give no rows.
     """
     is_full = F.expr("record_type = 'response' AND status = 200 AND truncated IS NULL")
     confirms = F.col("profile").endswith("server-not-modified") | (F.col("status") == 304)

@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from vanehouse.llm import postings
 from vanehouse.llm.arrays import blocks, groups, owners_of, reduce_lists, run_offsets
 from vanehouse.llm.chaining import EXTENSION_WORDS, Alignment, Match, align, chains
 from vanehouse.llm.columns import unused_name, with_derived
+from vanehouse.llm.postings import BLOCK_BYTES, TALLY, Census, Postings, by_key, tally
 from vanehouse.llm.words import Words
 from vanehouse.operators.joins import salted_join
 from vanehouse.session import written
@@ -71,7 +71,8 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     (from 0, end excluded) and ``n_edits``. Passages from several sources may overlap.
 
     A text without passages stays as it is, also a null one. Rows that share a ``doc_id`` are not
-    each other's source, and rows without one take no part.
+    each other's source, and rows without one take no part. Every row stays, with its other
+    columns, so an empty table stays empty. Texts of any length are used whole.
     """
     texts = documents.select("doc_id", "text")
     matches = _seed_matches(texts.dropna().withColumn("doc_id", F.col("doc_id").cast("long")), rule)
@@ -128,7 +129,7 @@ def winnow(hashes: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarray:
     return places[run_offsets(owners[places], stretches, hashes[places])[:-1]]
 
 
-def _seeds(rule: PassageRule, block: pa.RecordBatch) -> tuple[np.ndarray, postings.Postings]:
+def _seeds(rule: PassageRule, block: pa.RecordBatch) -> tuple[np.ndarray, Postings]:
     """The hash, document and first word of each seed. The hash's last bit marks the long ones."""
     words, found = Words(block["text"]), []
     for is_long, size in enumerate((rule.seed_words, rule.min_words)):
@@ -146,10 +147,10 @@ def _seed_matches(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """Each seed that an earlier document has too, with the place of its first occurrence."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, postings.BLOCK_BYTES):
-            yield pa.record_batch({"tally": postings.tally(_seeds(rule, block)[0])})
+        for block in blocks(batches, BLOCK_BYTES):
+            yield pa.record_batch({"tally": tally(_seeds(rule, block)[0])})
 
-    def match(seeds: postings.Postings) -> pa.RecordBatch:
+    def match(seeds: Postings) -> pa.RecordBatch:
         runs, is_popular = run_offsets(seeds["key"]), seeds["popularity"] > 0
         first = np.repeat(runs[:-1], np.diff(runs))
         columns = {
@@ -163,10 +164,10 @@ def _seed_matches(texts: DataFrame, rule: PassageRule) -> DataFrame:
         is_later = columns["doc_id"] != columns["source_id"]
         return pa.record_batch(columns).filter(is_later | is_popular)
 
-    census = postings.Census.of(written(texts.mapInArrow(count, f"tally {postings.TALLY}")))
+    census = Census.of(written(texts.mapInArrow(count, f"tally {TALLY}")))
     schema = "doc_id long, start long, length long, source_id long, source_start long, popular long"
     post = partial(_seeds, rule)
-    matches = written(postings.by_key(texts, census, ["doc_id", "start"], post, match, schema))
+    matches = written(by_key(texts, census, ["doc_id", "start"], post, match, schema))
 
     # A popular seed is spread over buckets, each with a first of its own. The census bounds how
     # many such seeds there are, and so the broadcast.

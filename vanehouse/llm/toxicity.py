@@ -70,7 +70,10 @@ class ToxicityModel:
     bias: float
 
     def score(self, documents: DataFrame, output: str = "score") -> DataFrame:
-        """Add the probability that the whole text is toxic. Without words, the bias decides."""
+        """Add the probability that the whole text is toxic. Without words, the bias decides.
+
+        Every row stays, repeated or with a null text, and only a column named ``output`` changes.
+        """
         shipped = documents.sparkSession.sparkContext.broadcast((self.slots, self.weights))
         bias = self.bias
 
