@@ -30,6 +30,7 @@ from vanehouse.llm.arrays import (
     struct_array,
     to_bytes,
 )
+from vanehouse.session import shuffle_partitions
 
 BLOCK_BYTES = 4 << 20
 TALLY = "struct<n_postings: long, frequent: array<struct<key: long, n: long>>>"
@@ -136,9 +137,10 @@ def by_key(
                     yield meet({name: values[order] for name, values in postings.items()})
 
     packing = ", ".join(f"{name} struct<base: long, width: long, data: binary>" for name in names)
+    n_tasks = shuffle_partitions(texts.sparkSession)
     return (
         texts.mapInArrow(scatter, f"bucket long, {packing}")
-        .repartition("bucket")
+        .repartitionById(n_tasks, (F.col("bucket") % n_tasks).cast("int"))
         .sortWithinPartitions("bucket")
         .mapInArrow(gather, schema)
     )
