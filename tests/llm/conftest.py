@@ -10,11 +10,12 @@ from tests.llm.support import ODD_TEXTS, Prose, document_table
 
 
 class Customs(cloudpickle.CloudPickler):
-    """Looks at every object that is sent to a task. Only the corpus package travels along."""
+    """Looks at all that is sent to a task. The corpus package and nested functions travel along."""
 
     def persistent_id(self, shipped):
         home = str(getattr(shipped, "__module__", None))
-        assert home.startswith("vanehouse.llm") or not home.startswith("vanehouse"), shipped
+        if home.startswith("vanehouse") and not home.startswith("vanehouse.llm"):
+            assert "<locals>" in getattr(shipped, "__qualname__", ""), shipped
 
 
 @pytest.fixture(autouse=True)
