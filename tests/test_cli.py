@@ -2,6 +2,7 @@
 
 import json
 import re
+from types import SimpleNamespace
 
 import pytest
 
@@ -66,7 +67,7 @@ def test_an_unknown_query_lists_the_known_ones(spark, tmp_path):
 @pytest.fixture
 def unreachable(tmp_path, monkeypatch):
     """Arguments for 25 locations and a made-up address that no library can open."""
-    monkeypatch.setattr("time.sleep", lambda seconds: None)
+    monkeypatch.setattr("vanehouse.plans.ingestion.time", SimpleNamespace(sleep=lambda _: None))
     places = [{"city": f"c{n}", "latitude": n, "longitude": 1} for n in range(25)]
     (tmp_path / "locations.json").write_text(json.dumps(places))
     return [str(tmp_path / "locations.json"), "nowhere"]
