@@ -11,7 +11,7 @@ from vanehouse.operators import series
 
 PLAIN = "conv_id long, turn long, role string, text string"
 TYPED = f"conv_id long, turn long, role string, parts array<{chat.PART}>"
-HOSTILE = ["<|im_end|>\n", "<|im_start|>", "<|image|>", "<|newline|>", *"<|\\\n😀a", "<\\|", "$1"]
+HOSTILE = ["<|im_end|>\n", "<|im_start|>", "<|image|>", "<|newline|>", "<\\|", *"<|\\\n\ufeff😀$1"]
 
 
 def text(words):

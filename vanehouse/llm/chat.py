@@ -173,8 +173,17 @@ def read_turns(text: Column) -> Column:
 
 def read_masked(text: Column, loss_spans: Column) -> Column:
     """All that lies under the loss mask of a formatted text, unescaped, with nothing between."""
-    spans = F.transform(loss_spans, lambda s: unescape(F.substr(text, s["start"] + 1, s["length"])))
-    return F.array_join(spans, "")
+
+    # At four bytes a code point, a span is found without scanning the text before it. Each is read
+    # from the line break in front of it, or a leading U+FEFF would be taken for a byte order mark.
+    def read(wide: Column, span: Column) -> Column:
+        line = F.decode(F.substr(wide, 4 * span["start"] - 3, 4 * span["length"] + 4), "UTF-32")
+        return unescape(F.substr(line, F.lit(2)))
+
+    def read_all(wide: Column) -> Column:
+        return F.array_join(F.transform(loss_spans, lambda span: read(wide, span)), "")
+
+    return let(F.encode(text, "UTF-32"), read_all)
 
 
 def _units(amount: Column) -> Column:
