@@ -43,6 +43,8 @@ from vanehouse.session import written
 
 # The tokens on one side of a tile: at most, and at least if the cluster has that many.
 TILE_TOKENS, _MIN_TILE_TOKENS = 1 << 17, 1 << 13
+# Tiles grow towards their full size once a side would have more slices than this.
+_ENOUGH_SLICES = 4_096
 # What a set counts for in a tile beyond its tokens, which bounds the number of sets too.
 _SET_OVERHEAD = 128
 _SET = ("set_high", "set_low")
@@ -217,7 +219,8 @@ class JaccardJoin:
         load = F.col("load")
         stored, probes = (F.sum(F.when(F.col(side), load)) for side in ("stored", "probes"))
         # A small side is cheap to repeat, so the other is cut as finely and spread over more tasks.
-        edge = F.greatest(F.least(stored, probes), F.lit(_MIN_TILE_TOKENS))
+        smaller, larger = F.least(stored, probes), F.greatest(stored, probes)
+        edge = F.greatest(smaller, larger / _ENOUGH_SLICES, F.lit(_MIN_TILE_TOKENS))
         edge = F.least(edge, F.lit(TILE_TOKENS))
         shape = F.ceil(stored / edge).alias("height"), F.ceil(probes / edge).alias("width")
         grids = seats.groupBy("pivot").agg(*shape).dropna()
