@@ -59,6 +59,20 @@ def test_answers_become_a_current_forecast(spark, seeded, tmp_path, capsys):
     assert values(seeded.current_forecast.read(), "change_kind") == ["kept"] * 23 + ["updated"]
 
 
+def test_each_table_stream_has_a_command(spark, seeded, tmp_path):
+    Lake(spark, f"{tmp_path}/lake").append(frame(spark, "documents", [document("a")]))
+    poll = {"poll_time": at(), "exporter": "e", "source_name": "lake", "ok": False}
+    deliver(tmp_path / "polls", "polls", [poll])
+    deliver(tmp_path / "staged", "staging", [staged(1)])
+    for command, sources, column in [
+        ("stream-volume", [f"{tmp_path}/lake"], "n_documents"),
+        ("stream-errors", [f"{tmp_path}/polls"], "errors_total"),
+        ("stream-forecast", [f"{tmp_path}/staged", seeded.path], "city_id"),
+    ]:
+        main([command, *sources, f"{tmp_path}/{command}", "--catch-up"])
+        assert values(read_report(spark, f"{tmp_path}/{command}", "table"), column) == [1]
+
+
 def test_an_unknown_query_lists_the_known_ones(spark, tmp_path):
     with pytest.raises(SystemExit, match="wind_rose"):
         main(["query", "nothing", str(tmp_path)])
