@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plan_of, values
-from vanehouse.operators import series
+from vanehouse.operators import joins, series
 from vanehouse.operators.joins import broadcast_limit, join_lookup
 
 
@@ -110,6 +110,17 @@ def test_salting_spreads_the_popular_key_and_leaves_the_others_whole(spark, sett
     assert list(tasks_per_key.values()).count(1) > 950
 
 
+def test_a_key_with_a_third_of_the_rows_gets_more_salts_on_more_tasks(spark, settings, monkeypatch):
+    monkeypatch.setattr(joins, "USUAL_SALTS", 4)
+    settings("spark.sql.shuffle.partitions", "96")
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(96_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    joined = joins.salted_join(rows, spark.range(96_000).toDF("key"), ["key"], ["id"])
+    loads = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(loads) == 96_000 and max(loads) < 3_500
+
+
 @pytest.mark.parametrize(("text", "size"), [("-1", -1), ("10MB", 10 << 20), ("64k", 65536)])
 def test_the_broadcast_limit_is_read_with_its_unit(spark, settings, text, size):
     settings("spark.sql.autoBroadcastJoinThreshold", text)

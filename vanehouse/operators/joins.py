@@ -1,6 +1,8 @@
 """A join for lookups whose keys are unevenly popular, such as cities."""
 
+import math
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vanehouse.session import shuffle_partitions
 
-MAX_SALTS = 128
+USUAL_SALTS = 128
 _LEAST_SHARE = 1e-3
 _LEAST_SIGHTINGS = 2
 
@@ -57,18 +59,24 @@ def salted_join(
     """Join ``rows`` to a ``lookup`` of any size, spreading each popular key over many tasks.
 
     The entries of popular keys are repeated once per salt, and their rows pick a salt from the
-    ``spread_by`` columns, which should vary within a key. A sample of ``rows`` tells which keys
-    are popular; it affects the balance of the work, never the result. ``how`` is inner, left,
-    left_semi or left_anti.
+    ``spread_by`` columns, which should vary within a key. A key gets enough salts for none to fill
+    over half a task. A sample of ``rows`` tells how popular keys are; it affects the balance of the
+    work, never the result. ``how`` is inner, left, left_semi or left_anti.
     """
     lookup, matches = _matching(lookup, on, null_safe)
     ours = [F.col(key) for key in on]
-    popular = _popular_keys(rows, ours)
-    salts = min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    usual = min(4 * n_tasks, USUAL_SALTS)
+    tiers = defaultdict(list)
+    for key_hash, share in _popular_keys(rows, ours).items():
+        tiers[max(usual, 2 ** math.ceil(math.log2(2 * share * n_tasks)))].append(key_hash)
 
     def salts_of(key: Sequence[Column]) -> Column:
-        is_popular = F.lit(True) if popular is None else F.xxhash64(*key).isin(popular)
-        return F.when(is_popular, salts).otherwise(1)
+        # A stream cannot be measured in advance, so all its keys are salted.
+        salts = F.lit(usual if rows.isStreaming else 1)
+        for n_salts, hashes in tiers.items():
+            salts = F.when(F.xxhash64(*key).isin(hashes), n_salts).otherwise(salts)
+        return salts
 
     comparable = [F.col(f"_lookup_{key}").try_cast(rows.schema[key].dataType) for key in on]
     lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts_of(comparable) - 1)))
@@ -85,16 +93,14 @@ def _matching(
     return lookup.withColumnsRenamed({key: f"_lookup_{key}" for key in on}), matches
 
 
-def _popular_keys(rows: DataFrame, key: Sequence[Column]) -> list[int] | None:
-    """The hashes of the keys that would fill half a task or more; a thousand at most.
-
-    A stream cannot be measured in advance, which ``None`` stands for.
-    """
+def _popular_keys(rows: DataFrame, key: Sequence[Column]) -> dict[int, float]:
+    """By hash, the shares of the keys that would fill half a task or more; a thousand at most."""
     if rows.isStreaming:
-        return None
+        return {}
     share = max(0.5 / shuffle_partitions(rows.sparkSession), _LEAST_SHARE)
     hashes = rows.select(F.xxhash64(*key).alias("key")).sample(0.01, seed=1)
     # The rollup adds the total of the sample, under a null key, which sorts first.
     tallies = hashes.rollup("key").agg(F.count("*").alias("n"))
     top = tallies.orderBy(F.desc("n"), "key").take(int(1 / share) + 1)
-    return [row.key for row in top[1:] if row.n >= max(share * top[0].n, _LEAST_SIGHTINGS)]
+    popular = (row for row in top[1:] if row.n >= max(share * top[0].n, _LEAST_SIGHTINGS))
+    return {row.key: row.n / top[0].n for row in popular}
