@@ -29,6 +29,7 @@ def plan(spark, folders, settings):
         ("fact_rows_by_city", 1),
         ("forecast_change_history", 1),
         ("new_facts", 1),
+        ("box_stats", 1),
     ],
 )
 def test_shuffles_are_few_and_python_stays_out(plan, name, shuffles):

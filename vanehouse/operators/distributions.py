@@ -22,6 +22,7 @@ FENCE_REACH = 1.5
 # A value this close to a limit is inside it, so that floating-point noise decides nothing.
 TOLERANCE = 1e-9
 
+_QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 _BINS = struct_of(bin_index=INT, bin_lo=DOUBLE, bin_hi=DOUBLE)
 
 
@@ -97,9 +98,8 @@ def histogram(counts: DataFrame, n_bins: int = 30) -> DataFrame:
 
 def quartiles(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The exact ``q1``, ``median_value`` and ``q3`` of each group, checkpointed."""
-    shares = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
     by_group = ranked_counts(counts, keys).groupBy(*keys)
-    return checkpointed(by_group.agg(*(quantile(p).alias(name) for name, p in shares.items())))
+    return checkpointed(by_group.agg(*(quantile(p).alias(name) for name, p in _QUARTILES.items())))
 
 
 def box_stats(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -107,11 +107,11 @@ def box_stats(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     A whisker ends at the most extreme value within its fence, but never inside the box.
     """
-    boxed = join_lookup(counts, quartiles(counts, keys), keys, ["value"], null_safe=True)
+    boxed = _with_quartiles(counts, keys)
     inside = F.when(_outlier_side().isNull(), F.col("value"))
     return boxed.groupBy(*keys).agg(
         F.sum("n_rows").alias("n_values"),
-        *(F.max(name).alias(name) for name in ("q1", "median_value", "q3")),
+        *(F.max(name).alias(name) for name in _QUARTILES),
         F.min(F.least(inside, "q1")).alias("whisker_lo"),
         F.max(F.greatest(inside, "q3")).alias("whisker_hi"),
         sum_or_zero(F.when(inside.isNull(), F.col("n_rows"))).alias("n_outliers"),
@@ -136,6 +136,21 @@ def approx_quartiles(values: DataFrame, keys: Sequence[str], accuracy: int = 1_0
     )
 
 
+def _with_quartiles(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add its group's ``quartiles`` to each count, by a second window over the same shuffle."""
+    series, n_rows, through = Series(counts, keys, ["value"]), F.col("n_rows"), F.col("through")
+    ranked = series.annotate(counts, through=running_sum(n_rows), group_rows=total(n_rows))
+    neighbours, interpolated = {}, {}
+    for name, share in _QUARTILES.items():
+        place = (F.col("group_rows") - 1) * share
+        for side, rank in (("below", F.floor(place)), ("above", F.ceil(place))):
+            holds_rank = rank.between(through - n_rows, through - 1)
+            neighbours[f"{name}_{side}"] = total(F.when(holds_rank, F.col("value")))
+        below, above = F.col(f"{name}_below"), F.col(f"{name}_above")
+        interpolated[name] = below + (above - below) * (place - F.floor(place))
+    return series.annotate(ranked, **neighbours).withColumns(interpolated)
+
+
 def _outlier_side() -> Column:
     reach = FENCE_REACH * (F.col("q3") - F.col("q1"))
     return F.when(F.col("value") < F.col("q1") - reach - TOLERANCE, "low").when(
