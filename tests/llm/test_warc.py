@@ -4,10 +4,12 @@ import gzip
 import random
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import with_clashing_columns
 from tests.support import values
+from vanehouse.llm import warc
 from vanehouse.llm.revisits import canonical_url, resolve_revisits
 from vanehouse.llm.warc import parse_warc, read_warc
 from vanehouse.operators import series
@@ -65,6 +67,46 @@ def test_damage_becomes_a_row_and_spares_later_records(spark):
     ]
 
 
+@pytest.mark.parametrize("batch_bytes", [1_000, 8 << 20])
+def test_files_too_large_for_a_row_stream_through_unchanged(
+    spark, tmp_path, settings, monkeypatch, batch_bytes
+):
+    monkeypatch.setattr(warc, "_BATCH_BYTES", batch_bytes)
+    settings("spark.sql.sources.binaryFile.maxLength", "5000")
+    settings("spark.sql.files.maxPartitionBytes", "5000")
+    chance, nested = random.Random(0), response("nested", "http://a.example", 0)
+    bodies = [chance.randbytes(n * 300) + nested * 20 + gzip.compress(nested) for n in range(30)]
+    records = [response(f"{n:02}", "http://a.example", 0, body=b) for n, b in enumerate(bodies)]
+    files = {
+        "plain.warc": b"".join(records),
+        "members.warc.gz": b"".join(map(gzip.compress, records)),
+        "stored.warc.gz": b"".join(gzip.compress(one, 0) for one in records) + bytes(9),
+        "whole.gz": gzip.compress(b"".join(records)),
+        "misnamed.warc": b"".join(gzip.compress(one, 0) for one in records),
+    }
+    for name, content in (files | {"small": records[0], "empty.warc.gz": b""}).items():
+        (tmp_path / name).write_bytes(content)
+    expected = [(f"{n:02}", body, None) for n, body in enumerate(bodies) for _ in files]
+    found = values(read_warc(spark, str(tmp_path)), "record_id", "payload", "error")
+    assert found == [expected[0], *expected]
+
+
+def test_a_damaged_gzip_member_costs_only_its_own_record(spark, tmp_path):
+    chance, names = random.Random(0), "abcdefgh"
+    members = {
+        name: gzip.compress(response(name, "http://a.example", 0, body=chance.randbytes(size)), 0)
+        for name, size in zip(names, [9, 400, 9, 4_000, 9, 9, 9, 400], strict=True)
+    }
+    members["b"] = members["b"][:300] + b"flipped" + members["b"][307:]
+    members["d"], members["h"] = members["d"][:300], members["h"][:300]
+    members["f"] = b"?" + members["f"][1:]
+    content = b"".join(members.values())
+    (tmp_path / "a.warc.gz").write_bytes(content)
+    expected = [*((None, name) for name in "aceg"), *[("damaged compression", None)] * 4]
+    for records in (parsed(spark, content), read_warc(spark, f"{tmp_path}/*.warc.gz")):
+        assert values(records, "error", "record_id") == expected
+
+
 def test_spellings_of_one_address_become_one_url(spark):
     expected = {
         "<HTTP://User@A.Example:80?b=2&utm_source=x&a=1#top>": "http://a.example/?a=1&b=2",

@@ -1,10 +1,13 @@
 """WARC files (ISO 28500) as a table of records."""
 
-import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -12,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from vanehouse.operators.rows import union_all
+
 # The columns that are WARC header fields, with the fields' names.
 _FIELDS = {
     "record_id": "warc-record-id",
@@ -32,15 +37,27 @@ _RECORDS = pa.schema(
 )
 _BATCH_BYTES = 8 << 20
 _ROW_BYTES = 1 << 10
-_GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_MAGIC, _GZIP_MEMBER = b"\x1f\x8b", b"\x1f\x8b\x08"
+# By file extension, the bytes with which a record starts.
+_RECORD_STARTS = {".warc": b"WARC/1.", ".gz": _GZIP_MEMBER}
 _BLANK_LINE = re.compile(rb"\n\r?\n")
 _STATUS_LINE = re.compile(rb"HTTP/[0-9.]+ +([0-9]{3})[^\n]*")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """``parse_warc`` of the files at ``path``. A task holds one split of them, still compressed."""
-    return parse_warc(spark.read.format("binaryFile").load(path))
+    """The records of the files at ``path``, as ``parse_warc`` gives them.
+
+    A file named ``*.warc`` or ``*.gz`` streams through its task, so it may have any size. One with
+    another name is read whole.
+    """
+    streamed = [
+        _as_records(_cut_files(spark, path, extension, start), partial(_parse_files, start))
+        for extension, start in _RECORD_STARTS.items()
+    ]
+    extension = F.regexp_extract("_metadata.file_name", r"\.[^.]*$", 0)
+    others = spark.read.format("binaryFile").load(path).where(~extension.isin(*_RECORD_STARTS))
+    return union_all([*streamed, parse_warc(others)])
 
 
 def parse_warc(archives: DataFrame, column: str = "content") -> DataFrame:
@@ -49,40 +66,139 @@ def parse_warc(archives: DataFrame, column: str = "content") -> DataFrame:
     ``fetched_at`` is in UTC. A record that holds an HTTP response has its ``status``, its
     ``headers`` in order with lower-case names, and its body, as sent, in ``payload``. Any other
     record's whole block is its payload. Null or empty data has no records. Damage gives a row with
-    an ``error``, and reading resumes at the next record that can be found.
+    an ``error``, and reading resumes at the next record or gzip member that can be found.
     """
+    return _as_records(archives.select(column), _parse_contents)
+
+
+def _cut_files(spark: SparkSession, path: str, extension: str, separator: bytes) -> DataFrame:
+    """Each ``part`` of a ``file`` between separators, in order and within one task.
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, n_bytes = [], 0
-        for content in (content for batch in batches for content in batch[0]):
-            for record in _records(content.as_py() or b""):
-                rows.append(record)
-                n_bytes += _ROW_BYTES + len(record.get("payload", b""))
-                if n_bytes >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, _RECORDS)
-                    rows, n_bytes = [], 0
-        yield pa.RecordBatch.from_pylist(rows, _RECORDS)
-
-    records = archives.select(column).mapInArrow(parse, from_arrow_schema(_RECORDS))
+    Hadoop's pass-through codec leaves the bytes as they are, and keeps the file from being split.
+    A split could fall into a payload that looks like records, and Hadoop's own gzip reader would
+    fail the whole job at the first damage.
+    """
+    as_stored = {
+        "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+        "io.compress.passthrough.extension": extension,
+        # The name of that setting in the shaded Hadoop client that comes with Spark.
+        "org.apache.hadoop.shaded.io.compress.passthrough.extension": extension,
+        "encoding": "ISO-8859-1",
+    }
+    reader = spark.read.options(**as_stored, pathGlobFilter=f"*{extension}")
+    parts = reader.text(path, lineSep=separator.decode("latin-1"))
+    return parts.selectExpr("xxhash64(_metadata.file_path) AS file", "binary(value) AS part")
+
+
+def _as_records(
+    rows: DataFrame, parse: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]]
+) -> DataFrame:
+    """The table of the records that ``parse`` finds in each partition of ``rows``."""
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, n_bytes = [], 0
+        for record in parse(batches):
+            found.append(record)
+            n_bytes += _ROW_BYTES + len(record.get("payload", b""))
+            if n_bytes >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(found, _RECORDS)
+                found, n_bytes = [], 0
+        yield pa.RecordBatch.from_pylist(found, _RECORDS)
+
+    records = rows.mapInArrow(in_batches, from_arrow_schema(_RECORDS))
     return records.withColumn("fetched_at", F.col("fetched_at").try_cast("timestamp_ntz"))
 
 
-def _records(data: bytes) -> Iterator[dict]:
-    stream = io.BytesIO(data)
-    if data.startswith(_GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream)
+def _parse_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for content in batch[0]:
+            yield from _records(iter([content.as_py() or b""]))
+
+
+def _parse_files(separator: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    rows = (zip(batch["file"].to_pylist(), batch["part"], strict=True) for batch in batches)
+    for _, of_file in groupby(chain.from_iterable(rows), itemgetter(0)):
+        yield from _records(_with_separators((part.as_py() for _, part in of_file), separator))
+
+
+def _with_separators(parts: Iterable[bytes], separator: bytes) -> Iterator[bytes]:
+    """Undo a split, but keep its cuts: no chunk is empty, and a separator only starts one."""
+    return filter(None, (separator + part if n else part for n, part in enumerate(parts)))
+
+
+def _records(chunks: Iterator[bytes]) -> Iterator[dict]:
+    """The records in the consecutive ``chunks`` of one archive."""
+    first = next(chunks, b"")
+    chunks = chain([first], chunks)
+    if first.startswith(_GZIP_MAGIC):
+        cut = (_with_separators(chunk.split(_GZIP_MEMBER), _GZIP_MEMBER) for chunk in chunks)
+        chunks = _inflate(chain.from_iterable(cut))
+    for is_damaged, stretch in groupby(chunks, lambda chunk: chunk is None):
+        if is_damaged:
+            yield {"error": "damaged compression"}
+        else:
+            yield from _plain_records(io.BufferedReader(_Joined(stretch)))
+
+
+def _inflate(chunks: Iterator[bytes]) -> Iterator[bytes | None]:
+    """The content of gzip members, and ``None`` for damage. Each member starts a new chunk.
+
+    Up to a batch of content is held back until its checksum is seen. If that fails, the further
+    chunks that the member took are tried as members of their own.
+    """
+    retries = deque()
+
+    def take() -> bytes:
+        return retries.popleft() if retries else next(chunks, b"")
+
+    while data := take():
+        inflater, taken = zlib.decompressobj(16 + zlib.MAX_WBITS), []
+        try:
+            content = inflater.decompress(data, _BATCH_BYTES)
+            while not inflater.eof:
+                if len(content) >= _BATCH_BYTES:
+                    yield content
+                    data, content, taken = inflater.unconsumed_tail, b"", []
+                elif data := take():
+                    taken.append(data)
+                else:
+                    raise EOFError
+                content += inflater.decompress(data, _BATCH_BYTES)
+        except (EOFError, zlib.error):
+            retries.extendleft(reversed(taken))
+            yield None
+        else:
+            yield content
+            if inflater.unused_data.strip(b"\0"):
+                yield None
+
+
+class _Joined(io.RawIOBase):
+    """Consecutive chunks as one stream."""
+
+    def __init__(self, chunks: Iterable[bytes]):
+        self._chunks, self._rest = filter(None, chunks), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        chunk = self._rest or memoryview(next(self._chunks, b""))
+        n_bytes = min(len(buffer), len(chunk))
+        buffer[:n_bytes], self._rest = chunk[:n_bytes], chunk[n_bytes:]
+        return n_bytes
+
+
+def _plain_records(stream: BinaryIO) -> Iterator[dict]:
     is_lost = False
-    try:
-        while line := stream.readline():
-            if line.startswith(b"WARC/"):
-                record = _record(stream)
-                is_lost = "error" in record
-                yield record
-            elif line.strip() and not is_lost:
-                is_lost = True
-                yield {"error": "data outside a record"}
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield {"error": "damaged compression"}
+    while line := stream.readline():
+        if line.startswith(b"WARC/"):
+            record = _record(stream)
+            is_lost = "error" in record
+            yield record
+        elif line.strip() and not is_lost:
+            is_lost = True
+            yield {"error": "data outside a record"}
 
 
 def _record(stream: BinaryIO) -> dict:
