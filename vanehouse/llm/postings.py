@@ -2,15 +2,18 @@
 
 A corpus has about as many shingles as words, and one Spark row for each would take several times
 the room of the text. Each block of texts therefore sends one row per bucket of hashes, with the
-postings packed into the bytes that their range needs.
+postings packed into the bytes that their range needs. Terabytes need more buckets than a block has
+postings, so there they travel in passes, as in a radix sort, and each row stays well filled.
 
 A census of all texts comes first. It sizes the buckets, and finds the *popular* keys, which could
 swamp one. Their postings are dealt out over all buckets instead.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +37,15 @@ from vanehouse.session import shuffle_partitions
 
 BLOCK_BYTES = 4 << 20
 TALLY = "struct<n_postings: long, frequent: array<struct<key: long, n: long>>>"
+_PACKED = "struct<base: long, width: long, data: binary>"
 
 MIN_POPULARITY = 1_000
 MAX_POPULAR_KEYS = 1 << 19
 _FREQUENT_IN_BLOCK = 4
 _MIN_BUCKETS = 1 << 10
 _POSTINGS_PER_BUCKET = 1 << 20
+# In one pass, a block's postings are dealt into at most this many rows.
+MAX_FAN_OUT = 1 << 13
 # The top bits of a hash choose its bucket, and these tell it from the others there.
 _KEY_BITS = np.uint64((1 << 48) - 1)
 _SIEVE_SIZE = 1 << 22
@@ -74,8 +80,13 @@ class Census:
         """Sum up a stored column ``tally``, skipping nulls."""
         n_postings = tallies.agg(F.sum("tally.n_postings")).first()[0] or 0
         sums = tallies.select(F.inline("tally.frequent")).groupBy("key").agg(F.sum("n").alias("n"))
-        most_first = sums.where(F.col("n") >= MIN_POPULARITY).orderBy(F.desc("n"), "key")
-        popular = most_first.limit(MAX_POPULAR_KEYS).toArrow().sort_by("key")
+        level = F.floor(4 * F.log2("n")).alias("level")
+        candidates = sums.where(F.col("n") >= MIN_POPULARITY).select("key", "n", level)
+        # A histogram tells where to cut. A top-k this long would send every key to one task.
+        levels = sorted(candidates.groupBy("level").count().collect(), reverse=True)
+        n_fitting = np.searchsorted(np.cumsum([n for _, n in levels]), MAX_POPULAR_KEYS, "right")
+        fits = F.col("level").isin([row.level for row in levels[:n_fitting]])
+        popular = candidates.where(fits).toArrow().sort_by("key")
         n_buckets = max(_MIN_BUCKETS, n_postings // _POSTINGS_PER_BUCKET)
         return cls(n_buckets, popular["key"].to_numpy(), popular["n"].to_numpy())
 
@@ -107,8 +118,7 @@ def by_key(
     """
     names = ["key", *fields]
 
-    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_buckets = census.n_buckets
+    def scatter(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, BLOCK_BYTES):
             hashes, postings = post(block)
             if not len(hashes):
@@ -117,12 +127,19 @@ def by_key(
             popular = np.flatnonzero(census.popularity(postings["key"]))
             for name in fields:
                 hashes[popular] = mix(hashes[popular] + postings[name][popular].view(np.uint64))
-            buckets = (hashes >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)
-            order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
-            order = order[~_is_copy(hashes, popular)[order]]
-            offsets = run_offsets(buckets[order])
-            packed = {name: _pack(postings[name][order], offsets) for name in names}
-            yield pa.record_batch({"bucket": buckets[order[offsets[:-1]]].view(np.int64), **packed})
+            is_new = ~_is_copy(hashes, popular)
+            scaled = (hashes[is_new] >> np.uint64(32)) * np.uint64(census.n_buckets)
+            buckets = (scaled >> np.uint64(32)).view(np.int64)
+            yield _parcels({name: postings[name][is_new] for name in names}, buckets, span)
+
+    def relay(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = _counts(batch["key"])
+            for start, end in pairwise(run_offsets(counts.cumsum() // _POSTINGS_PER_BUCKET)):
+                part = batch[start:end]
+                firsts = np.repeat(part["bucket"].to_numpy(), counts[start:end])
+                postings = {name: _unpack(part[name]) for name in names}
+                yield _parcels(postings, firsts + _unpack(part["further"]), span)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in groups(batches, "bucket"):
@@ -136,13 +153,48 @@ def by_key(
                 if len(order):
                     yield meet({name: values[order] for name, values in postings.items()})
 
-    packing = ", ".join(f"{name} struct<base: long, width: long, data: binary>" for name in names)
-    n_tasks = shuffle_partitions(texts.sparkSession)
+    rows, step = texts, scatter
+    for span in pass_spans(census.n_buckets):
+        packed = [*names, "further"] if span > 1 else names
+        columns = ", ".join(["bucket long", *(f"{name} {_PACKED}" for name in packed)])
+        rows = _deliver(rows.mapInArrow(partial(step, span), columns), census.n_buckets, span)
+        step = relay
+    return rows.mapInArrow(gather, schema)
+
+
+def pass_spans(n_buckets: int) -> list[int]:
+    """For each pass, how many neighbouring buckets travel together. In the last it is one."""
+    n_passes = next(n for n in count(1) if MAX_FAN_OUT**n >= n_buckets)
+    fan_out = math.ceil(n_buckets ** (1 / n_passes))
+    return [fan_out**n for n in reversed(range(n_passes))]
+
+
+def _parcels(postings: Postings, buckets: np.ndarray, span: int) -> pa.RecordBatch:
+    """One row per ``span`` buckets: the first ``bucket``, and how much ``further`` postings go."""
+    routes = buckets // span
+    if span > 1:
+        postings = postings | {"further": buckets % span}
+    ranks = routes - routes.min()
+    order = np.argsort(ranks.astype(np.min_scalar_type(ranks.max())), kind="stable")
+    offsets = run_offsets(routes[order])
+    packed = {name: _pack(values[order], offsets) for name, values in postings.items()}
+    return pa.record_batch({"bucket": routes[order[offsets[:-1]]] * span, **packed})
+
+
+def _deliver(parcels: DataFrame, n_buckets: int, span: int) -> DataFrame:
+    """Shuffle and sort ``parcels``. A span gets its share of the tasks, and a single bucket one.
+
+    The sender's number picks among them, so a task that is run again sends each posting the same
+    way, in whatever order it reads them.
+    """
+    n_tasks = shuffle_partitions(parcels.sparkSession)
+    share = math.ceil(n_tasks * span / n_buckets) if span > 1 else 1
+    task = (F.expr(f"bucket div {span}") * share + F.col("sender") % share) % n_tasks
     return (
-        texts.mapInArrow(scatter, f"bucket long, {packing}")
-        .repartitionById(n_tasks, (F.col("bucket") % n_tasks).cast("int"))
+        parcels.withColumn("sender", F.spark_partition_id() if share > 1 else F.lit(0))
+        .repartitionById(n_tasks, task.cast("int"))
+        .drop("sender")
         .sortWithinPartitions("bucket")
-        .mapInArrow(gather, schema)
     )
 
 
@@ -173,10 +225,12 @@ def _pack(values: np.ndarray, offsets: np.ndarray) -> pa.StructArray:
     return struct_array(base=base * each, width=width * each, data=lists)
 
 
+def _counts(packed: pa.StructArray) -> np.ndarray:
+    return np.diff(to_bytes(packed.field("data"))[1]) // packed.field("width").to_numpy()
+
+
 def _unpack(packed: pa.StructArray) -> np.ndarray:
-    data, offsets = to_bytes(packed.field("data"))
-    row_widths = packed.field("width").to_numpy()
-    counts = np.diff(offsets) // row_widths
-    widths = np.repeat(row_widths, counts)
+    data, counts = to_bytes(packed.field("data"))[0], _counts(packed)
+    widths = np.repeat(packed.field("width").to_numpy(), counts)
     distances = numbers_at_bytes(data)[offsets_of(widths)[:-1]] & LOW_BYTES[widths]
     return distances.view(np.int64) + np.repeat(packed.field("base").to_numpy(), counts)
