@@ -75,6 +75,12 @@ def test_the_sample_is_bounded_and_independent_of_the_layout(spark):
     assert sample.select(F.spark_partition_id()).distinct().count() == 3
 
 
+def test_of_many_labels_exactly_those_with_the_least_lots_are_sampled(spark):
+    documents = spark.range(50_000).selectExpr("id AS doc_id", "string(id) AS text", "1 AS label")
+    expected = values(documents.orderBy(F.xxhash64("doc_id")).limit(300), "text")
+    assert values(labelled_texts(documents, documents, 300, 100), "text") == expected
+
+
 def test_features_and_statistics_of_a_text_do_not_depend_on_its_neighbours():
     texts = pa.array([*ODD_TEXTS, "Two words. Two words!\n#1"])
     slots, weights, offsets = features(texts)

@@ -11,6 +11,7 @@ from vanehouse.llm.columns import or_empty
 from vanehouse.session import checkpointed, written
 
 _SLICE_ENTRIES = 1 << 15
+_SPARE_LOTS = 100
 
 
 def fold(n_folds: int) -> Column:
@@ -29,7 +30,10 @@ def labelled_texts(
     """
     lot = F.xxhash64("doc_id")
     means = labels.select("doc_id", "label").dropna().groupBy("doc_id").avg("label")
-    chosen = written(means.toDF("doc_id", "label").orderBy(lot).limit(max_examples))
+    # Lots are uniform, so a cut at twice the wanted share spares the final task all other labels.
+    share = min(2 * (max_examples + _SPARE_LOTS) / max(means.count(), 1), 1)
+    likely = means.toDF("doc_id", "label").where(lot / 2.0**64 + 0.5 <= share)
+    chosen = written(likely.orderBy(lot).limit(max_examples))
     n_shards = max(1, -(-chosen.count() // shard_size))
     examples = documents.select("doc_id", or_empty("text").alias("text"))
     examples = examples.join(F.broadcast(chosen), "doc_id")
