@@ -71,6 +71,12 @@ def test_batches_add_only_what_is_new_and_levels_are_compacted(spark, tmp_path):
         LineIndex(spark, path, LineRule(min_documents=2))
 
 
+def test_an_index_has_no_more_buckets_than_the_session_allows(spark, settings):
+    settings("spark.sql.sources.bucketing.maxBuckets", "3")
+    stripped = deduplicate_lines(corpus(spark, [FOOTER] * 3), n_batches=1)
+    assert values(stripped, "n_dropped") == [0, 1, 1]
+
+
 def test_a_run_is_joined_without_being_shuffled(spark, tmp_path):
     index = LineIndex(spark, str(tmp_path))
     sightings = line_sightings(corpus(spark, [FOOTER]))

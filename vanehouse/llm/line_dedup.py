@@ -70,7 +70,8 @@ class LineIndex:
         self.spark, self.path, self.rule, self.runs_per_level = spark, path, rule, runs_per_level
         self._manifests = ControlFiles(spark, f"{path}/_manifests")
         self._version = next(n for n in count() if not self._manifests.exists(f"{n + 1}.json"))
-        self.n_buckets = n_buckets or shuffle_partitions(spark)
+        most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        self.n_buckets = n_buckets or min(shuffle_partitions(spark), most_buckets)
         self.levels: dict[str, int] = {}
         if self._version:
             manifest = json.loads(self._manifests.read(f"{self._version}.json"))
