@@ -4,6 +4,8 @@ Many short lists are held as one flat array and its *offsets*: list ``i`` is
 ``values[offsets[i]:offsets[i + 1]]``.
 """
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -125,20 +127,37 @@ def blocks[Rows: (pa.Array, pa.RecordBatch)](
         cuts = run_offsets(starts // block_bytes).tolist()
         for start, end in pairwise(cuts):
             yield batch.slice(start, end - start)
+    release_memory()
 
 
 def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """Join batches that are sorted by the numeric ``key`` so that none ends within a key's rows."""
-    waiting = []
-    for batch in batches:
+    """Recut batches that are sorted by the numeric ``key`` so that none ends within a key's rows.
+
+    Only the rows of the keys at the batches' ends are copied.
+    """
+    waiting, last_key = [], None
+    for batch in filter(len, batches):
         keys = batch[key].to_numpy()
-        if len(keys) and (cut := int(np.searchsorted(keys, keys[-1]))):
-            yield pa.concat_batches([*waiting, batch.slice(0, cut)])
-            waiting = [batch.slice(cut)]
-        elif len(keys) and waiting and waiting[0][key][0].as_py() != keys[0]:
-            yield pa.concat_batches(waiting)
-            waiting = [batch]
-        elif len(keys):
+        head = int(np.searchsorted(keys, last_key, "right")) if waiting else 0
+        tail, last_key = int(np.searchsorted(keys, keys[-1])), keys[-1]
+        if head == len(keys):
             waiting.append(batch)
+            continue
+        if waiting:
+            yield pa.concat_batches([*waiting, batch[:head]])
+        waiting = [pa.concat_batches([batch[tail:]])]
+        if head < tail:
+            yield batch[head:tail]
     if waiting:
         yield pa.concat_batches(waiting)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system once a task has read its input.
+
+    Spark reuses Python workers, whose allocators would keep their peak for the rest of the job.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

@@ -30,6 +30,9 @@ from vanehouse.llm.columns import with_fields
 from vanehouse.llm.normalizer import SPACE, SPACE_MARK, Normalized
 from vanehouse.llm.piece_model import PieceModel
 
+# Aligning and segmenting a block takes about fifty times its size.
+_BLOCK_BYTES = 1 << 20
+
 
 def encode(documents: DataFrame, model: PieceModel) -> DataFrame:
     """Add the ``ids`` of each whole text, and their ``boundaries``, which are one more.
@@ -72,7 +75,7 @@ def _with_pieces(documents: DataFrame, model: PieceModel, and_back: bool) -> Dat
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         segmenter = SentencePieceProcessor(model_proto=model.segmenter_proto())
         decoder = SentencePieceProcessor(model_proto=model.proto)
-        for texts in blocks(batches, 4 << 20):
+        for texts in blocks(batches, _BLOCK_BYTES):
             normalized = model.normalizer(texts)
             ids, starts = _segment(normalized, model, segmenter)
             offsets = np.searchsorted(starts, normalized.offsets)
