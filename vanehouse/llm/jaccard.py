@@ -39,12 +39,12 @@ from vanehouse.llm.trie import TokenSet, trie_join
 from vanehouse.llm.words import Words
 from vanehouse.operators.components import connected_components
 from vanehouse.operators.joins import salted_join
-from vanehouse.session import written
+from vanehouse.session import shuffle_partitions, written
 
 # The tokens on one side of a tile: at most, and at least if the cluster has that many.
 TILE_TOKENS, _MIN_TILE_TOKENS = 1 << 17, 1 << 13
-# Tiles grow towards their full size once a side would have more slices than this.
-_ENOUGH_SLICES = 4_096
+# Between those sizes, a cluster's smaller side gets this many slices, and its larger one at most.
+_LEAST_SLICES, _ENOUGH_SLICES = 4, 4_096
 # What a set counts for in a tile beyond its tokens, which bounds the number of sets too.
 _SET_OVERHEAD = 128
 _SET = ("set_high", "set_low")
@@ -216,14 +216,7 @@ class JaccardJoin:
 
         Without ``all_links``, a tile reports only as many links as connect the same sets.
         """
-        load = F.col("load")
-        stored, probes = (F.sum(F.when(F.col(side), load)) for side in ("stored", "probes"))
-        # A small side is cheap to repeat, so the other is cut as finely and spread over more tasks.
-        smaller, larger = F.least(stored, probes), F.greatest(stored, probes)
-        edge = F.greatest(smaller, larger / _ENOUGH_SLICES, F.lit(_MIN_TILE_TOKENS))
-        edge = F.least(edge, F.lit(TILE_TOKENS))
-        shape = F.ceil(stored / edge).alias("height"), F.ceil(probes / edge).alias("width")
-        grids = seats.groupBy("pivot").agg(*shape).dropna()
+        grids = seats.groupBy("pivot").agg(*_grid_shape()).where("height > 0 AND width > 0")
         height, width = F.col("height"), F.col("width")
         row, column = (F.pmod(F.xxhash64("holder"), n) for n in (height, width))
         whole_row = F.sequence(row * width, row * width + width - 1)
@@ -236,16 +229,18 @@ class JaccardJoin:
             salted_join(seats, grids, ["pivot"], ["holder"])
             .withColumn("cell", F.explode(cells))
             .select(
-                F.xxhash64("pivot", "cell").alias("tile"),
+                (F.shiftright(F.xxhash64("pivot"), 1) + F.col("cell")).alias("tile"),
                 "holder",
                 (F.col("stored") & (F.expr("cell div width") == row)).alias("stored"),
                 (F.col("probes") & (F.col("cell") % width == column)).alias("probes"),
             )
         )
         join_tiles = partial(_join_tiles, self.percent, all_links)
+        # A cluster's tiles have consecutive numbers, so they are dealt to the tasks in turn.
+        n_tasks = shuffle_partitions(seats.sparkSession)
         return (
             tiles.join(self._sets.select("holder", "size", "tokens", "weights"), "holder")
-            .repartition("tile")
+            .repartitionById(n_tasks, F.pmod("tile", F.lit(n_tasks)).cast("int"))
             .sortWithinPartitions("tile", "holder")
             .mapInArrow(join_tiles, "node long, neighbour long, n_common long")
         )
@@ -272,6 +267,19 @@ def _seats(members: DataFrame, stored: Column | bool, probes: Column | bool) ->
     return members.select("pivot", "holder", "load", *roles)
 
 
+def _grid_shape() -> list[Column]:
+    """Aggregates over a cluster's seats: how many slices its stored sets and its probes get.
+
+    A tile's work grows with the product of its sides, so both are cut to the same size.
+    """
+    sides = {"height": F.col("stored"), "width": F.col("probes")}
+    loads = {name: F.sum(F.when(side, F.col("load"))) for name, side in sides.items()}
+    smaller, larger = F.least(*loads.values()), F.greatest(*loads.values())
+    edge = F.greatest(smaller / _LEAST_SLICES, larger / _ENOUGH_SLICES, F.lit(_MIN_TILE_TOKENS))
+    edge = F.least(edge, F.lit(TILE_TOKENS))
+    return [F.least(F.ceil(loads[n] / edge), F.count_if(sides[n])).alias(n) for n in sides]
+
+
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     return distinct_per_list(*Words(texts).shingles(shingle_words, whole_if_shorter=True))[:2]
 
