@@ -89,6 +89,25 @@ def test_verbatim_and_edited_passages_are_cut_from_all_but_their_first_document(
     assert by_id(remove_repeated_passages(corpus(spark, texts).coalesce(1))) == rows
 
 
+def changed(words, places, mark="changed"):
+    """A copy whose words at ``places`` are corrupted; the edits are made up for the test."""
+    return [f"{mark}{i}" if i in places else word for i, word in enumerate(words)]
+
+
+def test_passages_are_cut_whole_up_to_one_edit_in_five_words(spark):
+    prose, texts = Prose(), []
+    cases = [(n, range(4, n - 4, step)) for n in (40, 60, 200) for step in (5, 6, 7)]
+    cases += [(40, ()), (40, range(4, 12)), (40, range(28, 36)), (60, range(24, 36))]
+    for n_words, places in cases:
+        words = prose.words(n_words)
+        texts += [" ".join(words), " ".join([*prose.words(9), *changed(words, places), "end"])]
+    rows = by_id(remove_repeated_passages(corpus(spark, texts)))
+    for i, (n_words, places) in enumerate(cases):
+        found = [tuple(passage) for passage in rows[2 * i + 1].passages]
+        assert found == [(2 * i, 9, 9 + n_words, 0, n_words, len(places))]
+        assert rows[2 * i].passages == []
+
+
 def test_no_fifty_word_repeat_is_missed_and_no_passage_is_false(spark, corpora):
     documents = queries.read_table(spark, corpora["sf0.01"], "documents")
     words = {doc_id: words_of(row.text) for doc_id, row in sorted(by_id(documents).items())}

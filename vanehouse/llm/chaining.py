@@ -3,14 +3,16 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from itertools import accumulate, islice
 from typing import NamedTuple
 
 # What a chain pays for each word that it skips in either text; a matched word earns 1.
 GAP_COST = 0.1
 MAX_GAP_EDITS = 16
 EXTENSION_WORDS = 64
-_EDITS_WITHOUT_GAIN = 6
+
+# A place in a text, the place in its source, and the edits up to there.
+_Edge = tuple[int, int, int]
 
 
 class Match(NamedTuple):
@@ -91,28 +93,29 @@ def chains(matches: Sequence[Match]) -> list[list[Match]]:
 
 
 def align(
-    text: list[int], source: list[int], chain: Sequence[Match], words_per_edit: int
+    text: list[int], source: list[int], chain: Sequence[Match], words_per_edit: int, seed_words: int
 ) -> list[Alignment]:
     """Check a chain's matches against the words, align its gaps, and extend its ends.
 
-    The chain is cut at any gap that needs too many edits, so that each alignment has at most one
-    edit in ``words_per_edit`` words and every true match ends up in one.
+    Gives the longest stretches that begin and end with ``seed_words`` equal words and have at most
+    one edit in ``words_per_edit`` words, however unevenly the edits lie. They may overlap.
     """
-    cores = []
+    pieces = []
     for start, source_start, length in chain:
         core = Alignment(start, start + length, source_start, source_start + length, 0)
         words = text[start : core.end]
         if len(words) < length or words != source[source_start : core.source_end]:
             continue
-        if cores:
-            last = cores[-1]
-            allowed = min((core.end - last.start) // words_per_edit - last.n_edits, MAX_GAP_EDITS)
+        if pieces:
+            last = pieces[-1][-1]
             gap = text[last.end : start], source[last.source_end : source_start]
+            allowed = MAX_GAP_EDITS + len(gap[0]) // words_per_edit
             if (n_edits := edit_distance(*gap, allowed)) is not None:
-                ends = {"end": core.end, "source_end": core.source_end}
-                core = cores.pop()._replace(**ends, n_edits=last.n_edits + n_edits)
-        cores.append(core)
-    return [_extended(text, source, core, words_per_edit) for core in cores]
+                pieces[-1].append(core._replace(n_edits=last.n_edits + n_edits))
+                continue
+        pieces.append([core])
+    edges = (_edges(text, source, cores, seed_words) for cores in pieces)
+    return [found for starts, ends in edges for found in _stretches(starts, ends, words_per_edit)]
 
 
 def edit_distance(ours: list[int], theirs: list[int], at_most: int) -> int | None:
@@ -123,33 +126,55 @@ def edit_distance(ours: list[int], theirs: list[int], at_most: int) -> int | Non
     return None
 
 
-def _extended(text: list[int], source: list[int], core: Alignment, penalty: int) -> Alignment:
+def _edges(
+    text: list[int], source: list[int], cores: list[Alignment], seed_words: int
+) -> tuple[list[_Edge], list[_Edge]]:
+    """Where a stretch may start and end. The ``cores`` count their edits from the first one."""
+
     def before(words: list[int], at: int) -> list[int]:
-        return words[max(at - EXTENSION_WORDS, 0) : at][::-1]
+        return words[max(at - EXTENSION_WORDS, 0) : at + seed_words][::-1]
 
     def after(words: list[int], at: int) -> list[int]:
-        return words[at : at + EXTENSION_WORDS]
-
-    back = _extension(before(text, core.start), before(source, core.source_start), penalty)
-    on = _extension(after(text, core.end), after(source, core.source_end), penalty)
-    return Alignment(
-        core.start - back[0],
-        core.end + on[0],
-        core.source_start - back[1],
-        core.source_end + on[1],
-        core.n_edits + back[2] + on[2],
-    )
-
-
-def _extension(ours: list[int], theirs: list[int], penalty: int) -> tuple[int, int, int]:
-    """The lengths of the two prefixes that gain most at ``penalty`` an edit, and their edits."""
-    best, best_gain = (0, 0, 0), 0
-    for n_edits, front in enumerate(_wavefronts(ours, theirs)):
-        reached, diagonal = max((reached, diagonal) for diagonal, reached in front.items())
-        if reached - penalty * n_edits > best_gain:
-            best, best_gain = (reached, reached + diagonal, n_edits), reached - penalty * n_edits
-        if reached == len(ours) or n_edits - best[2] == _EDITS_WITHOUT_GAIN:
-            return best
+        return words[at - seed_words : at + EXTENSION_WORDS]
+
+    first, last = cores[0], cores[-1]
+    back = _extensions(before(text, first.start), before(source, first.source_start), seed_words)
+    on = _extensions(after(text, last.end), after(source, last.source_end), seed_words)
+    starts = [(core.start, core.source_start, core.n_edits) for core in cores]
+    starts += [(first.start - a, first.source_start - b, -n) for a, b, n in back]
+    ends = [(core.end, core.source_end, core.n_edits) for core in cores]
+    ends += [(last.end + a, last.source_end + b, last.n_edits + n) for a, b, n in on]
+    return sorted(starts), ends
+
+
+def _extensions(ours: list[int], theirs: list[int], seed_words: int) -> Iterator[_Edge]:
+    """The ends of further shared seeds, counted from the end of the one that both begin with."""
+
+    def seeds(words: list[int]) -> list[tuple[int, ...]]:
+        return list(zip(*(words[step:] for step in range(seed_words)), strict=False))
+
+    our_seeds, their_seeds = seeds(ours), seeds(theirs)
+    known, furthest = set(their_seeds), 0
+    last = max(at for at, seed in enumerate(our_seeds) if seed in known)
+    for n_edits, front in enumerate(_wavefronts(ours[seed_words:], theirs[seed_words:])):
+        for diagonal, at in front.items():
+            if at > furthest and our_seeds[at] == their_seeds[at + diagonal]:
+                furthest = at
+                yield at, at + diagonal, n_edits
+        if furthest == last or n_edits == MAX_GAP_EDITS:
+            return
+
+
+def _stretches(starts: list[_Edge], ends: list[_Edge], words_per_edit: int) -> Iterator[Alignment]:
+    """From each start to the last end that the rate of edits allows, if that reaches further."""
+    debts = (words_per_edit * n_edits - end for end, _, n_edits in reversed(ends))
+    least_debts, reached = list(accumulate(debts, min))[::-1], 0
+    for start, source_start, n_before in starts:
+        n_ends = bisect_right(least_debts, words_per_edit * n_before - start)
+        end, source_end, n_edits = ends[n_ends - 1]
+        if n_ends and end > max(start, reached):
+            reached = end
+            yield Alignment(start, end, source_start, source_end, n_edits - n_before)
 
 
 def _wavefronts(ours: list[int], theirs: list[int]) -> Iterator[dict[int, int]]:

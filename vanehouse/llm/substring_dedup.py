@@ -1,7 +1,8 @@
 """Removal of passages, verbatim or lightly edited, that an earlier document already has.
 
-1. *Seeds* are hashed runs of words, thinned by winnowing (Schleimer et al., 2003). Long seeds
-   guarantee that verbatim passages are found; short ones survive between edits.
+1. *Seeds* are hashed runs of words. Long ones, thinned by winnowing (Schleimer et al., 2003), lead
+   to the first holder of a verbatim passage. A short one starts at every word, and some of them
+   survive between the edits of any passage.
 2. Each occurrence of a seed is joined to the seed's first occurrence in the corpus. A passage in a
    million documents thus costs a million matches, not a million squared.
 3. A document's matches with one source are chained in order, with gap costs.
@@ -51,15 +52,15 @@ _OUTCOME = pa.struct(
 class PassageRule:
     """A passage has ``min_words`` or more, and at most one edit in ``words_per_edit`` words.
 
-    One seed of each length is taken from every ``seed_window`` consecutive places. Wherever
-    ``min_words + seed_window - 1`` words (50 by default) repeat an earlier document verbatim, a
-    passage is therefore certain to be found. Shorter and edited passages are found if two short
-    seeds of ``seed_words`` survive in them.
+    It begins and ends with ``seed_words`` unchanged words, so that unrelated words cannot pad a
+    shorter repeat. Every run of that many words is a seed; with fewer than ``words_per_edit``, even
+    regular edits leave seeds between them. Of the long seeds of ``min_words``, one is taken from
+    every ``seed_window`` consecutive places.
     """
 
     min_words: int = 40
     words_per_edit: int = 5
-    seed_words: int = 6
+    seed_words: int = 4
     seed_window: int = 11
 
 
@@ -134,7 +135,7 @@ def _seeds(rule: PassageRule, block: pa.RecordBatch) -> tuple[np.ndarray, Postin
     words, found = Words(block["text"]), []
     for is_long, size in enumerate((rule.seed_words, rule.min_words)):
         hashes, offsets = words.shingles(size)
-        places = winnow(hashes, offsets, rule.seed_window)
+        places = winnow(hashes, offsets, rule.seed_window) if is_long else np.arange(len(hashes))
         texts = np.searchsorted(offsets, places, "right") - 1
         # Winnowed hashes are small, and would crowd the first buckets.
         keys = hashes[places] * np.uint64(0xD1342543DE82EF96) | np.uint64(is_long)
@@ -182,17 +183,15 @@ def _seed_matches(texts: DataFrame, rule: PassageRule) -> DataFrame:
 
 
 def _chain(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The chains of two short seeds or more, each with the excerpt that its alignment needs."""
-    enough = min(2 * rule.seed_words, rule.min_words)
+    """All chains, also lone seeds, each with the excerpt that its alignment needs."""
     for batch in groups(batches, "doc_id"):
         merged = _merge_overlapping(*(column.to_numpy() for column in batch.columns))
         pairs = run_offsets(merged[:, 0], merged[:, 1])
         rows = []
-        for pair in np.flatnonzero(reduce_lists(np.add, merged[:, -1], pairs) >= enough):
+        for pair in range(len(pairs) - 1):
             entries = merged[pairs[pair] : pairs[pair + 1]].tolist()
             for chain in chains([Match(*entry[2:]) for entry in entries]):
-                if sum(match.length for match in chain) >= enough:
-                    rows.append((*entries[0][:2], *_excerpt_span(chain), chain))
+                rows.append((*entries[0][:2], *_excerpt_span(chain), chain))
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_CHAINS)))
 
 
@@ -264,7 +263,8 @@ def _passages(
         source, skipped = np.frombuffer(chain["words"], np.uint32).tolist(), chain["excerpt_start"]
         listed = (Match(**match) for match in chain["matches"])
         matches = [match._replace(source_start=match.source_start - skipped) for match in listed]
-        for start, end, *source_span, n_edits in align(text, source, matches, rule.words_per_edit):
+        aligned = align(text, source, matches, rule.words_per_edit, rule.seed_words)
+        for start, end, *source_span, n_edits in aligned:
             if end - start >= rule.min_words and not is_removed[start:end].all():
                 is_removed[start:end] = True
                 in_source = (edge + skipped for edge in source_span)
