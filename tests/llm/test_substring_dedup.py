@@ -15,9 +15,10 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
-from vanehouse.llm import postings, queries
+from vanehouse.llm import postings, queries, substring_dedup
 from vanehouse.llm.chaining import GAP_COST, Match, chains, edit_distance
 from vanehouse.llm.substring_dedup import remove_repeated_passages, winnow
+from vanehouse.llm.surroundings import Surroundings
 
 untimed = settings(deadline=None, database=None)
 PLACE = st.integers(0, 150)
@@ -89,9 +90,9 @@ def test_verbatim_and_edited_passages_are_cut_from_all_but_their_first_document(
     assert by_id(remove_repeated_passages(corpus(spark, texts).coalesce(1))) == rows
 
 
-def changed(words, places, mark="changed"):
+def changed(words, places):
     """A copy whose words at ``places`` are corrupted; the edits are made up for the test."""
-    return [f"{mark}{i}" if i in places else word for i, word in enumerate(words)]
+    return [f"changed{i}" if i in places else word for i, word in enumerate(words)]
 
 
 def test_passages_are_cut_whole_up_to_one_edit_in_five_words(spark):
@@ -108,6 +109,49 @@ def test_passages_are_cut_whole_up_to_one_edit_in_five_words(spark):
         assert rows[2 * i].passages == []
 
 
+@pytest.mark.parametrize("tiled", [False, True])
+def test_a_passage_is_found_though_earlier_documents_hold_its_phrases(spark, monkeypatch, tiled):
+    if tiled:
+        monkeypatch.setattr(postings, "MIN_POPULARITY", 10)
+        monkeypatch.setattr(substring_dedup, "TILE_HOLDERS", 10)
+    prose, texts, expected = Prose(), [], {}
+    # How many documents hold each 6-word phrase: few, a crowd, and a crowd for a part only.
+    for holders in ([1] * 55, [12] * 55, [12] * 30 + [1] * 25, [0] * 4 + [12] * 51):
+        words, places = prose.words(60), range(4, 56, 7)
+        for at, n in enumerate(holders):
+            texts += [" ".join([*words[at : at + 6], *prose.words(40)]) for _ in range(n)]
+        texts += [" ".join(words), " ".join([*prose.words(9), *changed(words, places), "end"])]
+        expected[len(texts) - 1] = [(len(texts) - 2, 9, 69, 0, 60, len(places))]
+    rows = by_id(remove_repeated_passages(corpus(spark, texts).coalesce(1)))
+    found = {i: list(map(tuple, row.passages)) for i, row in rows.items() if row.passages}
+    assert found == expected
+
+
+def test_a_crowd_gives_the_same_verdicts_as_aligning_every_pair():
+    def ends(ours, theirs):
+        places = [(a, b) for a in range(45) for b in range(45) if all(ours[a : a + 4])]
+        shared = ((a, b) for a, b in places if ours[a : a + 4] == theirs[b : b + 4])
+        return [(a, levenshtein(ours[: a + 4], theirs[: b + 4])) for a, b in shared]
+
+    def share(ours, theirs):
+        left, right = ends(ours[47::-1], theirs[47::-1]), ends(ours[44:], theirs[44:])
+        return any(a + b + 4 >= max(40, 5 * (m + n)) for a, m in left for b, n in right)
+
+    def side(words):
+        edited = prose.edited(words, prose.random.randrange(16))[: prose.random.randrange(5, 50)]
+        return ([int(word[1:]) % 0xFFFF + 1 for word in edited] + [0] * 44)[:44]
+
+    prose = Prose()
+    left, right = ([prose.words(50) for _ in range(3)] for _ in range(2))
+    rows = [[*side(left[i % 3])[::-1], 1, 2, 3, 4, *side(right[i // 3 % 3])] for i in range(60)]
+    seeds, ids = np.arange(60) // 20, np.arange(60)
+    sources = Surroundings(seeds, ids, np.array(rows, np.uint16), 40, 5, 4).sources()
+    for i, source in enumerate(sources):
+        earlier = rows[i // 20 * 20 : i] if source < 0 else [rows[source]]
+        assert source < i and any(share(rows[i], row) for row in earlier) == (source >= 0)
+    assert 10 < (sources >= 0).sum() < 50
+
+
 def test_no_fifty_word_repeat_is_missed_and_no_passage_is_false(spark, corpora):
     documents = queries.read_table(spark, corpora["sf0.01"], "documents")
     words = {doc_id: words_of(row.text) for doc_id, row in sorted(by_id(documents).items())}

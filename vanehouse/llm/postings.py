@@ -47,7 +47,7 @@ _POSTINGS_PER_BUCKET = 1 << 20
 # In one pass, a block's postings are dealt into at most this many rows.
 MAX_FAN_OUT = 1 << 13
 # The top bits of a hash choose its bucket, and these tell it from the others there.
-_KEY_BITS = np.uint64((1 << 48) - 1)
+KEY_BITS = np.uint64((1 << 48) - 1)
 _SIEVE_SIZE = 1 << 22
 
 Postings = dict[str, np.ndarray]
@@ -55,7 +55,7 @@ Postings = dict[str, np.ndarray]
 
 def tally(hashes: np.ndarray) -> pa.StructArray:
     """One block's contribution to the census, as a single ``TALLY``."""
-    keys = np.sort(hashes & _KEY_BITS).view(np.int64)
+    keys = np.sort(hashes & KEY_BITS).view(np.int64)
     runs = run_offsets(keys)
     counts = np.diff(runs)
     often = counts >= _FREQUENT_IN_BLOCK
@@ -123,7 +123,7 @@ def by_key(
             hashes, postings = post(block)
             if not len(hashes):
                 continue
-            postings["key"] = (hashes & _KEY_BITS).view(np.int64)
+            postings["key"] = (hashes & KEY_BITS).view(np.int64)
             popular = np.flatnonzero(census.popularity(postings["key"]))
             for name in fields:
                 hashes[popular] = mix(hashes[popular] + postings[name][popular].view(np.uint64))

@@ -3,32 +3,57 @@
 1. *Seeds* are hashed runs of words. Long ones, thinned by winnowing (Schleimer et al., 2003), lead
    to the first holder of a verbatim passage. A short one starts at every word, and some of them
    survive between the edits of any passage.
-2. Each occurrence of a seed is joined to the seed's first occurrence in the corpus. A passage in a
-   million documents thus costs a million matches, not a million squared.
+2. A long seed is joined to its first occurrence, and a short one to all its earlier holders. Where
+   those are a *crowd*, the words around each are compared first, and one that shares a passage is
+   kept. A passage in a million documents thus costs a million matches, not a million squared.
 3. A document's matches with one source are chained in order, with gap costs.
 4. Each chain is aligned with an excerpt of its source, which gives the passage's exact extent.
 
 All texts are seeded whole, and no seed is dropped for being frequent.
 """
 
+import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from vanehouse.llm.arrays import blocks, groups, owners_of, reduce_lists, run_offsets
+from vanehouse.llm.arrays import (
+    blocks,
+    from_bytes,
+    from_flat,
+    groups,
+    mix,
+    owners_of,
+    ranges,
+    reduce_lists,
+    run_offsets,
+    to_bytes,
+    to_flat,
+)
 from vanehouse.llm.chaining import EXTENSION_WORDS, Alignment, Match, align, chains
 from vanehouse.llm.columns import unused_name, with_derived
-from vanehouse.llm.postings import BLOCK_BYTES, TALLY, Census, Postings, by_key, tally
+from vanehouse.llm.postings import BLOCK_BYTES, KEY_BITS, TALLY, Census, Postings, by_key, tally
+from vanehouse.llm.surroundings import Surroundings
 from vanehouse.llm.words import Words
 from vanehouse.operators.joins import salted_join
-from vanehouse.session import written
+from vanehouse.session import shuffle_partitions, written
+
+# These two shape the work, and leave out no holder.
+CROWD = 8
+TILE_HOLDERS = 1 << 14
+_HOLDERS_AT_ONCE = 1 << 12
+_POSTING_BYTES = 10
 
+_MATCHES = pa.schema([(name, pa.int64()) for name in ("doc_id", "source_id", *Match._fields)])
 _EXCERPT = ("source_id", "excerpt_start", "excerpt_end")
 _CHAINS = pa.schema(
     [
@@ -63,6 +88,11 @@ class PassageRule:
     seed_words: int = 4
     seed_window: int = 11
 
+    @property
+    def reach(self) -> int:
+        """How far beyond one of its seeds the source of a shortest passage can extend."""
+        return self.min_words - self.seed_words + self.min_words // self.words_per_edit
+
 
 def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """Cut from each ``text`` the passages that a document with a lesser ``doc_id`` has.
@@ -76,12 +106,14 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     columns, so an empty table stays empty. Texts of any length are used whole.
     """
     texts = documents.select("doc_id", "text")
-    matches = _seed_matches(texts.dropna().withColumn("doc_id", F.col("doc_id").cast("long")), rule)
-    found = written(
-        matches.repartition("doc_id")
-        .sortWithinPartitions("doc_id")
-        .mapInArrow(partial(_chain, rule), from_arrow_schema(_CHAINS))
-    )
+    seeded = texts.dropna().withColumn("doc_id", F.col("doc_id").cast("long"))
+    with _short_lived_shuffles(documents.sparkSession):
+        found = written(
+            _seed_matches(seeded, rule)
+            .repartition(shuffle_partitions(documents.sparkSession), "doc_id")
+            .sortWithinPartitions("doc_id")
+            .mapInArrow(partial(_chain, rule), from_arrow_schema(_CHAINS))
+        )
 
     # Both joins with the texts are outer ones on the same key, so that Spark shuffles them once.
     spans = found.groupBy(F.col("source_id").alias("doc_id"))
@@ -130,6 +162,11 @@ def winnow(hashes: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarray:
     return places[run_offsets(owners[places], stretches, hashes[places])[:-1]]
 
 
+def _keys(hashes: np.ndarray, is_long: int) -> np.ndarray:
+    # Winnowed hashes are small, and would crowd the first buckets.
+    return hashes * np.uint64(0xD1342543DE82EF96) | np.uint64(is_long)
+
+
 def _seeds(rule: PassageRule, block: pa.RecordBatch) -> tuple[np.ndarray, Postings]:
     """The hash, document and first word of each seed. The hash's last bit marks the long ones."""
     words, found = Words(block["text"]), []
@@ -137,41 +174,60 @@ def _seeds(rule: PassageRule, block: pa.RecordBatch) -> tuple[np.ndarray, Postin
         hashes, offsets = words.shingles(size)
         places = winnow(hashes, offsets, rule.seed_window) if is_long else np.arange(len(hashes))
         texts = np.searchsorted(offsets, places, "right") - 1
-        # Winnowed hashes are small, and would crowd the first buckets.
-        keys = hashes[places] * np.uint64(0xD1342543DE82EF96) | np.uint64(is_long)
+        keys = _keys(hashes[places], is_long)
         found.append((keys, block["doc_id"].to_numpy()[texts], places - offsets[texts]))
     keys, doc_ids, starts = map(np.concatenate, zip(*found, strict=True))
     return keys, {"doc_id": doc_ids, "start": starts}
 
 
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free a step's shuffle once its result is written, not at some later collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _seed_matches(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """Each seed that an earlier document has too, with the place of its first occurrence."""
+    """The seeds that earlier documents have too, each ``vetted`` if a passage lies around it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, BLOCK_BYTES):
             yield pa.record_batch({"tally": tally(_seeds(rule, block)[0])})
 
     def match(seeds: Postings) -> pa.RecordBatch:
-        runs, is_popular = run_offsets(seeds["key"]), seeds["popularity"] > 0
-        first = np.repeat(runs[:-1], np.diff(runs))
+        """Pair the holders. Those of a crowd get one row each, without a source."""
+        keys, doc_ids, starts = seeds["key"], seeds["doc_id"], seeds["start"]
+        runs, own_runs = run_offsets(keys), run_offsets(keys, doc_ids)
+        seed, is_long, is_popular = owners_of(runs), keys & 1 > 0, seeds["popularity"] > 0
+        is_crowded = ~is_long & (is_popular | (np.diff(runs)[seed] > CROWD))
+        n_earlier = own_runs[owners_of(own_runs)] - runs[seed]
+        n_rows = np.select([is_crowded | is_popular, is_long], [1, n_earlier > 0], n_earlier)
+        ours, theirs = np.repeat(np.arange(len(keys)), n_rows), ranges(runs[seed], n_rows)
         columns = {
-            "doc_id": seeds["doc_id"],
-            "start": seeds["start"],
-            "length": np.where(seeds["key"] & 1, rule.min_words, rule.seed_words),
-            "source_id": seeds["doc_id"][first],
-            "source_start": seeds["start"][first],
-            "popular": pa.array(seeds["key"], mask=~is_popular),
+            "doc_id": doc_ids[ours],
+            "start": starts[ours],
+            "length": np.where(is_long[ours], rule.min_words, rule.seed_words),
+            "source_id": pa.array(doc_ids[theirs], mask=is_crowded[ours]),
+            "source_start": pa.array(starts[theirs], mask=is_crowded[ours]),
+            "popular": pa.array(keys[ours], mask=~(is_popular & is_long)[ours]),
         }
-        is_later = columns["doc_id"] != columns["source_id"]
-        return pa.record_batch(columns).filter(is_later | is_popular)
+        return pa.record_batch(columns)
 
-    census = Census.of(written(texts.mapInArrow(count, f"tally {TALLY}")))
+    tallies = written(texts.mapInArrow(count, f"tally {TALLY}"))
+    census = Census.of(tallies)
     schema = "doc_id long, start long, length long, source_id long, source_start long, popular long"
     post = partial(_seeds, rule)
     matches = written(by_key(texts, census, ["doc_id", "start"], post, match, schema))
+    n_postings = tallies.agg(F.sum("tally.n_postings")).first()[0] or 0
+    vetted = _crowd_matches(texts, matches.where("source_id IS NULL"), census, n_postings, rule)
 
-    # A popular seed is spread over buckets, each with a first of its own. The census bounds how
-    # many such seeds there are, and so the broadcast.
+    # A popular long seed is spread over buckets, each with a first of its own. The census bounds
+    # how many such seeds there are, and so the broadcast.
     source = F.struct("source_id", "source_start")
     firsts = matches.dropna(subset="popular").groupBy("popular").agg(F.min(source).alias("first"))
     return (
@@ -179,16 +235,142 @@ def _seed_matches(texts: DataFrame, rule: PassageRule) -> DataFrame:
         .withColumn("first", F.coalesce("first", source))
         .select("doc_id", "first.source_id", "start", "first.source_start", "length")
         .where("doc_id <> source_id")
+        .withColumn("vetted", F.lit(False))
+        .unionByName(vetted.withColumn("vetted", F.lit(True)))
+    )
+
+
+def _crowd_matches(
+    texts: DataFrame, holders: DataFrame, census: Census, n_postings: int, rule: PassageRule
+) -> DataFrame:
+    """Match the ``holders`` of crowded seeds with earlier ones that share a passage there.
+
+    Surroundings are bulky, so the seeds take turns, each shuffling about half of what the postings
+    did. A popular seed's holders are dealt into parts, and every two parts meet in a tile.
+    """
+    n_tasks = shuffle_partitions(texts.sparkSession)
+    places = holders.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    schema = "doc_id long, words binary, starts array<long>, n_parts array<long>"
+    stored = written(
+        texts.join(places.hint("shuffle_hash"), "doc_id").mapInArrow(
+            partial(_crowded_texts, census, rule), schema
+        )
+    )
+    n_rows = stored.select(F.explode("n_parts").alias("n")).agg(F.sum("n")).first()[0] or 0
+    n_bytes = n_rows * 2 * (2 * rule.reach + rule.seed_words)
+    room = max(n_postings * _POSTING_BYTES // 2, n_tasks * BLOCK_BYTES)
+    n_turns = max(1, math.ceil(n_bytes / room))
+    schema = "tile long, doc_id long, start long, words binary"
+    turns = (
+        written(
+            stored.mapInArrow(partial(_deal_surroundings, rule, turn, n_turns), schema)
+            .repartition(n_tasks, "tile")
+            .sortWithinPartitions("tile")
+            .mapInArrow(partial(_vet, rule), from_arrow_schema(_MATCHES))
+        )
+        for turn in range(n_turns)
     )
+    return reduce(DataFrame.union, turns)
+
+
+def _crowded_texts(
+    census: Census, rule: PassageRule, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each text's 16-bit word hashes between zeros, and its crowded seeds' starts and parts."""
+    for block in blocks(batches):
+        words, (starts, offsets) = Words(block["text"]), to_flat(block["starts"])
+        texts = owners_of(offsets)
+        # Rows that share an id get each other's places too.
+        order = np.lexsort([starts, texts])
+        order = order[(starts + rule.seed_words <= words.counts[texts])[order]]
+        starts, texts = starts[order], texts[order]
+        hashes, firsts = words.shingles(rule.seed_words)
+        keys = _keys(hashes[firsts[texts] + starts], is_long=False)
+        counts = census.popularity((keys & KEY_BITS).view(np.int64))
+        edges = words.offsets + 2 * rule.reach * np.arange(len(words.offsets))
+        padded = np.zeros(edges[-1], np.uint16)
+        padded[ranges(edges[:-1] + rule.reach, words.counts)] = words.hashes % 0xFFFF + 1
+        offsets = np.searchsorted(texts, np.arange(len(edges)))
+        columns = {
+            "doc_id": block["doc_id"],
+            "words": from_bytes(padded.view(np.uint8), 2 * edges),
+            "starts": from_flat(starts, offsets),
+            "n_parts": from_flat(counts // TILE_HOLDERS + 1, offsets),
+        }
+        yield pa.record_batch(columns)
+
+
+def _deal_surroundings(
+    rule: PassageRule, turn: int, n_turns: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The words around each crowded seed of this ``turn``, once for every tile of its part."""
+    width = 2 * rule.reach + rule.seed_words
+    named = (batch.rename_columns({"words": "text"}) for batch in batches)
+    for block in blocks(named):
+        data, edges = to_bytes(block["text"])
+        words, (starts, offsets) = data.view(np.uint16), to_flat(block["starts"])
+        texts, n_parts = owners_of(offsets), to_flat(block["n_parts"])[0]
+        places, doc_ids = edges[texts] // 2 + starts, block["doc_id"].to_numpy()[texts]
+        keys = np.zeros(len(places), np.uint64)
+        for step in range(rule.seed_words):
+            keys = mix(keys + words[places + rule.reach + step])
+        due = np.flatnonzero(keys % n_turns == turn)
+        for start, end in pairwise(run_offsets(n_parts[due].cumsum() // _HOLDERS_AT_ONCE)):
+            sizes = n_parts[due[start:end]]
+            rows, others = np.repeat(due[start:end], sizes), ranges(0, sizes)
+            parts = mix(doc_ids[rows] * 31 + starts[rows]).view(np.int64) % n_parts[rows]
+            tiles = np.minimum(parts, others) << 32 | np.maximum(parts, others)
+            around = sliding_window_view(words, width)[places[rows]]
+            columns = {
+                "tile": (keys[rows] + mix(tiles)).view(np.int64),
+                "doc_id": doc_ids[rows],
+                "start": starts[rows],
+                "words": from_bytes(around.view(np.uint8), 2 * width * np.arange(len(rows) + 1)),
+            }
+            yield pa.record_batch(columns)
+
+
+def _vet(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each holder, a match with an earlier one of its tile that shares a passage with it."""
+    limits = rule.min_words, rule.words_per_edit, rule.seed_words
+    for batch in groups(batches, "tile"):
+        tiles, doc_ids, starts = (batch[name].to_numpy() for name in ("tile", "doc_id", "start"))
+        words = to_bytes(batch["words"])[0].view(np.uint16).reshape(len(batch), -1)
+        order = np.lexsort([starts, doc_ids, tiles])
+        for start, end in pairwise(run_offsets(np.searchsorted(tiles, tiles) // _HOLDERS_AT_ONCE)):
+            rows = order[start:end]
+            sources = Surroundings(tiles[rows], doc_ids[rows], words[rows], *limits).sources()
+            ours, theirs = rows[sources >= 0], rows[sources[sources >= 0]]
+            lengths = np.full(len(ours), rule.seed_words)
+            columns = [doc_ids[ours], doc_ids[theirs], starts[ours], starts[theirs], lengths]
+            yield pa.record_batch(columns, _MATCHES)
 
 
 def _chain(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All chains, also lone seeds, each with the excerpt that its alignment needs."""
+    """The chains that may lie in a passage, each with the excerpt that its alignment needs.
+
+    A passage runs from seed to seed. A shorter chain, even a lone seed, can be part of one only if
+    crowded seeds nearby make up the rest, and those have been vetted with some source.
+    """
     for batch in groups(batches, "doc_id"):
-        merged = _merge_overlapping(*(column.to_numpy() for column in batch.columns))
+        seeds = np.array([batch[name].to_numpy() for name in _MATCHES.names])
+        is_vetted = batch["vetted"].to_numpy(zero_copy_only=False)
+        doc_ids = seeds[0, run_offsets(seeds[0])[:-1]]
+        # Each tile of a popular seed may have found a source. The first one will do.
+        vetted = seeds[:, is_vetted]
+        vetted = vetted[:, np.lexsort(vetted[[3, 1, 2, 0]])]
+        vetted = vetted[:, run_offsets(vetted[0], vetted[2])[:-1]]
+        merged = _merge_overlapping(*np.hstack([seeds[:, ~is_vetted], vetted]))
+
+        marks = (np.searchsorted(doc_ids, vetted[0]) << 32) + vetted[2]
+        starts = (np.searchsorted(doc_ids, merged[:, 0]) << 32) + merged[:, 2]
+        ends = starts + merged[:, -1]
+        n_near = marks.searchsorted(ends + rule.reach) - marks.searchsorted(starts - rule.reach)
         pairs = run_offsets(merged[:, 0], merged[:, 1])
+        spans = reduce_lists(np.maximum, ends, pairs) - reduce_lists(np.minimum, starts, pairs)
+        is_hopeful = (spans >= rule.min_words) | (reduce_lists(np.add, n_near, pairs) > 0)
         rows = []
-        for pair in range(len(pairs) - 1):
+        for pair in np.flatnonzero(is_hopeful):
             entries = merged[pairs[pair] : pairs[pair + 1]].tolist()
             for chain in chains([Match(*entry[2:]) for entry in entries]):
                 rows.append((*entries[0][:2], *_excerpt_span(chain), chain))
