@@ -152,6 +152,36 @@ def test_a_crowd_gives_the_same_verdicts_as_aligning_every_pair():
     assert 10 < (sources >= 0).sum() < 50
 
 
+def test_runs_of_one_word_are_not_compared_pair_by_pair(monkeypatch):
+    compared, share_passage = [], Surroundings._share_passage
+
+    def counting(self, ours, theirs):
+        compared.append(len(ours))
+        return share_passage(self, ours, theirs)
+
+    monkeypatch.setattr(Surroundings, "_share_passage", counting)
+    ids, words = np.arange(600), np.ones((600, 92), np.uint16)
+    words[:, 20:40] = words[:, 52:72] = ids[:, None] + 2
+    words[599, 25:40] = words[599, 52:67] = words[400, 20]
+    sources = Surroundings(0 * ids, ids, words, 40, 5, 4).sources()
+    assert sources.tolist() == [-1] * 599 + [400]
+    assert sum(compared) < 10 * len(ids)
+
+
+def test_only_holders_without_a_source_meet_the_other_parts(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "TILE_HOLDERS", 10)
+    source = "IF(id < 15, NULL, 0) AS source_id"
+    holders = spark.range(300).selectExpr(
+        "id AS doc_id", "0 AS start", "X'00' AS words", "id DIV 200 AS crowd", source
+    )
+    tiles = {}
+    for row in substring_dedup._tiles_across_parts(holders).collect():
+        tiles.setdefault(row.tile, set()).add(row.doc_id)
+    for holder in range(15):
+        assert set().union(*(tile for tile in tiles.values() if holder in tile)) == set(range(200))
+    assert sum(map(len, tiles.values())) == 15 * 20 + 185 * 2
+
+
 def test_no_fifty_word_repeat_is_missed_and_no_passage_is_false(spark, corpora):
     documents = queries.read_table(spark, corpora["sf0.01"], "documents")
     words = {doc_id: words_of(row.text) for doc_id, row in sorted(by_id(documents).items())}
