@@ -95,6 +95,25 @@ def test_rows_staged_during_a_promotion_keep_waiting(seeded):
     assert values(seeded.facts.read(), "id", "source_doc_id") == [(1, "d1"), (2, "d3")]
 
 
+@pytest.mark.parametrize(("broadcast_bytes", "moved"), [("10m", [6, 7]), ("-1", [5, 6, 7])])
+def test_fetches_that_are_stored_already_are_not_shuffled_again(
+    seeded, settings, monkeypatch, broadcast_bytes, moved
+):
+    settings("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    offered, unstored_facts = [], loading.unstored_facts
+
+    def noting(warehouse, base, names, resolved):
+        offered.append(values(resolved, "id"))
+        return unstored_facts(warehouse, base, names, resolved)
+
+    monkeypatch.setattr(loading, "unstored_facts", noting)
+    for first, more in ((1, []), (3, []), (5, [staged(7, "Bréal", hour=0.5)])):
+        stage(seeded, staged(first), staged(first + 1, "Bréal"), *more)
+        loading.promote_staging(seeded)
+    assert offered == [[1, 2], [], moved]
+    assert values(seeded.facts.read(), "source_doc_id") == ["d1", "d2", "d7"]
+
+
 def test_a_promotion_reads_neither_promoted_rows_nor_other_days(seeded):
     stage(seeded, staged(1), staged(2, fetched=at(24)))
     loading.promote_staging(seeded)

@@ -4,14 +4,15 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vanehouse.functions.times import time_literal
-from vanehouse.operators.joins import join_lookup
+from vanehouse.operators.joins import fits_broadcast, join_lookup
 from vanehouse.operators.rows import first_per_key, union_all
 from vanehouse.operators.series import Series, first_row
 from vanehouse.operators.staging import pending_rows, precedence
+from vanehouse.operators.stretches import STRETCH, hour_masks, is_beyond
 from vanehouse.schemas import FACT_KEY, MEASURES
 
 
@@ -56,6 +57,31 @@ def resolve_city_ids(staged: DataFrame, cities: DataFrame, how: str = "inner") -
     return join_lookup(staged, ids, ["city_name"], spread_by=["id"], how=how)
 
 
+def unfinished_fetches(staged: DataFrame, cities: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each known ``city_name`` and ``ingestion_time`` with a staged hour that is not stored."""
+    offered = resolve_city_ids(hour_masks(staged, "city_name", F.min("id").alias("id")), cities)
+    stored = hour_masks(facts, "city_id").withColumnRenamed("hours", "stored")
+    compared = offered.join(stored, ["city_id", *STRETCH], "left")
+    is_unfinished = F.isnull("stored") | is_beyond("hours", "stored")
+    return compared.where(is_unfinished).select("city_name", "ingestion_time").distinct()
+
+
+def narrowed_to(staged: DataFrame, fetches: DataFrame) -> DataFrame:
+    """At least the staged rows of some stored ``fetches``, picked without a shuffle.
+
+    If the fetches are too many to broadcast, all rows stay, for ``new_facts`` to sort out.
+    """
+    if fetches.isEmpty():
+        return staged.limit(0)
+    if fits_broadcast(fetches):
+        return staged.join(F.broadcast(fetches), _same_fetch(staged, fetches), "left_semi")
+    return staged
+
+
+def _same_fetch(staged: DataFrame, fetches: DataFrame) -> list[Column]:
+    return [staged[name].eqNullSafe(fetches[name]) for name in fetches.columns]
+
+
 def dedupe_batch(resolved: DataFrame) -> DataFrame:
     """One row per fact key: the one that takes ``precedence``, nulls included."""
     return first_per_key(resolved.drop("city_name"), FACT_KEY, precedence(resolved))

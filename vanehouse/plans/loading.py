@@ -119,7 +119,8 @@ def unstored_facts(
     """
     extent = promotion.Extent.of(names)
     rivals = extent.rivals(warehouse.facts.read(base, extent.days))
-    winners = promotion.new_facts(promotion.dedupe_batch(resolved), rivals)
+    # In this order the join's sort serves both steps, and no task sorts a whole input file.
+    winners = promotion.dedupe_batch(promotion.new_facts(resolved.drop("created_at"), rivals))
     id_shift = warehouse.facts.last_id(base) + 1 - (extent.first_id or 0)
     return promotion.to_fact_rows(winners, id_shift, utc_now())
 
@@ -138,13 +139,17 @@ def insert_pending(warehouse: Warehouse) -> Promoted:
     """The first half of a promotion: store the new facts, but flag no staging row yet.
 
     A repeat compares with the stored facts again, so it picks up cities that were added meanwhile.
+    Most of a recurring load is stored already, so keys are compared before whole rows are moved.
     """
     seen, base = warehouse.staging.version(), warehouse.facts.version()
     pending, cities = warehouse.staging.pending(seen), warehouse.cities.read()
     names = checkpointed(promotion.name_tallies(pending))
 
     def insert() -> Batch:
-        resolved = promotion.resolve_city_ids(pending, cities)
+        extent = promotion.Extent.of(names)
+        stored = extent.rivals(warehouse.facts.read(base, extent.days))
+        unfinished = written(promotion.unfinished_fetches(pending, cities, stored))
+        resolved = promotion.resolve_city_ids(promotion.narrowed_to(pending, unfinished), cities)
         return warehouse.facts.append(unstored_facts(warehouse, base, names, resolved), base)
 
     def report() -> Batch:
