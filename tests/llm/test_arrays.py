@@ -1,12 +1,13 @@
-"""Recutting sorted Arrow batches."""
+"""Ordering rows, and recutting sorted Arrow batches."""
 
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from vanehouse.llm.arrays import groups, to_flat
+from vanehouse.llm.arrays import groups, order_by, to_flat
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -18,3 +19,10 @@ def test_groups_keep_every_row_and_split_no_key(keys, cuts):
     found = list(groups((whole[start:end] for start, end in pairwise(edges)), "key"))
     assert [place for one in found for place in to_flat(one["places"])[0]] == [*range(len(keys))]
     assert all(map(len, found)) and sum(len(one["key"].unique()) for one in found) == len(set(keys))
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.tuples(*[st.integers(-1, 1) | st.integers(-(2**63), 2**63 - 1)] * 3)))
+def test_rows_are_ordered_by_keys_of_any_range(rows):
+    order = order_by(*np.array(rows, np.int64).reshape(-1, 3).T)
+    assert [rows[place] for place in order] == sorted(rows)

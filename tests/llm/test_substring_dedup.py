@@ -182,6 +182,71 @@ def test_only_holders_without_a_source_meet_the_other_parts(spark, monkeypatch):
     assert sum(map(len, tiles.values())) == 15 * 20 + 185 * 2
 
 
+def stored_steps(monkeypatch):
+    steps, written = [], substring_dedup.written
+
+    def recording(rows):
+        steps.append(written(rows))
+        return steps[-1]
+
+    monkeypatch.setattr(substring_dedup, "written", recording)
+    return steps
+
+
+def test_holders_of_a_stock_line_meet_in_proportion_to_their_number(spark, monkeypatch):
+    monkeypatch.setattr(postings, "MIN_POPULARITY", 10)
+    monkeypatch.setattr(substring_dedup, "TILE_HOLDERS", 10)
+    n_vetted, vet = spark.sparkContext.accumulator(0), substring_dedup._vet
+
+    def counting(rule, batches):
+        return vet(rule, (n_vetted.add(len(batch)) or batch for batch in batches))
+
+    monkeypatch.setattr(substring_dedup, "_vet", counting)
+    prose = Prose()
+    line, phrases = prose.words(4), [prose.words(4) for _ in range(200)]
+    texts = [[*line, *prose.words(32), *phrase] for phrase in phrases * 2]
+    texts.append(changed(texts[7], range(4, 36, 5)))
+    rows = by_id(remove_repeated_passages(corpus(spark, list(map(" ".join, texts))).coalesce(1)))
+    found = {i: list(map(tuple, row.passages)) for i, row in rows.items() if row.passages}
+    assert found == {400: [(7, 0, 40, 0, 40, 7)]}
+    assert n_vetted.value < 3 * len(texts)
+
+
+@pytest.mark.parametrize("n_last_holders", [10, 200])
+def test_a_passage_of_crowded_seeds_is_found_in_another_part(spark, monkeypatch, n_last_holders):
+    monkeypatch.setattr(postings, "MIN_POPULARITY", 20)
+    monkeypatch.setattr(substring_dedup, "TILE_HOLDERS", 20)
+    prose, steps = Prose(), stored_steps(monkeypatch)
+    words, phrases = prose.words(40), [prose.words(4) for _ in range(200)]
+    texts = [[*words[:4], *prose.words(32), *phrase] for phrase in phrases * 2]
+    texts += [[*prose.words(9), *words[36:]] for _ in range(n_last_holders)]
+    texts += [words, changed(words, range(7, 36, 4))]
+    rows = by_id(remove_repeated_passages(corpus(spark, list(map(" ".join, texts))).coalesce(1)))
+    found = {i: list(map(tuple, row.passages)) for i, row in rows.items() if row.passages}
+    assert found == {len(texts) - 1: [(len(texts) - 2, 0, 40, 0, 40, 8)]}
+    vetted = (step.where("source_id IS NOT NULL") for step in steps if "leads" in step.columns)
+    assert {row.start for step in vetted for row in step.collect()} == {0, 36}
+
+
+def test_a_source_may_be_shorter_than_its_passage_of_crowded_seeds(spark):
+    prose = Prose()
+    words = prose.words(32)
+    texts = [words] * 10 + [[*words[:16], *prose.words(8), *words[16:]]]
+    rows = by_id(remove_repeated_passages(corpus(spark, list(map(" ".join, texts)))))
+    found = {i: list(map(tuple, row.passages)) for i, row in rows.items() if row.passages}
+    assert found == {10: [(0, 0, 40, 0, 32, 8)]}
+
+
+def test_lone_seeds_inside_a_verbatim_passage_fetch_no_excerpt(spark, monkeypatch):
+    prose, steps = Prose(), stored_steps(monkeypatch)
+    words = prose.words(60)
+    texts = [[*words[at : at + 4], *prose.words(9)] for at in [0] * 10 + [10, 20, 30]]
+    documents = corpus(spark, list(map(" ".join, [*texts, words, words])))
+    rows = by_id(remove_repeated_passages(documents))
+    assert list(map(tuple, rows[14].passages)) == [(13, 0, 60, 0, 60, 0)]
+    assert [(row.doc_id, row.source_id) for row in steps[-1].collect()] == [(14, 13)]
+
+
 def test_no_fifty_word_repeat_is_missed_and_no_passage_is_false(spark, corpora):
     documents = queries.read_table(spark, corpora["sf0.01"], "documents")
     words = {doc_id: words_of(row.text) for doc_id, row in sorted(by_id(documents).items())}
