@@ -12,6 +12,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from vanehouse.schemas import INT, MEASURE_TYPES, REQUESTED_VARIABLES
@@ -158,6 +160,27 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def passes_over(monkeypatch, source):
+    """A list that from now on gets the plan of each action that reads a file of ``source``."""
+    files, plans = set(source.inputFiles()), []
+
+    def watch(kind, name):
+        action = getattr(kind, name)
+
+        def noting(target, *args, **options):
+            rows = target if kind is DataFrame else target._df
+            if files.intersection(rows.inputFiles()):
+                plans.append(plan_of(rows))
+            return action(target, *args, **options)
+
+        monkeypatch.setattr(kind, name, noting)
+
+    for name in ("checkpoint", "collect", "count", "isEmpty"):
+        watch(DataFrame, name)
+    watch(DataFrameWriter, "parquet")
+    return plans
+
+
 def values(rows, *columns):
     """The sorted tuples of some columns of a DataFrame, or the sorted values of one."""
     found = sorted(map(tuple, rows.select(*columns).collect()), key=_sort_key)

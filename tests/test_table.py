@@ -3,13 +3,26 @@
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import Stopped, at, fact, frame, staged, stop_once, values
+from tests.support import (
+    Stopped,
+    arrow_table,
+    at,
+    fact,
+    frame,
+    passes_over,
+    spoil,
+    staged,
+    stop_once,
+    values,
+)
 from vanehouse.sources.reports import publish_report, read_report
-from vanehouse.sources.table import ConcurrentWriteError, MissingTableError, Table
+from vanehouse.sources.table import ConcurrentWriteError, Folder, MissingTableError, Table
 from vanehouse.sources.warehouse import Warehouse
 
 DAYS = [at(24 * n).date() for n in range(3)]
@@ -50,6 +63,51 @@ def test_replacing_a_day_leaves_the_other_days_files(spark, warehouse):
     assert values(table.read(), "id") == [1, 4]
 
 
+@pytest.mark.parametrize(
+    ("name", "row", "sizes"), [("facts", fact, [200, 100]), ("staging", staged, [300])]
+)
+def test_a_batch_is_counted_from_its_footers_alone(spark, warehouse, monkeypatch, name, row, sizes):
+    table, settings, write = getattr(warehouse, name), spark.conf.getAll, DataFrameWriter.parquet
+
+    def leaving_only_footers(writer, path):
+        write(writer, path)
+        for file in Path(path).rglob("*.parquet"):
+            spoil(file)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", leaving_only_footers)
+    table.append(frame(spark, name, [row(n, fetched=at(24 * (n // 200))) for n in range(300)]))
+    assert [folder.n_rows for folder in table.version().folders] == sizes
+    assert table.last_id() == 299
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize(
+    ("ids", "last_id"), [([], None), ([None, None], None), ([7, None, 7], 7), ([-3, -2], -2)]
+)
+def test_batches_with_missing_or_repeated_ids_are_counted_in_full(spark, warehouse, ids, last_id):
+    for name, row in (("facts", fact(1)), ("staging", staged(1))):
+        batch = getattr(warehouse, name).append(frame(spark, name, [row | {"id": n} for n in ids]))
+        assert (batch.n_rows, batch.last_id) == (len(ids), last_id)
+
+
+def test_an_id_behind_a_nested_column_is_found(spark, tmp_path):
+    rows = spark.range(3).select(F.struct(F.col("id") + 10, F.col("id") + 20).alias("pair"), "id")
+    table = Table(spark, str(tmp_path), rows.schema, id_column="id", optional=True)
+    assert table.append(rows).last_id == 2
+
+
+def test_borrowed_files_are_read_once_for_all_counts_and_the_last_id(spark, tmp_path, monkeypatch):
+    export = arrow_table("facts", [fact(n) for n in range(100)])
+    pq.write_table(export.select(export.column_names[::-1]), tmp_path / "export.parquet")
+    table = Warehouse(spark, str(tmp_path)).facts
+    table.create(borrowed=[Folder(str(tmp_path / "export.parquet"))])
+    passes = passes_over(monkeypatch, table.read())
+    assert (table.count(), table.last_id()) == (100, 99)
+    table.append(facts_on(spark, day0=[5]))
+    assert (table.count(), table.last_id()) == (101, 99)
+    assert len(passes) == 1
+
+
 def test_a_failed_write_is_never_read(spark, warehouse):
     warehouse.facts.append(facts_on(spark, day0=[1]))
     failing = F.when(F.col("id") == 3, F.raise_error("stopped")).otherwise(1)

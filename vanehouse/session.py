@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,18 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@lru_cache(maxsize=1)
+def footer_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session that takes counts and maxima from Parquet footers, not from rows.
+
+    Only Spark's newer Parquet reader can. A copy leaves all other queries with the usual one.
+    """
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    copy.conf.set("spark.sql.sources.useV1SourceList", "")
+    copy.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    return copy
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

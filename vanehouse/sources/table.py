@@ -11,6 +11,7 @@ A table is meant to have one writer at a time. Publishing on top of an outdated
 import hashlib
 import itertools
 import json
+import logging
 import math
 import uuid
 from collections import Counter, defaultdict
@@ -19,11 +20,14 @@ from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vanehouse.operators.rows import literal_rows
+from vanehouse.session import footer_session
 from vanehouse.sources.files import ControlFiles
 
 Marks = Mapping[str, object]
@@ -32,6 +36,8 @@ _WRITERS_PER_DAY = 8
 _SMALL_FOLDER_ROWS = 1_000_000
 _FOLDERS_PER_MERGE = 16
 
+_log = logging.getLogger(__name__)
+
 
 class MissingTableError(LookupError):
     """The table has never been created."""
@@ -103,7 +109,7 @@ class Table:
         self.sorted_by = sorted_by
         self.id_column = id_column
         self.optional = optional
-        self._scanned_last_ids: dict[tuple[Folder, ...], int] = {(): 0}
+        self._tallies: dict[tuple[Folder, ...], Row] = {(): Row(n=0, last_id=None)}
 
     def version(self) -> Version:
         """The latest version. They are numbered without gaps, so bisection finds it."""
@@ -151,11 +157,11 @@ class Table:
         return rows.where(f"date({self.dated_by}) BETWEEN DATE '{first}' AND DATE '{last}'")
 
     def count(self, version: Version | None = None) -> int:
-        """The number of rows. Only borrowed files have to be opened for it."""
+        """The number of rows. Only borrowed files have to be opened for it, and only once."""
         folders = self._existing(version).folders
-        uncounted = [folder for folder in folders if folder.n_rows is None]
+        uncounted = tuple(folder for folder in folders if folder.n_rows is None)
         counted = sum(folder.n_rows or 0 for folder in folders)
-        return counted + (self._scan(uncounted).count() if uncounted else 0)
+        return counted + self._tally(uncounted).n
 
     def changes(
         self, earlier: Collection[Folder], version: Version
@@ -175,10 +181,7 @@ class Table:
         version = self._existing(version)
         if "last_id" in version.marks:
             return version.marks["last_id"]
-        if version.folders not in self._scanned_last_ids:
-            greatest = self._scan(version.folders).agg(F.max(self.id_column)).first()[0]
-            self._scanned_last_ids[version.folders] = max(greatest or 0, 0)
-        return self._scanned_last_ids[version.folders]
+        return max(self._tally(version.folders).last_id or 0, 0)
 
     def append(
         self,
@@ -291,6 +294,31 @@ class Table:
             return literal_rows(self.spark, schema or self.schema)
         return self.spark.read.schema(schema or self.schema).parquet(*paths)
 
+    def _figures(self) -> tuple[Column, Column]:
+        last_id = F.max(self.id_column) if self.id_column else F.lit(None)
+        return F.count("*").alias("n"), last_id.alias("last_id")
+
+    def _tally(self, folders: tuple[Folder, ...]) -> Row:
+        """The figures of ``folders``. Their files never change, so one scan is enough."""
+        if folders not in self._tallies:
+            self._tallies[folders] = self._scan(folders).agg(*self._figures()).first()
+        return self._tallies[folders]
+
+    def _tally_written(self, path: str, schema: StructType, layout: Sequence[str]) -> list[Row]:
+        """The figures of each folder just written to ``path``, from its footers if possible."""
+
+        def tally(spark: SparkSession) -> list[Row]:
+            written = spark.read.schema(schema).parquet(path)
+            return written.groupBy(*layout).agg(*self._figures()).collect()
+
+        # Spark looks statistics up by position, which a nested column before the id would shift.
+        if self.id_column in (None, schema.names[0]):
+            try:
+                return tally(footer_session(self.spark))
+            except (Py4JJavaError, PySparkException):
+                _log.warning("the footers in %s gave no figures, so its rows are read", path)
+        return tally(self.spark)
+
     def _write(self, rows: DataFrame, name: str | None, notes: Sequence[str]) -> Batch:
         """Write ``rows`` to a new folder, and take the batch's figures from the written files."""
         target = uuid.uuid4().hex
@@ -301,10 +329,8 @@ class Table:
             rows = self._gathered_by_day(rows)
         rows.write.partitionBy(*layout).parquet(f"{self.path}/{target}")
 
-        written = self.spark.read.schema(rows.schema).parquet(f"{self.path}/{target}")
-        last_id = F.max(self.id_column) if self.id_column else F.lit(None)
-        per_day = written.groupBy(*layout).agg(F.count("*").alias("n"), last_id.alias("last_id"))
-        tallies = sorted(tally for tally in per_day.collect() if tally.n)
+        per_day = self._tally_written(f"{self.path}/{target}", rows.schema, layout)
+        tallies = sorted(tally for tally in per_day if tally.n)
         sizes = {tally.day.isoformat() if layout else None: tally.n for tally in tallies}
         folders = tuple(
             Folder(f"{target}/day={day}" if day else target, day, n_rows, name)
