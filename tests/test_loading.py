@@ -14,7 +14,9 @@ from tests.support import (
     at,
     city,
     document,
+    fact,
     frame,
+    passes_over,
     plan_of,
     spoil,
     staged,
@@ -114,6 +116,30 @@ def test_fetches_that_are_stored_already_are_not_shuffled_again(
     assert values(seeded.facts.read(), "source_doc_id") == ["d1", "d2", "d7"]
 
 
+def test_a_promotion_reads_the_pending_keys_once_and_the_whole_rows_once(seeded, monkeypatch):
+    stage(seeded, staged(1), staged(2, hour=100), staged(3, "Nowhere"))
+    passes = passes_over(monkeypatch, seeded.staging.pending())
+    assert loading.promote_staging(seeded).inserted.n_rows == 2
+    assert ["temperature_2m" in plan for plan in passes] == [False, True]
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_a_promotion_accounts_for_null_keys_and_repeated_ids(
+    spark, seeded, settings, broadcast_bytes
+):
+    settings("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    seeded.facts.append(frame(spark, "facts", [fact(100)]))
+    known = [staged(2), staged(3, hour=1), staged(3, hour=1)]
+    untimed = [staged(4, observation_time=None), staged(5, "Nowhere", ingestion_time=None)]
+    unknown = [staged(6, "Nowhere"), staged(6, "Nowhere"), staged(7, "Nowhere", 99, at(24))]
+    stage(seeded, staged(1, None), *known, *untimed, *unknown)
+    promoted = loading.promote_staging(seeded)
+    assert values(promoted.inserted.rows, "id", "observation_time") == [(103, at(1)), (104, None)]
+    assert values(promoted.unknown_cities.rows, "city_name", "n_rows") == [("Nowhere", 4)]
+    idle = loading.promote_staging(seeded)
+    assert (idle.inserted.n_rows, idle.unknown_cities.n_rows) == (0, 0)
+
+
 def test_a_promotion_reads_neither_promoted_rows_nor_other_days(seeded):
     stage(seeded, staged(1), staged(2, fetched=at(24)))
     loading.promote_staging(seeded)

@@ -40,14 +40,19 @@ class Extent:
         return facts.where(F.col("ingestion_time").between(*period) & F.isnotnull("city_id"))
 
 
-def name_tallies(staged: DataFrame) -> DataFrame:
-    """Per ``city_name`` and ``day`` of fetching, all that promotion needs to know beforehand."""
+def name_tallies(staged: DataFrame, by_stretch: bool = False) -> DataFrame:
+    """Per ``city_name`` and ``day`` of fetching, all that promotion needs to know beforehand.
+
+    Tallies ``by_stretch`` are finer, and also say which ``hours`` of each fetch are staged.
+    """
     fetched = F.col("ingestion_time")
-    return staged.groupBy("city_name", fetched.cast("date").alias("day")).agg(
-        F.count("*").alias("n_rows"),
-        F.min("id").alias("first_id"),
-        F.min(fetched).alias("first_fetch"),
-        F.max(fetched).alias("last_fetch"),
+    day = fetched.cast("date")
+    tallies = F.count("*").alias("n_rows"), F.min("id").alias("first_id")
+    if by_stretch:
+        stretches = hour_masks(staged, "city_name", *tallies)
+        return stretches.withColumns({"day": day, "first_fetch": fetched, "last_fetch": fetched})
+    return staged.groupBy("city_name", day.alias("day")).agg(
+        *tallies, F.min(fetched).alias("first_fetch"), F.max(fetched).alias("last_fetch")
     )
 
 
@@ -57,9 +62,12 @@ def resolve_city_ids(staged: DataFrame, cities: DataFrame, how: str = "inner") -
     return join_lookup(staged, ids, ["city_name"], spread_by=["id"], how=how)
 
 
-def unfinished_fetches(staged: DataFrame, cities: DataFrame, facts: DataFrame) -> DataFrame:
-    """Each known ``city_name`` and ``ingestion_time`` with a staged hour that is not stored."""
-    offered = resolve_city_ids(hour_masks(staged, "city_name", F.min("id").alias("id")), cities)
+def unfinished_fetches(names: DataFrame, cities: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each known ``city_name`` and ``ingestion_time`` with a staged hour that is not stored.
+
+    ``names`` are the staged rows' ``name_tallies`` by stretch.
+    """
+    offered = resolve_city_ids(names.withColumnRenamed("first_id", "id"), cities)
     stored = hour_masks(facts, "city_id").withColumnRenamed("hours", "stored")
     compared = offered.join(stored, ["city_id", *STRETCH], "left")
     is_unfinished = F.isnull("stored") | is_beyond("hours", "stored")

@@ -111,13 +111,14 @@ def stage_documents(
 
 
 def unstored_facts(
-    warehouse: Warehouse, base: Version, names: DataFrame, resolved: DataFrame
+    warehouse: Warehouse, base: Version, names: DataFrame | promotion.Extent, resolved: DataFrame
 ) -> DataFrame:
     """The facts to add to version ``base`` for staging rows that are ``resolved`` to a ``city_id``.
 
-    ``names`` are the rows' ``name_tallies``. Only the stored facts of their days are read.
+    ``names`` are the rows' ``name_tallies``, or the extent already taken from those. Only the
+    stored facts of their days are read.
     """
-    extent = promotion.Extent.of(names)
+    extent = names if isinstance(names, promotion.Extent) else promotion.Extent.of(names)
     rivals = extent.rivals(warehouse.facts.read(base, extent.days))
     # In this order the join's sort serves both steps, and no task sorts a whole input file.
     winners = promotion.dedupe_batch(promotion.new_facts(resolved.drop("created_at"), rivals))
@@ -129,8 +130,9 @@ def report_unknown_cities(
     warehouse: Warehouse, names: DataFrame, known: DataFrame, batch_name: str | None = None
 ) -> Batch:
     """Log those of the tallied ``names`` that are not ``known``, with the rows lost to each."""
-    unknown = names.dropna(subset="city_name").join(known, "city_name", "left_anti")
-    lost = unknown.groupBy("city_name").agg(F.sum("n_rows").alias("n_rows"))
+    # Summing first sends one row per name to the join, however popular the name is.
+    totals = names.groupBy("city_name").agg(F.sum("n_rows").alias("n_rows"))
+    lost = totals.dropna(subset="city_name").join(known, "city_name", "left_anti")
     stamped = lost.withColumn("created_at", time_literal(utc_now()))
     return warehouse.unknown_cities.append(stamped, name=batch_name)
 
@@ -143,14 +145,14 @@ def insert_pending(warehouse: Warehouse) -> Promoted:
     """
     seen, base = warehouse.staging.version(), warehouse.facts.version()
     pending, cities = warehouse.staging.pending(seen), warehouse.cities.read()
-    names = checkpointed(promotion.name_tallies(pending))
+    names = checkpointed(promotion.name_tallies(pending, by_stretch=True))
 
     def insert() -> Batch:
         extent = promotion.Extent.of(names)
         stored = extent.rivals(warehouse.facts.read(base, extent.days))
-        unfinished = written(promotion.unfinished_fetches(pending, cities, stored))
+        unfinished = written(promotion.unfinished_fetches(names, cities, stored))
         resolved = promotion.resolve_city_ids(promotion.narrowed_to(pending, unfinished), cities)
-        return warehouse.facts.append(unstored_facts(warehouse, base, names, resolved), base)
+        return warehouse.facts.append(unstored_facts(warehouse, base, extent, resolved), base)
 
     def report() -> Batch:
         return report_unknown_cities(warehouse, names, cities, warehouse.staging.backlog_name(seen))
