@@ -12,14 +12,17 @@ from tests.support import (
     document,
     fact,
     frame,
+    passes_over,
     plan_of,
     staged,
     stop_once,
     values,
+    write_tables,
 )
 from vanehouse.plans import loading
 from vanehouse.plans.archive import Archive, archive_old_history
 from vanehouse.schemas import DOCUMENTS
+from vanehouse.sources.dataset import Dataset
 from vanehouse.sources.files import arriving_files
 from vanehouse.sources.lake import Lake
 
@@ -86,6 +89,38 @@ def test_facts_are_judged_in_one_join_to_the_microsecond(spark, stores, monkeypa
     assert len(plans) == 1 and "Join" not in plans[0]
 
 
+def test_no_table_is_scanned_just_for_its_days_or_its_last_id(spark, tmp_path, monkeypatch):
+    tables = {
+        "documents": [document("old", fetched=OLD), document("new", fetched=NEWEST)],
+        "staging": [staged(1), staged(8, fetched=OLD, processed=True)],
+        "facts": [fact(2), fact(9, fetched=OLD)],
+    }
+    data = Dataset(spark, write_tables(tmp_path, **tables))
+    warehouse = data.working_copy("cities", "staging", "facts")
+    archive = Archive(spark, str(tmp_path / "archive"))
+    passes = [passes_over(monkeypatch, data.read(name)) for name in tables]
+    archive_old_history(data.working_lake(), warehouse, archive)
+    assert [getattr(archive, name).count() for name in tables] == [1, 1, 1]
+    assert (warehouse.staging.last_id(), warehouse.facts.last_id()) == (8, 9)
+    assert [len(plans) for plans in passes] == [4, 4, 3]
+
+
+def test_staging_rows_without_a_time_or_with_a_repeated_id_are_not_lost(spark, stores):
+    _, warehouse, archive = stores
+
+    def archive_after(*rows):
+        warehouse.staging.append(frame(spark, "staging", rows))
+        archive_old_history(*stores, retention=timedelta(hours=156))
+
+    def processed(row_id, fetched):
+        return staged(1, processed=True, id=row_id, ingestion_time=fetched)
+
+    archive_after(processed(5, at(12, -1e-6)), processed(6, at(12)), processed(7, None))
+    archive_after(processed(5, at(-99)), processed(5, at(-99)), processed(None, at(-99)))
+    assert values(archive.staging.read(), "id") == [None, 0, 5, 5, 5]
+    assert values(warehouse.staging.read(), "id") == [1, 2, 6, 7]
+
+
 def test_the_lake_stays_whole_without_its_retired_files(spark, stores, tmp_path):
     lake, warehouse, archive = stores
     archive_old_history(*stores)

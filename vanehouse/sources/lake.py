archive_old_history: plan each table's move from one scan

Symptom: Besides moving rows, archiving scanned its tables separately for the newest fetch, for the days that leave, and for the greatest id.
Evidence: On 0.09 GB, staging was scanned six times, and the facts and the lake five times each.
Fix: The scan for the newest fetch also gives the greatest id and the days that leave staging. The lake finds its days while it lists the files to retire, so Lake.move_out now passes them to its callback. Each of the three tables is scanned four times.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 988 -> 686 s, shuffle 3.60 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 3.04 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4064 -> 2803 s, shuffle 21.78 -> 21.78 GB, spill 0.00 -> 0.00 GB, read 18.91 -> 18.21 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1058 -> 766 s, shuffle 3.83 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 3.34 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -3,7 +3,7 @@
 import hashlib
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -115,17 +115,20 @@ class Lake:
         in_those = F.isnull("run_date") | F.col("run_date").isin(days)
         return documents.where(in_those & (F.col("ingestion_timestamp") > since))
 
-    def move_out(self, leaves: Column, store: Callable[[DataFrame], object]) -> None:
+    def move_out(self, leaves: Column, store: Callable[[DataFrame, list[date]], object]) -> None:
         """Let ``store`` save the documents for which ``leaves`` is true, and then remove them.
 
         In one commit, their files are *retired* and the other documents in those files are kept as
         *remnants*. Readers skip retired files, which stay in place for their owner to delete.
+        ``store`` gets the documents and the days on which they were fetched.
         """
         base, leaves = self._remnants.version(), leaves.eqNullSafe(True)
         documents, file = self._documents(INGESTED_DOCUMENTS, base), F.col("_file")
-        n_leaving, files = documents.where(leaves).agg(F.count("*"), F.collect_set(file)).first()
+        leaving, day = documents.where(leaves), F.col("ingestion_timestamp").cast("date")
+        figures = F.count("*"), F.collect_set(file), F.collect_set(day)
+        n_leaving, files, days = leaving.agg(*figures).first()
         if n_leaving:
-            store(documents.where(leaves).select(*INGESTED_DOCUMENTS.names))
+            store(leaving.select(*INGESTED_DOCUMENTS.names), days)
             present = {_short_name(path) for path in documents.inputFiles()}
             retired = sorted(present.intersection(self.retired_files()).union(files))
             marks = {"retired": retired, "removals": base.marks.get("removals", 0) + 1}

@@ -183,6 +183,21 @@ class Table:
             return version.marks["last_id"]
         return max(self._tally(version.folders).last_id or 0, 0)
 
+    def aggregate(
+        self, *aggregates: Column, by: Sequence[Column] = (), version: Version | None = None
+    ) -> list[Row]:
+        """Named ``aggregates`` of all rows, or of the few groups that they form ``by`` some values.
+
+        In a fresh copy, the same scan also finds the ``last_id``.
+        """
+        version = self._existing(version)
+        groups = self.read(version).groupBy(*by)
+        if "last_id" in version.marks:
+            return groups.agg(*aggregates).collect()
+        found = groups.agg(*aggregates, *self._figures()).collect()
+        self._tallies[version.folders] = _total(found)
+        return found
+
     def append(
         self,
         rows: DataFrame,
@@ -336,12 +351,8 @@ class Table:
             Folder(f"{target}/day={day}" if day else target, day, n_rows, name)
             for day, n_rows in sizes.items()
         )
-        return Batch(
-            rows=self._scan(folders, stored_schema),
-            n_rows=sum(sizes.values()),
-            last_id=max((t.last_id for t in tallies if t.last_id is not None), default=None),
-            folders=folders,
-        )
+        total = _total(tallies)
+        return Batch(self._scan(folders, stored_schema), total.n, total.last_id, folders)
 
     def _gathered_by_day(self, rows: DataFrame) -> DataFrame:
         """Send each day to a few writers. Spark merges small shares and splits oversized ones."""
@@ -369,3 +380,8 @@ class Table:
     ) -> None:
         ids = {} if batch.last_id is None else {"last_id": max(batch.last_id, self.last_id(base))}
         self.publish(base, [*kept, *batch.folders], {**ids, **(marks or {})})
+
+
+def _total(tallies: Sequence[Row]) -> Row:
+    last_id = max((t.last_id for t in tallies if t.last_id is not None), default=None)
+    return Row(n=sum(t.n for t in tallies), last_id=last_id)
